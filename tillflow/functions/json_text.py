@@ -20,6 +20,9 @@ _STRICT = {
 # One JSON string. The possessive quantifiers keep very long strings off the regex engine's stack.
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
+# The start of a string value, for as long as it holds nothing that could be a syntax error. A word
+# character can't follow a closing quote, so in well-formed JSON this quote is an opening one.
+_PLAIN_VALUE = r': ?"\w(?:[^"\\\x00-\x1f]++|\\u\p{XDigit}{4})*+'
 
 
 def utf8_text(raw: ColumnOrName) -> Column:
@@ -49,6 +52,14 @@ def enveloped_object(envelope: ColumnOrName) -> Column:
     return F.when(is_single & well_formed, F.get(envelope.body, 0))
 
 
+def outline(text: Column) -> Column:
+    """JSON text with most string values cut to one letter, so that like messages become equal.
+
+    Names and kinds of values stay, and so does whether the text is well-formed.
+    """
+    return F.regexp_replace(text, _PLAIN_VALUE, ':"x')
+
+
 def mark_strings(text: Column) -> Column:
     """Put a letter before the content of each JSON string, names included.
 

@@ -37,12 +37,17 @@ def backfill_daily_kpis(
 def upsert_daily_kpis(spark: SparkSession, lake: Lake) -> DataFrame:
     """Merge figures computed from bronze into the table ``daily_kpis``, and return the merge's log.
 
-    The table is first loaded from gold if it doesn't exist. Days that bronze no longer holds stay.
+    Days that bronze no longer holds stay. A table that is missing, or that repeats a day as a
+    published one may, is first loaded with the latest line for each day in gold.
     """
     table = published_table(spark, lake, "daily_kpis", DAILY_KPIS)
-    if table.live() is None:
+    if table.live() is None or _repeats_a_day(table.read()):
         table.replace(kpis.latest_gold(gold_lines(list_gold_files(spark, lake))))
     merged = kpis.merge_daily_kpis(table.read(), kpis.daily_kpis(read_bronze(spark, lake)))
     merged = store(merged, lake.data("logs/daily_kpis_merge"))
     table.replace(merged)
     return merged
+
+
+def _repeats_a_day(days: DataFrame) -> bool:
+    return not days.groupBy("date").count().where("count > 1").isEmpty()

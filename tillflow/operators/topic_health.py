@@ -75,26 +75,28 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
     Messages that aren't one well-formed UTF-8 JSON object count under the kind ``unreadable``.
     """
-    marked = json_text.mark_strings(json_text.utf8_text("msg_value"))
+    # Millions of messages share an outline, so outlines are counted first and parsed only once.
+    outlines = messages.groupBy(
+        json_text.outline(json_text.utf8_text("msg_value")).alias("outline")
+    ).agg(
+        F.count("*").alias("messages"),
+        F.min("broker_ts").alias("first_seen"),
+        F.max("broker_ts").alias("last_seen"),
+    )
+    marked = json_text.mark_strings(F.col("outline"))
     envelope = json_text.parse_enveloped(marked, MapType(StringType(), StringType()))
-    fields = json_text.enveloped_object("envelope")
-    # Nearly all messages share a few layouts, so layouts are counted before they are taken apart.
-    layouts = (
-        messages.select("broker_ts", envelope.alias("envelope"))
-        .groupBy(
-            F.map_keys(fields).alias("name"),
-            F.transform(F.map_values(fields), json_text.marked_kind).alias("kind"),
-        )
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("broker_ts").alias("first_seen"),
-            F.max("broker_ts").alias("last_seen"),
-        )
+
+    def entry(name: Column, kind: Column) -> Column:
+        return F.struct(name.alias("name"), kind.alias("kind"))
+
+    fields = F.transform(
+        F.map_entries(json_text.enveloped_object("envelope")),
+        lambda field: entry(field["key"], json_text.marked_kind(field["value"])),
     )
-    unreadable = F.struct(F.lit(None).cast("string").alias("name"), F.lit("unreadable").alias("kind"))
-    entries = F.coalesce(F.array_distinct(F.arrays_zip("name", "kind")), F.array(unreadable))
+    unreadable = F.array(entry(F.lit(None), F.lit("unreadable")))
     return (
-        layouts.withColumn("entry", F.explode(entries))
+        outlines.withColumn("envelope", envelope)
+        .withColumn("entry", F.explode(F.coalesce(F.array_distinct(fields), unreadable)))
         .groupBy(
             json_text.unmarked(F.col("entry.name")).alias("field_name"),
             F.col("entry.kind").alias("value_kind"),

@@ -20,11 +20,11 @@ from tillflow.sources.layers import read_bronze, read_silver
 from tillflow.sources.parquet import read_parquet
 from tillflow.sources.tables import Tables
 from tillflow.sources.topics import FOLDER_SCHEME, Start
-from tillflow.streaming import ingest
+from tillflow.streaming import ingest, validation
 from tillflow.streaming.current_orders import CurrentOrders, start_current_orders
 from tillflow.streaming.first_arrivals import FIRST_ARRIVALS, start_first_arrivals
 from tillflow.streaming.late_orders import LATE_ORDERS, start_late_order_capture
-from tillflow.streaming.outputs import Output, await_all, stopped_on_failure
+from tillflow.streaming.outputs import await_all, stopped_on_failure
 from tillflow.streaming.replay import replay, replay_by_day
 
 
@@ -110,17 +110,12 @@ def stream_start_from_latest(
 
 def stream_validated_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream valid orders to bronze and the rest to a quarantine; return each message's outcome."""
-    lake = empty_lake(spark)
-    accepted = Output.in_lake(lake, "bronze/validated_orders")
-    quarantine = Output.in_lake(lake, "quarantine/rejected_messages")
-    messages = Tables(spark, tables_dir).message_backlog()
-    await_all(*ingest.start_validated_ingest(messages, accepted, quarantine))
+    output = new_output(spark, "bronze/validated_orders")
+    await_all(validation.start_validated_ingest(Tables(spark, tables_dir).message_backlog(), output))
     identity = [*POSITION.names, "order_id"]
-    valid = read_parquet(spark, accepted.path, ingest.ACCEPTED)
-    rejected = read_parquet(spark, quarantine.path, ingest.QUARANTINED)
-    return valid.select(*identity, F.lit("accepted").alias("outcome")).union(
-        rejected.select(*identity, "reason")
-    )
+    accepted = validation.read_accepted(spark, output.path).select(*identity, F.lit("accepted"))
+    rejected = validation.read_quarantine(spark, output.path).select(*identity, "reason")
+    return accepted.union(rejected).toDF(*identity, "outcome")
 
 
 def stream_deduplicated_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,5 +66,5 @@ def stream_store_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _written(closing: DataFrame, name: str) -> DataFrame:
     """Append a stream of windows to a new folder until the backlog is done, and read that back."""
     output = new_output(closing.sparkSession, f"silver/{name}")
-    await_all(windows.start_windows(closing, output))
+    await_all(output.append(closing))
     return read_parquet(closing.sparkSession, output.path, closing.schema)

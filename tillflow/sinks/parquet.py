@@ -10,10 +10,12 @@ from tillflow.session import PARQUET_DEFAULTS, default_settings, scratch_folder
 from tillflow.sources.parquet import read_parquet
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+) -> None:
     """Make ``rows`` the content of the folder ``path``."""
     with default_settings(rows.sparkSession, PARQUET_DEFAULTS):
-        rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+        rows.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -48,10 +48,13 @@ class CurrentOrders:
     def _changes(self, batch_id: int) -> str:
         return f"{self.path}/changes/{BATCH_PREFIX}{batch_id}"
 
-    def _unmerged(self) -> list[str]:
+    def unmerged_batches(self) -> list[int]:
         first = self._merged.live().number
         written = files.numbers_in(self.spark, f"{self.path}/changes", BATCH_PREFIX)
-        return [self._changes(batch_id) for batch_id in written if batch_id >= first]
+        return [batch_id for batch_id in written if batch_id >= first]
+
+    def _unmerged(self) -> list[str]:
+        return [self._changes(batch_id) for batch_id in self.unmerged_batches()]
 
     def _versions(self) -> DataFrame:
         unmerged = self._unmerged()

@@ -1,31 +1,35 @@
-"""From the order topic into the lake."""
+"""The main streaming job: from the order topic into bronze and silver."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType
 
 from tillflow.config import Settings
-from tillflow.functions.rules import reject_reason
 from tillflow.lake import Lake
 from tillflow.operators.kpis import with_event_date
 from tillflow.operators.messages import decode_orders
-from tillflow.schemas import BRONZE, MESSAGE, POSITION, schema_of
+from tillflow.sources.layers import stream_bronze
 from tillflow.sources.topics import Start, Topic, open_topic
 from tillflow.streaming.outputs import Output, await_all, await_first, stopped_on_failure
 from tillflow.streaming.windows import closed_minutes
 
-ACCEPTED = schema_of(BRONZE, POSITION)
-QUARANTINED = schema_of(MESSAGE, order_id=StringType(), reason=StringType())
-
 BRONZE_CHECKPOINT = "bronze_orders"
 SILVER_CHECKPOINT = "minute_metrics"
 
 
+class SilverSource(StrEnum):
+    """What silver follows. Its checkpoint is tied to the choice, so a lake must keep to one."""
+
+    # Independent of bronze and with the least delay, at the price of decoding every message twice.
+    TOPIC = "topic"
+    # Two Parquet columns instead of JSON. Each batch lists bronze, so this suits large batches.
+    BRONZE = "bronze"
+
+
 def follow_topic(topic: Topic, lake: Lake, start: Start = Start.LATEST) -> DataFrame:
     """The topic's messages for this lake's bronze and silver, from ``start`` on the first run."""
     return topic.stream(lake.checkpoint(BRONZE_CHECKPOINT), start)
@@ -37,18 +41,28 @@ def start_bronze(messages: DataFrame, lake: Lake, continuous: bool = False) -> S
     return output.append(with_event_date(decode_orders(messages)), partition_by=["event_date"])
 
 
-def start_silver(messages: DataFrame, lake: Lake, continuous: bool = False) -> StreamingQuery:
-    """Append each minute's revenue to silver once the minute has closed."""
+def start_silver(source: DataFrame, lake: Lake, continuous: bool = False) -> StreamingQuery:
+    """Append each minute's revenue to silver once it has closed, from messages or bronze rows."""
     output = Output(lake.silver, lake.checkpoint(SILVER_CHECKPOINT), continuous)
-    return output.append(closed_minutes(messages))
+    return output.append(closed_minutes(source))
 
 
 def start_bronze_and_silver(
-    messages: DataFrame, lake: Lake, continuous: bool = False
+    messages: DataFrame,
+    lake: Lake,
+    continuous: bool = False,
+    silver_source: SilverSource = SilverSource.TOPIC,
 ) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start both layers' queries, each with its own checkpoint."""
     bronze = start_bronze(messages, lake, continuous)
     with stopped_on_failure(bronze):
-        return bronze, start_silver(messages, lake, continuous)
+        source = messages
+        if SilverSource(silver_source) is SilverSource.BRONZE:
+            if not continuous:
+                # A backlog run only takes what is there when it starts.
+                bronze.awaitTermination()
+            source = stream_bronze(messages.sparkSession, lake.bronze)
+        return bronze, start_silver(source, lake, continuous)
 
 
 def run_order_stream(
@@ -57,31 +71,16 @@ def run_order_stream(
     *,
     start: Start = Start.LATEST,
     continuous: bool = True,
+    silver_source: SilverSource = SilverSource.TOPIC,
     kafka_options: Mapping[str, str] | None = None,
 ) -> None:
-    """The streaming job: fill bronze and silver from the order topic.
+    """Fill bronze and silver from the order topic.
 
     If ``continuous``, it runs until either output ends or fails; else until the backlog is done.
     """
     settings = settings or Settings()
     lake = Lake(settings.data_root)
     topic = open_topic(spark, settings.brokers, settings.topic, kafka_options)
+    messages = follow_topic(topic, lake, start)
     wait = await_first if continuous else await_all
-    wait(*start_bronze_and_silver(follow_topic(topic, lake, start), lake, continuous))
-
-
-def start_validated_ingest(
-    messages: DataFrame, accepted: Output, quarantine: Output
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append valid orders to ``accepted``, and all other messages, raw, to ``quarantine``.
-
-    The verdict depends on the message alone, so the two queries agree however their batches fall.
-    """
-    reason = F.when(F.col("is_readable"), reject_reason()).otherwise("unreadable_value")
-    decoded = decode_orders(messages, [*BRONZE.names, "is_readable"], keep=MESSAGE.names)
-    judged = decoded.withColumn("reason", reason)
-    valid = judged.where(F.isnull("reason")).select(*ACCEPTED.names)
-    rejected = judged.where(F.isnotnull("reason")).select(*QUARANTINED.names)
-    accepting = accepted.append(with_event_date(valid), partition_by=["event_date"])
-    with stopped_on_failure(accepting):
-        return accepting, quarantine.append(rejected)
+    wait(*start_bronze_and_silver(messages, lake, continuous, silver_source))

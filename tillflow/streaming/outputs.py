@@ -18,10 +18,17 @@ BATCH_PREFIX = "batch_id="
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
+_STREAM_DEFAULTS = {
+    **PARQUET_DEFAULTS,
+    # Without this, all rows of a key go to one task before they are joined into sessions.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 # For state that is too large for the executors' heaps. Only changes are uploaded with each batch.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -92,7 +99,7 @@ class Output:
         writer = writer.option("checkpointLocation", self.checkpoint)
         if not self.continuous:
             writer = writer.trigger(availableNow=True)
-        lent = {**PARQUET_DEFAULTS, **self._single_machine_settings(spark), **(settings or {})}
+        lent = {**_STREAM_DEFAULTS, **self._single_machine_settings(spark), **(settings or {})}
         # A query copies the session's settings as it starts.
         with default_settings(spark, lent):
             return writer.start()

@@ -24,13 +24,14 @@ def replay(
 
     Args:
         part: The whole number of the part that a message belongs to.
-        parts: The parts to pause after, even if empty; by default those that hold messages.
+        parts: The parts to pause after, even if empty. By default those that hold messages, and
+            for a recording without any, a single empty one.
     """
     spark = topic.spark
     with files.staging_folder(spark, topic.path) as staging:
         write_parquet(messages.withColumn(_PART, part), f"{staging}/parts", [_PART])
         filled = files.numbers_in(spark, f"{staging}/parts", f"{_PART}=")
-        for number in filled if parts is None else parts:
+        for number in parts or filled or [0]:
             if number in filled:
                 DeliveryFolder(spark, topic.path).take_in(f"{staging}/parts/{_PART}={number}")
             yield number

@@ -1,4 +1,4 @@
-"""Event-time windows over a stream of messages.
+"""Event-time windows over a stream of topic messages or of bronze rows.
 
 A window is closed, and given out once, when an order ``LATE_ALLOWANCE`` past its end has been
 seen. Orders that arrive for it afterwards are left out. Each task totals its own rows before the
@@ -19,7 +19,7 @@ from tillflow.functions.money import sum_dollars
 from tillflow.functions.times import duration_text
 from tillflow.operators.kpis import minute_revenue, order_figures
 from tillflow.operators.lookups import look_up
-from tillflow.operators.messages import decode_timed_orders
+from tillflow.operators.messages import decode_orders
 from tillflow.operators.ranking import top_places
 from tillflow.operators.sketches import distinct_sketch
 from tillflow.schemas import schema_of
@@ -29,24 +29,23 @@ TOP_PRODUCTS = schema_of(
     hour_start=TimestampType(), place=IntegerType(), product_id=StringType(), units=LongType()
 )
 
-# Without this Spark sends all of a store's orders to one task before it joins them into sessions.
-_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+def watermarked_orders(source: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the orders with a readable time, which all move the watermark."""
+    wanted = [*columns, "event_ts"]
+    orders = decode_orders(source, wanted) if "msg_value" in source.columns else source.select(wanted)
+    timed = orders.where(F.col("event_ts").isNotNull())
+    return timed.withWatermark("event_ts", duration_text(LATE_ALLOWANCE))
 
-def watermarked_orders(messages: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of the messages with a readable time, which all move the watermark."""
-    orders = decode_timed_orders(messages, columns)
-    return orders.withWatermark("event_ts", duration_text(LATE_ALLOWANCE))
 
-
-def closed_minutes(messages: DataFrame) -> DataFrame:
+def closed_minutes(source: DataFrame) -> DataFrame:
     """Silver: the revenue of each minute."""
-    return minute_revenue(watermarked_orders(messages, "total_price"))
+    return minute_revenue(watermarked_orders(source, "total_price"))
 
 
-def city_minutes(messages: DataFrame, stores: DataFrame) -> DataFrame:
+def city_minutes(source: DataFrame, stores: DataFrame) -> DataFrame:
     """Orders and revenue by city and minute. Stores without a known city share the null city."""
-    orders = watermarked_orders(messages, "store_id", "total_price")
+    orders = watermarked_orders(source, "store_id", "total_price")
     return (
         look_up(orders, stores.select("store_id", "city"), "store_id")
         .groupBy("city", F.window("event_ts", "1 minute").alias("minute"))
@@ -58,14 +57,14 @@ def city_minutes(messages: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def sliding_store_revenue(
-    messages: DataFrame,
+    source: DataFrame,
     length: timedelta = timedelta(minutes=15),
     every: timedelta = timedelta(minutes=5),
 ) -> DataFrame:
     """Each store's orders and revenue over overlapping windows."""
     span = F.window("event_ts", duration_text(length), duration_text(every))
     return (
-        watermarked_orders(messages, "store_id", "total_price")
+        watermarked_orders(source, "store_id", "total_price")
         .groupBy("store_id", span.alias("span"))
         .agg(*order_figures("revenue"))
         .selectExpr(
@@ -74,10 +73,10 @@ def sliding_store_revenue(
     )
 
 
-def hours_from_minutes(messages: DataFrame) -> DataFrame:
+def hours_from_minutes(source: DataFrame) -> DataFrame:
     """Minutes rolled up to hours in the same query, with each hour's earliest best minute."""
     minutes = (
-        watermarked_orders(messages, "total_price")
+        watermarked_orders(source, "total_price")
         .groupBy(F.window("event_ts", "1 minute"))
         .agg(*order_figures("revenue"))
     )
@@ -102,10 +101,10 @@ def hours_from_minutes(messages: DataFrame) -> DataFrame:
     )
 
 
-def hourly_distinct_orders(messages: DataFrame) -> DataFrame:
+def hourly_distinct_orders(source: DataFrame) -> DataFrame:
     """Messages per hour beside estimates of its different orders and stores."""
     return (
-        watermarked_orders(messages, "order_id", "store_id")
+        watermarked_orders(source, "order_id", "store_id")
         .groupBy(F.window("event_ts", "1 hour").alias("hour"))
         .agg(
             F.count("*").alias("message_count"),
@@ -116,10 +115,10 @@ def hourly_distinct_orders(messages: DataFrame) -> DataFrame:
     )
 
 
-def store_sessions(messages: DataFrame, pause: timedelta = timedelta(minutes=30)) -> DataFrame:
+def store_sessions(source: DataFrame, pause: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Each store's stretches of trading in which no break is longer than ``pause``."""
     return (
-        watermarked_orders(messages, "store_id", "total_price")
+        watermarked_orders(source, "store_id", "total_price")
         .groupBy("store_id", F.session_window("event_ts", duration_text(pause)))
         .agg(*order_figures("revenue"))
         .select(
@@ -132,19 +131,14 @@ def store_sessions(messages: DataFrame, pause: timedelta = timedelta(minutes=30)
     )
 
 
-def start_windows(windows: DataFrame, output: Output) -> StreamingQuery:
-    """Append the rows of any of this module's windows to ``output`` as they close."""
-    return output.append(windows, settings=_MERGE_SESSIONS_EARLY)
-
-
-def start_hourly_top_products(messages: DataFrame, output: Output, places: int = 3) -> StreamingQuery:
+def start_hourly_top_products(source: DataFrame, output: Output, places: int = 3) -> StreamingQuery:
     """Append each closed hour's best-selling products.
 
     All products of an hour close in the same batch, so that batch is enough to rank them.
     """
     # Incomplete orders are only dropped after totalling, since they too move the watermark.
     units = (
-        watermarked_orders(messages, "product_id", "quantity")
+        watermarked_orders(source, "product_id", "quantity")
         .groupBy(F.window("event_ts", "1 hour").alias("hour"), "product_id")
         .agg(F.sum("quantity").alias("units"))
         .selectExpr("hour.start AS hour_start", "product_id", "units")
