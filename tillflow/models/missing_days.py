@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tillflow.operators.kpis import dated_orders
 from tillflow.session import cut_lineage
 
 _SWEEPS_BETWEEN_CHECKS = 3
+# Progress counts as slow unless the factors' steps shrink by this much from one check to the next.
+_BRISK_SHRINKAGE = 10
 
 
 def expected_store_days(orders: DataFrame, stores: DataFrame, tolerance: float = 1e-10) -> DataFrame:
@@ -40,36 +44,59 @@ def expected_store_days(orders: DataFrame, stores: DataFrame, tolerance: float =
 
 
 def _fit_factors(observed: DataFrame, tolerance: float) -> DataFrame:
-    """Iterative proportional fitting, until no factor moves and every component has one name."""
-    cells = observed.withColumns({"store_factor": F.lit(1.0), "component": F.col("store_id")})
+    """Iterative proportional fitting, until no factor moves and every component has one name.
+
+    Well-filled data settles in a few sweeps. Where few store-days hold the fit together it would
+    creep for thousands, so momentum builds up for as long as progress is slow and in one direction.
+    """
+    cells = observed.withColumns(
+        {"store_factor": F.lit(1.0), "guess": F.lit(1.0), "component": F.col("store_id")}
+    )
+    slow_checks, step_before = 0, math.inf
     while True:
         for _ in range(_SWEEPS_BETWEEN_CHECKS):
-            cells = _sweep(cells)
+            cells = _sweep(cells, momentum=slow_checks / (slow_checks + 1))
         cells = cut_lineage(cells)
-        if cells.where(F.col("renamed") | (F.col("change") > tolerance)).isEmpty():
+        step, renamed, alignment = cells.agg(
+            F.zeroifnull(F.max(F.abs("step"))),
+            F.bool_or("renamed"),
+            F.sum(F.col("orders_count") * F.col("step") * F.col("drift")),
+        ).first()
+        if step <= tolerance and not renamed:
             return cells
+        is_creeping = alignment > 0 and step > step_before / _BRISK_SHRINKAGE
+        slow_checks, step_before = slow_checks + 1 if is_creeping else 0, step
 
 
-def _sweep(cells: DataFrame) -> DataFrame:
-    """Match the days' totals and then the stores'.
+def _sweep(cells: DataFrame, momentum: float) -> DataFrame:
+    """Match the days' totals given a ``guess`` of the store factors, and then the stores' totals.
 
     The same two shuffles pass the least store id on from store to day to store, which in the end
     names each set of linked stores and days.
     """
     day, store = Window.partitionBy("event_date"), Window.partitionBy("store_id")
-    by_day = cells.withColumns(
+    matched = cells.withColumns(
         {
-            "day_factor": F.sum("orders_count").over(day) / F.sum("store_factor").over(day),
+            "day_factor": F.sum("orders_count").over(day) / F.sum("guess").over(day),
             "day_component": F.min("component").over(day),
         }
-    )
-    store_factor = F.sum("orders_count").over(store) / F.sum("day_factor").over(store)
-    component = F.min("day_component").over(store)
-    return by_day.withColumns(
+    ).withColumns(
         {
-            "change": F.abs(store_factor / F.col("store_factor") - 1),
-            "renamed": component != F.col("component"),
-            "store_factor": store_factor,
-            "component": component,
+            "new_factor": F.sum("orders_count").over(store) / F.sum("day_factor").over(store),
+            "new_component": F.min("day_component").over(store),
         }
     )
+    factor = F.col("new_factor")
+    drift = F.log(factor / F.col("store_factor"))
+    return matched.select(
+        "store_id",
+        "event_date",
+        "orders_count",
+        "day_factor",
+        factor.alias("store_factor"),
+        (factor * F.exp(momentum * drift)).alias("guess"),
+        F.col("new_component").alias("component"),
+        F.log(factor / F.col("guess")).alias("step"),
+        drift.alias("drift"),
+        (F.col("new_component") != F.col("component")).alias("renamed"),
+    )
