@@ -18,7 +18,7 @@ STORES = [
     ("shouting", "Cville", "EUROPE/BERLIN"),
     ("idle", "Dville", "Nowhere/Land"),
 ]
-PRODUCTS = [("tea", 2.5), ("crème", 4.15), ("mocha", 0.07), ("water", 0.0), ("unsold", 9.99)]
+PRODUCTS = [("tea", 2.5), ("crème", 4.15), ("syrup", 0.07), ("water", 0.0), ("unsold", 9.99)]
 
 _STORE_IDS = ["north"] * 6 + [row[0] for row in STORES[:-1]] + ["NORTH", "café", "", None]
 _PRODUCT_IDS = [row[0] for row in PRODUCTS[:-1]] * 3 + ['a "b",\nc', "～", "\U0001f375", "", None]

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import contents, deliver, order, rows_of, write_bronze, write_rows
+from tillflow.jobs.bronze import replay_into_bronze
 from tillflow.jobs.daily import backfill_daily_kpis, run_daily_kpis, upsert_daily_kpis
 from tillflow.jobs.publish import publish_daily_kpis
 from tillflow.lake import Lake
@@ -99,6 +100,20 @@ def test_a_refresh_rewrites_only_the_days_that_gained_orders(spark, lake, topic)
     assert contents(lake.gold("2025-09-02")) == untouched
 
 
+def test_a_refresh_also_follows_replayed_orders(spark, lake, topic):
+    deliver(topic, order(order_id="streamed"))
+    await_all(start_bronze(follow_topic(topic, lake, Start.EARLIEST), lake))
+    refresh = start_gold_refresh(spark, lake, continuous=True)
+    try:
+        refresh.processAllAvailable()
+        deliver(topic, order(order_id="missed"))
+        replay_into_bronze(spark, lake, topic.read())
+        refresh.processAllAvailable()
+    finally:
+        refresh.stop()
+    assert gold_text(lake, "2025-09-02") == HEADER + "2025-09-02,2,5.0\n"
+
+
 def test_a_gold_folder_reads_like_its_listing(spark, lake, awkward):
     tables = Tables(spark, awkward)
     for path, text in rows_of(tables.gold_files(), "file_path", "file_text"):

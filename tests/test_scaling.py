@@ -18,13 +18,16 @@ from tests.support import (
     sql_rows,
     write_tables,
 )
-from tillflow.operators import kpis, lookups, repeats
+from tillflow.operators import kpis, repeats
+from tillflow.operators.lookups import look_up
 from tillflow.operators.messages import decode_timed_orders
 from tillflow.operators.percentiles import exact_percentiles
 from tillflow.operators.topic_health import offset_runs
 from tillflow.plans.cross_checks import cross_check_sql
+from tillflow.plans.monitors.queries import stream_city_minute_revenue
 from tillflow.plans.sales import queries as sales
 from tillflow.schemas import MESSAGE, schema_of
+from tillflow.session import default_settings
 from tillflow.sources.layers import read_bronze_days
 from tillflow.sources.tables import Tables
 from tillflow.sources.topics import Start
@@ -32,6 +35,8 @@ from tillflow.streaming.ingest import follow_topic, start_bronze
 from tillflow.streaming.outputs import await_all
 from tillflow.streaming.windows import store_sessions
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -75,15 +80,22 @@ def test_a_stores_orders_are_joined_into_sessions_before_the_shuffle(topic, outp
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_list_is_broadcast_if_small_and_salted_if_not(spark, awkward, plan_of, monkeypatch, how):
-    tables = Tables(spark, awkward)
-    small = lookups.look_up(tables.orders(), tables.stores(), "store_id", how=how)
-    monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", 10)
-    large = lookups.look_up(tables.orders(), tables.stores(), "store_id", how=how)
+def test_a_list_is_broadcast_if_small_and_salted_if_not(spark, awkward, plan_of, how):
+    orders, stores = Tables(spark, awkward).orders(), Tables(spark, awkward).stores()
+    small = look_up(orders, stores, "store_id", how=how)
+    expected = rows_of(orders.join(stores, "store_id", how).select(small.columns))
     assert "BroadcastHashJoin" in plan_of(small) and "salt" not in plan_of(small)
-    assert "salt" in plan_of(large)
-    plain = tables.orders().join(tables.stores(), "store_id", how).select(small.columns)
-    assert rows_of(small) == rows_of(large) == rows_of(plain)
+    assert rows_of(small) == expected
+    with default_settings(spark, NO_BROADCASTS):
+        large = look_up(orders, stores, "store_id", how=how)
+        assert "Broadcast" not in plan_of(large) and "salt" in plan_of(large)
+        assert rows_of(large) == expected
+
+
+def test_a_stream_can_be_joined_with_a_list_too_large_to_broadcast(spark, awkward):
+    expected = sql_rows(awkward, cross_check_sql(stream_city_minute_revenue))
+    with default_settings(spark, NO_BROADCASTS):
+        assert_same_rows(stream_city_minute_revenue(spark, awkward), expected)
 
 
 @pytest.mark.parametrize("cell_bits", [0, 3, 40])

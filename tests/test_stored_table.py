@@ -52,6 +52,14 @@ def test_rows_that_fail_their_check_never_go_live(spark, table):
     assert rows_of(table.read()) == [(1, "old"), (2, "old")]
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, lake):
+    clashing = published_table(spark, lake, "someone_elses", SCHEMA)
+    spark.range(3).write.saveAsTable(clashing.catalog_name)
+    with pytest.raises(ValueError, match="not an external table"):
+        clashing.replace(pairs(spark, (1, "new")))
+    assert spark.table(clashing.catalog_name).count() == 3
+
+
 def test_versions_only_rise(spark, table):
     table.replace(pairs(spark), version=5)
     with pytest.raises(ValueError, match="not after"):

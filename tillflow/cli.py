@@ -8,8 +8,8 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.config import DayRange, Settings, parse_day
-from tillflow.deployment import MONITORS, REPORTS, TOPIC_REPORTS, Deployment, MissingInput
+from tillflow.config import BadParameter, DayRange, Settings, parse_day
+from tillflow.deployment import MONITORS, REPORTS, TOPIC_REPORTS, Deployment
 from tillflow.jobs import bronze, daily, minutes, publish
 from tillflow.jobs.send import send_orders
 from tillflow.lake import Lake
@@ -148,7 +148,7 @@ def _query(deployment: Deployment, args: Namespace) -> DataFrame:
 def _day(text: str) -> date:
     try:
         return parse_day(text)
-    except ValueError as error:
+    except BadParameter as error:
         raise ArgumentTypeError(str(error)) from error
 
 
@@ -243,13 +243,11 @@ def _needs_kafka(args: Namespace) -> bool:
     return uses_topic and not args.brokers.startswith(FOLDER_SCHEME)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
-    args = parser.parse_args(argv)
+def _deployment(args: Namespace) -> Deployment:
     spark = SparkSession.getActiveSession() or build_session(
         f"tillflow-{args.command}", with_kafka=_needs_kafka(args)
     )
-    deployment = Deployment(
+    return Deployment(
         spark,
         Lake(args.data_root, args.database, args.adopted_bronze, args.gold_archive),
         open_topic(spark, args.brokers, args.topic, dict(args.kafka_option)),
@@ -258,9 +256,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         fitting_days=DayRange(*args.days) if args.days else None,
         as_of=args.as_of or datetime.now(UTC),
     )
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = build_parser()
+    args = parser.parse_args(argv)
     try:
-        result = args.run(deployment, args)
-    except (MissingInput, FileNotFoundError) as error:
+        result = args.run(_deployment(args), args)
+    except (BadParameter, FileNotFoundError) as error:
         parser.exit(2, f"tillflow {args.command}: {error}\n")
     if result is not None and args.output:
         write_parquet(result, args.output, mode="errorifexists")

@@ -12,6 +12,10 @@ from datetime import UTC, date, datetime, timedelta
 LATE_ALLOWANCE = timedelta(minutes=5)
 
 
+class BadParameter(ValueError):
+    """A job was given a parameter that it can't use, or lacks one that it needs."""
+
+
 def _from_environment(variable: str, default: str):
     return field(default_factory=lambda: os.environ.get(variable, default))
 
@@ -26,13 +30,13 @@ class Settings:
 
 
 def parse_day(day: str | date | None) -> date:
-    """Read a day written YYYY-MM-DD, or raise ``ValueError``. ``None`` means today in UTC."""
+    """Read a day written YYYY-MM-DD, or raise ``BadParameter``. ``None`` means today in UTC."""
     if day is None:
         return datetime.now(UTC).date()
     if re.fullmatch(r"\d{4}-\d{2}-\d{2}", str(day), re.ASCII):
         with suppress(ValueError):
             return date.fromisoformat(str(day))
-    raise ValueError(f"expected a calendar day written YYYY-MM-DD, got {day!r}")
+    raise BadParameter(f"expected a calendar day written YYYY-MM-DD, got {day!r}")
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,7 @@ class DayRange:
 
     def __post_init__(self) -> None:
         if self.first > self.last:
-            raise ValueError(f"the first day, {self.first}, is after the last, {self.last}")
+            raise BadParameter(f"the first day, {self.first}, is after the last, {self.last}")
 
     @classmethod
     def parse(cls, first: str | date, last: str | date) -> DayRange:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import schemas
-from tillflow.config import DayRange
+from tillflow.config import BadParameter, DayRange
 from tillflow.jobs.bronze import summarise_order_ids
 from tillflow.lake import Lake
 from tillflow.models import (
@@ -47,10 +47,6 @@ from tillflow.streaming.outputs import Output
 from tillflow.streaming.validation import start_validated_ingest
 
 
-class MissingInput(ValueError):
-    """A job needs something that the deployment wasn't told."""
-
-
 @dataclass(frozen=True)
 class Deployment:
     """Everything that a job may ask for. Each input is only opened if a job does ask."""
@@ -71,17 +67,17 @@ class Deployment:
 
     def stores(self) -> DataFrame:
         if self.stores_path is None:
-            raise MissingInput("this needs the store list")
+            raise BadParameter("this needs the store list")
         return read_parquet(self.spark, self.stores_path, schemas.STORE)
 
     def products(self) -> DataFrame:
         if self.products_path is None:
-            raise MissingInput("this needs the price list")
+            raise BadParameter("this needs the price list")
         return read_parquet(self.spark, self.products_path, schemas.PRODUCT)
 
     def days(self) -> DayRange:
         if self.fitting_days is None:
-            raise MissingInput("this needs the days to fit on")
+            raise BadParameter("this needs the days to fit on")
         return self.fitting_days
 
 

@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import wall_clock, zone_or_utc
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
-SALTS = 64
+_MOST_SALTS = 256
+# The size of a stream's batches isn't known in advance, and each of them repeats the listing.
+_STREAM_SALTS = 16
 
 
-def estimated_bytes(rows: DataFrame) -> int:
+def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: from file sizes for a scan, and huge where it has none."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _salts(rows: DataFrame, listing_bytes: int) -> int:
+    """As many as can be had without the copies of the listing outweighing the rows."""
+    if rows.isStreaming:
+        return _STREAM_SALTS
+    return max(1, min(_MOST_SALTS, _estimated_bytes(rows) // max(1, listing_bytes)))
+
+
 def look_up(
     rows: DataFrame,
     listing: DataFrame,
@@ -25,14 +37,17 @@ def look_up(
 ) -> DataFrame:
     """Add the columns of ``listing`` to ``rows``, a batch or a stream with any skew in its keys.
 
-    A listing that is known to be small is broadcast. Any other is repeated for each of ``SALTS``
-    salts, so that the shuffle spreads the rows of a hot key over that many tasks.
+    A listing within the session's ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Any other
+    is repeated under several salts, so that the shuffle spreads a hot key over that many tasks.
     """
-    if estimated_bytes(listing) <= BROADCAST_LIMIT_BYTES:
+    listing_bytes = _estimated_bytes(listing)
+    if listing_bytes <= _broadcast_limit(rows.sparkSession):
         left, right, on = rows, F.broadcast(listing), keys
     else:
-        left = rows.withColumn("salt", F.spark_partition_id() % SALTS)
-        right = listing.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salts = _salts(rows, listing_bytes)
+        # A hash of the row would give all copies of one order the same salt.
+        left = rows.withColumn("salt", F.spark_partition_id() % salts)
+        right = listing.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         on = (*keys, "salt")
     pairs = [(F.col(key), F.col(f"listed_{key}")) for key in on]
     matches = [own.eqNullSafe(listed) if nulls_match else own == listed for own, listed in pairs]

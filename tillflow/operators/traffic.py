@@ -93,21 +93,25 @@ def _minutes_that_may_hold_a_peak(ticks: DataFrame, span_minutes: int) -> DataFr
     A span ending in minute m holds at most the minutes m - span to m. The one ending at the
     minute's last order holds at least all of those but the first.
     """
-    minutes = ticks.groupBy("store_id", "minute").agg(*(F.sum(n).alias(n) for n in _SPAN_FIGURES))
-    in_order = Window.partitionBy("store_id").orderBy("minute")
-    earlier = in_order.rangeBetween(-span_minutes, -1)
-    bounded = minutes.select(
-        "store_id",
-        F.col("minute").alias("end_minute"),
-        *(F.zeroifnull(F.sum(n).over(earlier)).alias(f"opening_{n}") for n in _SPAN_FIGURES),
-        F.sum("orders").over(in_order.rangeBetween(-span_minutes, 0)).alias("at_most"),
-        F.sum("orders").over(in_order.rangeBetween(1 - span_minutes, 0)).alias("at_least"),
+    minute, day_length = F.col("minute"), DAY // MINUTE
+    own_day, reached_day = (F.floor((minute + ahead) / day_length) for ahead in (0, span_minutes))
+    # A day's last minutes also go to the next day, so that every store-day can stand alone.
+    minutes = (
+        ticks.groupBy("store_id", "minute")
+        .agg(*(F.sum(name).alias(name) for name in _SPAN_FIGURES))
+        .withColumn("day", F.explode(F.sequence(own_day, reached_day)))
     )
-    store_day = Window.partitionBy("store_id", F.floor(F.col("end_minute") / (DAY // MINUTE)))
+    store_day = Window.partitionBy("store_id", "day")
+    earlier = store_day.orderBy(minute).rangeBetween(-span_minutes, -1)
+    oldest = store_day.orderBy(minute).rangeBetween(-span_minutes, -span_minutes)
+    opening = {f"opening_{name}": F.zeroifnull(F.sum(name).over(earlier)) for name in _SPAN_FIGURES}
+    at_most = F.col("opening_orders") + F.col("orders")
     return (
-        bounded.withColumn("at_least", F.max("at_least").over(store_day))
-        .where(F.col("at_most") >= F.col("at_least"))
-        .drop("at_most", "at_least")
+        minutes.withColumns({**opening, "leaving": F.zeroifnull(F.sum("orders").over(oldest))})
+        .where(F.col("day") == own_day)
+        .withColumn("to_beat", F.max(at_most - F.col("leaving")).over(store_day))
+        .where(at_most >= F.col("to_beat"))
+        .select("store_id", minute.alias("end_minute"), *opening)
     )
 
 
@@ -116,10 +120,11 @@ def _spans_ending_in(candidates: DataFrame, ticks: DataFrame, span_minutes: int)
 
     As a minute passes, its own orders enter the span and those from a span earlier leave it.
     """
-    entering = F.struct(F.col("end_minute").alias("minute"), F.lit(1).alias("sign"))
-    leaving = F.struct((F.col("end_minute") - span_minutes).alias("minute"), F.lit(-1).alias("sign"))
+    end_minute = F.col("end_minute")
+    entering = F.struct(end_minute.alias("minute"), F.lit(1).alias("sign"))
+    leaving = F.struct((end_minute - span_minutes).alias("minute"), F.lit(-1).alias("sign"))
     roles = candidates.select("*", F.inline(F.array(entering, leaving)))
-    takes_effect = F.col("moment") + (F.col("end_minute") - F.col("minute")) * micros(MINUTE)
+    takes_effect = F.col("moment") + (end_minute - F.col("minute")) * micros(MINUTE)
     changes = (
         look_up(ticks, roles, "store_id", "minute", how="inner")
         .groupBy(*candidates.columns, takes_effect.alias("moment"))

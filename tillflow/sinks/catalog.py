@@ -27,9 +27,14 @@ def table_name(spark: SparkSession, lake: Lake, table: str) -> str:
 
 
 def point_table_at(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
-    """Make the table ``name`` show a Parquet folder, in one step unless its columns change."""
+    """Make the table ``name`` show a Parquet folder, in one step unless its columns change.
+
+    A managed table or a view of that name belongs to someone else, and is refused.
+    """
     location = quoted_location(files.qualified(spark, folder))
     if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table; use another database")
         if spark.table(name).schema.simpleString() == schema.simpleString():
             spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             return

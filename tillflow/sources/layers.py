@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, LongType
 
 from tillflow import files
 from tillflow.config import DayRange
@@ -19,6 +19,7 @@ from tillflow.sources.parquet import read_parquet, stream_parquet
 
 # Bronze folders are partitioned by event_date. In one that isn't, the column reads as null.
 _STORED_BRONZE = schema_of(BRONZE, event_date=DateType())
+_REPLAYED_BRONZE = schema_of(BRONZE, delivery=LongType(), event_date=DateType())
 
 
 def _bronze_parts(spark: SparkSession, lake: Lake) -> list[DataFrame]:
@@ -67,6 +68,14 @@ def stream_bronze(
     return stream_parquet(spark, folder, _STORED_BRONZE, files_per_batch).select(*BRONZE.names)
 
 
+def stream_bronze_additions(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Follow all that is added to a lake's bronze, by the stream or by a replay."""
+    streamed = stream_bronze(spark, lake.bronze)
+    files.make_folder(spark, lake.replayed_bronze)
+    replayed = stream_parquet(spark, lake.replayed_bronze, _REPLAYED_BRONZE)
+    return streamed.union(replayed.select(*BRONZE.names))
+
+
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     """The minutes that the stream has closed."""
     return read_parquet(spark, lake.silver, MINUTE_METRICS)

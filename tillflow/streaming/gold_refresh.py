@@ -14,7 +14,7 @@ from tillflow.schemas import DAILY_KPIS, schema_of
 from tillflow.session import cut_lineage
 from tillflow.sinks.gold import as_gold, write_gold_days
 from tillflow.sinks.parquet import store
-from tillflow.sources.layers import read_bronze_days, stream_bronze
+from tillflow.sources.layers import read_bronze_days, stream_bronze_additions
 from tillflow.sources.parquet import no_rows, read_parquet
 from tillflow.streaming.outputs import BATCH_PREFIX, Output
 
@@ -23,7 +23,7 @@ _REFRESHED = schema_of(DAILY_KPIS, added_orders=LongType())
 
 
 def start_gold_refresh(spark: SparkSession, lake: Lake, continuous: bool = False) -> StreamingQuery:
-    """Follow the lake's streamed bronze, and recompute each day that gains rows.
+    """Follow the lake's bronze, and recompute each day that gains rows.
 
     A day is recomputed from all of its bronze rows instead of being added to, so a rerun gives the
     same figures and an earlier mistake in gold doesn't survive.
@@ -37,7 +37,7 @@ def start_gold_refresh(spark: SparkSession, lake: Lake, continuous: bool = False
             kpis = daily_kpis(read_bronze_days(spark, lake, days))
             write_gold_days(store(kpis.join(added, "date"), log.batch_path(batch_id)), lake, days)
 
-    arrivals = dated_orders(stream_bronze(spark, lake.bronze))
+    arrivals = dated_orders(stream_bronze_additions(spark, lake))
     return log.for_each_batch(arrivals.select(F.col("event_date").alias("date")), refresh)
 
 

@@ -22,6 +22,7 @@ LATE_ORDERS = schema_of(
 
 # Each batch leaves a marker with the newest event time so far, in milliseconds like a watermark.
 _NEWEST = "_NEWEST_EVENT_"
+_BEFORE_ANY_ORDER = -(10**14)
 
 
 def start_late_order_capture(messages: DataFrame, output: Output) -> StreamingQuery:
@@ -34,21 +35,15 @@ def start_late_order_capture(messages: DataFrame, output: Output) -> StreamingQu
 
     def capture(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = files.numbers_in(spark, output.batch_path(batch_id - 1), _NEWEST)
-        newest_before = F.lit(max(before, default=None)).cast("long")
+        markers = files.numbers_in(spark, output.batch_path(batch_id - 1), _NEWEST)
+        newest_before = F.lit(max(markers, default=_BEFORE_ANY_ORDER))
         limit = shift_time(F.timestamp_millis(newest_before), -LATE_ALLOWANCE)
-        times = Observation()
-        observed = batch.observe(times, F.max(F.unix_millis("event_ts")).alias("newest"))
-        if before:
-            minute_end = shift_time(floor_time("event_ts", MINUTE), MINUTE)
-            late = observed.where(minute_end <= limit).withColumn("late_limit", limit)
-            write_parquet(late, output.batch_path(batch_id))
-        else:
-            observed.write.format("noop").mode("append").save()
-        seen = [millis for millis in (*before, times.get["newest"]) if millis is not None]
-        if seen:
-            marker = f"{output.batch_path(batch_id)}/{_NEWEST}{max(seen)}"
-            if not files.exists(spark, marker):
-                files.make_marker(spark, marker)
+        minute_end = shift_time(floor_time("event_ts", MINUTE), MINUTE)
+        newest = F.greatest(F.max(F.unix_millis("event_ts")), newest_before)
+        # Observing takes the newest time along the way, so the batch is decoded only once.
+        seen = Observation()
+        late = batch.observe(seen, newest.alias("newest")).where(minute_end <= limit)
+        write_parquet(late.withColumn("late_limit", limit), output.batch_path(batch_id))
+        files.make_marker(spark, f"{output.batch_path(batch_id)}/{_NEWEST}{seen.get['newest']}")
 
     return output.for_each_batch(decode_orders(messages, _ORDER_COLUMNS, POSITION.names), capture)

@@ -47,11 +47,15 @@ HOURLY_DELAYS = schema_of(
 )
 
 
-def _start_upserts(changes: DataFrame, output: Output, schema: StructType, key: str) -> StreamingQuery:
+def _start_upserts(
+    changes: DataFrame, output: Output, schema: StructType, key: str
+) -> StreamingQuery:
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         StoredTable(batch.sparkSession, output.path, schema).upsert(batch, [key])
 
-    return output.for_each_batch(changes, upsert, mode="update")
+    # Only new rows change a figure, so a batch that merely moves the watermark isn't worth a write.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    return output.for_each_batch(changes, upsert, "update", settings)
 
 
 def start_daily_kpis(orders: DataFrame, output: Output) -> StreamingQuery:
