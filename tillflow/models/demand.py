@@ -55,6 +55,8 @@ def store_hours(orders: DataFrame, stores: DataFrame, days: DayRange) -> DataFra
     return (
         calendar.join(counted, ["store_id", "hour_start"], "left")
         .fillna(0, ["orders_count", "priced_orders", "revenue_usd"])
+        # The rows are few in bytes but much work to fit, so Spark alone would use too few tasks.
+        .repartition(orders.sparkSession.sparkContext.defaultParallelism, "store_id")
         .withColumn("local_ts", wall_clock("hour_start", "time_zone"))
         .withColumns({"local_hour": utc_hour("local_ts"), "local_weekday": utc_weekday("local_ts")})
         .drop("time_zone", "local_ts")

@@ -22,4 +22,4 @@ def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_hot_message_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message keys that overload their topic partitions."""
-    return sketches.hot_keys(Tables(spark, tables_dir).messages())
+    return sketches.hot_keys(Tables(spark, tables_dir).message_keys())

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import schemas
-from tillflow.sources.parquet import read_parquet, stream_parquet
+from tillflow.sources.parquet import read_parquet
+from tillflow.sources.topics import FolderTopic
 
 
 @dataclass(frozen=True)
@@ -24,11 +25,16 @@ class Tables:
 
     def messages(self) -> DataFrame:
         """A recording of the order topic."""
-        return read_parquet(self.spark, self.path("order_messages"), schemas.MESSAGE)
+        return FolderTopic(self.spark, self.path("order_messages")).read()
+
+    def message_keys(self) -> DataFrame:
+        """The recording's ``msg_key`` alone, which needs no decoding."""
+        recording = read_parquet(self.spark, self.path("order_messages"), schemas.MESSAGE)
+        return recording.select("msg_key")
 
     def message_backlog(self) -> DataFrame:
         """The recording as a stream, read where it lies and all in one batch."""
-        return stream_parquet(self.spark, self.path("order_messages"), schemas.MESSAGE)
+        return FolderTopic(self.spark, self.path("order_messages")).backlog()
 
     def pending_orders(self) -> DataFrame:
         """Orders that were rung up but aren't priced or sent yet."""
