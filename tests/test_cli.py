@@ -31,7 +31,8 @@ def tillflow(spark, sparse, root):
     def run(command, *words):
         main([command, *(word for pair in places.items() for word in pair), *map(str, words)])
 
-    run("stream", "--backlog", "--start", "earliest")
+    run("stream", "--backlog", "--start", "earliest", "--max-clock-lead", "300")
+    run("daily-kpis", DAY)
     return run
 
 
@@ -43,6 +44,8 @@ def test_a_day_goes_from_the_topic_to_the_extracts(tillflow, sparse, root, capsy
     assert f"{DAY},{orders},{revenue}\n" in (root / "artifacts/daily_kpis.csv").read_text()
     assert f"{DAY} " in (root / f"artifacts/minute_metrics_{DAY}.csv").read_text()
     assert "row_no" in capsys.readouterr().out
+    tillflow("sql", f"SELECT concat('n=', orders_count) FROM daily_kpis WHERE date = '{DAY}'")
+    assert f"n={orders}" in capsys.readouterr().out
 
 
 def test_the_environment_names_the_places(spark, sparse, tmp_path, monkeypatch):
@@ -61,6 +64,7 @@ def test_the_environment_names_the_places(spark, sparse, tmp_path, monkeypatch):
     ("words", "written"),
     [
         (["backfill", "2025-09-02", DAY], "data/gold/daily_key_metrics_2025-09-02/*.csv"),
+        (["repair-gold"], "data/gold/daily_key_metrics_2025-09-01/*.csv"),
         (["refresh-gold", "--backlog"], "data/gold/daily_key_metrics_2025-09-04/*.csv"),
         (["live-kpis", "--backlog"], "data/gold/live_daily_kpis/*/*.parquet"),
         (["export-minutes", "2025-09-04"], "artifacts/minute_metrics_2025-09-04.csv"),
@@ -111,6 +115,8 @@ def test_a_result_never_overwrites_an_existing_folder(tillflow, sparse, tmp_path
     [
         (["daily-kpis", "yesterday"], "YYYY-MM-DD"),
         (["backfill", "2025-09-03", "2025-09-02"], "after the last"),
+        (["stream", "--interval", "soon"], "whole number of seconds"),
+        (["stream", "--silver-source", "bronze", "--max-clock-lead", "60"], "no arrival times"),
         (["daily-kpis"], "no bronze layer"),
         (["monitor", "store-status", "--backlog"], "store list"),
     ],

@@ -6,7 +6,13 @@ import pytest
 
 from tests.support import contents, deliver, order, rows_of, write_bronze, write_rows
 from tillflow.jobs.bronze import replay_into_bronze
-from tillflow.jobs.daily import backfill_daily_kpis, run_daily_kpis, upsert_daily_kpis
+from tillflow.jobs.daily import (
+    audit_gold,
+    backfill_daily_kpis,
+    repair_gold,
+    run_daily_kpis,
+    upsert_daily_kpis,
+)
 from tillflow.jobs.publish import publish_daily_kpis
 from tillflow.lake import Lake
 from tillflow.schemas import FILE_LISTING
@@ -15,7 +21,7 @@ from tillflow.sources.tables import Tables
 from tillflow.sources.topics import Start
 from tillflow.streaming.gold_refresh import last_refresh, start_gold_refresh
 from tillflow.streaming.ingest import follow_topic, start_bronze
-from tillflow.streaming.outputs import await_all
+from tillflow.streaming.outputs import LIVE, await_all
 
 HEADER = "date,orders_count,revenue_usd\n"
 ORDERS = [
@@ -100,10 +106,17 @@ def test_a_refresh_rewrites_only_the_days_that_gained_orders(spark, lake, topic)
     assert contents(lake.gold("2025-09-02")) == untouched
 
 
+def test_a_day_beyond_the_calendar_does_not_stop_a_refresh(spark, lake, topic):
+    deliver(topic, order(), order(event_time="9999-12-31T23:00:00-05:00"))
+    await_all(start_bronze(follow_topic(topic, lake, Start.EARLIEST), lake))
+    await_all(start_gold_refresh(spark, lake))
+    assert rows_of(last_refresh(spark, lake)) == [("2025-09-02", 1, 2.5, 1)]
+
+
 def test_a_refresh_also_follows_replayed_orders(spark, lake, topic):
     deliver(topic, order(order_id="streamed"))
     await_all(start_bronze(follow_topic(topic, lake, Start.EARLIEST), lake))
-    refresh = start_gold_refresh(spark, lake, continuous=True)
+    refresh = start_gold_refresh(spark, lake, LIVE)
     try:
         refresh.processAllAvailable()
         deliver(topic, order(order_id="missed"))
@@ -158,3 +171,21 @@ def test_merging_keeps_the_latest_history_and_changes_nothing_twice(spark, lake,
     ]
     upsert_daily_kpis(spark, lake)
     assert rows_of(spark.table("tillflow.daily_kpis")) == [row[:3] for row in merged]
+
+
+def test_a_repair_mends_missed_and_early_runs_and_spares_history(spark, lake):
+    lines = ["2025-08-30,3,7.5", "2025-09-01,50,125.0", "2025-09-02,2,0.2", "2025-09-03,0,"]
+    lake = _with_archive(lake, **{line[:10]: line for line in lines})
+    write_bronze(lake, ORDERS)
+
+    def statuses():
+        return [row[-1] for row in rows_of(audit_gold(spark, lake))]
+
+    assert statuses() == ["history", "unknown", "history", "stale", "current", "missing"]
+    assert rows_of(repair_gold(spark, lake), "date") == [(date(2025, 9, 2),), (date(2025, 9, 4),)]
+    assert statuses() == ["history", "unknown", "history", "current", "current", "current"]
+    assert gold_text(lake, "2025-09-02") == HEADER + "2025-09-02,4,0.3\n"
+
+    repaired = contents(lake.data("gold"))
+    assert repair_gold(spark, lake).count() == 0
+    assert contents(lake.data("gold")) == repaired

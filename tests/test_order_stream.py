@@ -2,28 +2,30 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, deliver, forget_last_commit, order, rows_of
-from tillflow.config import Settings
+from tests.support import at, deliver, forget_last_commit, message, order, rows_of
+from tillflow.config import BadParameter, Settings
 from tillflow.operators.kpis import minute_revenue
 from tillflow.sources.layers import read_bronze, read_silver
 from tillflow.sources.topics import Start
 from tillflow.streaming import ingest
-from tillflow.streaming.ingest import SilverSource
+from tillflow.streaming.ingest import FROM_BRONZE, FROM_TOPIC, SilverInput, SilverSource
+from tillflow.streaming.outputs import BACKLOG, LIVE, Pace
 
-for_both_silver_sources = pytest.mark.parametrize("silver_source", SilverSource)
+for_both_silver_sources = pytest.mark.parametrize("source", [FROM_TOPIC, FROM_BRONZE])
 
 
 @pytest.fixture
 def run(spark, lake, topic):
     settings = Settings(lake.root, f"folder:{Path(topic.path).parent}", "orders")
 
-    def run_stream(start=Start.EARLIEST, continuous=False, **options):
-        ingest.run_order_stream(spark, settings, start=start, continuous=continuous, **options)
+    def run_stream(start=Start.EARLIEST, pace=BACKLOG, **options):
+        ingest.run_order_stream(spark, settings, start=start, pace=pace, **options)
 
     return run_stream
 
@@ -37,20 +39,20 @@ def totals_in_bronze(spark, lake):
 
 
 @for_both_silver_sources
-def test_silver_waits_five_minutes_and_bronze_keeps_all(spark, lake, topic, run, silver_source):
+def test_silver_waits_five_minutes_and_bronze_keeps_all(spark, lake, topic, run, source):
     deliver(topic, order("00:00:30.123456", 2.5), order("00:00:59.999999", 3.0), order("00:01:31"))
-    run(silver_source=silver_source)
+    run(silver=source)
     assert silver(spark, lake) == {}
 
     deliver(topic, order("00:07:30", 1.0))
-    run(silver_source=silver_source)
+    run(silver=source)
     closed = {at("00:00:00"): 5.5, at("00:01:00"): 2.5}
     assert silver(spark, lake) == closed
 
     in_closed_minute, old_but_in_open_minute = order("00:00:10", 100.0), order("00:02:05", 4.0)
     deliver(topic, in_closed_minute, old_but_in_open_minute, order("00:20:00", 1.0))
     for _ in ("with the new messages", "without any"):
-        run(silver_source=silver_source)
+        run(silver=source)
         assert silver(spark, lake) == closed | {at("00:02:00"): 4.0, at("00:07:00"): 1.0}
         assert read_silver(spark, lake).count() == 4
         assert read_bronze(spark, lake).count() == 7
@@ -66,6 +68,30 @@ def test_a_minute_closes_exactly_five_minutes_after_its_end(spark, lake, topic,
     assert silver(spark, lake) == {at("00:00:00"): 2.5}
 
 
+@pytest.mark.parametrize(
+    ("max_clock_lead", "revenue"), [(None, 1.0), (timedelta(minutes=1), 7.0)]
+)
+def test_a_fast_clock_closes_minutes_unless_it_is_guarded_against(
+    spark, lake, topic, run, max_clock_lead, revenue
+):
+    years_ahead = message(order("2035-01-01 00:00"), 1, arrival="10:00:00")
+    a_minute_ahead = message(order("10:00:30", 4.0), 2, arrival="09:59:30")
+    deliveries = [
+        [order("10:00:00", 1.0), years_ahead],
+        [order("10:00:10", 2.0), a_minute_ahead, order("10:06:00")],
+    ]
+    for delivery in deliveries:
+        deliver(topic, *delivery)
+        run(silver=SilverInput(max_clock_lead=max_clock_lead))
+    assert silver(spark, lake) == {at("10:00:00"): revenue}
+    assert read_bronze(spark, lake).count() == 5
+
+
+def test_clocks_cannot_be_checked_in_bronze():
+    with pytest.raises(BadParameter, match="no arrival times"):
+        SilverInput(SilverSource.BRONZE, timedelta(minutes=1))
+
+
 def test_layers_and_checkpoints_lie_in_their_own_folders(lake, topic, run):
     deliver(topic, order("23:59:59"), b"not json")
     run()
@@ -110,9 +136,9 @@ def test_files_of_a_crashed_batch_are_never_read(spark, lake, topic, run):
 
 
 @for_both_silver_sources
-def test_a_continuous_job_takes_messages_as_they_come(spark, lake, topic, silver_source):
+def test_a_continuous_job_takes_messages_as_they_come(spark, lake, topic, source):
     messages = ingest.follow_topic(topic, lake)
-    queries = ingest.start_bronze_and_silver(messages, lake, True, silver_source)
+    queries = ingest.start_bronze_and_silver(messages, lake, LIVE, source)
     try:
         for moment in ("00:00:00", "00:06:00"):
             deliver(topic, order(moment))
@@ -125,9 +151,23 @@ def test_a_continuous_job_takes_messages_as_they_come(spark, lake, topic, silver
             query.stop()
 
 
+def test_messages_wait_for_the_next_interval(spark, lake, topic):
+    deliver(topic, order(total=1.0))
+    seldom = Pace(continuous=True, interval=timedelta(days=3650))
+    query = ingest.start_bronze(ingest.follow_topic(topic, lake, Start.EARLIEST), lake, seldom)
+    try:
+        while query.isActive and query.lastProgress is None:
+            time.sleep(0.1)
+        deliver(topic, order(total=2.0))
+        assert not query.awaitTermination(timeout=2)
+    finally:
+        query.stop()
+    assert totals_in_bronze(spark, lake) == [1.0]
+
+
 def test_a_continuous_job_ends_when_either_output_does(spark, run):
     with ThreadPoolExecutor(1) as background:
-        job = background.submit(run, continuous=True)
+        job = background.submit(run, pace=LIVE)
         while len(spark.streams.active) < 2 and not job.done():
             time.sleep(0.1)
         spark.streams.active[0].stop()
@@ -140,5 +180,5 @@ def test_a_failure_stops_both_outputs_and_is_raised(spark, topic, run):
     # Made up for the test: a file that isn't Parquet.
     next(Path(topic.path).rglob("*.parquet")).write_text("damaged on its way to the disk")
     with pytest.raises(StreamingQueryException):
-        run(continuous=True)
+        run(pace=LIVE)
     assert not spark.streams.active

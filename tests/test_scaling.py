@@ -16,8 +16,11 @@ from tests.support import (
     order,
     rows_of,
     sql_rows,
+    write_bronze,
     write_tables,
 )
+from tillflow.jobs.bronze import compact_bronze
+from tillflow.lake import Lake
 from tillflow.operators import kpis, repeats
 from tillflow.operators.lookups import look_up
 from tillflow.operators.messages import decode_timed_orders
@@ -28,7 +31,7 @@ from tillflow.plans.monitors.queries import stream_city_minute_revenue
 from tillflow.plans.sales import queries as sales
 from tillflow.schemas import MESSAGE, schema_of
 from tillflow.session import default_settings
-from tillflow.sources.layers import read_bronze_days
+from tillflow.sources.layers import read_bronze, read_bronze_days
 from tillflow.sources.tables import Tables
 from tillflow.sources.topics import Start
 from tillflow.streaming.ingest import follow_topic, start_bronze
@@ -58,6 +61,16 @@ def test_a_days_kpis_read_two_columns_of_one_partition(spark, lake, topic, plan_
     assert "partial_sum" in plan
 
 
+def test_a_lake_that_adopts_compacted_bronze_reads_one_day_of_it(spark, lake, plan_of):
+    write_bronze(lake, [order(), order("2025-09-03 00:00"), order(None)])
+    for _ in range(2):
+        compact_bronze(spark, lake)
+    successor = Lake(f"{lake.root}-next", adopted_bronze=lake.compacted_bronze)
+    one_day = read_bronze_days(spark, successor, [date(2025, 9, 2)])
+    assert re.search(r"PartitionFilters: \[.*event_date.*2025-09-02", plan_of(one_day))
+    assert (one_day.count(), read_bronze(spark, successor).count()) == (1, 3)
+
+
 def test_filters_never_cause_a_message_to_be_parsed_twice(spark, typical, plan_of):
     orders = decode_timed_orders(Tables(spark, typical).messages(), ["total_price"])
     plan = plan_of(kpis.minute_revenue(orders.where("total_price > 0")))

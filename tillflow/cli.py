@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,15 +23,19 @@ from tillflow.sources.layers import stream_bronze
 from tillflow.sources.parquet import read_parquet
 from tillflow.sources.topics import FOLDER_SCHEME, Start, open_topic
 from tillflow.streaming.gold_refresh import last_refresh, start_gold_refresh
-from tillflow.streaming.ingest import SilverSource, run_order_stream
+from tillflow.streaming.ingest import SilverInput, SilverSource, run_order_stream
 from tillflow.streaming.live_tables import start_daily_kpis
-from tillflow.streaming.outputs import Output, await_all
+from tillflow.streaming.outputs import BACKLOG, Output, Pace, await_all
 
 Command = Callable[[Deployment, Namespace], DataFrame | None]
 
 _TOPIC_COMMANDS = ("send", "stream", "monitor", "replay")
 
 
+def _pace(args: Namespace) -> Pace:
+    return BACKLOG if args.backlog else Pace(continuous=True, interval=args.interval)
+
+
 def _send(deployment: Deployment, args: Namespace) -> None:
     """Price pending orders and send them to the topic."""
     pending = read_parquet(deployment.spark, args.pending, PENDING_ORDER)
@@ -44,8 +48,8 @@ def _stream(deployment: Deployment, args: Namespace) -> None:
         deployment.spark,
         Settings(args.data_root, args.brokers, args.topic),
         start=args.start,
-        continuous=not args.backlog,
-        silver_source=args.silver_source,
+        pace=_pace(args),
+        silver=SilverInput(args.silver_source, args.max_clock_lead),
         kafka_options=dict(args.kafka_option),
     )
 
@@ -53,7 +57,7 @@ def _stream(deployment: Deployment, args: Namespace) -> None:
 def _monitor(deployment: Deployment, args: Namespace) -> None:
     """Run a streaming monitor on the topic, writing to data/monitors/<name>."""
     name = args.name.replace("-", "_")
-    output = Output.in_lake(deployment.lake, f"monitors/{name}", not args.backlog)
+    output = Output.in_lake(deployment.lake, f"monitors/{name}", _pace(args))
     messages = deployment.topic.stream(output.checkpoint, args.start)
     await_all(MONITORS[args.name](deployment, messages, output))
 
@@ -69,15 +73,20 @@ def _backfill(deployment: Deployment, args: Namespace) -> DataFrame:
     return gold.orderBy("date")
 
 
+def _repair_gold(deployment: Deployment, args: Namespace) -> DataFrame:
+    """Rewrite gold for the days that it lacks or has stale figures for."""
+    return daily.repair_gold(deployment.spark, deployment.lake).orderBy("date")
+
+
 def _refresh_gold(deployment: Deployment, args: Namespace) -> DataFrame:
     """Follow bronze, and rewrite gold for the days that gain orders."""
-    await_all(start_gold_refresh(deployment.spark, deployment.lake, not args.backlog))
+    await_all(start_gold_refresh(deployment.spark, deployment.lake, _pace(args)))
     return last_refresh(deployment.spark, deployment.lake).orderBy("date")
 
 
 def _live_kpis(deployment: Deployment, args: Namespace) -> None:
     """Follow bronze, and keep the table data/gold/live_daily_kpis current."""
-    output = Output.in_lake(deployment.lake, "gold/live_daily_kpis", not args.backlog)
+    output = Output.in_lake(deployment.lake, "gold/live_daily_kpis", _pace(args))
     await_all(start_daily_kpis(stream_bronze(deployment.spark, deployment.lake.bronze), output))
 
 
@@ -108,6 +117,11 @@ def _publish(deployment: Deployment, args: Namespace) -> DataFrame:
     return publish.publish_snapshot(spark, lake, args.day, args.minute_source).preview()
 
 
+def _sql(deployment: Deployment, args: Namespace) -> DataFrame:
+    """Run Spark SQL on the published tables orders, minute_metrics and daily_kpis."""
+    return publish.query_snapshot(deployment.spark, deployment.lake, args.statement)
+
+
 def _publish_sample(deployment: Deployment, args: Namespace) -> DataFrame:
     """Publish a weighted sample of bronze as the table orders."""
     return publish.publish_order_sample(deployment.spark, deployment.lake, args.seed, args.one_in)
@@ -157,6 +171,12 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _seconds(text: str) -> timedelta:
+    if not text.isdecimal():
+        raise ArgumentTypeError(f"expected a whole number of seconds, got {text!r}")
+    return timedelta(seconds=int(text))
+
+
 def _option(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -194,7 +214,11 @@ def build_parser() -> ArgumentParser:
     one_day = ArgumentParser(add_help=False)
     one_day.add_argument("day", nargs="?", type=_day, help="YYYY-MM-DD; default: today in UTC")
     streaming = ArgumentParser(add_help=False)
-    streaming.add_argument("--backlog", action="store_true", help="stop when the backlog is done")
+    pace = streaming.add_mutually_exclusive_group()
+    pace.add_argument("--backlog", action="store_true", help="stop when the backlog is done")
+    pace.add_argument(
+        "--interval", type=_seconds, default="0", metavar="SECONDS", help="time between batches"
+    )
     position = ArgumentParser(add_help=False)
     position.add_argument("--start", type=Start, choices=list(Start), default=Start.LATEST)
 
@@ -207,21 +231,29 @@ def build_parser() -> ArgumentParser:
         return added
 
     command(_send).add_argument("pending", help="the pending orders, as Parquet")
-    command(_stream, streaming, position).add_argument(
-        "--silver-source", choices=list(SilverSource), default=SilverSource.TOPIC
+    stream = command(_stream, streaming, position)
+    stream.add_argument("--silver-source", choices=list(SilverSource), default=SilverSource.TOPIC)
+    stream.add_argument(
+        "--max-clock-lead",
+        type=_seconds,
+        metavar="SECONDS",
+        help="keep orders dated this long after their arrival out of silver",
     )
     command(_daily_kpis, one_day)
     sources = publish.MinuteSource
     command(_publish, one_day).add_argument(
         "--minute-source", choices=list(sources), default=sources.SILVER_OR_BRONZE
     )
+    command(_sql).add_argument("statement")
     backfill = command(_backfill)
     backfill.add_argument("first", type=_day)
     backfill.add_argument("last", type=_day)
     command(_refresh_gold, streaming)
     command(_live_kpis, streaming)
     command(_export_minutes, one_day)
-    for run in (_merge_kpis, _minute_metrics, _reconcile, _validate, _deduplicate, _compact, _replay):
+    for run in (_repair_gold, _merge_kpis, _minute_metrics, _reconcile):
+        command(run)
+    for run in (_validate, _deduplicate, _compact, _replay):
         command(run)
     sample = command(_publish_sample)
     sample.add_argument("--seed", type=int, default=1)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow import schemas
 from tillflow.config import BadParameter, DayRange
 from tillflow.jobs.bronze import summarise_order_ids
+from tillflow.jobs.daily import audit_gold
 from tillflow.lake import Lake
 from tillflow.models import (
     demand,
@@ -101,6 +102,8 @@ BRONZE_REPORTS: Mapping[str, Report] = {
     "unlisted-ids": lambda d: quality.unlisted_ids(d.orders(), d.stores(), d.products()),
     "missing-totals": lambda d: quality.repair_missing_totals(d.orders(), d.products()),
     "net-of-repeats": lambda d: repeats.kpis_net_of_repeats(d.orders()),
+    "resends": lambda d: repeats.resends_by_store(d.orders()),
+    "gold-audit": lambda d: audit_gold(d.spark, d.lake),
     "order-values": lambda d: sketches.order_value_quantiles(d.orders()),
     "distinct-orders": lambda d: sketches.distinct_orders_by_period(
         summarise_order_ids(d.spark, d.lake)
@@ -122,6 +125,7 @@ TOPIC_REPORTS: Mapping[str, Report] = {
     "hot-keys": lambda d: sketches.hot_keys(d.messages()),
     "arrival-delays": lambda d: lateness.arrival_delays(d.messages()),
     "allowance-tradeoff": lambda d: lateness.allowance_tradeoff(d.messages()),
+    "daily-wait-tradeoff": lambda d: lateness.daily_wait_tradeoff(d.messages()),
     "late-arrivals": lambda d: late_arrivals.backtest_lateness(d.messages(), d.as_of),
 }
 REPORTS = {**BRONZE_REPORTS, **TOPIC_REPORTS}

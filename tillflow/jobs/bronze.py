@@ -66,7 +66,7 @@ def compact_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
 
     # Unlike a repartition, a rebalance splits a day that is too large for one task and one file.
     arranged = orders.hint("rebalance", "event_date").sortWithinPartitions("event_date", "event_ts")
-    table = StoredTable(spark, lake.data("curated/orders_by_day"), orders.schema)
+    table = StoredTable(spark, lake.compacted_bronze, orders.schema)
     table.replace(arranged, partition_by=["event_date"], verify=check_complete)
     return table.read()
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.config import DayRange, parse_day
 from tillflow.lake import Lake
-from tillflow.operators import kpis
+from tillflow.operators import gold_audit, kpis
 from tillflow.schemas import DAILY_KPIS
-from tillflow.sinks.gold import write_gold_day, write_gold_days
+from tillflow.sinks.gold import gold_days, write_gold_day, write_gold_days
 from tillflow.sinks.parquet import store
 from tillflow.sinks.tables import published_table
 from tillflow.sources.gold import gold_lines, list_gold_files, read_gold_days
@@ -34,6 +35,23 @@ def backfill_daily_kpis(
     return read_gold_days(spark, lake, days)
 
 
+def audit_gold(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Each day's figures in gold and in bronze, with a ``status`` that says how they relate."""
+    return gold_audit.audit_days(gold_lines(list_gold_files(spark, lake)), read_bronze(spark, lake))
+
+
+def repair_gold(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Catch up on missed and premature daily runs; return the rewritten days as they were audited.
+
+    The audit has already computed their figures, so bronze is read only once.
+    """
+    faulty = audit_gold(spark, lake).where(F.col("status").isin(*gold_audit.REPAIRABLE))
+    repaired = store(faulty, lake.data("logs/gold_repair"))
+    if days := gold_days(repaired):
+        write_gold_days(repaired, lake, days)
+    return repaired
+
+
 def upsert_daily_kpis(spark: SparkSession, lake: Lake) -> DataFrame:
     """Merge figures computed from bronze into the table ``daily_kpis``, and return the merge's log.
 

@@ -33,6 +33,8 @@ from tillflow.sources.layers import (
 
 logger = logging.getLogger(__name__)
 
+TABLES = {"orders": BRONZE, "minute_metrics": MINUTE_METRICS, "daily_kpis": DAILY_KPIS}
+
 
 class MinuteSource(StrEnum):
     """Where the table ``minute_metrics`` comes from."""
@@ -56,8 +58,7 @@ class Snapshot:
 
     @classmethod
     def of(cls, spark: SparkSession, lake: Lake, day: date) -> Snapshot:
-        schemas = {"orders": BRONZE, "minute_metrics": MINUTE_METRICS, "daily_kpis": DAILY_KPIS}
-        tables = {name: published_table(spark, lake, name, schemas[name]) for name in schemas}
+        tables = {name: published_table(spark, lake, name, TABLES[name]) for name in TABLES}
         return cls(spark, lake, day, **tables)
 
     def preview(self) -> DataFrame:
@@ -152,6 +153,14 @@ def _copy_silver(lake: Lake, table: StoredTable) -> bool:
     return True
 
 
+def query_snapshot(spark: SparkSession, lake: Lake, sql: str) -> DataFrame:
+    """Run Spark SQL on the published tables by their bare names. This needs no metastore."""
+    for name, schema in TABLES.items():
+        if live := StoredTable(spark, lake.table(name), schema).live():
+            spark.read.parquet(live.folder).createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
 def publish_daily_kpis(spark: SparkSession, lake: Lake) -> DataFrame:
     """Publish only the table ``daily_kpis`` and its extract, and return the table."""
     gold = read_gold(spark, lake)

@@ -16,8 +16,8 @@ class Lake:
     Attributes:
         root: The folder that holds ``data``, ``checkpoints`` and ``artifacts``.
         database: The catalog database in which published tables are registered.
-        adopted_bronze: Parquet orders from before this root existed. They count as part of bronze
-            where they lie, so taking over a large history copies nothing.
+        adopted_bronze: Parquet orders from before this root existed, or another root's compacted
+            bronze. They count as part of bronze where they lie, so nothing is copied.
         gold_archive: A Parquet listing of earlier gold files, one row for each, that counts as
             part of gold in the same way.
     """
@@ -45,6 +45,10 @@ class Lake:
         """
         return self.data("bronze/replayed_orders")
 
+    @property
+    def compacted_bronze(self) -> str:
+        return self.data("curated/orders_by_day")
+
     @property
     def silver(self) -> str:
         return self.data("silver/minute_metrics")
@@ -56,6 +60,9 @@ class Lake:
     def tables(self) -> str:
         return f"{self.root}/artifacts/tables"
 
+    def table(self, name: str) -> str:
+        return f"{self.tables}/{name}"
+
     @property
     def daily_extract(self) -> str:
         return f"{self.root}/artifacts/daily_kpis.csv"

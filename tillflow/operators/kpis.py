@@ -75,10 +75,10 @@ def first_days(kpis: DataFrame, count: int = 10) -> DataFrame:
     return numbered.select(F.col("place").alias("row_no"), *DAILY_KPIS.names)
 
 
-def latest_gold(lines: DataFrame) -> DataFrame:
+def latest_gold(lines: DataFrame, count_as: str | None = None) -> DataFrame:
     """One row for each day of ``gold_lines``: the one that was written last."""
-    latest = keep_greatest(lines, ["date"], ["modified_at", "file_path", "line_no"])
-    return latest.select(*DAILY_KPIS.names)
+    written = ["modified_at", "file_path", "line_no"]
+    return keep_greatest(lines, ["date"], written, count_as).drop(*written)
 
 
 def merge_daily_kpis(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""How late orders arrive, and what that costs silver."""
+"""How late or early orders arrive, and what that costs silver and gold."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tillflow.config import LATE_ALLOWANCE
 from tillflow.functions.money import cents, dollars
 from tillflow.functions.times import (
+    DAY,
     HOUR,
     MINUTE,
     SECOND,
@@ -22,7 +24,14 @@ from tillflow.operators.messages import decode_timed_orders
 from tillflow.operators.percentiles import exact_percentiles
 from tillflow.sinks.parquet import materialize
 
-ALLOWANCES_TO_COMPARE = (1, 5, 15, 60, 360, 1440)
+ALLOWANCE_MINUTES_TO_COMPARE = (1, 5, 15, 60, 360, 1440)
+WAIT_HOURS_TO_COMPARE = (0, 1, 3, 6, 12, 24)
+
+
+def plausibly_timed(messages: DataFrame, columns: Sequence[str], max_lead: timedelta) -> DataFrame:
+    """``columns`` and ``event_ts`` of the orders dated at most ``max_lead`` after their arrival."""
+    timed = decode_timed_orders(messages, columns, keep=["broker_ts"])
+    return timed.where(arrival_delay() >= -micros(max_lead)).drop("broker_ts")
 
 
 def arrival_delays(messages: DataFrame) -> DataFrame:
@@ -79,23 +88,41 @@ def _minutes_behind(messages: DataFrame) -> DataFrame:
 
 
 def allowance_tradeoff(
-    messages: DataFrame, allowances: Sequence[int] = ALLOWANCES_TO_COMPARE
+    messages: DataFrame, allowances: Sequence[int] = ALLOWANCE_MINUTES_TO_COMPARE
 ) -> DataFrame:
     """The orders and revenue that silver would lose if it waited each number of minutes."""
+    return _losses(_minutes_behind(messages), allowances, "allowance_minutes")
+
+
+def daily_wait_tradeoff(
+    messages: DataFrame, waits: Sequence[int] = WAIT_HOURS_TO_COMPARE
+) -> DataFrame:
+    """What gold would lack if the daily job ran once, each number of hours after its day ended."""
+    next_midnight = (epoch_index("event_ts", DAY) + 1) * (DAY // HOUR)
+    arrivals = decode_timed_orders(messages, ["total_price"], keep=["broker_ts"]).select(
+        (epoch_index("broker_ts", HOUR) - next_midnight).alias("behind"),
+        F.lit(1).alias("orders"),
+        cents().alias("revenue"),
+    )
+    return _losses(arrivals, waits, "wait_hours")
+
+
+def _losses(arrivals: DataFrame, waits: Sequence[int], wait_as: str) -> DataFrame:
+    """For each wait, the ``orders`` and ``revenue`` that are at least as far ``behind``."""
 
-    def losses(allowance: int) -> Column:
+    def losses(wait: int) -> Column:
         def lost(figure: str) -> Column:
-            return F.zeroifnull(F.sum(F.when(F.col("behind") >= allowance, F.col(figure))))
+            return F.zeroifnull(F.sum(F.when(F.col("behind") >= wait, F.col(figure))))
 
         return F.struct(
-            F.lit(allowance).alias("allowance_minutes"),
+            F.lit(wait).alias(wait_as),
             lost("orders").alias("lost_orders"),
             dollars(lost("revenue")).alias("lost_revenue"),
             F.try_divide(lost("orders"), F.sum("orders")).alias("lost_share"),
         )
 
-    outcomes = F.array(*map(losses, allowances)).alias("outcomes")
-    return _minutes_behind(messages).agg(outcomes).select(F.inline("outcomes"))
+    outcomes = F.array(*map(losses, waits)).alias("outcomes")
+    return arrivals.agg(outcomes).select(F.inline("outcomes"))
 
 
 def reconcile_minutes(from_bronze: DataFrame, silver: DataFrame) -> DataFrame:

@@ -47,6 +47,29 @@ def kpis_net_of_repeats(orders: DataFrame) -> DataFrame:
     return totals_by_event_date(timed).join(net, "event_date", "left").fillna({"net_orders": 0})
 
 
+def resends_by_store(orders: DataFrame) -> DataFrame:
+    """How many of its orders each store sent again, and how many of those it changed on the way.
+
+    Exact copies point to a till that retries; a changed quantity, total or time points to staff
+    correcting orders. ``surplus_rows`` are the rows beyond one for each order.
+    """
+    version = F.xxhash64("quantity", "total_price", "event_ts")
+    copies = F.col("copies")
+    return (
+        identified(orders)
+        .groupBy("store_id", "order_id")
+        .agg(F.count("*").alias("copies"), (F.min(version) != F.max(version)).alias("is_changed"))
+        .groupBy("store_id")
+        .agg(
+            F.count("*").alias("distinct_orders"),
+            F.count_if(copies > 1).alias("resent_orders"),
+            F.count_if("is_changed").alias("changed_orders"),
+            F.sum(copies - 1).alias("surplus_rows"),
+            F.max(copies).alias("most_copies"),
+        )
+    )
+
+
 def orders_missing_from(bronze: DataFrame, messages: DataFrame) -> DataFrame:
     """The orders on the topic that bronze lacks, each as its first message has it."""
     arrivals = identified(decode_orders(messages, keep=ARRIVAL.names))

@@ -14,6 +14,7 @@ from tillflow.schemas import DAILY_KPIS
 from tillflow.session import scratch_folder
 from tillflow.sinks.parquet import write_parquet
 from tillflow.sinks.tables import StoredTable
+from tillflow.sources.gold import read_gold
 from tillflow.sources.layers import stream_bronze
 from tillflow.sources.tables import Tables
 from tillflow.streaming.gold_refresh import last_refresh, start_gold_refresh
@@ -52,6 +53,18 @@ def refresh_gold_for_touched_days(spark: SparkSession, tables_dir: str) -> DataF
     return last_refresh(spark, lake)
 
 
+def gold_audit_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold beside bronze for every day, showing daily runs that were missed, early or repeated."""
+    return daily.audit_gold(spark, lake_over(spark, tables_dir))
+
+
+def repair_gold_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite gold for just the days that are missing or stale; return all of gold afterwards."""
+    lake = lake_over(spark, tables_dir)
+    daily.repair_gold(spark, lake)
+    return read_gold(spark, lake)
+
+
 def upsert_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge days computed from bronze into the KPIs kept in gold; return each day and its fate."""
     return daily.upsert_daily_kpis(spark, lake_over(spark, tables_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from tillflow.streaming import ingest, validation
 from tillflow.streaming.current_orders import CurrentOrders, start_current_orders
 from tillflow.streaming.first_arrivals import FIRST_ARRIVALS, start_first_arrivals
 from tillflow.streaming.late_orders import LATE_ORDERS, start_late_order_capture
-from tillflow.streaming.outputs import await_all, stopped_on_failure
+from tillflow.streaming.outputs import BACKLOG, LIVE, await_all, stopped_on_failure
 from tillflow.streaming.replay import replay, replay_by_day
 
 
@@ -49,7 +49,9 @@ def stream_orders_to_bronze_and_silver(spark: SparkSession, tables_dir: str) ->
     """Run the streaming job over the whole topic; return bronze and silver minute by minute."""
     lake = empty_lake(spark)
     settings = Settings(lake.root, FOLDER_SCHEME + tables_dir, "order_messages.parquet")
-    ingest.run_order_stream(spark, settings, start=Start.EARLIEST, continuous=False)
+    ingest.run_order_stream(
+        spark, settings, start=Start.EARLIEST, pace=BACKLOG, silver=ingest.FROM_BRONZE
+    )
     return _layers_by_minute(spark, lake)
 
 
@@ -61,7 +63,7 @@ def stream_orders_live_broker(spark: SparkSession, tables_dir: str) -> DataFrame
     against Kafka.
     """
     lake, topic = empty_lake(spark), empty_topic(spark)
-    queries = ingest.start_bronze_and_silver(ingest.follow_topic(topic, lake), lake, continuous=True)
+    queries = ingest.start_bronze_and_silver(ingest.follow_topic(topic, lake), lake, LIVE)
     with stopped_on_failure(*queries):
         for _ in replay_by_day(Tables(spark, tables_dir).messages(), topic):
             for query in queries:
@@ -81,12 +83,15 @@ def stream_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_silver_with_late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build silver with a restart for each day's messages, so that some come too late; return it."""
-    lake, topic = empty_lake(spark), empty_topic(spark)
-    messages = ingest.follow_topic(topic, lake, Start.EARLIEST)
-    for _ in replay_by_day(Tables(spark, tables_dir).messages(), topic):
-        await_all(ingest.start_silver(messages, lake))
-    return read_silver(spark, lake)
+    """Build silver with a restart for each day's messages, of which some are late; return it."""
+    return _silver_day_by_day(spark, tables_dir, ingest.FROM_TOPIC)
+
+
+def stream_silver_with_clock_guard(
+    spark: SparkSession, tables_dir: str, max_clock_lead: timedelta = MINUTE
+) -> DataFrame:
+    """Build silver day by day, without letting tills with fast clocks close minutes; return it."""
+    return _silver_day_by_day(spark, tables_dir, ingest.SilverInput(max_clock_lead=max_clock_lead))
 
 
 def stream_start_from_latest(
@@ -149,6 +154,16 @@ def replay_topic_into_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_into_bronze(spark, lake_over(spark, tables_dir), messages)
 
 
+def _silver_day_by_day(
+    spark: SparkSession, tables_dir: str, silver: ingest.SilverInput
+) -> DataFrame:
+    lake, topic = empty_lake(spark), empty_topic(spark)
+    messages = ingest.follow_topic(topic, lake, Start.EARLIEST)
+    for _ in replay_by_day(Tables(spark, tables_dir).messages(), topic):
+        await_all(ingest.start_silver(messages, lake, silver=silver))
+    return read_silver(spark, lake)
+
+
 def _layers_by_minute(spark: SparkSession, lake: Lake) -> DataFrame:
     """Bronze's rows for each minute, or none, beside what silver holds for that minute."""
     bronze = (

@@ -11,7 +11,7 @@ from tillflow.plans.workspace import REPORT_DAY, empty_lake, empty_topic, lake_o
 from tillflow.sources.gold import gold_lines
 from tillflow.sources.tables import Tables
 from tillflow.sources.topics import Start
-from tillflow.streaming.ingest import SilverSource, follow_topic, start_bronze_and_silver
+from tillflow.streaming.ingest import FROM_BRONZE, follow_topic, start_bronze_and_silver
 from tillflow.streaming.outputs import await_all
 from tillflow.streaming.replay import replay_by_day
 
@@ -21,7 +21,7 @@ def orders_end_to_end(
 ) -> DataFrame:
     """Go from the topic through bronze, silver and gold to the snapshot; return its days."""
     lake, messages = empty_lake(spark), Tables(spark, tables_dir).message_backlog()
-    await_all(*start_bronze_and_silver(messages, lake, silver_source=SilverSource.BRONZE))
+    await_all(*start_bronze_and_silver(messages, lake, silver=FROM_BRONZE))
     backfill_daily_kpis(spark, lake, first_day, last_day)
     return publish.publish_snapshot(spark, lake, first_day).days_with_minutes()
 
@@ -57,7 +57,7 @@ def reconcile_silver_with_bronze(spark: SparkSession, tables_dir: str) -> DataFr
     lake, topic = empty_lake(spark), empty_topic(spark)
     messages = follow_topic(topic, lake, Start.EARLIEST)
     for _ in replay_by_day(Tables(spark, tables_dir).messages(), topic):
-        await_all(*start_bronze_and_silver(messages, lake, silver_source=SilverSource.BRONZE))
+        await_all(*start_bronze_and_silver(messages, lake, silver=FROM_BRONZE))
     return minutes.reconcile_silver(spark, lake)
 
 

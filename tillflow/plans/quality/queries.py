@@ -35,6 +35,11 @@ def daily_kpis_net_of_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return repeats.kpis_net_of_repeats(Tables(spark, tables_dir).orders())
 
 
+def store_resend_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each store sends an order again, as a copy or changed, to find faulty tills."""
+    return repeats.resends_by_store(Tables(spark, tables_dir).orders())
+
+
 def repair_missing_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals worked out for the orders that arrived without one, which the KPIs skip."""
     tables = Tables(spark, tables_dir)

@@ -34,3 +34,8 @@ def store_arrival_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lateness_allowance_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders and revenue that silver would lose with shorter or longer waits."""
     return lateness.allowance_tradeoff(Tables(spark, tables_dir).messages())
+
+
+def daily_job_wait_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders and revenue that gold would lack, by how long after midnight the job runs."""
+    return lateness.daily_wait_tradeoff(Tables(spark, tables_dir).messages())

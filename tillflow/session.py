@@ -20,6 +20,13 @@ KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__versio
 # Spark's default, INT96, carries no statistics, so a filter on time couldn't skip row groups.
 PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column takes longer than building the plan itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "tillflow",
@@ -28,7 +35,7 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or join a UTC session. Master and resources are left to ``spark-submit``."""
-    options = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **PARQUET_DEFAULTS}
+    options = {**_SESSION_DEFAULTS, **PARQUET_DEFAULTS}
     if with_kafka:
         options["spark.jars.packages"] = KAFKA_CONNECTOR
     options.update(settings or {})

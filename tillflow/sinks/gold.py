@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,12 @@ def as_gold(kpis: DataFrame) -> DataFrame:
     return kpis.withColumn("date", F.col("date").cast("string"))
 
 
+def gold_days(days: DataFrame) -> list[date]:
+    """The ``date`` of each row of a table of days, if it can be written YYYY-MM-DD, in order."""
+    writable = days.select("date").where(F.year("date").between(MINYEAR, MAXYEAR))
+    return sorted(day for (day,) in writable.collect())
+
+
 def write_gold_day(kpis: DataFrame, lake: Lake, day: date) -> None:
     """Write one day's single row of KPIs."""
     as_gold(kpis).coalesce(1).write.csv(lake.gold(day), mode="overwrite", header=True)

@@ -98,6 +98,4 @@ class StoredTable:
 
 def published_table(spark: SparkSession, lake: Lake, name: str, schema: StructType) -> StoredTable:
     """A table of the lake's snapshot, which SQL users find as ``<database>.<name>``."""
-    return StoredTable(
-        spark, f"{lake.tables}/{name}", schema, catalog.table_name(spark, lake, name)
-    )
+    return StoredTable(spark, lake.table(name), schema, catalog.table_name(spark, lake, name))

@@ -15,6 +15,7 @@ from tillflow.config import DayRange
 from tillflow.functions.times import utc_day, within_days
 from tillflow.lake import Lake
 from tillflow.schemas import BRONZE, MINUTE_METRICS, schema_of
+from tillflow.sinks.tables import StoredTable
 from tillflow.sources.parquet import read_parquet, stream_parquet
 
 # Bronze folders are partitioned by event_date. In one that isn't, the column reads as null.
@@ -25,7 +26,8 @@ _REPLAYED_BRONZE = schema_of(BRONZE, delivery=LongType(), event_date=DateType())
 def _bronze_parts(spark: SparkSession, lake: Lake) -> list[DataFrame]:
     folders = [path for path in (lake.bronze, lake.replayed_bronze) if files.exists(spark, path)]
     if lake.adopted_bronze:
-        folders.append(lake.adopted_bronze)
+        compacted = StoredTable(spark, lake.adopted_bronze, _STORED_BRONZE).live()
+        folders.append(compacted.folder if compacted else lake.adopted_bronze)
     if not folders:
         raise FileNotFoundError(f"there is no bronze layer at {lake.bronze}")
     return [spark.read.schema(_STORED_BRONZE).parquet(folder) for folder in folders]

@@ -12,28 +12,27 @@ from tillflow.lake import Lake
 from tillflow.operators.kpis import daily_kpis, dated_orders
 from tillflow.schemas import DAILY_KPIS, schema_of
 from tillflow.session import cut_lineage
-from tillflow.sinks.gold import as_gold, write_gold_days
+from tillflow.sinks.gold import as_gold, gold_days, write_gold_days
 from tillflow.sinks.parquet import store
 from tillflow.sources.layers import read_bronze_days, stream_bronze_additions
 from tillflow.sources.parquet import no_rows, read_parquet
-from tillflow.streaming.outputs import BATCH_PREFIX, Output
+from tillflow.streaming.outputs import BACKLOG, BATCH_PREFIX, Output, Pace
 
 _LOG = "logs/gold_refresh"
 _REFRESHED = schema_of(DAILY_KPIS, added_orders=LongType())
 
 
-def start_gold_refresh(spark: SparkSession, lake: Lake, continuous: bool = False) -> StreamingQuery:
+def start_gold_refresh(spark: SparkSession, lake: Lake, pace: Pace = BACKLOG) -> StreamingQuery:
     """Follow the lake's bronze, and recompute each day that gains rows.
 
     A day is recomputed from all of its bronze rows instead of being added to, so a rerun gives the
     same figures and an earlier mistake in gold doesn't survive.
     """
-    log = Output.in_lake(lake, _LOG, continuous)
+    log = Output.in_lake(lake, _LOG, pace)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         added = cut_lineage(batch.groupBy("date").agg(F.count("*").alias("added_orders")))
-        days = sorted(row.date for row in added.select("date").collect())
-        if days:
+        if days := gold_days(added):
             kpis = daily_kpis(read_bronze_days(spark, lake, days))
             write_gold_days(store(kpis.join(added, "date"), log.batch_path(batch_id)), lake, days)
 

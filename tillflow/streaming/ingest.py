@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import timedelta
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.config import Settings
+from tillflow.config import BadParameter, Settings
 from tillflow.lake import Lake
 from tillflow.operators.kpis import with_event_date
+from tillflow.operators.lateness import plausibly_timed
 from tillflow.operators.messages import decode_orders
 from tillflow.sources.layers import stream_bronze
 from tillflow.sources.topics import Start, Topic, open_topic
-from tillflow.streaming.outputs import Output, await_all, await_first, stopped_on_failure
+from tillflow.streaming.outputs import (
+    BACKLOG,
+    LIVE,
+    Output,
+    Pace,
+    await_all,
+    await_first,
+    stopped_on_failure,
+)
 from tillflow.streaming.windows import closed_minutes
 
 BRONZE_CHECKPOINT = "bronze_orders"
@@ -30,39 +41,62 @@ class SilverSource(StrEnum):
     BRONZE = "bronze"
 
 
+@dataclass(frozen=True)
+class SilverInput:
+    """Which orders silver is computed from.
+
+    Attributes:
+        max_clock_lead: If given, orders dated further than this after their arrival at the broker
+            are left out. One such order would otherwise close every minute up to its own, and all
+            stores' orders would be dropped as late until then. Bronze keeps them either way.
+    """
+
+    source: SilverSource = SilverSource.TOPIC
+    max_clock_lead: timedelta | None = None
+
+    def __post_init__(self) -> None:
+        if SilverSource(self.source) is SilverSource.BRONZE and self.max_clock_lead is not None:
+            raise BadParameter("bronze has no arrival times to check the tills' clocks against")
+
+
+FROM_TOPIC = SilverInput(SilverSource.TOPIC)
+FROM_BRONZE = SilverInput(SilverSource.BRONZE)
+
+
 def follow_topic(topic: Topic, lake: Lake, start: Start = Start.LATEST) -> DataFrame:
     """The topic's messages for this lake's bronze and silver, from ``start`` on the first run."""
     return topic.stream(lake.checkpoint(BRONZE_CHECKPOINT), start)
 
 
-def start_bronze(messages: DataFrame, lake: Lake, continuous: bool = False) -> StreamingQuery:
+def start_bronze(messages: DataFrame, lake: Lake, pace: Pace = BACKLOG) -> StreamingQuery:
     """Append a typed row for every message to bronze, broken and repeated ones included."""
-    output = Output(lake.bronze, lake.checkpoint(BRONZE_CHECKPOINT), continuous)
+    output = Output(lake.bronze, lake.checkpoint(BRONZE_CHECKPOINT), pace)
     return output.append(with_event_date(decode_orders(messages)), partition_by=["event_date"])
 
 
-def start_silver(source: DataFrame, lake: Lake, continuous: bool = False) -> StreamingQuery:
-    """Append each minute's revenue to silver once it has closed, from messages or bronze rows."""
-    output = Output(lake.silver, lake.checkpoint(SILVER_CHECKPOINT), continuous)
+def start_silver(
+    messages: DataFrame, lake: Lake, pace: Pace = BACKLOG, silver: SilverInput = FROM_TOPIC
+) -> StreamingQuery:
+    """Append each minute's revenue to silver once it has closed."""
+    source = messages
+    if silver.source == SilverSource.BRONZE:
+        source = stream_bronze(messages.sparkSession, lake.bronze)
+    elif silver.max_clock_lead is not None:
+        source = plausibly_timed(messages, ["total_price"], silver.max_clock_lead)
+    output = Output(lake.silver, lake.checkpoint(SILVER_CHECKPOINT), pace)
     return output.append(closed_minutes(source))
 
 
 def start_bronze_and_silver(
-    messages: DataFrame,
-    lake: Lake,
-    continuous: bool = False,
-    silver_source: SilverSource = SilverSource.TOPIC,
+    messages: DataFrame, lake: Lake, pace: Pace = BACKLOG, silver: SilverInput = FROM_TOPIC
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start both layers' queries, each with its own checkpoint."""
-    bronze = start_bronze(messages, lake, continuous)
+    bronze = start_bronze(messages, lake, pace)
     with stopped_on_failure(bronze):
-        source = messages
-        if SilverSource(silver_source) is SilverSource.BRONZE:
-            if not continuous:
-                # A backlog run only takes what is there when it starts.
-                bronze.awaitTermination()
-            source = stream_bronze(messages.sparkSession, lake.bronze)
-        return bronze, start_silver(source, lake, continuous)
+        if silver.source == SilverSource.BRONZE and not pace.continuous:
+            # A backlog run only takes what is there when it starts.
+            bronze.awaitTermination()
+        return bronze, start_silver(messages, lake, pace, silver)
 
 
 def run_order_stream(
@@ -70,17 +104,17 @@ def run_order_stream(
     settings: Settings | None = None,
     *,
     start: Start = Start.LATEST,
-    continuous: bool = True,
-    silver_source: SilverSource = SilverSource.TOPIC,
+    pace: Pace = LIVE,
+    silver: SilverInput = FROM_TOPIC,
     kafka_options: Mapping[str, str] | None = None,
 ) -> None:
     """Fill bronze and silver from the order topic.
 
-    If ``continuous``, it runs until either output ends or fails; else until the backlog is done.
+    At a continuous pace it runs until either output ends or fails; else until the backlog is done.
     """
     settings = settings or Settings()
     lake = Lake(settings.data_root)
     topic = open_topic(spark, settings.brokers, settings.topic, kafka_options)
     messages = follow_topic(topic, lake, start)
-    wait = await_first if continuous else await_all
-    wait(*start_bronze_and_silver(messages, lake, continuous, silver_source))
+    wait = await_first if pace.continuous else await_all
+    wait(*start_bronze_and_silver(messages, lake, pace, silver))

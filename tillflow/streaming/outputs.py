@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow import files
+from tillflow.functions.times import duration_text
 from tillflow.lake import Lake
 from tillflow.session import PARQUET_DEFAULTS, default_settings, runs_on_one_machine
 from tillflow.sinks.parquet import write_parquet
@@ -33,21 +35,41 @@ STATE_ON_DISK = {
 
 
 @dataclass(frozen=True)
-class Output:
-    """Where a streaming query writes, where it keeps its progress, and how long it runs.
-
-    A ``continuous`` query takes messages as fast as they come until it is stopped. Any other takes
-    what is there, writes the windows that this closes, and ends.
+class Pace:
+    """How long a streaming query runs, and how often it takes a batch.
+
+    Attributes:
+        continuous: Whether it runs until it is stopped. If not, it takes what is there, writes the
+            windows that this closes, and ends.
+        interval: The least time from one batch of a continuous query to the next. Every batch adds
+            files, so a busy topic wants an interval of minutes.
     """
 
+    continuous: bool
+    interval: timedelta = timedelta(0)
+
+    def trigger(self) -> dict[str, str | bool]:
+        if self.continuous:
+            return {"processingTime": duration_text(self.interval)}
+        return {"availableNow": True}
+
+
+BACKLOG = Pace(continuous=False)
+LIVE = Pace(continuous=True)
+
+
+@dataclass(frozen=True)
+class Output:
+    """Where a streaming query writes, where it keeps its progress, and at what pace it runs."""
+
     path: str
     checkpoint: str
-    continuous: bool = False
+    pace: Pace = BACKLOG
 
     @classmethod
-    def in_lake(cls, lake: Lake, name: str, continuous: bool = False) -> Output:
+    def in_lake(cls, lake: Lake, name: str, pace: Pace = BACKLOG) -> Output:
         """The output ``data/<name>`` of a lake, such as ``silver/city_minutes``."""
-        return cls(lake.data(name), lake.checkpoint(name.rpartition("/")[2]), continuous)
+        return cls(lake.data(name), lake.checkpoint(name.rpartition("/")[2]), pace)
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_PREFIX}{batch_id}"
@@ -96,9 +118,9 @@ class Output:
     def _start(
         self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None
     ) -> StreamingQuery:
-        writer = writer.option("checkpointLocation", self.checkpoint)
-        if not self.continuous:
-            writer = writer.trigger(availableNow=True)
+        # The name labels the query's progress logs and metrics, and keeps out a second writer.
+        writer = writer.queryName(self.path).option("checkpointLocation", self.checkpoint)
+        writer = writer.trigger(**self.pace.trigger())
         lent = {**_STREAM_DEFAULTS, **self._single_machine_settings(spark), **(settings or {})}
         # A query copies the session's settings as it starts.
         with default_settings(spark, lent):
