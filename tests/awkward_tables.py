@@ -22,6 +22,7 @@ PRODUCTS = [("tea", 2.5), ("crème", 4.15), ("syrup", 0.07), ("water", 0.0), ("u
 
 _STORE_IDS = ["north"] * 6 + [row[0] for row in STORES[:-1]] + ["NORTH", "café", "", None]
 _PRODUCT_IDS = [row[0] for row in PRODUCTS[:-1]] * 3 + ['a "b",\nc', "～", "\U0001f375", "", None]
+_STEP = timedelta(minutes=5)
 _NUDGES = [timedelta(microseconds=micros) for micros in (0, 0, 0, 1, -1, 999, 30_000_000)]
 _BRONZE_MOMENTS = [
     "1969-12-31 23:50",
@@ -78,7 +79,7 @@ def _order(chance, moment):
 
 def _bronze(chance):
     rows = [
-        _order(chance, at(chance.choice(_BRONZE_MOMENTS)) + timedelta(minutes=5 * chance.randrange(8)))
+        _order(chance, at(chance.choice(_BRONZE_MOMENTS)) + _STEP * chance.randrange(8))
         for _ in range(1200)
     ]
     a_day_apart = ["2025-06-01 08:00", "2025-06-02 08:00", "2025-06-03 08:00:00.000001"]
@@ -91,7 +92,7 @@ def _messages(chance):
     rows = []
     for _ in range(900):
         start = at(chance.choice(["2025-09-02 22:00", "2025-09-03 22:00", "2025-09-04 11:00"]))
-        arrival = start + timedelta(minutes=5 * chance.randrange(38))
+        arrival = start + _STEP * chance.randrange(38)
         delay = timedelta(minutes=chance.choice([0, 0, 0, 0, 1, 5, 6, 10, 11, 16, 61, 1441, 9000]))
         value = _order(chance, arrival - delay)
         key = (value["store_id"] or "").encode()

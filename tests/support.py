@@ -105,7 +105,7 @@ def deliver(topic, *items):
 
 
 def forget_last_commit(*logs):
-    """Remove the newest record of each commit log, as if the job had died just before writing it."""
+    """Remove the newest record of each commit log, as if the job had died before writing it."""
     for log in map(Path, logs):
         newest = max(log.glob("[0-9]*"), key=lambda record: int(record.stem))
         newest.unlink()
@@ -119,7 +119,7 @@ def _in_utc(row):
 def records(result):
     """A DataFrame's rows as dicts, with times in UTC."""
     return [
-        {name: v.astimezone(UTC) if isinstance(v, datetime) else v for name, v in row.asDict().items()}
+        {k: v.astimezone(UTC) if isinstance(v, datetime) else v for k, v in row.asDict().items()}
         for row in result.collect()
     ]
 

@@ -35,7 +35,8 @@ def test_validating_and_deduplicating_can_be_rerun_and_leave_bronze_alone(spark,
         valid, rejected = bronze.validate_bronze(spark, lake)
         latest = bronze.deduplicate_bronze(spark, lake)
         assert (valid.count(), rejected.count()) == (2, 4)
-        assert rows_of(latest, "order_id", "copies") == [(None, 1), (None, 1), ("order", 3), ("untimed", 1)]
+        copies = rows_of(latest, "order_id", "copies")
+        assert copies == [(None, 1), (None, 1), ("order", 3), ("untimed", 1)]
     assert spark.read.parquet(lake.data("curated/valid_orders")).schema == BRONZE
     assert latest_versions(latest.drop("copies")).count() == 4
     assert contents(lake.bronze) == before

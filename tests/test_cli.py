@@ -37,8 +37,8 @@ def tillflow(spark, sparse, root):
 
 
 def test_a_day_goes_from_the_topic_to_the_extracts(tillflow, sparse, root, capsys):
-    counted = f"SELECT count(*), sum(amount)::DOUBLE FROM {{{{decoded}}}} WHERE event_date = '{DAY}'"
-    [(orders, revenue)] = sql_rows(sparse, counted)
+    counted = "SELECT count(*), sum(amount)::DOUBLE FROM {{decoded}}"
+    [(orders, revenue)] = sql_rows(sparse, f"{counted} WHERE event_date = '{DAY}'")
     tillflow("daily-kpis", DAY)
     tillflow("publish", DAY)
     assert f"{DAY},{orders},{revenue}\n" in (root / "artifacts/daily_kpis.csv").read_text()

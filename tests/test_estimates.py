@@ -127,8 +127,9 @@ def test_the_sample_has_exact_sizes_and_mirrors_days_and_products(spark, tables_
     sizes = Counter(row["store_id"] for row in orders)
     quotas = {store: math.ceil(size / 20) for store, size in sizes.items()}
     assert Counter(row["store_id"] for row in sample) == quotas
-    assert all(row["sample_weight"] == sizes[row["store_id"]] / quotas[row["store_id"]] for row in sample)
-    for group in (lambda row: row["product_id"], lambda row: row["event_ts"] and row["event_ts"].date()):
+    for row in sample:
+        assert row["sample_weight"] == sizes[row["store_id"]] / quotas[row["store_id"]]
+    for group in (lambda r: r["product_id"], lambda r: r["event_ts"] and r["event_ts"].date()):
         weights = Counter()
         for row in sample:
             weights[group(row)] += row["sample_weight"]
@@ -146,4 +147,5 @@ def test_the_seed_decides_the_sample_and_copies_are_drawn_one_by_one(spark, lake
 def test_the_sample_is_exactly_the_lowest_lots(spark):
     rows = spark.range(30_001).selectExpr("id AS row_key", "id", "'north' AS store_id")
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(5).cast("long"), "row_key"), 2)
-    assert rows_of(sample_by_store(rows, seed=5), "id") == rows_of(rows.orderBy(lot).limit(1501), "id")
+    lowest = rows.orderBy(lot).limit(1501)
+    assert rows_of(sample_by_store(rows, seed=5), "id") == rows_of(lowest, "id")

@@ -71,5 +71,6 @@ def test_money_adds_up_to_the_cent(spark):
 
 def test_line_totals_have_no_float_noise_and_cannot_overflow(spark):
     expected = {1.1: 3.3, 4.35: 13.05, -0.07: -0.21, 2.0**100: 3 * 2.0**100, None: None}
-    tripled = mapping(spark, lambda price: money.line_total(price, F.lit(3)), expected, DoubleType())
+    three = F.lit(3)
+    tripled = mapping(spark, lambda price: money.line_total(price, three), expected, DoubleType())
     assert tripled == expected

@@ -80,7 +80,8 @@ def test_a_backfill_writes_what_daily_runs_would_and_leaves_other_days(spark, tm
     write_bronze(lake, ORDERS)
     for day in ["2025-09-01", *days]:
         run_daily_kpis(spark, lake, day)
-    by_daily_runs, outside = [gold_text(lake, day) for day in days], contents(lake.gold("2025-09-01"))
+    by_daily_runs = [gold_text(lake, day) for day in days]
+    outside = contents(lake.gold("2025-09-01"))
     for _ in range(2):
         assert backfill_daily_kpis(spark, lake, days[0], days[-1]).count() == 3
         assert [gold_text(lake, day) for day in days] == by_daily_runs
@@ -151,10 +152,11 @@ def _with_archive(lake, **lines_by_folder):
 
 
 def test_a_rerun_day_stands_in_for_the_archived_one(spark, lake):
-    lake = _with_archive(lake, **{"2025-09-01": "2025-09-01,9,9.0", "2025-09-02": "2025-09-02,9,9.0"})
+    lake = _with_archive(lake, **{day: f"{day},9,9.0" for day in ("2025-09-01", "2025-09-02")})
     write_bronze(lake, ORDERS)
     run_daily_kpis(spark, lake, "2025-09-02")
-    assert rows_of(read_gold(spark, lake)) == [(date(2025, 9, 1), 9, 9.0), (date(2025, 9, 2), 4, 0.3)]
+    archived, rerun = rows_of(read_gold(spark, lake))
+    assert (archived, rerun) == ((date(2025, 9, 1), 9, 9.0), (date(2025, 9, 2), 4, 0.3))
 
 
 @pytest.mark.parametrize("published_before", [False, True])

@@ -70,12 +70,14 @@ def test_fields_match_by_exact_top_level_name_and_keep_their_text(spark):
         b'{"till": {"quantity": 40}, "Quantity": 2, "total_price": 3, "order_id": 17,\n'
         b' "store_id": " caf\\u00e9 ", "product_id": ["a",true], "event_time": "soon"}'
     )
-    assert decoded(spark, [value]) == [("17", " café ", '["a",true]', None, None, 3.0, "soon", None)]
+    (row,) = decoded(spark, [value])
+    assert row == ("17", " café ", '["a",true]', None, None, 3.0, "soon", None)
 
 
 @on_tables("typical", "awkward")
 def test_sent_messages_hold_the_priced_orders(spark, tables_dir):
-    priced = {row[0]: row[:7] for row in sql_rows(tables_dir, cross_check_sql(pending_orders_to_bronze))}
+    in_bronze = sql_rows(tables_dir, cross_check_sql(pending_orders_to_bronze))
+    priced = {row[0]: row[:7] for row in in_bronze}
     sent = records(encode_order_messages(spark, tables_dir))
     assert sorted(row["order_id"] for row in sent) == sorted(priced)
     for row in sent:
@@ -83,7 +85,8 @@ def test_sent_messages_hold_the_priced_orders(spark, tables_dir):
         assert list(payload.items()) == list(zip(ORDER.names, priced[row["order_id"]]))
         assert not isinstance(payload["quantity"], float)
         assert row["msg_key"] == payload["store_id"]
-        assert all(row[name] == payload[name] for name in ("unit_price", "total_price", "event_time"))
+        for name in ("unit_price", "total_price", "event_time"):
+            assert row[name] == payload[name]
 
 
 _TEXTS = st.text(st.sampled_from('ab1 :,"\\{}[]\n\té'), max_size=6)
@@ -91,7 +94,8 @@ _SCALARS = st.none() | st.booleans() | st.integers() | _TEXTS | st.floats(-1e30,
 _VALUES = st.recursive(
     _SCALARS, lambda inner: st.lists(inner, max_size=2) | st.dictionaries(_TEXTS, inner, max_size=2)
 )
-_OBJECTS = st.dictionaries(st.sampled_from(["quantity", "unit_price"]) | _TEXTS, _VALUES, max_size=4)
+_NAMES = st.sampled_from(["quantity", "unit_price"]) | _TEXTS
+_OBJECTS = st.dictionaries(_NAMES, _VALUES, max_size=4)
 
 
 @st.composite
@@ -130,7 +134,8 @@ def test_the_schema_audit_counts_every_name_and_kind(spark, values):
     for fields in map(_fields, values):
         seen = {(name, _KINDS[type(value)]) for name, value in fields or ()}
         expected.update([(None, "unreadable")] if fields is None else seen)
-    audit = rows_of(schema_drift(topic_of(spark, values)), "field_name", "value_kind", "message_count")
+    drift = schema_drift(topic_of(spark, values))
+    audit = rows_of(drift, "field_name", "value_kind", "message_count")
     assert {(name, kind): count for name, kind, count in audit} == expected
 
 

@@ -77,7 +77,13 @@ def test_expected_store_days_match_both_margins_and_are_a_product(spark, tables_
 
 def test_only_stores_and_days_linked_by_a_chain_are_estimated(spark):
     length = 12
-    chain = {(f"s{n:02}", n + step): (n % 3 + 1) * ((n + step) % 2 + 1) for n in range(length) for step in (0, 1)}
+    cells = {
+        (f"s{n:02}", day): (n % 3 + 1) * (day % 2 + 1)
+        for n in range(length)
+        for day in range(length + 1)
+    }
+    links = [(f"s{n:02}", n + step) for n in range(length) for step in (0, 1)]
+    chain = {cell: cells[cell] for cell in links}
     counts = chain | {("island", 99): 5}
     orders = [
         order(FIRST_DAY + timedelta(days=day), store_id=store)
@@ -85,9 +91,8 @@ def test_only_stores_and_days_linked_by_a_chain_are_estimated(spark):
         for _ in range(count)
     ]
     stores = store_list(spark, {store for store, _ in counts} | {"idle"})
-    cells = {(f"s{n:02}", day): (n % 3 + 1) * (day % 2 + 1) for n in range(length) for day in range(length + 1)}
     expected = [
-        (store, (FIRST_DAY + timedelta(days=day)).date(), counts.get((store, day), 0), float(fitted))
+        (store, FIRST_DAY.date() + timedelta(days=day), counts.get((store, day), 0), float(fitted))
         for (store, day), fitted in (cells | counts).items()
     ]
     assert_same_rows(expected_store_days(frame(spark, orders), stores), expected, tolerance=1e-7)
@@ -145,7 +150,8 @@ def test_the_forecast_beats_each_stores_mean_on_the_held_out_week(spark, tables_
         WHERE is_listed AND event_date BETWEEN '2025-08-26' AND '2025-09-01' GROUP BY ALL
     """
     rows = rows_of(queries.store_hourly_demand_forecast(spark, tables_dir))
-    assert len({row[:2] for row in rows}) == len(rows) == 168 * Tables(spark, tables_dir).stores().count()
+    stores = Tables(spark, tables_dir).stores().count()
+    assert len({row[:2] for row in rows}) == len(rows) == 168 * stores
     assert {row[:3] for row in rows if row[2]} == set(sql_rows(tables_dir, happened))
 
     mean_of = defaultdict(float, sql_rows(tables_dir, means))
@@ -156,16 +162,17 @@ def test_the_forecast_beats_each_stores_mean_on_the_held_out_week(spark, tables_
 
 
 def _steady_trade(store, days, per_hour):
-    hours = (FIRST_DAY + timedelta(days=day, hours=hour) for day in range(days) for hour in range(8, 18))
+    hours = (FIRST_DAY + timedelta(days=d, hours=h) for d in range(days) for h in range(8, 18))
     return [order(hour, store_id=store) for hour in hours for _ in range(per_hour())]
 
 
 def test_neither_later_orders_nor_a_resend_storm_mislead_the_forecast(spark):
     trade = _steady_trade("north", 25, lambda: 3)
     storm, later = [trade[0]] * 5000, [order("2025-08-26 00:00")] * 500
+    stores = store_list(spark, ["north", "idle"])
     plain, with_later, with_storm = (
         rows_of(
-            hourly_forecast(frame(spark, rows), store_list(spark, ["north", "idle"]), queries.TRAINING_DAYS),
+            hourly_forecast(frame(spark, rows), stores, queries.TRAINING_DAYS),
             "store_id",
             "hour_start",
             "forecast_orders",
@@ -179,7 +186,11 @@ def test_neither_later_orders_nor_a_resend_storm_mislead_the_forecast(spark):
 
 def test_planted_incidents_are_found_and_ordinary_hours_are_not(spark):
     chance = np.random.default_rng(1)
-    trade = [row for store in ("north", "south") for row in _steady_trade(store, 28, lambda: chance.poisson(12))]
+    trade = [
+        row
+        for store in ("north", "south")
+        for row in _steady_trade(store, 28, lambda: chance.poisson(12))
+    ]
     outage = [at(f"2025-08-05 {hour}:00") for hour in (10, 11, 12)]
     crowd, faulty = at("2025-08-12 09:00"), at("2025-08-19 15:00")
     orders = [order(crowd)] * 40
@@ -189,7 +200,8 @@ def test_planted_incidents_are_found_and_ordinary_hours_are_not(spark):
             factor = 100 if in_north and row["event_ts"] == faulty else 1
             orders.append(row | {"total_price": factor * 2.5 * int(chance.integers(1, 4))})
     days = DayRange(date(2025, 8, 1), date(2025, 8, 28))
-    found = store_incidents(frame(spark, orders), store_list(spark, ["north", "south", "idle"]), days)
+    stores = store_list(spark, ["north", "south", "idle"])
+    found = store_incidents(frame(spark, orders), stores, days)
     assert rows_of(found, "store_id", "hour_start", "incident") == [
         *(("north", hour, "outage") for hour in outage),
         ("north", crowd, "crowd"),

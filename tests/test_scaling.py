@@ -135,8 +135,9 @@ def test_runs_of_offsets_are_counted_across_word_bounds(spark):
         {0, 63, 2**40},
         {offset for offset in range(2000) if chance.random() < 0.9},
     ]
-    rows = [message(None, offset, partition=n) for n, held in enumerate(partitions) for offset in held]
-    expected = [(n, sum(offset - 1 not in held for offset in held)) for n, held in enumerate(partitions)]
+    numbered = list(enumerate(partitions))
+    rows = [message(None, offset, partition=n) for n, held in numbered for offset in held]
+    expected = [(n, sum(offset - 1 not in held for offset in held)) for n, held in numbered]
     assert rows_of(offset_runs(frame(spark, rows, MESSAGE))) == expected
 
 

@@ -135,7 +135,8 @@ def test_daily_kpis_count_every_row_once_however_late(spark, lake, output, run_t
 def test_an_hour_of_delays_grows_over_several_batches(spark, topic, messages, output, run_twice):
     arrival = at("12:30:00")
     for delays in (range(1, 100, 2), range(2, 101, 2)):
-        deliver(topic, *(message(order(arrival - timedelta(seconds=s)), s, arrival) for s in delays))
+        orders = {delay: order(arrival - timedelta(seconds=delay)) for delay in delays}
+        deliver(topic, *(message(value, offset, arrival) for offset, value in orders.items()))
         run_twice(lambda: live_tables.start_hourly_delays(messages, output))
     hours = StoredTable(spark, output.path, live_tables.HOURLY_DELAYS).read()
     assert rows_of(hours) == [(at("12:00:00"), 100, 50.0, 95.0, 99.0)]
@@ -167,11 +168,12 @@ def test_open_windows_survive_restarts_and_are_written_once(
     assert rows_of(spark.read.parquet(output.path), column) == [(value,) for value in values]
 
 
-def test_an_hour_is_ranked_once_and_any_order_can_close_it(spark, topic, messages, output, run_twice):
+def test_an_hour_is_ranked_once_and_any_order_closes_it(spark, topic, messages, output, run_twice):
     sales = [("b", 2), ("a", 1), ("c", 5), ("d", 1), ("a", 1), ("c", -4), (None, 9)]
     orders = [order("10:59:00", product_id=product, quantity=units) for product, units in sales]
     for delivery in (orders[:4], orders[4:], [order("11:05:00", product_id=None, quantity=None)]):
         deliver(topic, *delivery)
         run_twice(lambda: windows.start_hourly_top_products(messages, output))
     ranking = read_parquet(spark, output.path, windows.TOP_PRODUCTS)
-    assert rows_of(ranking, "place", "product_id", "units") == [(1, "a", 2), (2, "b", 2), (3, "c", 1)]
+    places = rows_of(ranking, "place", "product_id", "units")
+    assert places == [(1, "a", 2), (2, "b", 2), (3, "c", 1)]

@@ -201,7 +201,7 @@ def _shared_arguments() -> ArgumentParser:
     add("--gold-archive", metavar="PATH", help="listing of earlier gold files")
     add("--stores", metavar="PATH", help="the store list, as Parquet")
     add("--products", metavar="PATH", help="the price list, as Parquet")
-    add("--output", metavar="PATH", help="write the result to this new folder instead of showing it")
+    add("--output", metavar="PATH", help="write the result to this new folder, not the screen")
     return shared
 
 
@@ -261,7 +261,7 @@ def build_parser() -> ArgumentParser:
     command(_monitor, streaming, position).add_argument("name", choices=MONITORS)
     report = command(_report)
     report.add_argument("name", choices=REPORTS)
-    report.add_argument("--days", nargs=2, type=_day, metavar="DAY", help="first and last to fit on")
+    report.add_argument("--days", nargs=2, type=_day, metavar="DAY", help="first and last to fit")
     report.add_argument("--as-of", type=_moment, help="ISO-8601 time; default: now")
     query = command(_query)
     query.add_argument("name", choices=named_queries())

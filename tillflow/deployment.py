@@ -36,7 +36,6 @@ from tillflow.operators import (
     traffic,
     trends,
 )
-from tillflow.operators.messages import decode_orders
 from tillflow.sources.layers import read_bronze
 from tillflow.sources.parquet import read_parquet
 from tillflow.sources.topics import Topic
@@ -119,7 +118,7 @@ BRONZE_REPORTS: Mapping[str, Report] = {
     "price-response": lambda d: regression.price_response(d.orders(), d.products()),
 }
 TOPIC_REPORTS: Mapping[str, Report] = {
-    "price-audit": lambda d: prices.price_list_deviations(decode_orders(d.messages()), d.products()),
+    "price-audit": lambda d: prices.price_list_deviations(d.messages(), d.products()),
     "partitions": lambda d: topic_health.partition_audit(d.messages()),
     "schema-drift": lambda d: topic_health.schema_drift(d.messages()),
     "hot-keys": lambda d: sketches.hot_keys(d.messages()),

@@ -63,7 +63,7 @@ def outline(text: Column) -> Column:
 def mark_strings(text: Column) -> Column:
     """Put a letter before the content of each JSON string, names included.
 
-    Read as text, ``"1"`` and ``1`` look the same; with the mark ``marked_kind`` can tell them apart.
+    Read as text, ``"1"`` and ``1`` look the same; by the mark ``marked_kind`` tells them apart.
     """
     return F.regexp_replace(text, _STRING, f'"{_STRING_MARK}$1"')
 
@@ -86,5 +86,5 @@ def marked_kind(value: Column) -> Column:
 
 
 def nested_constant(value: list | dict, kind: str) -> Column:
-    """Nested lists or dicts, such as a model's parameters, as one literal of the SQL type ``kind``."""
+    """Nested lists or dicts, such as a model's parameters, as a literal of SQL type ``kind``."""
     return F.from_json(F.lit(json.dumps(value)), kind)

@@ -35,6 +35,11 @@ def duration_text(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
+def window_bounds(name: str) -> list[Column]:
+    """The window column ``name`` as two columns, ``<name>_start`` and ``<name>_end``."""
+    return [F.col(name)[bound].alias(f"{name}_{bound}") for bound in ("start", "end")]
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp constant. ``moment`` must carry a time zone."""
     return F.timestamp_micros(F.lit(micros(moment - _EPOCH)))
@@ -124,5 +129,5 @@ def zone_or_utc(zone: ColumnOrName) -> Column:
 
 
 def wall_clock(ts: ColumnOrName, zone: ColumnOrName) -> Column:
-    """``ts`` moved so that ``utc_day``, ``utc_hour`` and ``utc_weekday`` read a zone's own clock."""
+    """``ts`` moved so that ``utc_day``, ``utc_hour`` and ``utc_weekday`` read a zone's clock."""
     return F.from_utc_timestamp(ts, as_column(zone))

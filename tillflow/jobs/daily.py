@@ -19,7 +19,7 @@ from tillflow.sources.layers import read_bronze, read_bronze_days
 
 
 def run_daily_kpis(spark: SparkSession, lake: Lake, day: str | date | None = None) -> DataFrame:
-    """The daily job: write the gold row of one UTC day, by default today, and return it as written."""
+    """The daily job: write the gold row of one UTC day, by default today, and return it."""
     day = parse_day(day)
     write_gold_day(kpis.kpis_of_day(read_bronze_days(spark, lake, [day]), day), lake, day)
     return read_gold_days(spark, lake, [day])

@@ -86,7 +86,10 @@ class Snapshot:
         minutes = (
             self.minute_metrics.read()
             .groupBy(utc_day("minute_start").alias("date"))
-            .agg(F.count("*").alias("minutes_published"), sum_dollars("revenue").alias("minute_revenue"))
+            .agg(
+                F.count("*").alias("minutes_published"),
+                sum_dollars("revenue").alias("minute_revenue"),
+            )
         )
         return self.daily_kpis.read().join(minutes, "date", "left").fillna({"minutes_published": 0})
 
@@ -170,7 +173,7 @@ def publish_daily_kpis(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def publish_order_sample(spark: SparkSession, lake: Lake, seed: int, one_in: int = 20) -> DataFrame:
-    """Publish a weighted sample as ``orders``, where bronze is too large to share, and return it."""
+    """Publish a weighted sample as ``orders``, if bronze is too large to share, and return it."""
     sample = sample_by_store(read_bronze_with_row_keys(spark, lake), seed, one_in)
     table = published_table(spark, lake, "orders", schema_of(BRONZE, sample_weight=DoubleType()))
     table.replace(sample)

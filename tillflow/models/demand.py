@@ -14,6 +14,7 @@ from tillflow.functions.times import (
     HOUR,
     SECOND,
     day_start,
+    epoch_index,
     floor_time,
     utc_hour,
     utc_weekday,
@@ -46,7 +47,7 @@ def store_hours(orders: DataFrame, stores: DataFrame, days: DayRange) -> DataFra
         )
     )
     hour_numbers = F.sequence(F.lit(0), F.lit(len(days) * (DAY // HOUR) - 1))
-    seconds = F.unix_seconds(day_start(days.first)) + F.col("hour_no").cast("long") * (HOUR // SECOND)
+    seconds = (epoch_index(day_start(days.first), HOUR) + F.col("hour_no")) * (HOUR // SECOND)
     calendar = (
         with_known_zones(stores)
         .withColumn("hour_no", F.explode(hour_numbers))
@@ -64,7 +65,7 @@ def store_hours(orders: DataFrame, stores: DataFrame, days: DayRange) -> DataFra
 
 
 def with_expected_orders(hours: DataFrame, is_training: Column) -> DataFrame:
-    """``store_hours`` with ``expected_orders``, learnt from the hours where ``is_training`` holds."""
+    """``store_hours`` with ``expected_orders``, learnt where ``is_training`` holds."""
     store = Window.partitionBy("store_id")
     seen = F.when(is_training, F.col("orders_count"))
     # A storm of resent orders says nothing about demand, so no hour teaches more than this.
@@ -89,7 +90,7 @@ def with_expected_orders(hours: DataFrame, is_training: Column) -> DataFrame:
 def hourly_forecast(
     orders: DataFrame, stores: DataFrame, training: DayRange, horizon_days: int = 7
 ) -> DataFrame:
-    """Forecast and actual orders of every listed store for each hour of the days after ``training``."""
+    """Forecast and actual orders of every listed store, hour by hour after ``training``."""
     days = DayRange(training.first, training.last + timedelta(days=horizon_days))
     is_training = within_days("hour_start", training)
     return (

@@ -83,6 +83,5 @@ def _with_ticket_score(hours: DataFrame) -> DataFrame:
         _LEAST_TICKET_SPREAD * F.abs(usual),
     )
     is_far_off = ~ticket.between(usual / _TICKET_FACTOR, usual * _TICKET_FACTOR)
-    return hours.withColumn("usual_ticket", F.percentile_approx(ticket, 0.5).over(store)).withColumn(
-        "ticket_score", F.when(is_far_off, F.try_divide(strayed, spread))
-    )
+    hours = hours.withColumn("usual_ticket", F.percentile_approx(ticket, 0.5).over(store))
+    return hours.withColumn("ticket_score", F.when(is_far_off, F.try_divide(strayed, spread)))

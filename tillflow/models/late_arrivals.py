@@ -40,7 +40,8 @@ class LatenessModel:
         )
         late, messages = counts.agg(F.sum("late"), F.sum("messages")).first()
         chain_rate = ((late or 0) + 0.5) / ((messages or 0) + 1)
-        rate = (F.col("late") + _PRIOR_MESSAGES * chain_rate) / (F.col("messages") + _PRIOR_MESSAGES)
+        prior_late = _PRIOR_MESSAGES * chain_rate
+        rate = (F.col("late") + prior_late) / (F.col("messages") + _PRIOR_MESSAGES)
         return cls(counts.select("store_id", rate.alias("late_probability")), chain_rate)
 
     def score(self, orders: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ _SWEEPS_BETWEEN_CHECKS = 3
 _BRISK_SHRINKAGE = 10
 
 
-def expected_store_days(orders: DataFrame, stores: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+def expected_store_days(
+    orders: DataFrame, stores: DataFrame, tolerance: float = 1e-10
+) -> DataFrame:
     """Counted and expected orders for listed stores and days, observed or not.
 
     Expected orders are a store factor times a day factor, fitted so that over the observed

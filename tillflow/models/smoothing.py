@@ -67,7 +67,7 @@ def day_end_projection(orders: DataFrame, as_of: datetime) -> DataFrame:
         dated_orders(orders, "store_id", "total_price")
         .where(F.col("event_ts") < now)
         .groupBy("store_id")
-        .agg(*(F.sum(F.when(part, cents()).otherwise(0)).alias(name) for name, part in parts.items()))
+        .agg(*(F.sum(F.when(parts[name], cents()).otherwise(0)).alias(name) for name in parts))
         .select(
             "store_id",
             dollars("today").alias("revenue_so_far"),

@@ -63,7 +63,10 @@ def product_daily_kpis(orders: DataFrame) -> DataFrame:
             F.sum(cents()).alias("revenue"),
         )
         .withColumns(
-            {"revenue_usd": dollars("revenue"), "revenue_share": F.try_divide("revenue", day_revenue)}
+            {
+                "revenue_usd": dollars("revenue"),
+                "revenue_share": F.try_divide("revenue", day_revenue),
+            }
         )
         .drop("revenue")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillflow.config import DayRange
 from tillflow.functions.money import sum_dollars
-from tillflow.functions.times import utc_day, within_days
+from tillflow.functions.times import utc_day, window_bounds, within_days
 from tillflow.operators.ranking import keep_greatest, top_places
 from tillflow.schemas import DAILY_KPIS
 
@@ -39,7 +39,7 @@ def minute_revenue(orders: DataFrame) -> DataFrame:
     return (
         orders.groupBy(F.window("event_ts", "1 minute").alias("minute"))
         .agg(sum_dollars().alias("revenue"))
-        .selectExpr("minute.start AS minute_start", "minute.end AS minute_end", "revenue")
+        .select(*window_bounds("minute"), "revenue")
     )
 
 

@@ -48,12 +48,13 @@ def arrival_delays(messages: DataFrame) -> DataFrame:
     )
     percentiles = exact_percentiles(delays, "store_id", "delay", [50, 95])
     same_store = F.col("store_id").eqNullSafe(F.col("ranked_store"))
-    return counts.join(percentiles.withColumnRenamed("store_id", "ranked_store"), same_store).select(
+    both = counts.join(percentiles.withColumnRenamed("store_id", "ranked_store"), same_store)
+    return both.select(
         "store_id",
         "message_count",
         "early_count",
         "late_count",
-        *((F.col(name) / micros(SECOND)).alias(f"{name}_seconds") for name in ("p50", "p95", "max")),
+        *((F.col(n) / micros(SECOND)).alias(f"{n}_seconds") for n in ("p50", "p95", "max")),
     )
 
 

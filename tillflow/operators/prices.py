@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import cents, dollars
 from tillflow.operators.kpis import dated_orders
 from tillflow.operators.lookups import look_up
+from tillflow.operators.messages import decode_orders
 
 
-def price_list_deviations(orders: DataFrame, products: DataFrame) -> DataFrame:
+def price_list_deviations(messages: DataFrame, products: DataFrame) -> DataFrame:
     """Stores that charged something other than a product's list price, and what it came to."""
     excess = cents("unit_price") - cents("price")
+    orders = decode_orders(messages, ["store_id", "product_id", "unit_price", "quantity"])
     priced = orders.where(F.col("unit_price").isNotNull())
     return (
         look_up(priced, products, "product_id", how="inner")
@@ -28,7 +30,7 @@ def price_list_deviations(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def daily_prices(orders: DataFrame) -> DataFrame:
-    """Each product's ``orders`` and usual ``unit_price`` by day: the most frequent, then highest."""
+    """Each product's ``orders`` and usual ``unit_price`` by day: most frequent, then highest."""
     return (
         dated_orders(orders, "product_id", "unit_price")
         .groupBy("product_id", "event_date", "unit_price")
@@ -42,7 +44,7 @@ def daily_prices(orders: DataFrame) -> DataFrame:
 
 
 def price_history(orders: DataFrame) -> DataFrame:
-    """The periods in which each product's usual price stayed the same; ``valid_to`` is exclusive."""
+    """The periods in which each product kept its usual price; ``valid_to`` is exclusive."""
     in_order = Window.partitionBy("product_id").orderBy("event_date")
     days = daily_prices(orders).withColumns(
         {

@@ -88,14 +88,11 @@ def layout_by_day(stored: DataFrame) -> DataFrame:
 
     ``stored`` must come straight from a scan and have ``event_date``.
     """
-    contents = (
-        stored.groupBy("event_date", "_metadata.file_name")
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum(cents()).alias("revenue"),
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-        )
+    contents = stored.groupBy("event_date", "_metadata.file_name").agg(
+        F.count("*").alias("rows"),
+        F.sum(cents()).alias("revenue"),
+        F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"),
     )
     ids = stored.groupBy("event_date").agg(F.count_distinct("order_id").alias("order_ids"))
     return (

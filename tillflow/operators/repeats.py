@@ -40,7 +40,7 @@ def latest_versions(orders: DataFrame) -> DataFrame:
 
 def kpis_net_of_repeats(orders: DataFrame) -> DataFrame:
     """Each day's reported KPIs beside those that count only the latest version of each order."""
-    timed = orders.where(F.col("event_ts").isNotNull()).select("order_id", "event_ts", "total_price")
+    timed = orders.where(F.isnotnull("event_ts")).select("order_id", "event_ts", "total_price")
     net = totals_by_event_date(latest_versions(timed)).withColumnsRenamed(
         {"orders_count": "net_orders", "revenue_usd": "net_revenue_usd"}
     )

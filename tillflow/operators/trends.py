@@ -60,7 +60,8 @@ def weekly_monthly_kpis(orders: DataFrame) -> DataFrame:
 
 def store_kpi_trends(orders: DataFrame) -> DataFrame:
     """Each store's daily revenue beside its last seven days, its month so far and a week ago."""
-    days = dated_orders(orders).groupBy("store_id", "event_date").agg(F.sum(cents()).alias("revenue"))
+    revenue = F.sum(cents()).alias("revenue")
+    days = dated_orders(orders).groupBy("store_id", "event_date").agg(revenue)
     day_number = F.unix_date("event_date")
     by_day = Window.partitionBy("store_id").orderBy(day_number)
     in_month = Window.partitionBy("store_id", F.trunc("event_date", "month")).orderBy(day_number)

@@ -24,12 +24,15 @@ from tillflow.streaming.outputs import await_all
 
 
 def daily_kpis_for_day(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
-    """Count one UTC day's orders, sum their revenue and write the day's gold file; return its row."""
+    """Count one UTC day's orders, sum their revenue and write its gold file; return that row."""
     return daily.run_daily_kpis(spark, lake_over(spark, tables_dir), day)
 
 
 def daily_kpis_backfill(
-    spark: SparkSession, tables_dir: str, first_day: str = "2025-08-01", last_day: str = "2025-09-03"
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: str = "2025-08-01",
+    last_day: str = "2025-09-03",
 ) -> DataFrame:
     """Write a gold folder for every day of a range, empty days too; return their rows."""
     return daily.backfill_daily_kpis(spark, lake_over(spark, tables_dir), first_day, last_day)
@@ -71,7 +74,7 @@ def upsert_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_daily_kpis_upsert(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
-    """Follow bronze as a stream of several batches, upserting daily KPIs; return the final table."""
+    """Follow bronze as a stream of several batches, upserting daily KPIs; return the table."""
     tables, output = Tables(spark, tables_dir), new_output(spark, "gold/live_daily_kpis")
     folder, file_count = tables.path("bronze_orders"), len(tables.orders().inputFiles())
     if file_count < batches:

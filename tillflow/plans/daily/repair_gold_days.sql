@@ -1,5 +1,7 @@
 WITH repaired AS (
-    SELECT date, orders_count, revenue_usd FROM {{audited_days}} WHERE status IN ('missing', 'stale')
+    SELECT date, orders_count, revenue_usd
+    FROM {{audited_days}}
+    WHERE status IN ('missing', 'stale')
 )
 SELECT * FROM repaired
 UNION ALL

@@ -11,8 +11,9 @@ from tillflow.sources.tables import Tables
 
 
 def approx_distinct_orders_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store a summary of each day's order ids, and estimate different orders by period from those."""
-    return sketches.distinct_orders_by_period(summarise_order_ids(spark, lake_over(spark, tables_dir)))
+    """Store a summary of each day's order ids, and from those estimate orders by period."""
+    stored = summarise_order_ids(spark, lake_over(spark, tables_dir))
+    return sketches.distinct_orders_by_period(stored)
 
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

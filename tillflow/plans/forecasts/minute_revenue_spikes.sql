@@ -12,7 +12,8 @@ WITH RECURSIVE passes AS (
                count(*) OVER alike AS n,
                sum(cents) OVER alike AS total,
                n * cents - total AS excess,
-               excess > 0 AND excess * excess > 16 * (n * sum(cents * cents) OVER alike - total * total)
+               excess > 0
+               AND excess * excess > 16 * (n * sum(cents * cents) OVER alike - total * total)
                    AS too_high
         FROM passes
         WHERE goes_on AND NOT is_spike

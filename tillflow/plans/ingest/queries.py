@@ -32,13 +32,14 @@ def encode_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price the pending orders and send them to a topic; return the messages as they lie there."""
     tables, topic = Tables(spark, tables_dir), empty_topic(spark)
     send_orders(tables.pending_orders(), tables.products(), topic)
-    fields, record = ["order_id", "unit_price", "total_price", "event_time"], ["msg_key", "msg_value"]
+    fields = ["order_id", "unit_price", "total_price", "event_time"]
+    record = ["msg_key", "msg_value"]
     sent = decode_orders(topic.read(), fields, keep=record)
     return sent.select(*fields, *(F.col(name).cast("string") for name in record))
 
 
 def pending_orders_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Send the pending orders and ingest them, to show that sender and stream agree on every field."""
+    """Send the pending orders and ingest them, to show that sender and stream agree."""
     tables, topic, lake = Tables(spark, tables_dir), empty_topic(spark), empty_lake(spark)
     send_orders(tables.pending_orders(), tables.products(), topic)
     await_all(ingest.start_bronze(ingest.follow_topic(topic, lake, Start.EARLIEST), lake))
@@ -100,7 +101,7 @@ def stream_start_from_latest(
     first_start: datetime = datetime(2025, 9, 3, tzinfo=UTC),
     stop: datetime = datetime(2025, 9, 4, tzinfo=UTC),
 ) -> DataFrame:
-    """Join the topic at its newest position, stop, and resume without a gap; return bronze by day."""
+    """Join the topic at its newest position, stop, resume without a gap; return bronze by day."""
     lake, topic = empty_lake(spark), empty_topic(spark)
     arrived = F.col("broker_ts")
     phase = F.when(arrived < instant(first_start), 0).when(arrived < instant(stop), 1).otherwise(2)
@@ -116,7 +117,8 @@ def stream_start_from_latest(
 def stream_validated_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream valid orders to bronze and the rest to a quarantine; return each message's outcome."""
     output = new_output(spark, "bronze/validated_orders")
-    await_all(validation.start_validated_ingest(Tables(spark, tables_dir).message_backlog(), output))
+    messages = Tables(spark, tables_dir).message_backlog()
+    await_all(validation.start_validated_ingest(messages, output))
     identity = [*POSITION.names, "order_id"]
     accepted = validation.read_accepted(spark, output.path).select(*identity, F.lit("accepted"))
     rejected = validation.read_quarantine(spark, output.path).select(*identity, "reason")

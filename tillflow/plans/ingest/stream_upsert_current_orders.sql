@@ -1,4 +1,5 @@
-SELECT order_id, store_id, product_id, unit_price, quantity, total_price, event_time, event_ts, origin
+SELECT order_id, store_id, product_id, unit_price, quantity, total_price, event_time, event_ts,
+       origin
 FROM (
     SELECT *, 'bronze' AS origin FROM {{bronze}}
     UNION ALL BY NAME

@@ -45,7 +45,8 @@ def stream_approx_distinct_orders(spark: SparkSession, tables_dir: str) -> DataF
 def stream_hourly_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best-selling products of each closed hour."""
     output = new_output(spark, "silver/hourly_top_products")
-    await_all(windows.start_hourly_top_products(Tables(spark, tables_dir).message_backlog(), output))
+    messages = Tables(spark, tables_dir).message_backlog()
+    await_all(windows.start_hourly_top_products(messages, output))
     return read_parquet(spark, output.path, windows.TOP_PRODUCTS)
 
 

@@ -31,8 +31,10 @@ def publish_snapshot(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY
     return publish.publish_snapshot(spark, lake_over(spark, tables_dir), day).summary()
 
 
-def publish_minutes_of_day(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
-    """Publish a snapshot whose minute table holds just one day, taken from bronze; return that table."""
+def publish_minutes_of_day(
+    spark: SparkSession, tables_dir: str, day: str = REPORT_DAY
+) -> DataFrame:
+    """Publish a snapshot whose minute table is one day of bronze; return that table."""
     lake, source = lake_over(spark, tables_dir), publish.MinuteSource.BRONZE_DAY
     return publish.publish_snapshot(spark, lake, day, source).minute_metrics.read()
 
@@ -47,13 +49,15 @@ def preview_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_days(gold_lines(Tables(spark, tables_dir).gold_files()))
 
 
-def export_minute_metrics_day(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
+def export_minute_metrics_day(
+    spark: SparkSession, tables_dir: str, day: str = REPORT_DAY
+) -> DataFrame:
     """Export one day's minute revenue from bronze as an ordered CSV file; return its lines."""
     return minutes.export_minutes(spark, lake_over(spark, tables_dir), day)
 
 
 def reconcile_silver_with_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream day by day, then publish minutes corrected from bronze; return where silver differs."""
+    """Stream day by day, publish minutes corrected from bronze; return how silver compares."""
     lake, topic = empty_lake(spark), empty_topic(spark)
     messages = follow_topic(topic, lake, Start.EARLIEST)
     for _ in replay_by_day(Tables(spark, tables_dir).messages(), topic):

@@ -1,5 +1,6 @@
 WITH used AS (
-    SELECT unnest(['store', 'product']) AS id_kind, unnest([store_id, product_id]) AS id_value, amount
+    SELECT unnest(['store', 'product']) AS id_kind, unnest([store_id, product_id]) AS id_value,
+           amount
     FROM {{bronze}}
 ),
 listed AS (

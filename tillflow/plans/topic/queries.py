@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import lateness, prices, topic_health
-from tillflow.operators.messages import decode_orders
 from tillflow.sources.tables import Tables
 
 
@@ -22,8 +21,7 @@ def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores that charge more or less than the current list price."""
     tables = Tables(spark, tables_dir)
-    orders = decode_orders(tables.messages(), ["store_id", "product_id", "unit_price", "quantity"])
-    return prices.price_list_deviations(orders, tables.products())
+    return prices.price_list_deviations(tables.messages(), tables.products())
 
 
 def store_arrival_delays(spark: SparkSession, tables_dir: str) -> DataFrame:

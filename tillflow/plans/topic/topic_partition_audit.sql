@@ -6,7 +6,8 @@ SELECT msg_partition, count(*) AS message_count, count(*) / sum(count(*)) OVER (
        count(store_id) FILTER (msg_key IS DISTINCT FROM encode(store_id)) AS miskeyed
 FROM (
     SELECT *,
-           msg_offset - lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS step
+           msg_offset - lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset)
+               AS step
     FROM {{decoded}}
 )
 GROUP BY msg_partition

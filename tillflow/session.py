@@ -48,7 +48,7 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the session has no value of its own for."""
+    """Within the block, apply those of ``settings`` that the session has no own value for."""
     lent = [key for key in settings if spark.conf.get(key, None) is None]
     for key in lent:
         spark.conf.set(key, settings[key])

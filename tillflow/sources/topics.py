@@ -79,7 +79,7 @@ class KafkaTopic:
         return from_kafka_records(reader.load())
 
     def send(self, messages: DataFrame) -> None:
-        """Send rows of ``msg_key`` and ``msg_value``. A retried task may send some of them twice."""
+        """Send rows of ``msg_key`` and ``msg_value``. A retried task may send some twice."""
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").options(**options).save()

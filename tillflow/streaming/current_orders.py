@@ -1,4 +1,4 @@
-"""A table with the current version of every order, built from bronze and upserted from the topic."""
+"""A table of every order's current version, built from bronze and upserted from the topic."""
 
 from __future__ import annotations
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from tillflow.config import LATE_ALLOWANCE
 from tillflow.functions.money import sum_dollars
-from tillflow.functions.times import duration_text
+from tillflow.functions.times import duration_text, window_bounds
 from tillflow.operators.kpis import minute_revenue, order_figures
 from tillflow.operators.lookups import look_up
 from tillflow.operators.messages import decode_orders
@@ -33,7 +33,8 @@ TOP_PRODUCTS = schema_of(
 def watermarked_orders(source: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of the orders with a readable time, which all move the watermark."""
     wanted = [*columns, "event_ts"]
-    orders = decode_orders(source, wanted) if "msg_value" in source.columns else source.select(wanted)
+    is_encoded = "msg_value" in source.columns
+    orders = decode_orders(source, wanted) if is_encoded else source.select(wanted)
     timed = orders.where(F.col("event_ts").isNotNull())
     return timed.withWatermark("event_ts", duration_text(LATE_ALLOWANCE))
 
@@ -50,9 +51,7 @@ def city_minutes(source: DataFrame, stores: DataFrame) -> DataFrame:
         look_up(orders, stores.select("store_id", "city"), "store_id")
         .groupBy("city", F.window("event_ts", "1 minute").alias("minute"))
         .agg(*order_figures("revenue"))
-        .selectExpr(
-            "city", "minute.start AS minute_start", "minute.end AS minute_end", "orders_count", "revenue"
-        )
+        .select("city", *window_bounds("minute"), "orders_count", "revenue")
     )
 
 
@@ -65,11 +64,9 @@ def sliding_store_revenue(
     span = F.window("event_ts", duration_text(length), duration_text(every))
     return (
         watermarked_orders(source, "store_id", "total_price")
-        .groupBy("store_id", span.alias("span"))
+        .groupBy("store_id", span.alias("window"))
         .agg(*order_figures("revenue"))
-        .selectExpr(
-            "store_id", "span.start AS window_start", "span.end AS window_end", "orders_count", "revenue"
-        )
+        .select("store_id", *window_bounds("window"), "orders_count", "revenue")
     )
 
 
@@ -121,13 +118,8 @@ def store_sessions(source: DataFrame, pause: timedelta = timedelta(minutes=30))
         watermarked_orders(source, "store_id", "total_price")
         .groupBy("store_id", F.session_window("event_ts", duration_text(pause)))
         .agg(*order_figures("revenue"))
-        .select(
-            "store_id",
-            F.col("session_window.start").alias("session_start"),
-            F.col("session_window.end").alias("session_end"),
-            "orders_count",
-            "revenue",
-        )
+        .withColumnRenamed("session_window", "session")
+        .select("store_id", *window_bounds("session"), "orders_count", "revenue")
     )
 
 
