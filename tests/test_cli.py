@@ -67,6 +67,7 @@ def test_the_environment_names_the_places(spark, sparse, tmp_path, monkeypatch):
         (["repair-gold"], "data/gold/daily_key_metrics_2025-09-01/*.csv"),
         (["refresh-gold", "--backlog"], "data/gold/daily_key_metrics_2025-09-04/*.csv"),
         (["live-kpis", "--backlog"], "data/gold/live_daily_kpis/*/*.parquet"),
+        (["publish-kpis"], "artifacts/tables/daily_kpis/*/*.parquet"),
         (["export-minutes", "2025-09-04"], "artifacts/minute_metrics_2025-09-04.csv"),
         (["minute-metrics"], "data/silver/batch_minute_metrics/*.parquet"),
         (["reconcile"], "artifacts/tables/minute_metrics/*/*.parquet"),
@@ -98,11 +99,18 @@ def test_each_report_can_be_written_to_a_folder(spark, tillflow, tmp_path, name)
 @pytest.mark.parametrize("name", MONITORS)
 def test_each_monitor_writes_its_rows(spark, tillflow, root, name):
     tillflow("monitor", name, "--backlog", "--start", "earliest")
-    parts = Path(root, "data/monitors", name.replace("-", "_")).rglob("*.parquet")
-    nothing_is_late_in_one_backlog = name == "late-orders"
+    parts = Path(root, "data/monitors", name).rglob("*.parquet")
+    nothing_is_late_in_one_backlog = name == "late_order_capture"
     assert spark.read.parquet(*map(str, parts)).isEmpty() == nothing_is_late_in_one_backlog
 
 
+@pytest.mark.parametrize("command", ["query", "monitor"])
+def test_the_help_explains_each_name(command, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main([command, "--help"])
+    assert "store_sessions\n    Each store's finished stretches" in capsys.readouterr().out
+
+
 def test_a_result_never_overwrites_an_existing_folder(tillflow, sparse, tmp_path):
     (tmp_path / "precious.txt").write_text("keep me")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
@@ -118,7 +126,7 @@ def test_a_result_never_overwrites_an_existing_folder(tillflow, sparse, tmp_path
         (["stream", "--interval", "soon"], "whole number of seconds"),
         (["stream", "--silver-source", "bronze", "--max-clock-lead", "60"], "no arrival times"),
         (["daily-kpis"], "no bronze layer"),
-        (["monitor", "store-status", "--backlog"], "store list"),
+        (["monitor", "store_status", "--backlog"], "store list"),
     ],
 )
 def test_mistakes_end_with_a_plain_message(spark, tmp_path, capsys, words, complaint):

@@ -8,14 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, deliver, forget_last_commit, message, order, rows_of
+from tests.support import at, deliver, forget_last_commit, message, order, rows_of, write_bronze
 from tillflow.config import BadParameter, Settings
+from tillflow.lake import Lake
 from tillflow.operators.kpis import minute_revenue
 from tillflow.sources.layers import read_bronze, read_silver
 from tillflow.sources.topics import Start
 from tillflow.streaming import ingest
 from tillflow.streaming.ingest import FROM_BRONZE, FROM_TOPIC, SilverInput, SilverSource
-from tillflow.streaming.outputs import BACKLOG, LIVE, Pace
+from tillflow.streaming.outputs import BACKLOG, LIVE, Pace, await_all
 
 for_both_silver_sources = pytest.mark.parametrize("source", [FROM_TOPIC, FROM_BRONZE])
 
@@ -104,6 +105,18 @@ def test_layers_and_checkpoints_lie_in_their_own_folders(lake, topic, run):
     }
 
 
+def test_unpartitioned_bronze_is_adopted_and_never_streamed_into(spark, lake, topic, run):
+    write_bronze(lake, [order(total=1.0)])
+    deliver(topic, order(total=2.0))
+    with pytest.raises(BadParameter, match="new data root"):
+        run()
+    assert totals_in_bronze(spark, lake) == [1.0]
+
+    successor = Lake(f"{lake.root}-next", adopted_bronze=lake.bronze)
+    await_all(ingest.start_bronze(topic.backlog(), successor))
+    assert totals_in_bronze(spark, successor) == [1.0, 2.0]
+
+
 def test_latest_skips_the_backlog_on_the_first_start_only(spark, lake, topic, run):
     deliver(topic, order(total=1.0))
     run(Start.LATEST)

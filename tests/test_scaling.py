@@ -111,14 +111,23 @@ def test_a_stream_can_be_joined_with_a_list_too_large_to_broadcast(spark, awkwar
         assert_same_rows(stream_city_minute_revenue(spark, awkward), expected)
 
 
+def _small(chance):
+    return chance.randrange(-90, 90)
+
+
+def _near_a_power_of_two(chance):
+    return chance.choice([-1, 1]) * 2 ** chance.randrange(60) + chance.randrange(-2, 3)
+
+
+@pytest.mark.parametrize("draw", [_small, _near_a_power_of_two])
 @pytest.mark.parametrize("cell_bits", [0, 3, 40])
-def test_percentiles_are_exact_for_any_cell_size(spark, cell_bits):
+def test_percentiles_are_exact_for_any_cell_size(spark, cell_bits, draw):
     chance = random.Random(cell_bits)
     sizes = {"hot": 2000, "twenty": 20, "one": 1, None: 7}
-    values = {key: sorted(chance.randrange(-90, 90) for _ in range(n)) for key, n in sizes.items()}
+    values = {key: sorted(draw(chance) for _ in range(n)) for key, n in sizes.items()}
     rows = [{"key": key, "value": value} for key in values for value in values[key]]
     table = frame(spark, rows, schema_of(key=StringType(), value=LongType()))
-    percents = [1, 50, 95, 100]
+    percents = [1, *range(5, 101, 5)]
     expected = [
         (key, *(ordered[(len(ordered) * percent - 1) // 100] for percent in percents))
         for key, ordered in values.items()

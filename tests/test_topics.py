@@ -1,8 +1,15 @@
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, TimestampType
 
-from tests.support import at, frame, message, records, rows_of
+from tests import stand_in_connector
+from tests.support import at, frame, message, order, records, rows_of
+from tillflow.config import Settings
+from tillflow.operators.messages import encode_orders
 from tillflow.schemas import MESSAGE, schema_of
+from tillflow.session import default_settings
+from tillflow.sources.layers import read_bronze, read_silver
 from tillflow.sources.topics import FolderTopic, KafkaTopic, Start, from_kafka_records, open_topic
+from tillflow.streaming.ingest import run_order_stream
+from tillflow.streaming.outputs import BACKLOG
 
 
 def test_the_broker_address_decides_the_kind_of_topic(spark):
@@ -36,6 +43,22 @@ def test_kafka_records_become_messages(spark):
     assert records(messages) == [message(b"v", offset=9, partition=3, key=b"k")]
 
 
+def test_orders_sent_through_the_connector_reach_bronze_and_silver(
+    spark, lake, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tillflow.sources.topics.KAFKA_FORMAT", stand_in_connector.register(spark))
+    settings = Settings(lake.root, str(tmp_path / "broker"), "sales")
+    topic = open_topic(spark, settings.brokers, settings.topic)
+    for moment, total in (("09:00:00", 1.0), ("10:00:00", 2.0), ("10:06:00", 4.0)):
+        topic.send(encode_orders(frame(spark, [order(moment, total)])))
+        with default_settings(spark, stand_in_connector.SETTINGS):
+            run_order_stream(spark, settings, pace=BACKLOG)
+
+    assert rows_of(topic.read(), "msg_offset", "msg_key") == [(n, b"north") for n in range(3)]
+    assert rows_of(read_bronze(spark, lake), "total_price") == [(2.0,), (4.0,)]
+    assert rows_of(read_silver(spark, lake)) == [(at("10:00:00"), at("10:01:00"), 2.0)]
+
+
 def test_a_folder_topic_gives_every_message_its_own_position(spark, topic):
     identical = frame(spark, [message(b"v", key=b"k")] * 50, MESSAGE)
     topic.send(identical)

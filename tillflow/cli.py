@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,9 @@ from tillflow.deployment import MONITORS, REPORTS, TOPIC_REPORTS, Deployment
 from tillflow.jobs import bronze, daily, minutes, publish
 from tillflow.jobs.send import send_orders
 from tillflow.lake import Lake
-from tillflow.operators.kpis import totals_by_event_date
+from tillflow.operators.kpis import first_days, totals_by_event_date
 from tillflow.operators.quality import layout_by_day
-from tillflow.plans.index import named_queries
+from tillflow.plans.index import named_queries, purpose_of
 from tillflow.schemas import PENDING_ORDER
 from tillflow.session import build_session
 from tillflow.sinks.parquet import write_parquet
@@ -56,8 +56,7 @@ def _stream(deployment: Deployment, args: Namespace) -> None:
 
 def _monitor(deployment: Deployment, args: Namespace) -> None:
     """Run a streaming monitor on the topic, writing to data/monitors/<name>."""
-    name = args.name.replace("-", "_")
-    output = Output.in_lake(deployment.lake, f"monitors/{name}", _pace(args))
+    output = Output.in_lake(deployment.lake, f"monitors/{args.name}", _pace(args))
     messages = deployment.topic.stream(output.checkpoint, args.start)
     await_all(MONITORS[args.name](deployment, messages, output))
 
@@ -117,6 +116,11 @@ def _publish(deployment: Deployment, args: Namespace) -> DataFrame:
     return publish.publish_snapshot(spark, lake, args.day, args.minute_source).preview()
 
 
+def _publish_kpis(deployment: Deployment, args: Namespace) -> DataFrame:
+    """Publish only the table daily_kpis and its extract, which copies no orders."""
+    return first_days(publish.publish_daily_kpis(deployment.spark, deployment.lake))
+
+
 def _sql(deployment: Deployment, args: Namespace) -> DataFrame:
     """Run Spark SQL on the published tables orders, minute_metrics and daily_kpis."""
     return publish.query_snapshot(deployment.spark, deployment.lake, args.statement)
@@ -205,6 +209,13 @@ def _shared_arguments() -> ArgumentParser:
     return shared
 
 
+def _add_name(command: ArgumentParser, names: Collection[str], query_prefix: str = "") -> None:
+    """Let ``command`` take one of ``names``, and explain each of them in its help."""
+    command.add_argument("name", choices=names, metavar="NAME", help="one of those below")
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {purpose_of(query_prefix + name)}" for name in names)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillflow", description="Order analytics on Apache Spark.")
     parser.set_defaults(days=None, as_of=None)
@@ -251,20 +262,20 @@ def build_parser() -> ArgumentParser:
     command(_refresh_gold, streaming)
     command(_live_kpis, streaming)
     command(_export_minutes, one_day)
-    for run in (_repair_gold, _merge_kpis, _minute_metrics, _reconcile):
+    for run in (_repair_gold, _merge_kpis, _publish_kpis, _minute_metrics, _reconcile):
         command(run)
     for run in (_validate, _deduplicate, _compact, _replay):
         command(run)
     sample = command(_publish_sample)
     sample.add_argument("--seed", type=int, default=1)
     sample.add_argument("--one-in", type=int, default=20)
-    command(_monitor, streaming, position).add_argument("name", choices=MONITORS)
+    _add_name(command(_monitor, streaming, position), MONITORS, query_prefix="stream_")
     report = command(_report)
-    report.add_argument("name", choices=REPORTS)
+    _add_name(report, REPORTS)
     report.add_argument("--days", nargs=2, type=_day, metavar="DAY", help="first and last to fit")
     report.add_argument("--as-of", type=_moment, help="ISO-8601 time; default: now")
     query = command(_query)
-    query.add_argument("name", choices=named_queries())
+    _add_name(query, named_queries())
     query.add_argument("tables", help="the folder of input tables")
     return parser
 

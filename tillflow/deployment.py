@@ -82,65 +82,80 @@ class Deployment:
 
 
 Report = Callable[[Deployment], DataFrame]
+# A monitor is started with the deployment, a stream of the topic's messages, and its output.
+Monitor = Callable[[Deployment, DataFrame, Output], StreamingQuery]
 
+# Each report has the name of the named query that describes it and is tested for it.
 BRONZE_REPORTS: Mapping[str, Report] = {
-    "days": lambda d: kpis.daily_kpis(d.orders()),
-    "store-days": lambda d: breakdowns.store_daily_kpis(d.orders()),
-    "product-days": lambda d: breakdowns.product_daily_kpis(d.orders()),
-    "city-days": lambda d: breakdowns.city_local_day_kpis(d.orders(), d.stores()),
-    "subtotals": lambda d: breakdowns.kpi_subtotals(d.orders()),
-    "top-products": lambda d: breakdowns.top_products_per_store_week(d.orders()),
-    "periods": lambda d: trends.weekly_monthly_kpis(d.orders()),
-    "store-trends": lambda d: trends.store_kpi_trends(d.orders()),
-    "intraday": lambda d: trends.intraday_running_revenue(d.orders()),
-    "hour-of-week": lambda d: traffic.hour_of_week_profile(d.orders(), d.stores()),
-    "peak-load": lambda d: traffic.peak_load(d.orders()),
-    "silence-gaps": lambda d: traffic.silence_gaps(d.orders()),
-    "price-history": lambda d: prices.price_history(d.orders()),
-    "quality": lambda d: quality.quality_by_day(d.orders()),
-    "unlisted-ids": lambda d: quality.unlisted_ids(d.orders(), d.stores(), d.products()),
-    "missing-totals": lambda d: quality.repair_missing_totals(d.orders(), d.products()),
-    "net-of-repeats": lambda d: repeats.kpis_net_of_repeats(d.orders()),
-    "resends": lambda d: repeats.resends_by_store(d.orders()),
-    "gold-audit": lambda d: audit_gold(d.spark, d.lake),
-    "order-values": lambda d: sketches.order_value_quantiles(d.orders()),
-    "distinct-orders": lambda d: sketches.distinct_orders_by_period(
+    "daily_kpis_all_days": lambda d: kpis.daily_kpis(d.orders()),
+    "gold_audit_by_day": lambda d: audit_gold(d.spark, d.lake),
+    "store_daily_kpis": lambda d: breakdowns.store_daily_kpis(d.orders()),
+    "product_daily_kpis": lambda d: breakdowns.product_daily_kpis(d.orders()),
+    "city_local_day_kpis": lambda d: breakdowns.city_local_day_kpis(d.orders(), d.stores()),
+    "kpi_subtotals": lambda d: breakdowns.kpi_subtotals(d.orders()),
+    "top_products_per_store_week": lambda d: breakdowns.top_products_per_store_week(d.orders()),
+    "weekly_monthly_kpis": lambda d: trends.weekly_monthly_kpis(d.orders()),
+    "store_kpi_trends": lambda d: trends.store_kpi_trends(d.orders()),
+    "intraday_running_revenue": lambda d: trends.intraday_running_revenue(d.orders()),
+    "store_hour_of_week_profile": lambda d: traffic.hour_of_week_profile(d.orders(), d.stores()),
+    "store_peak_load": lambda d: traffic.peak_load(d.orders()),
+    "store_silence_gaps": lambda d: traffic.silence_gaps(d.orders()),
+    "product_price_history": lambda d: prices.price_history(d.orders()),
+    "bronze_quality_by_day": lambda d: quality.quality_by_day(d.orders()),
+    "unlisted_id_audit": lambda d: quality.unlisted_ids(d.orders(), d.stores(), d.products()),
+    "repair_missing_totals": lambda d: quality.repair_missing_totals(d.orders(), d.products()),
+    "daily_kpis_net_of_repeats": lambda d: repeats.kpis_net_of_repeats(d.orders()),
+    "store_resend_audit": lambda d: repeats.resends_by_store(d.orders()),
+    "approx_order_value_quantiles": lambda d: sketches.order_value_quantiles(d.orders()),
+    "approx_distinct_orders_by_period": lambda d: sketches.distinct_orders_by_period(
         summarise_order_ids(d.spark, d.lake)
     ),
-    "spikes": lambda d: spikes.revenue_spikes(d.orders()),
-    "smoothed-revenue": lambda d: smoothing.smoothed_revenue(d.orders()),
-    "day-end-projection": lambda d: smoothing.day_end_projection(d.orders(), d.as_of),
-    "missing-days": lambda d: missing_days.expected_store_days(d.orders(), d.stores()),
-    "segments": lambda d: segments.demand_segments(d.orders(), d.stores()),
-    "forecast": lambda d: demand.hourly_forecast(d.orders(), d.stores(), d.days()),
-    "incidents": lambda d: incidents.store_incidents(d.orders(), d.stores(), d.days()),
-    "growth": lambda d: regression.store_growth(d.orders(), d.stores(), d.days()),
-    "price-response": lambda d: regression.price_response(d.orders(), d.products()),
+    "minute_revenue_spikes": lambda d: spikes.revenue_spikes(d.orders()),
+    "smooth_store_revenue": lambda d: smoothing.smoothed_revenue(d.orders()),
+    "day_end_revenue_projection": lambda d: smoothing.day_end_projection(d.orders(), d.as_of),
+    "estimate_missing_store_days": lambda d: missing_days.expected_store_days(
+        d.orders(), d.stores()
+    ),
+    "store_demand_segments": lambda d: segments.demand_segments(d.orders(), d.stores()),
+    "store_hourly_demand_forecast": lambda d: demand.hourly_forecast(
+        d.orders(), d.stores(), d.days()
+    ),
+    "store_incident_detection": lambda d: incidents.store_incidents(
+        d.orders(), d.stores(), d.days()
+    ),
+    "store_revenue_growth": lambda d: regression.store_growth(d.orders(), d.stores(), d.days()),
+    "product_price_response": lambda d: regression.price_response(d.orders(), d.products()),
 }
 TOPIC_REPORTS: Mapping[str, Report] = {
-    "price-audit": lambda d: prices.price_list_deviations(d.messages(), d.products()),
-    "partitions": lambda d: topic_health.partition_audit(d.messages()),
-    "schema-drift": lambda d: topic_health.schema_drift(d.messages()),
-    "hot-keys": lambda d: sketches.hot_keys(d.messages()),
-    "arrival-delays": lambda d: lateness.arrival_delays(d.messages()),
-    "allowance-tradeoff": lambda d: lateness.allowance_tradeoff(d.messages()),
-    "daily-wait-tradeoff": lambda d: lateness.daily_wait_tradeoff(d.messages()),
-    "late-arrivals": lambda d: late_arrivals.backtest_lateness(d.messages(), d.as_of),
+    "price_list_audit": lambda d: prices.price_list_deviations(d.messages(), d.products()),
+    "topic_partition_audit": lambda d: topic_health.partition_audit(d.messages()),
+    "payload_schema_drift": lambda d: topic_health.schema_drift(d.messages()),
+    "approx_hot_message_keys": lambda d: sketches.hot_keys(d.messages()),
+    "store_arrival_delays": lambda d: lateness.arrival_delays(d.messages()),
+    "lateness_allowance_tradeoff": lambda d: lateness.allowance_tradeoff(d.messages()),
+    "daily_job_wait_tradeoff": lambda d: lateness.daily_wait_tradeoff(d.messages()),
+    "late_arrival_model": lambda d: late_arrivals.backtest_lateness(d.messages(), d.as_of),
 }
 REPORTS = {**BRONZE_REPORTS, **TOPIC_REPORTS}
 
-# Each monitor is started with the deployment, a stream of the topic's messages, and its output.
-MONITORS: Mapping[str, Callable[[Deployment, DataFrame, Output], StreamingQuery]] = {
-    "validated-orders": lambda d, stream, out: start_validated_ingest(stream, out),
-    "first-arrivals": lambda d, stream, out: start_first_arrivals(stream, out),
-    "late-orders": lambda d, stream, out: start_late_order_capture(stream, out),
-    "current-orders": lambda d, stream, out: start_current_orders(stream, d.orders(), out),
-    "store-status": lambda d, stream, out: live_tables.start_store_status(stream, d.stores(), out),
-    "hourly-delays": lambda d, stream, out: live_tables.start_hourly_delays(stream, out),
-    "top-products": lambda d, stream, out: windows.start_hourly_top_products(stream, out),
-    "city-minutes": lambda d, stream, out: out.append(windows.city_minutes(stream, d.stores())),
-    "sliding-revenue": lambda d, stream, out: out.append(windows.sliding_store_revenue(stream)),
-    "hours": lambda d, stream, out: out.append(windows.hours_from_minutes(stream)),
-    "distinct-orders": lambda d, stream, out: out.append(windows.hourly_distinct_orders(stream)),
-    "sessions": lambda d, stream, out: out.append(windows.store_sessions(stream)),
+# The named query of a monitor is "stream_" followed by the monitor's name.
+MONITORS: Mapping[str, Monitor] = {
+    "validated_ingest": lambda d, stream, out: start_validated_ingest(stream, out),
+    "deduplicated_orders": lambda d, stream, out: start_first_arrivals(stream, out),
+    "late_order_capture": lambda d, stream, out: start_late_order_capture(stream, out),
+    "upsert_current_orders": lambda d, stream, out: start_current_orders(stream, d.orders(), out),
+    "store_status": lambda d, stream, out: live_tables.start_store_status(stream, d.stores(), out),
+    "approx_delay_quantiles": lambda d, stream, out: live_tables.start_hourly_delays(stream, out),
+    "hourly_top_products": lambda d, stream, out: windows.start_hourly_top_products(stream, out),
+    "city_minute_revenue": lambda d, stream, out: out.append(
+        windows.city_minutes(stream, d.stores())
+    ),
+    "sliding_store_revenue": lambda d, stream, out: out.append(
+        windows.sliding_store_revenue(stream)
+    ),
+    "hourly_from_minutes": lambda d, stream, out: out.append(windows.hours_from_minutes(stream)),
+    "approx_distinct_orders": lambda d, stream, out: out.append(
+        windows.hourly_distinct_orders(stream)
+    ),
+    "store_sessions": lambda d, stream, out: out.append(windows.store_sessions(stream)),
 }

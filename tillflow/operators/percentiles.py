@@ -4,24 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.lookups import look_up
 from tillflow.sinks.parquet import materialize
 
+# Each doubling of a value's size is divided into at least 2**6 cells.
+_PRECISION_BITS = 6
+
+
+def _cell_start(value: str, cell_bits: int) -> Column:
+    """``value`` rounded down to its leading bits, but by no more than ``cell_bits`` of them."""
+    size_bits = F.floor(F.log2(F.abs(value) + 0.5)).cast("int")
+    dropped = F.least(F.greatest(size_bits - _PRECISION_BITS, F.lit(0)), F.lit(cell_bits))
+    return F.col(value).bitwiseAND(F.call_function("shiftleft", F.lit(-1).cast("long"), dropped))
+
 
 def exact_percentiles(
     rows: DataFrame, key: str, value: str, percents: Sequence[int], cell_bits: int = 20
 ) -> DataFrame:
     """For each ``key``, the value at position ``percent * n / 100``, rounded up, as ``p<percent>``.
 
-    ``value`` is a whole number and never null. A first pass counts values in cells of
-    ``2**cell_bits`` and finds the cell that holds each position. A second counts the different
-    values of just those cells. What a task sorts is thus limited by the range of the values,
-    whatever the number of rows.
+    ``value`` is a whole number and never null. A first pass counts values in cells, which are
+    narrow near zero where delays and amounts crowd, and nowhere wider than ``2**cell_bits``. It
+    finds the cell that holds each position, and a second pass counts the different values of just
+    those cells. What a task sorts is thus limited by the range of the values, whatever the number
+    of rows.
     """
-    celled = rows.select(key, value, F.shiftright(value, cell_bits).alias("cell"))
+    celled = rows.select(key, value, _cell_start(value, cell_bits).alias("cell"))
     group = Window.partitionBy(key)
     cells = (
         celled.groupBy(key, "cell")

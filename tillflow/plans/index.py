@@ -31,3 +31,8 @@ def named_queries() -> dict[str, Query]:
         if inspect.isfunction(member) and member.__module__ == area.__name__
         if not name.startswith("_")
     }
+
+
+def purpose_of(name: str) -> str:
+    """What the named query is for, in one line."""
+    return (named_queries()[name].__doc__ or "").partition("\n")[0]

@@ -21,6 +21,7 @@ from tillflow.sources.parquet import read_parquet, stream_parquet
 
 # A broker address that starts like this names a folder of topics instead.
 FOLDER_SCHEME = "folder:"
+KAFKA_FORMAT = "kafka"
 
 _START_MARKER = "first_delivery_"
 # The low bits of monotonically_increasing_id(), which number the rows of one task.
@@ -28,7 +29,7 @@ _ROW_BITS = 33
 # A Parquet row group may be this large, and only one task can read it.
 _ROW_GROUP_BYTES = 128 * 2**20
 # Fewer stored bytes than these are decoded in less time than it takes to start another task.
-_LEAST_TASK_BYTES = 2**19
+_LEAST_TASK_BYTES = 2**20
 
 
 class Start(StrEnum):
@@ -70,19 +71,19 @@ class KafkaTopic:
 
     def stream(self, checkpoint: str, start: Start = Start.LATEST) -> DataFrame:
         """Follow the topic. The connector itself keeps its position in the query's checkpoint."""
-        reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
+        reader = self.spark.readStream.format(KAFKA_FORMAT).options(**self.read_options(start))
         return from_kafka_records(reader.load())
 
     def read(self) -> DataFrame:
         """Every message that the topic still holds."""
-        reader = self.spark.read.format("kafka").options(**self.read_options(Start.EARLIEST))
+        reader = self.spark.read.format(KAFKA_FORMAT).options(**self.read_options(Start.EARLIEST))
         return from_kafka_records(reader.load())
 
     def send(self, messages: DataFrame) -> None:
         """Send rows of ``msg_key`` and ``msg_value``. A retried task may send some twice."""
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(**options).save()
+        records.write.format(KAFKA_FORMAT).options(**options).save(mode="append")
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow import files
 from tillflow.config import BadParameter, Settings
 from tillflow.lake import Lake
 from tillflow.operators.kpis import with_event_date
@@ -70,6 +71,11 @@ def follow_topic(topic: Topic, lake: Lake, start: Start = Start.LATEST) -> DataF
 
 def start_bronze(messages: DataFrame, lake: Lake, pace: Pace = BACKLOG) -> StreamingQuery:
     """Append a typed row for every message to bronze, broken and repeated ones included."""
+    if files.any_match(messages.sparkSession, f"{lake.bronze}/*.parquet"):
+        # Once a folder has partitions, Spark's readers pass over the files that lie beside them.
+        raise BadParameter(
+            f"{lake.bronze} isn't partitioned by day; stream into a new data root that adopts it"
+        )
     output = Output(lake.bronze, lake.checkpoint(BRONZE_CHECKPOINT), pace)
     return output.append(with_event_date(decode_orders(messages)), partition_by=["event_date"])
 
