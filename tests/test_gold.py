@@ -86,7 +86,7 @@ def test_a_backfill_writes_what_daily_runs_would_and_leaves_other_days(spark, tm
         assert backfill_daily_kpis(spark, lake, days[0], days[-1]).count() == 3
         assert [gold_text(lake, day) for day in days] == by_daily_runs
     assert contents(lake.gold("2025-09-01")) == outside
-    assert len(list(Path(lake.data("gold")).iterdir())) == 4
+    assert len(list(Path(lake.data("gold")).iterdir())) == read_gold(spark, lake).count() == 4
     assert not spark.catalog.listTables(lake.database, "gold_writer*")
 
 

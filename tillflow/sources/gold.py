@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
@@ -27,12 +28,13 @@ def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {setting: str(spark.sparkContext.defaultParallelism)})
 
 
-def _list_folder(spark: SparkSession, pattern: str) -> DataFrame:
+def _list_folder(spark: SparkSession, lake: Lake) -> DataFrame:
+    root = files.qualified(spark, lake.root).rstrip("/") + "/"
+    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter="part-*.csv")
     with _few_listing_tasks(spark):
-        found = spark.read.format("binaryFile").load(pattern)
-    depth = GOLD_PREFIX.count("/") + 2
+        found = reader.format("binaryFile").load(root + posixpath.dirname(GOLD_PREFIX))
     return found.select(
-        F.substring_index("path", "/", -depth).alias("file_path"),
+        F.substr("path", F.lit(len(root) + 1)).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("file_text"),
     )
@@ -45,7 +47,7 @@ def list_gold_files(spark: SparkSession, lake: Lake) -> DataFrame:
     stands in for the archived one.
     """
     pattern = f"{lake.gold('*')}/part-*.csv"
-    live = _list_folder(spark, pattern) if files.any_match(spark, pattern) else None
+    live = _list_folder(spark, lake) if files.any_match(spark, pattern) else None
     if lake.gold_archive is None:
         if live is None:
             raise FileNotFoundError(f"there is no gold layer: nothing matches {pattern}")
