@@ -84,7 +84,12 @@ def _bronze(chance):
     ]
     a_day_apart = ["2025-06-01 08:00", "2025-06-02 08:00", "2025-06-03 08:00:00.000001"]
     unpriced = [order(time, None, order_id=time, store_id="east") for time in a_day_apart]
-    return rows + rows[:40] + [rows[0]] * 300 + unpriced + [dict.fromkeys(order())] * 3
+    extreme = [
+        order("1582-10-10 12:00", order_id="between the calendars", store_id="unlisted"),
+        order("2025-07-04 12:00", 99_999_999.99, order_id="most", quantity=2**31 - 1),
+        order("2025-07-04 12:00", order_id="nul \0", quantity=2**31 - 1),
+    ]
+    return rows + rows[:40] + [rows[0]] * 300 + unpriced + extreme + [dict.fromkeys(order())] * 3
 
 
 def _messages(chance):

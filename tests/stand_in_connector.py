@@ -20,7 +20,7 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-# The real connector can work off a backlog in several batches by itself. A Python source needs help.
+# The real connector works off a backlog in several batches by itself; a Python source needs help.
 SETTINGS = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
 
 

@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import sql_rows
+from tests.support import deliver, message, order, rows_of, sql_rows
 from tillflow.cli import main
 from tillflow.deployment import MONITORS, REPORTS
+from tillflow.schemas import DAILY_KPIS
+from tillflow.sinks.tables import StoredTable
 
 DAY = "2025-09-03"
 
@@ -60,10 +62,31 @@ def test_the_environment_names_the_places(spark, sparse, tmp_path, monkeypatch):
     assert spark.read.parquet(str(tmp_path / "data/bronze/orders")).count() == pending
 
 
+def test_a_new_root_takes_over_from_one_whose_checkpoint_is_lost(spark, topic, tmp_path):
+    brokers = f"--brokers=folder:{Path(topic.path).parent}"
+    deliver(topic, order(total=1.0, order_id="before"))
+    main(["run", "2025-09-02", brokers, f"--data-root={tmp_path}/old"])
+    deliver(topic, order(total=2.0, order_id="during"))
+
+    adopted = f"--adopted-bronze={tmp_path}/old/data/bronze/orders"
+    (tmp_path / "options").write_text("\n".join([brokers, adopted, f"--data-root={tmp_path}/new"]))
+    options = f"@{tmp_path}/options"
+    main(["stream", "--backlog", options])
+    deliver(topic, message(order(total=4.0, order_id="after"), arrival="12:01:00"))
+    main(["replay", "--as-of=2025-09-02T12:01", options])
+    main(["run", "2025-09-02", options])
+    main(["live-kpis", "--backlog", options])
+
+    assert "2025-09-02,3,7.0\n" in (tmp_path / "new/artifacts/daily_kpis.csv").read_text()
+    live = StoredTable(spark, f"{tmp_path}/new/data/gold/live_daily_kpis", DAILY_KPIS)
+    assert rows_of(live.read(), "orders_count", "revenue_usd") == [(3, 7.0)]
+
+
 @pytest.mark.parametrize(
     ("words", "written"),
     [
         (["backfill", "2025-09-02", DAY], "data/gold/daily_key_metrics_2025-09-02/*.csv"),
+        (["run", "2025-08-31"], "artifacts/minute_metrics_2025-08-31.csv"),
         (["repair-gold"], "data/gold/daily_key_metrics_2025-09-01/*.csv"),
         (["refresh-gold", "--backlog"], "data/gold/daily_key_metrics_2025-09-04/*.csv"),
         (["live-kpis", "--backlog"], "data/gold/live_daily_kpis/*/*.parquet"),

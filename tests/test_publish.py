@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from tests.support import at, contents, deliver, order, rows_of, write_bronze
+from tillflow.config import DayRange
 from tillflow.jobs.daily import backfill_daily_kpis, run_daily_kpis
+from tillflow.jobs.full_run import ingest_and_publish
 from tillflow.jobs.minutes import export_minutes, reconcile_silver, run_minute_metrics
 from tillflow.jobs.publish import MinuteSource, publish_order_sample, publish_snapshot
 from tillflow.schemas import BRONZE
@@ -50,6 +52,18 @@ def test_a_snapshot_has_three_tables_and_two_ordered_extracts(spark, lake):
     assert not list(Path(lake.root).rglob("_staging*"))
 
 
+def test_a_second_full_run_changes_no_published_row(spark, lake, topic):
+    def run():
+        ingest_and_publish(topic.backlog(), lake, DayRange.parse(DAY, "2025-09-03"))
+        tables = [rows_of(spark.table(f"tillflow.{name}")) for name in TABLES]
+        return tables, extract(lake, "daily_kpis.csv"), extract(lake, f"minute_metrics_{DAY}.csv")
+
+    deliver(topic, *ORDERS)
+    published = run()
+    assert list(map(len, published[0])) == [3, 2, 2]
+    assert run() == published
+
+
 def test_minutes_come_from_silver_even_while_it_is_empty(spark, lake, topic):
     stream(lake, topic, ORDERS[1])
     run_daily_kpis(spark, lake, DAY)

@@ -1,5 +1,6 @@
 """Streams give the same result however their batches fall, and when a batch is run twice."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import (
     assert_same_rows,
     at,
+    contents,
     deliver,
     forget_last_commit,
     frame,
@@ -17,6 +19,7 @@ from tests.support import (
     sql_rows,
     write_bronze,
 )
+from tillflow.config import BadParameter
 from tillflow.plans.cross_checks import cross_check_sql
 from tillflow.plans.ingest import queries as ingest
 from tillflow.plans.monitors import queries as monitors
@@ -64,6 +67,24 @@ def expected(tables_dir, query):
     return sql_rows(tables_dir, cross_check_sql(query))
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        validation.start_validated_ingest,
+        start_first_arrivals,
+        lambda stream, output: start_current_orders(stream, frame(stream.sparkSession, []), output),
+    ],
+)
+def test_an_output_whose_checkpoint_is_lost_is_not_written_to(topic, messages, output, start):
+    deliver(topic, order())
+    await_all(start(messages, output))
+    written = contents(output.path)
+    deliver(topic, order(order_id="later"))
+    with pytest.raises(BadParameter, match="checkpoint"):
+        await_all(start(messages, replace(output, checkpoint=f"{output.checkpoint}-anew")))
+    assert contents(output.path) == written
+
+
 def test_first_arrivals(spark, awkward, messages, output, replay_awkward):
     replay_awkward(lambda: start_first_arrivals(messages, output))
     written = read_parquet(spark, output.path, FIRST_ARRIVALS)

@@ -7,10 +7,13 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.config import BadParameter, DayRange, Settings, parse_day
 from tillflow.deployment import MONITORS, REPORTS, TOPIC_REPORTS, Deployment
+from tillflow.functions.times import instant
 from tillflow.jobs import bronze, daily, minutes, publish
+from tillflow.jobs.full_run import ingest_and_publish
 from tillflow.jobs.send import send_orders
 from tillflow.lake import Lake
 from tillflow.operators.kpis import first_days, totals_by_event_date
@@ -19,17 +22,17 @@ from tillflow.plans.index import named_queries, purpose_of
 from tillflow.schemas import PENDING_ORDER
 from tillflow.session import build_session
 from tillflow.sinks.parquet import write_parquet
-from tillflow.sources.layers import stream_bronze
+from tillflow.sources.layers import stream_all_bronze
 from tillflow.sources.parquet import read_parquet
 from tillflow.sources.topics import FOLDER_SCHEME, Start, open_topic
 from tillflow.streaming.gold_refresh import last_refresh, start_gold_refresh
-from tillflow.streaming.ingest import SilverInput, SilverSource, run_order_stream
+from tillflow.streaming.ingest import SilverInput, SilverSource, follow_topic, run_order_stream
 from tillflow.streaming.live_tables import start_daily_kpis
 from tillflow.streaming.outputs import BACKLOG, Output, Pace, await_all
 
 Command = Callable[[Deployment, Namespace], DataFrame | None]
 
-_TOPIC_COMMANDS = ("send", "stream", "monitor", "replay")
+_TOPIC_COMMANDS = ("send", "stream", "run", "monitor", "replay")
 
 
 def _pace(args: Namespace) -> Pace:
@@ -54,6 +57,14 @@ def _stream(deployment: Deployment, args: Namespace) -> None:
     )
 
 
+def _run(deployment: Deployment, args: Namespace) -> DataFrame:
+    """Take in the topic's backlog, write one day's gold, and publish."""
+    lake, silver = deployment.lake, SilverInput(args.silver_source, args.max_clock_lead)
+    day = parse_day(args.day)
+    messages = follow_topic(deployment.topic, lake, args.start)
+    return ingest_and_publish(messages, lake, DayRange(day, day), silver).preview()
+
+
 def _monitor(deployment: Deployment, args: Namespace) -> None:
     """Run a streaming monitor on the topic, writing to data/monitors/<name>."""
     output = Output.in_lake(deployment.lake, f"monitors/{args.name}", _pace(args))
@@ -86,7 +97,7 @@ def _refresh_gold(deployment: Deployment, args: Namespace) -> DataFrame:
 def _live_kpis(deployment: Deployment, args: Namespace) -> None:
     """Follow bronze, and keep the table data/gold/live_daily_kpis current."""
     output = Output.in_lake(deployment.lake, "gold/live_daily_kpis", _pace(args))
-    await_all(start_daily_kpis(stream_bronze(deployment.spark, deployment.lake.bronze), output))
+    await_all(start_daily_kpis(stream_all_bronze(deployment.spark, deployment.lake), output))
 
 
 def _merge_kpis(deployment: Deployment, args: Namespace) -> DataFrame:
@@ -149,7 +160,8 @@ def _compact(deployment: Deployment, args: Namespace) -> DataFrame:
 
 def _replay(deployment: Deployment, args: Namespace) -> DataFrame:
     """Read the whole topic again, and add the orders that bronze lacks."""
-    added = bronze.replay_into_bronze(deployment.spark, deployment.lake, deployment.messages())
+    messages = deployment.messages().where(F.col("broker_ts") < instant(deployment.as_of))
+    added = bronze.replay_into_bronze(deployment.spark, deployment.lake, messages)
     return totals_by_event_date(added)
 
 
@@ -209,6 +221,33 @@ def _shared_arguments() -> ArgumentParser:
     return shared
 
 
+def _pace_arguments() -> ArgumentParser:
+    pace = ArgumentParser(add_help=False)
+    add = pace.add_mutually_exclusive_group().add_argument
+    add("--backlog", action="store_true", help="stop when the backlog is done")
+    add("--interval", type=_seconds, default="0", metavar="SECONDS", help="time between batches")
+    return pace
+
+
+def _start_argument(default: Start) -> ArgumentParser:
+    start = ArgumentParser(add_help=False)
+    meaning = f"where in the topic the first run begins; default: {default}"
+    start.add_argument("--start", type=Start, choices=list(Start), default=default, help=meaning)
+    return start
+
+
+def _silver_arguments() -> ArgumentParser:
+    silver = ArgumentParser(add_help=False)
+    silver.add_argument("--silver-source", choices=list(SilverSource), default=SilverSource.TOPIC)
+    silver.add_argument(
+        "--max-clock-lead",
+        type=_seconds,
+        metavar="SECONDS",
+        help="keep orders dated longer than this after their arrival out of silver",
+    )
+    return silver
+
+
 def _add_name(command: ArgumentParser, names: Collection[str], query_prefix: str = "") -> None:
     """Let ``command`` take one of ``names``, and explain each of them in its help."""
     command.add_argument("name", choices=names, metavar="NAME", help="one of those below")
@@ -217,21 +256,19 @@ def _add_name(command: ArgumentParser, names: Collection[str], query_prefix: str
 
 
 def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tillflow", description="Order analytics on Apache Spark.")
+    parser = ArgumentParser(
+        prog="tillflow",
+        description="Order analytics on Apache Spark.",
+        epilog="@FILE stands for the arguments in that file, one on each line.",
+        fromfile_prefix_chars="@",
+    )
     parser.set_defaults(days=None, as_of=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    shared = _shared_arguments()
-
+    shared, streaming, silver = _shared_arguments(), _pace_arguments(), _silver_arguments()
     one_day = ArgumentParser(add_help=False)
     one_day.add_argument("day", nargs="?", type=_day, help="YYYY-MM-DD; default: today in UTC")
-    streaming = ArgumentParser(add_help=False)
-    pace = streaming.add_mutually_exclusive_group()
-    pace.add_argument("--backlog", action="store_true", help="stop when the backlog is done")
-    pace.add_argument(
-        "--interval", type=_seconds, default="0", metavar="SECONDS", help="time between batches"
-    )
-    position = ArgumentParser(add_help=False)
-    position.add_argument("--start", type=Start, choices=list(Start), default=Start.LATEST)
+    as_of = ArgumentParser(add_help=False)
+    as_of.add_argument("--as-of", type=_moment, metavar="TIME", help="ISO-8601; default: now")
 
     def command(run: Command, *parents: ArgumentParser) -> ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
@@ -242,19 +279,13 @@ def build_parser() -> ArgumentParser:
         return added
 
     command(_send).add_argument("pending", help="the pending orders, as Parquet")
-    stream = command(_stream, streaming, position)
-    stream.add_argument("--silver-source", choices=list(SilverSource), default=SilverSource.TOPIC)
-    stream.add_argument(
-        "--max-clock-lead",
-        type=_seconds,
-        metavar="SECONDS",
-        help="keep orders dated this long after their arrival out of silver",
-    )
+    command(_stream, streaming, _start_argument(Start.LATEST), silver)
     command(_daily_kpis, one_day)
     sources = publish.MinuteSource
     command(_publish, one_day).add_argument(
         "--minute-source", choices=list(sources), default=sources.SILVER_OR_BRONZE
     )
+    command(_run, one_day, _start_argument(Start.EARLIEST), silver)
     command(_sql).add_argument("statement")
     backfill = command(_backfill)
     backfill.add_argument("first", type=_day)
@@ -264,16 +295,17 @@ def build_parser() -> ArgumentParser:
     command(_export_minutes, one_day)
     for run in (_repair_gold, _merge_kpis, _publish_kpis, _minute_metrics, _reconcile):
         command(run)
-    for run in (_validate, _deduplicate, _compact, _replay):
+    for run in (_validate, _deduplicate, _compact):
         command(run)
+    command(_replay, as_of)
     sample = command(_publish_sample)
     sample.add_argument("--seed", type=int, default=1)
     sample.add_argument("--one-in", type=int, default=20)
-    _add_name(command(_monitor, streaming, position), MONITORS, query_prefix="stream_")
-    report = command(_report)
+    monitor = command(_monitor, streaming, _start_argument(Start.LATEST))
+    _add_name(monitor, MONITORS, query_prefix="stream_")
+    report = command(_report, as_of)
     _add_name(report, REPORTS)
     report.add_argument("--days", nargs=2, type=_day, metavar="DAY", help="first and last to fit")
-    report.add_argument("--as-of", type=_moment, help="ISO-8601 time; default: now")
     query = command(_query)
     _add_name(query, named_queries())
     query.add_argument("tables", help="the folder of input tables")

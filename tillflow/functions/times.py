@@ -99,7 +99,7 @@ def parse_event_time(text: ColumnOrName) -> Column:
     text = as_column(text)
     marked_utc = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
     zoned = F.when(text.rlike(_ISO_WITH_ZONE), text).when(text.rlike(_ISO_WITHOUT_ZONE), marked_utc)
-    return zoned.try_cast("timestamp")
+    return zoned.try_cast("timestamp_ltz")
 
 
 def format_event_time(ts: ColumnOrName) -> Column:
@@ -124,7 +124,7 @@ def zone_or_utc(zone: ColumnOrName) -> Column:
     """``zone`` if it is exactly an IANA name that the JVM has rules for, else ``UTC``."""
     zone = as_column(zone)
     is_iana = F.array_contains(F.split(F.lit(_iana_names()), ","), zone)
-    has_rules = F.concat(F.lit("2000-01-01 00:00:00 "), zone).try_cast("timestamp").isNotNull()
+    has_rules = F.concat(F.lit("2000-01-01 00:00:00 "), zone).try_cast("timestamp_ltz").isNotNull()
     return F.when(is_iana & has_rules, zone).otherwise("UTC")
 
 

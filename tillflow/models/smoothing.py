@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.config import BadParameter
 from tillflow.functions.money import cents, dollars, sum_dollars
 from tillflow.functions.times import DAY, day_start, instant, micros
 from tillflow.operators.kpis import dated_orders
@@ -27,7 +28,7 @@ def smoothed_revenue(orders: DataFrame, weight: float = 0.3) -> DataFrame:
     overflow, and each block takes over the closing level of the one before.
     """
     if not 0 < weight < 1:
-        raise ValueError(f"the weight must lie between 0 and 1, got {weight}")
+        raise BadParameter(f"the weight must lie between 0 and 1, got {weight}")
     decay = 1 - weight
     block_days = math.ceil(_WEIGHT_DECADES / -math.log10(decay))
     in_order = Window.partitionBy("store_id").orderBy("event_date")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.config import BadParameter
 from tillflow.operators.lookups import look_up
 from tillflow.sinks.parquet import materialize
 
@@ -22,6 +23,8 @@ def sample_by_store(orders: DataFrame, seed: int, one_in: int = 20) -> DataFrame
     where a store's quota fills up win whole, and only that band is ranked. It holds on the order
     of ``sqrt(n)`` rows, so no task has to sort a store.
     """
+    if one_in < 1:
+        raise BadParameter(f"can't draw one row in {one_in}")
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), "row_key"), 64 - _LOT_BITS)
     distance = F.col("lot") - (1 << _LOT_BITS) // one_in
     band = (F.signum(distance) * F.floor(F.log2(F.abs(distance) + 1))).cast("int")

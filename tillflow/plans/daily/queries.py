@@ -79,8 +79,9 @@ def stream_daily_kpis_upsert(spark: SparkSession, tables_dir: str, batches: int
     folder, file_count = tables.path("bronze_orders"), len(tables.orders().inputFiles())
     if file_count < batches:
         # A batch is made of whole files.
-        folder, file_count = scratch_folder(spark, "bronze"), batches
-        write_parquet(tables.orders().repartition(batches), folder)
+        file_count = max(batches, spark.sparkContext.defaultParallelism)
+        folder = scratch_folder(spark, "bronze")
+        write_parquet(tables.orders().repartition(file_count), folder)
     orders = stream_bronze(spark, folder, files_per_batch=math.ceil(file_count / batches))
     await_all(start_daily_kpis(orders, output))
     return StoredTable(spark, output.path, DAILY_KPIS).read()

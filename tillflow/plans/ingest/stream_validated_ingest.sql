@@ -3,6 +3,6 @@ SELECT msg_partition, msg_offset, order_id,
             WHEN order_id IS NULL THEN 'missing_order_id'
             WHEN event_ts IS NULL THEN 'missing_event_ts'
             WHEN quantity IS NULL OR quantity < 1 THEN 'bad_quantity'
-            WHEN amount = unit_price::DECIMAL(18, 2) * quantity THEN 'accepted'
+            WHEN amount = unit_price::DECIMAL(24, 2) * quantity THEN 'accepted'
             ELSE 'bad_total' END AS outcome
 FROM {{decoded}}

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.config import DayRange
 from tillflow.jobs import minutes, publish
-from tillflow.jobs.daily import backfill_daily_kpis
+from tillflow.jobs.full_run import ingest_and_publish
 from tillflow.operators.kpis import first_days
 from tillflow.plans.workspace import REPORT_DAY, empty_lake, empty_topic, lake_over
 from tillflow.sources.gold import gold_lines
@@ -20,10 +21,9 @@ def orders_end_to_end(
     spark: SparkSession, tables_dir: str, first_day: str = REPORT_DAY, last_day: str = "2025-09-04"
 ) -> DataFrame:
     """Go from the topic through bronze, silver and gold to the snapshot; return its days."""
-    lake, messages = empty_lake(spark), Tables(spark, tables_dir).message_backlog()
-    await_all(*start_bronze_and_silver(messages, lake, silver=FROM_BRONZE))
-    backfill_daily_kpis(spark, lake, first_day, last_day)
-    return publish.publish_snapshot(spark, lake, first_day).days_with_minutes()
+    messages = Tables(spark, tables_dir).message_backlog()
+    days = DayRange.parse(first_day, last_day)
+    return ingest_and_publish(messages, empty_lake(spark), days, FROM_BRONZE).days_with_minutes()
 
 
 def publish_snapshot(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:

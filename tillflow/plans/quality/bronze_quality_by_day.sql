@@ -11,6 +11,6 @@ SELECT event_date, count(*) AS row_count,
            AND event_ts IS NULL
        ) AS empty_rows,
        count(*) FILTER (quantity < 1) AS low_quantity,
-       count(*) FILTER (amount <> unit_price::DECIMAL(18, 2) * quantity) AS wrong_total
+       count(*) FILTER (amount <> unit_price::DECIMAL(24, 2) * quantity) AS wrong_total
 FROM {{bronze}}
 GROUP BY event_date

@@ -14,8 +14,9 @@ def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
 ) -> None:
     """Make ``rows`` the content of the folder ``path``."""
+    writer = rows.write.option("partitionOverwriteMode", "static")
     with default_settings(rows.sparkSession, PARQUET_DEFAULTS):
-        rows.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
+        writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

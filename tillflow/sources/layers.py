@@ -23,11 +23,16 @@ _STORED_BRONZE = schema_of(BRONZE, event_date=DateType())
 _REPLAYED_BRONZE = schema_of(BRONZE, delivery=LongType(), event_date=DateType())
 
 
+def _adopted_folders(spark: SparkSession, lake: Lake) -> list[str]:
+    if lake.adopted_bronze is None:
+        return []
+    compacted = StoredTable(spark, lake.adopted_bronze, _STORED_BRONZE).live()
+    return [compacted.folder if compacted else lake.adopted_bronze]
+
+
 def _bronze_parts(spark: SparkSession, lake: Lake) -> list[DataFrame]:
     folders = [path for path in (lake.bronze, lake.replayed_bronze) if files.exists(spark, path)]
-    if lake.adopted_bronze:
-        compacted = StoredTable(spark, lake.adopted_bronze, _STORED_BRONZE).live()
-        folders.append(compacted.folder if compacted else lake.adopted_bronze)
+    folders += _adopted_folders(spark, lake)
     if not folders:
         raise FileNotFoundError(f"there is no bronze layer at {lake.bronze}")
     return [spark.read.schema(_STORED_BRONZE).parquet(folder) for folder in folders]
@@ -78,6 +83,12 @@ def stream_bronze_additions(spark: SparkSession, lake: Lake) -> DataFrame:
     return streamed.union(replayed.select(*BRONZE.names))
 
 
+def stream_all_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The rows that ``read_bronze`` gives, as a stream that goes on to follow later ones."""
+    adopted = (stream_bronze(spark, folder) for folder in _adopted_folders(spark, lake))
+    return reduce(DataFrame.union, adopted, stream_bronze_additions(spark, lake))
+
+
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     """The minutes that the stream has closed."""
     return read_parquet(spark, lake.silver, MINUTE_METRICS)

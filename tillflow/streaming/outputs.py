@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow import files
+from tillflow.config import BadParameter
 from tillflow.functions.times import duration_text
 from tillflow.lake import Lake
 from tillflow.session import PARQUET_DEFAULTS, default_settings, runs_on_one_machine
@@ -118,6 +119,7 @@ class Output:
     def _start(
         self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None
     ) -> StreamingQuery:
+        self._check_resumable(spark)
         # The name labels the query's progress logs and metrics, and keeps out a second writer.
         writer = writer.queryName(self.path).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(**self.pace.trigger())
@@ -126,6 +128,17 @@ class Output:
         with default_settings(spark, lent):
             return writer.start()
 
+    def _check_resumable(self, spark: SparkSession) -> None:
+        """A new checkpoint numbers batches from 0 again, which would skip or overwrite orders."""
+        if files.exists(spark, f"{self.checkpoint}/offsets"):
+            return
+        batches = f"{{_spark_metadata/[0-9]*,{BATCH_PREFIX}*,*/{BATCH_PREFIX}*}}"
+        if files.any_match(spark, f"{self.path}/{batches}"):
+            raise BadParameter(
+                f"{self.path} holds batches, but their checkpoint {self.checkpoint} is gone;"
+                " restore it or use a new data root"
+            )
+
     def _single_machine_settings(self, spark: SparkSession) -> dict[str, str]:
         """One state store for each core instead of 200, and plain renames on a local disk."""
         if not runs_on_one_machine(spark):
