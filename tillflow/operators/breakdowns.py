@@ -51,24 +51,27 @@ def store_daily_kpis(orders: DataFrame) -> DataFrame:
 
 
 def product_daily_kpis(orders: DataFrame) -> DataFrame:
-    """Orders, selling stores, units, revenue and share of the day's revenue, by product and day."""
-    day_revenue = F.sum("revenue").over(Window.partitionBy("event_date"))
-    return (
-        dated_orders(orders)
-        .groupBy("product_id", "event_date")
-        .agg(
-            F.count("*").alias("orders_count"),
-            F.count_distinct("store_id").alias("stores_selling"),
-            F.sum("quantity").alias("units"),
-            F.sum(cents()).alias("revenue"),
-        )
-        .withColumns(
-            {
-                "revenue_usd": dollars("revenue"),
-                "revenue_share": F.try_divide("revenue", day_revenue),
-            }
-        )
-        .drop("revenue")
+    """Orders, selling stores, units, revenue and share of the day's revenue, by product and day.
+
+    Nothing limits the product ids that tills send, so the day's revenue is joined in. A window
+    would put all products of a day in one task.
+    """
+    dated = dated_orders(orders)
+    days = dated.groupBy("event_date").agg(F.sum(cents()).alias("day_revenue"))
+    products = dated.groupBy("product_id", "event_date").agg(
+        F.count("*").alias("orders_count"),
+        F.count_distinct("store_id").alias("stores_selling"),
+        F.sum("quantity").alias("units"),
+        F.sum(cents()).alias("revenue"),
+    )
+    return products.join(days, "event_date").select(
+        "product_id",
+        "event_date",
+        "orders_count",
+        "stores_selling",
+        "units",
+        dollars("revenue").alias("revenue_usd"),
+        F.try_divide("revenue", "day_revenue").alias("revenue_share"),
     )
 
 
