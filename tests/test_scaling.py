@@ -3,6 +3,7 @@
 import random
 import re
 from datetime import date, timedelta
+from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.sql.types import LongType, StringType
@@ -22,19 +23,19 @@ from tests.support import (
 from tillflow.jobs.bronze import compact_bronze
 from tillflow.lake import Lake
 from tillflow.operators import kpis, repeats
-from tillflow.operators.lookups import look_up
+from tillflow.operators.lookups import look_up, with_store_clock
 from tillflow.operators.messages import decode_timed_orders
 from tillflow.operators.percentiles import exact_percentiles
 from tillflow.operators.topic_health import offset_runs
 from tillflow.plans.cross_checks import cross_check_sql
 from tillflow.plans.monitors.queries import stream_city_minute_revenue
 from tillflow.plans.sales import queries as sales
-from tillflow.schemas import MESSAGE, schema_of
-from tillflow.session import default_settings
+from tillflow.schemas import MESSAGE, STORE, schema_of
+from tillflow.session import default_settings, overridden_settings
 from tillflow.sources.layers import read_bronze, read_bronze_days
 from tillflow.sources.tables import Tables
 from tillflow.sources.topics import Start
-from tillflow.streaming.ingest import follow_topic, start_bronze
+from tillflow.streaming.ingest import follow_topic, start_bronze, start_silver
 from tillflow.streaming.outputs import await_all
 from tillflow.streaming.windows import store_sessions
 
@@ -163,3 +164,25 @@ def test_peaks_in_dense_trade_match_a_plain_sliding_window(spark, tmp_path):
     tables_dir = write_tables(tmp_path, bronze_orders=orders)
     expected = sql_rows(tables_dir, cross_check_sql(sales.store_peak_load))
     assert_same_rows(sales.store_peak_load(spark, tables_dir), expected)
+
+
+def test_silver_keeps_few_state_stores_however_wide_the_shuffles_are(spark, lake, topic):
+    deliver(topic, order())
+    with overridden_settings(spark, {"spark.sql.shuffle.partitions": "320"}):
+        query = start_silver(follow_topic(topic, lake, Start.EARLIEST), lake)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "320"
+        await_all(query)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 5
+
+
+def test_common_and_rare_zones_both_give_the_stores_own_clock(spark):
+    zones = ["Europe/Istanbul", "Pacific/Chatham", *(f"Etc/GMT{n:+}" for n in range(-12, 12))]
+    stores = frame(spark, [{"store_id": zone, "time_zone": zone} for zone in zones], STORE)
+    moments = [at("2001-01-01 00:00"), at("2025-07-01 00:00")]
+    unlisted = "UTC"
+    rows = [order(moment, store_id=zone) for zone in [*zones, unlisted] for moment in moments]
+    located = with_store_clock(frame(spark, rows), stores, "left")
+    found = rows_of(located, "store_id", "event_ts", "local_ts")
+    assert len(found) == len(rows)
+    for zone, moment, local in found:
+        assert local - moment == moment.astimezone(ZoneInfo(zone)).utcoffset()

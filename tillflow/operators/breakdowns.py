@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import cents, dollars
@@ -50,6 +52,28 @@ def store_daily_kpis(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_value_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Each store's order totals at the positions ``percent * n / 100``, rounded up.
+
+    Totals are whole cents and repeat heavily, so a count for each amount is a summary that doesn't
+    grow with the orders. It is exact, and far cheaper to fill than a quantile sketch.
+    """
+    store = Window.partitionBy("store_id")
+    amounts = (
+        orders.where(F.col("total_price").isNotNull())
+        .groupBy("store_id", "total_price")
+        .agg(F.count("*").alias("orders"))
+        .withColumn("reached", F.sum("orders").over(store.orderBy("total_price")))
+        .withColumn("priced_orders", F.sum("orders").over(store))
+    )
+
+    def quantile(percent: int) -> Column:
+        is_reached = 100 * F.col("reached") >= percent * F.col("priced_orders")
+        return F.min(F.when(is_reached, F.col("total_price"))).alias(f"p{percent}_usd")
+
+    return amounts.groupBy("store_id", "priced_orders").agg(*map(quantile, percents))
+
+
 def product_daily_kpis(orders: DataFrame) -> DataFrame:
     """Orders, selling stores, units, revenue and share of the day's revenue, by product and day.
 

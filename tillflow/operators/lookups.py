@@ -10,6 +10,8 @@ from tillflow.functions.times import wall_clock, zone_or_utc
 _MOST_SALTS = 256
 # The size of a stream's batches isn't known in advance, and each of them repeats the listing.
 _STREAM_SALTS = 16
+# More branches than these would make the generated code too long for the JVM to compile.
+_CONSTANT_ZONES = 16
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -60,13 +62,24 @@ def with_known_zones(stores: DataFrame) -> DataFrame:
     return stores.withColumn("time_zone", zone_or_utc("time_zone"))
 
 
+def _commonest_zones(stores: DataFrame) -> list[str]:
+    ranked = stores.groupBy("time_zone").count().orderBy(F.desc("count"), "time_zone")
+    return [zone for zone, _ in ranked.take(_CONSTANT_ZONES)]
+
+
 def with_store_clock(orders: DataFrame, stores: DataFrame, how: str) -> DataFrame:
     """Timed orders with their store's columns and ``local_ts``, the time on the store's own clock.
 
     A ``left`` join keeps the orders of unlisted stores, on UTC; an ``inner`` join leaves them out.
+
+    Spark loads a constant zone's rules once, but parses a zone in a column for every row. The
+    commonest zones are therefore spelled out, and only the others are taken from the column.
     """
-    timed = orders.where(F.col("event_ts").isNotNull())
-    located = look_up(timed, with_known_zones(stores), "store_id", how=how)
-    return located.withColumn(
-        "local_ts", wall_clock("event_ts", F.coalesce("time_zone", F.lit("UTC")))
+    stores, zone = with_known_zones(stores), F.col("time_zone")
+    common = (
+        F.when(zone == name, wall_clock("event_ts", F.lit(name)))
+        for name in _commonest_zones(stores)
     )
+    local_ts = F.coalesce(*common, wall_clock("event_ts", zone), "event_ts")
+    timed = orders.where(F.col("event_ts").isNotNull())
+    return look_up(timed, stores, "store_id", how=how).withColumn("local_ts", local_ts)

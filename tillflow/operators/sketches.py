@@ -44,20 +44,6 @@ def distinct_orders_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def order_value_quantiles(orders: DataFrame) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of each store's order totals."""
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx("total_price", [p / 100 for p in percents], QUANTILE_ACCURACY)
-    return (
-        orders.where(F.col("total_price").isNotNull())
-        .groupBy("store_id")
-        .agg(
-            F.count("*").alias("priced_orders"),
-            *(quantiles[index].alias(f"p{p}_usd") for index, p in enumerate(percents)),
-        )
-    )
-
-
 def hot_keys(messages: DataFrame, min_share: float = 0.015) -> DataFrame:
     """The message keys whose estimated share of all keyed messages is at least ``min_share``."""
     # In hexadecimal, keys that aren't valid text stay apart byte for byte.

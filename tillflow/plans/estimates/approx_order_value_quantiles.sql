@@ -1,0 +1,10 @@
+SELECT store_id, len(totals) AS priced_orders,
+       totals[(len(totals) * 50 + 99) // 100] AS p50_usd,
+       totals[(len(totals) * 90 + 99) // 100] AS p90_usd,
+       totals[(len(totals) * 99 + 99) // 100] AS p99_usd
+FROM (
+    SELECT store_id, list(total_price ORDER BY total_price) AS totals
+    FROM bronze_orders
+    WHERE total_price IS NOT NULL
+    GROUP BY store_id
+)

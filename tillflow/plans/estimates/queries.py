@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.jobs.bronze import summarise_order_ids
-from tillflow.operators import sketches
+from tillflow.operators import breakdowns, sketches
 from tillflow.plans.workspace import lake_over
 from tillflow.sources.tables import Tables
 
@@ -17,8 +17,8 @@ def approx_distinct_orders_by_period(spark: SparkSession, tables_dir: str) -> Da
 
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The estimated median and upper quantiles of each store's order value."""
-    return sketches.order_value_quantiles(Tables(spark, tables_dir).orders())
+    """The median and upper quantiles of each store's order value."""
+    return breakdowns.order_value_quantiles(Tables(spark, tables_dir).orders())
 
 
 def approx_hot_message_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

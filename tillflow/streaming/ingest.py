@@ -25,6 +25,7 @@ from tillflow.streaming.outputs import (
     Pace,
     await_all,
     await_first,
+    small_state,
     stopped_on_failure,
 )
 from tillflow.streaming.windows import closed_minutes
@@ -90,7 +91,8 @@ def start_silver(
     elif silver.max_clock_lead is not None:
         source = plausibly_timed(messages, ["total_price"], silver.max_clock_lead)
     output = Output(lake.silver, lake.checkpoint(SILVER_CHECKPOINT), pace)
-    return output.append(closed_minutes(source))
+    with small_state(messages.sparkSession):
+        return output.append(closed_minutes(source))
 
 
 def start_bronze_and_silver(

@@ -28,7 +28,7 @@ from tillflow.operators.sketches import QUANTILE_ACCURACY
 from tillflow.schemas import ARRIVAL, DAILY_KPIS, schema_of
 from tillflow.session import cut_lineage
 from tillflow.sinks.tables import StoredTable
-from tillflow.streaming.outputs import Output
+from tillflow.streaming.outputs import Output, small_state
 
 STORE_STATUS = schema_of(
     store_id=StringType(),
@@ -63,7 +63,8 @@ def start_daily_kpis(orders: DataFrame, output: Output) -> StreamingQuery:
 
     There is no watermark: every row counts however late it is, and the state is one row a day.
     """
-    return _start_upserts(daily_kpis(orders), output, DAILY_KPIS, "date")
+    with small_state(orders.sparkSession):
+        return _start_upserts(daily_kpis(orders), output, DAILY_KPIS, "date")
 
 
 def start_hourly_delays(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -14,17 +14,35 @@ from tillflow import files
 from tillflow.config import BadParameter
 from tillflow.functions.times import duration_text
 from tillflow.lake import Lake
-from tillflow.session import PARQUET_DEFAULTS, default_settings, runs_on_one_machine
+from tillflow.session import (
+    PARQUET_DEFAULTS,
+    default_settings,
+    overridden_settings,
+    runs_on_one_machine,
+)
 from tillflow.sinks.parquet import write_parquet
 
 BATCH_PREFIX = "batch_id="
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_PARTITIONS_PER_SMALL_STORE = 64
 
 _STREAM_DEFAULTS = {
     **PARQUET_DEFAULTS,
     # Without this, all rows of a key go to one task before they are joined into sessions.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A task that fills sketches for more windows than these sorts its rows instead. Late orders
+    # alone can spread over more hours than Spark's default of 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+}
+
+# Hadoop's local file system renames atomically and keeps a checksum of every file by itself.
+_ON_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 # For state that is too large for the executors' heaps. Only changes are uploaded with each batch.
@@ -143,13 +161,22 @@ class Output:
         """One state store for each core instead of 200, and plain renames on a local disk."""
         if not runs_on_one_machine(spark):
             return {}
-        settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        settings = {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
         if files.qualified(spark, self.checkpoint).startswith("file:"):
-            manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-            settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
+            settings.update(_ON_LOCAL_DISK)
         return settings
 
 
+def small_state(spark: SparkSession) -> AbstractContextManager:
+    """A block for starting a query whose state is one row for each minute or day.
+
+    Every state store writes a file in every batch, even if it is empty. A shuffle width that suits
+    the orders would mean thousands of them for a handful of open minutes.
+    """
+    stores = max(2, int(spark.conf.get(_SHUFFLE_PARTITIONS)) // _PARTITIONS_PER_SMALL_STORE)
+    return overridden_settings(spark, {_SHUFFLE_PARTITIONS: str(stores)})
+
+
 @contextmanager
 def stopped_on_failure(*queries: StreamingQuery) -> Iterator[None]:
     """Make sure that a failure or an interrupt in the block leaves none of ``queries`` running."""
