@@ -90,6 +90,7 @@ def test_a_new_root_takes_over_from_one_whose_checkpoint_is_lost(spark, topic, t
         (["repair-gold"], "data/gold/daily_key_metrics_2025-09-01/*.csv"),
         (["refresh-gold", "--backlog"], "data/gold/daily_key_metrics_2025-09-04/*.csv"),
         (["live-kpis", "--backlog"], "data/gold/live_daily_kpis/*/*.parquet"),
+        (["publish", DAY, "--incremental"], "artifacts/tables/orders/growing/*.parquet"),
         (["publish-kpis"], "artifacts/tables/daily_kpis/*/*.parquet"),
         (["export-minutes", "2025-09-04"], "artifacts/minute_metrics_2025-09-04.csv"),
         (["minute-metrics"], "data/silver/batch_minute_metrics/*.parquet"),
@@ -119,6 +120,20 @@ def test_each_report_can_be_written_to_a_folder(spark, tillflow, tmp_path, name)
     assert spark.read.parquet(str(tmp_path / "report")).columns
 
 
+@pytest.mark.parametrize(
+    ("name", "column", "day"),
+    [
+        ("store_daily_kpis", "orders_count", "event_date"),
+        ("topic_partition_audit", "message_count", "broker_ts::DATE"),
+    ],
+)
+def test_a_report_can_keep_to_some_days(spark, tillflow, sparse, tmp_path, name, column, day):
+    tillflow("report", name, "--only-days", DAY, DAY, "--output", tmp_path / "report")
+    counted = spark.read.parquet(str(tmp_path / "report")).groupBy().sum(column)
+    of_day = "SELECT count(*) FROM {{decoded}} " + f"WHERE {day} = '{DAY}'"
+    assert rows_of(counted) == sql_rows(sparse, of_day)
+
+
 @pytest.mark.parametrize("name", MONITORS)
 def test_each_monitor_writes_its_rows(spark, tillflow, root, name):
     tillflow("monitor", name, "--backlog", "--start", "earliest")

@@ -1,14 +1,23 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.support import at, contents, deliver, order, rows_of, write_bronze
-from tillflow.config import DayRange
+from tests.support import at, contents, deliver, forget_last_commit, order, rows_of, write_bronze
+from tillflow.config import BadParameter, DayRange
+from tillflow.jobs.bronze import compact_bronze, replay_into_bronze
 from tillflow.jobs.daily import backfill_daily_kpis, run_daily_kpis
 from tillflow.jobs.full_run import ingest_and_publish
 from tillflow.jobs.minutes import export_minutes, reconcile_silver, run_minute_metrics
-from tillflow.jobs.publish import MinuteSource, publish_order_sample, publish_snapshot
+from tillflow.jobs.publish import (
+    MinuteSource,
+    publish_new_orders,
+    publish_order_sample,
+    publish_snapshot,
+    query_snapshot,
+)
+from tillflow.lake import Lake
 from tillflow.schemas import BRONZE
 from tillflow.sources.topics import Start
 from tillflow.streaming.ingest import follow_topic, start_bronze_and_silver
@@ -33,6 +42,10 @@ def published_revenues(spark):
     return [revenue for (revenue,) in rows_of(spark.table("tillflow.minute_metrics"), "revenue")]
 
 
+def published_totals(spark):
+    return [total for (total,) in rows_of(spark.table("tillflow.orders"), "total_price")]
+
+
 def extract(lake, name):
     return Path(lake.root, "artifacts", name).read_text()
 
@@ -134,3 +147,51 @@ def test_batch_minutes_and_reconciling_leave_the_stream_alone(spark, lake, topic
     assert statuses == ["equal", "differs", "missed", "open"]
     assert published_revenues(spark) == [2.5, 2.5, 2.5, 5.0]
     assert [contents(folder) for folder in own] == before
+
+
+def test_only_new_orders_are_copied_however_they_reach_bronze(spark, lake, topic):
+    stream(lake, topic, order(total=1.0))
+    table = publish_new_orders(spark, lake)
+    first_copy = contents(table.path)
+    assert published_totals(spark) == [1.0]
+
+    stream(lake, topic, order("2001-01-01 00:00", 2.0), order(None, 4.0), order(total=1.0))
+    deliver(topic, order(total=8.0, order_id="replayed"))
+    replay_into_bronze(spark, lake, topic.read())
+    for _ in range(2):
+        publish_new_orders(spark, lake)
+        assert published_totals(spark) == [1.0, 1.0, 2.0, 4.0, 8.0]
+    assert contents(table.path).items() > first_copy.items()
+    assert spark.table("tillflow.orders").schema == BRONZE
+
+
+def test_an_interrupted_copy_of_new_orders_is_unseen_and_then_redone(spark, lake):
+    for number, total in enumerate((1.0, 2.0)):
+        write_bronze(lake, [order(total=total)], f"part-{number}")
+        table = publish_new_orders(spark, lake)
+    commits = f"{lake.checkpoint('published_orders')}/commits"
+    forget_last_commit(commits, f"{table.growing_folder}/_spark_metadata")
+    assert published_totals(spark) == [1.0]
+    publish_new_orders(spark, lake)
+    assert published_totals(spark) == [1.0, 2.0]
+
+
+def test_whole_and_incremental_snapshots_can_take_turns(spark, lake):
+    for number, incremental in enumerate((False, True, False, True), 1):
+        write_bronze(lake, [order(total=float(number))], f"part-{number}")
+        run_daily_kpis(spark, lake, DAY)
+        publish_snapshot(spark, lake, DAY, incremental=incremental)
+        assert published_totals(spark) == list(range(1, number + 1))
+        assert query_snapshot(spark, lake, "SELECT * FROM orders").count() == number
+
+
+def test_adopted_orders_are_not_published_again_after_another_compaction(spark, lake):
+    write_bronze(lake, [order(total=1.0)])
+    compact_bronze(spark, lake)
+    successor = Lake(f"{lake.root}-next", adopted_bronze=lake.compacted_bronze)
+    publish_new_orders(spark, successor)
+    compact_bronze(spark, lake)
+    for changed in (successor, replace(successor, adopted_bronze=None)):
+        with pytest.raises(BadParameter, match="adopted bronze has changed"):
+            publish_new_orders(spark, changed)
+    assert published_totals(spark) == [1.0]

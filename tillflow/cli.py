@@ -62,7 +62,8 @@ def _run(deployment: Deployment, args: Namespace) -> DataFrame:
     lake, silver = deployment.lake, SilverInput(args.silver_source, args.max_clock_lead)
     day = parse_day(args.day)
     messages = follow_topic(deployment.topic, lake, args.start)
-    return ingest_and_publish(messages, lake, DayRange(day, day), silver).preview()
+    days = DayRange(day, day)
+    return ingest_and_publish(messages, lake, days, silver, incremental=args.incremental).preview()
 
 
 def _monitor(deployment: Deployment, args: Namespace) -> None:
@@ -85,7 +86,8 @@ def _backfill(deployment: Deployment, args: Namespace) -> DataFrame:
 
 def _repair_gold(deployment: Deployment, args: Namespace) -> DataFrame:
     """Rewrite gold for the days that it lacks or has stale figures for."""
-    return daily.repair_gold(deployment.spark, deployment.lake).orderBy("date")
+    repaired = daily.repair_gold(deployment.spark, deployment.lake, deployment.only_days)
+    return repaired.orderBy("date")
 
 
 def _refresh_gold(deployment: Deployment, args: Namespace) -> DataFrame:
@@ -97,12 +99,14 @@ def _refresh_gold(deployment: Deployment, args: Namespace) -> DataFrame:
 def _live_kpis(deployment: Deployment, args: Namespace) -> None:
     """Follow bronze, and keep the table data/gold/live_daily_kpis current."""
     output = Output.in_lake(deployment.lake, "gold/live_daily_kpis", _pace(args))
-    await_all(start_daily_kpis(stream_all_bronze(deployment.spark, deployment.lake), output))
+    orders = stream_all_bronze(deployment.spark, deployment.lake, output.checkpoint)
+    await_all(start_daily_kpis(orders, output))
 
 
 def _merge_kpis(deployment: Deployment, args: Namespace) -> DataFrame:
     """Merge days computed from bronze into the table daily_kpis."""
-    return daily.upsert_daily_kpis(deployment.spark, deployment.lake).orderBy("date")
+    merged = daily.upsert_daily_kpis(deployment.spark, deployment.lake, deployment.only_days)
+    return merged.orderBy("date")
 
 
 def _minute_metrics(deployment: Deployment, args: Namespace) -> DataFrame:
@@ -123,8 +127,9 @@ def _reconcile(deployment: Deployment, args: Namespace) -> DataFrame:
 
 def _publish(deployment: Deployment, args: Namespace) -> DataFrame:
     """Publish the three tables and two extracts, and show the first ten days."""
-    spark, lake = deployment.spark, deployment.lake
-    return publish.publish_snapshot(spark, lake, args.day, args.minute_source).preview()
+    spark, lake, source = deployment.spark, deployment.lake, args.minute_source
+    snapshot = publish.publish_snapshot(spark, lake, args.day, source, incremental=args.incremental)
+    return snapshot.preview()
 
 
 def _publish_kpis(deployment: Deployment, args: Namespace) -> DataFrame:
@@ -262,13 +267,21 @@ def build_parser() -> ArgumentParser:
         epilog="@FILE stands for the arguments in that file, one on each line.",
         fromfile_prefix_chars="@",
     )
-    parser.set_defaults(days=None, as_of=None)
+    parser.set_defaults(days=None, only_days=None, as_of=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     shared, streaming, silver = _shared_arguments(), _pace_arguments(), _silver_arguments()
     one_day = ArgumentParser(add_help=False)
     one_day.add_argument("day", nargs="?", type=_day, help="YYYY-MM-DD; default: today in UTC")
     as_of = ArgumentParser(add_help=False)
     as_of.add_argument("--as-of", type=_moment, metavar="TIME", help="ISO-8601; default: now")
+    only_days = ArgumentParser(add_help=False)
+    only_days.add_argument(
+        "--only-days", nargs=2, type=_day, metavar="DAY", help="first and last to read"
+    )
+    incremental = ArgumentParser(add_help=False)
+    incremental.add_argument(
+        "--incremental", action="store_true", help="copy only the orders not yet published this way"
+    )
 
     def command(run: Command, *parents: ArgumentParser) -> ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
@@ -282,10 +295,10 @@ def build_parser() -> ArgumentParser:
     command(_stream, streaming, _start_argument(Start.LATEST), silver)
     command(_daily_kpis, one_day)
     sources = publish.MinuteSource
-    command(_publish, one_day).add_argument(
+    command(_publish, one_day, incremental).add_argument(
         "--minute-source", choices=list(sources), default=sources.SILVER_OR_BRONZE
     )
-    command(_run, one_day, _start_argument(Start.EARLIEST), silver)
+    command(_run, one_day, _start_argument(Start.EARLIEST), silver, incremental)
     command(_sql).add_argument("statement")
     backfill = command(_backfill)
     backfill.add_argument("first", type=_day)
@@ -293,9 +306,9 @@ def build_parser() -> ArgumentParser:
     command(_refresh_gold, streaming)
     command(_live_kpis, streaming)
     command(_export_minutes, one_day)
-    for run in (_repair_gold, _merge_kpis, _publish_kpis, _minute_metrics, _reconcile):
-        command(run)
-    for run in (_validate, _deduplicate, _compact):
+    command(_repair_gold, only_days)
+    command(_merge_kpis, only_days)
+    for run in (_publish_kpis, _minute_metrics, _reconcile, _validate, _deduplicate, _compact):
         command(run)
     command(_replay, as_of)
     sample = command(_publish_sample)
@@ -303,7 +316,7 @@ def build_parser() -> ArgumentParser:
     sample.add_argument("--one-in", type=int, default=20)
     monitor = command(_monitor, streaming, _start_argument(Start.LATEST))
     _add_name(monitor, MONITORS, query_prefix="stream_")
-    report = command(_report, as_of)
+    report = command(_report, as_of, only_days)
     _add_name(report, REPORTS)
     report.add_argument("--days", nargs=2, type=_day, metavar="DAY", help="first and last to fit")
     query = command(_query)
@@ -329,6 +342,7 @@ def _deployment(args: Namespace) -> Deployment:
         stores_path=args.stores,
         products_path=args.products,
         fitting_days=DayRange(*args.days) if args.days else None,
+        only_days=DayRange(*args.only_days) if args.only_days else None,
         as_of=args.as_of or datetime.now(UTC),
     )
 

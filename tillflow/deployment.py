@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import schemas
 from tillflow.config import BadParameter, DayRange
+from tillflow.functions.times import within_days
 from tillflow.jobs.bronze import summarise_order_ids
 from tillflow.jobs.daily import audit_gold
 from tillflow.lake import Lake
@@ -49,7 +50,12 @@ from tillflow.streaming.validation import start_validated_ingest
 
 @dataclass(frozen=True)
 class Deployment:
-    """Everything that a job may ask for. Each input is only opened if a job does ask."""
+    """Everything that a job may ask for. Each input is only opened if a job does ask.
+
+    Attributes:
+        only_days: Narrows ``orders`` to those dated, and ``messages`` to those that arrived, on
+            these UTC days. Bronze's other days aren't read.
+    """
 
     spark: SparkSession
     lake: Lake
@@ -57,13 +63,16 @@ class Deployment:
     stores_path: str | None = None
     products_path: str | None = None
     fitting_days: DayRange | None = None
+    only_days: DayRange | None = None
     as_of: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     def orders(self) -> DataFrame:
-        return read_bronze(self.spark, self.lake)
+        return read_bronze(self.spark, self.lake, self.only_days)
 
     def messages(self) -> DataFrame:
-        return self.topic.read()
+        if self.only_days is None:
+            return self.topic.read()
+        return self.topic.read().where(within_days("broker_ts", self.only_days))
 
     def stores(self) -> DataFrame:
         if self.stores_path is None:
@@ -88,7 +97,7 @@ Monitor = Callable[[Deployment, DataFrame, Output], StreamingQuery]
 # Each report has the name of the named query that describes it and is tested for it.
 BRONZE_REPORTS: Mapping[str, Report] = {
     "daily_kpis_all_days": lambda d: kpis.daily_kpis(d.orders()),
-    "gold_audit_by_day": lambda d: audit_gold(d.spark, d.lake),
+    "gold_audit_by_day": lambda d: audit_gold(d.spark, d.lake, d.only_days),
     "store_daily_kpis": lambda d: breakdowns.store_daily_kpis(d.orders()),
     "product_daily_kpis": lambda d: breakdowns.product_daily_kpis(d.orders()),
     "city_local_day_kpis": lambda d: breakdowns.city_local_day_kpis(d.orders(), d.stores()),
@@ -106,9 +115,9 @@ BRONZE_REPORTS: Mapping[str, Report] = {
     "repair_missing_totals": lambda d: quality.repair_missing_totals(d.orders(), d.products()),
     "daily_kpis_net_of_repeats": lambda d: repeats.kpis_net_of_repeats(d.orders()),
     "store_resend_audit": lambda d: repeats.resends_by_store(d.orders()),
-    "approx_order_value_quantiles": lambda d: sketches.order_value_quantiles(d.orders()),
+    "approx_order_value_quantiles": lambda d: breakdowns.order_value_quantiles(d.orders()),
     "approx_distinct_orders_by_period": lambda d: sketches.distinct_orders_by_period(
-        summarise_order_ids(d.spark, d.lake)
+        summarise_order_ids(d.spark, d.lake, d.only_days)
     ),
     "minute_revenue_spikes": lambda d: spikes.revenue_spikes(d.orders()),
     "smooth_store_revenue": lambda d: smoothing.smoothed_revenue(d.orders()),

@@ -62,6 +62,14 @@ def make_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def note_once(spark: SparkSession, folder: str, prefix: str, number: int) -> int:
+    """The number that the first call noted in ``folder``, as a marker ``<prefix><number>``."""
+    if noted := numbers_in(spark, folder, prefix):
+        return noted[0]
+    make_marker(spark, f"{folder}/{prefix}{number}")
+    return number
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     file_system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)

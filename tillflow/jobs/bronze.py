@@ -71,10 +71,18 @@ def compact_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
     return table.read()
 
 
-def summarise_order_ids(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Store a small, mergeable summary of each day's order ids, and return the stored summaries."""
-    sketches = daily_order_sketches(read_bronze(spark, lake))
-    return store(sketches, lake.data("silver/daily_order_sketches"))
+def summarise_order_ids(spark: SparkSession, lake: Lake, days: DayRange | None = None) -> DataFrame:
+    """Store a small, mergeable summary of each day's order ids, and return all stored summaries.
+
+    Given ``days``, only those are read again, and the other days keep their summaries.
+    """
+    sketches = daily_order_sketches(read_bronze(spark, lake, days))
+    table = StoredTable(spark, lake.data("silver/daily_order_sketches"), sketches.schema)
+    if days:
+        table.upsert(sketches, ["event_date"])
+    else:
+        table.replace(sketches)
+    return table.read()
 
 
 def replay_into_bronze(spark: SparkSession, lake: Lake, messages: DataFrame) -> DataFrame:

@@ -35,25 +35,27 @@ def backfill_daily_kpis(
     return read_gold_days(spark, lake, days)
 
 
-def audit_gold(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Each day's figures in gold and in bronze, with a ``status`` that says how they relate."""
-    return gold_audit.audit_days(gold_lines(list_gold_files(spark, lake)), read_bronze(spark, lake))
+def audit_gold(spark: SparkSession, lake: Lake, days: DayRange | None = None) -> DataFrame:
+    """Gold's and bronze's figures for ``days``, by default all, and how they relate."""
+    lines = gold_lines(list_gold_files(spark, lake))
+    audit = gold_audit.audit_days(lines, read_bronze(spark, lake, days))
+    return audit.where(F.col("date").between(days.first, days.last)) if days else audit
 
 
-def repair_gold(spark: SparkSession, lake: Lake) -> DataFrame:
+def repair_gold(spark: SparkSession, lake: Lake, days: DayRange | None = None) -> DataFrame:
     """Catch up on missed and premature daily runs; return the rewritten days as they were audited.
 
-    The audit has already computed their figures, so bronze is read only once.
+    The audit has already computed their figures, so bronze, or its ``days``, is read only once.
     """
-    faulty = audit_gold(spark, lake).where(F.col("status").isin(*gold_audit.REPAIRABLE))
+    faulty = audit_gold(spark, lake, days).where(F.col("status").isin(*gold_audit.REPAIRABLE))
     repaired = store(faulty, lake.data("logs/gold_repair"))
-    if days := gold_days(repaired):
-        write_gold_days(repaired, lake, days)
+    if faulty_days := gold_days(repaired):
+        write_gold_days(repaired, lake, faulty_days)
     return repaired
 
 
-def upsert_daily_kpis(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Merge figures computed from bronze into the table ``daily_kpis``, and return the merge's log.
+def upsert_daily_kpis(spark: SparkSession, lake: Lake, days: DayRange | None = None) -> DataFrame:
+    """Merge bronze's ``days``, by default all, into the table ``daily_kpis``; return the log.
 
     Days that bronze no longer holds stay. A table that is missing, or that repeats a day as a
     published one may, is first loaded with the latest line for each day in gold.
@@ -61,7 +63,7 @@ def upsert_daily_kpis(spark: SparkSession, lake: Lake) -> DataFrame:
     table = published_table(spark, lake, "daily_kpis", DAILY_KPIS)
     if table.live() is None or _repeats_a_day(table.read()):
         table.replace(kpis.latest_gold(gold_lines(list_gold_files(spark, lake))))
-    merged = kpis.merge_daily_kpis(table.read(), kpis.daily_kpis(read_bronze(spark, lake)))
+    merged = kpis.merge_daily_kpis(table.read(), kpis.daily_kpis(read_bronze(spark, lake, days)))
     merged = store(merged, lake.data("logs/daily_kpis_merge"))
     table.replace(merged)
     return merged

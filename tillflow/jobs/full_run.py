@@ -13,7 +13,12 @@ from tillflow.streaming.outputs import BACKLOG, await_all
 
 
 def ingest_and_publish(
-    messages: DataFrame, lake: Lake, days: DayRange, silver: SilverInput = FROM_TOPIC
+    messages: DataFrame,
+    lake: Lake,
+    days: DayRange,
+    silver: SilverInput = FROM_TOPIC,
+    *,
+    incremental: bool = False,
 ) -> Snapshot:
     """Take in the backlog of the stream ``messages``, write gold for ``days``, and publish.
 
@@ -23,4 +28,4 @@ def ingest_and_publish(
     spark = messages.sparkSession
     await_all(*start_bronze_and_silver(messages, lake, BACKLOG, silver))
     backfill_daily_kpis(spark, lake, days.first, days.last)
-    return publish_snapshot(spark, lake, days.first)
+    return publish_snapshot(spark, lake, days.first, incremental=incremental)

@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +25,14 @@ from tillflow.sinks.extracts import read_extract, write_extract
 from tillflow.sinks.tables import StoredTable, published_table
 from tillflow.sources.gold import read_gold
 from tillflow.sources.layers import (
+    bronze_folders,
     read_bronze,
     read_bronze_days,
     read_bronze_with_row_keys,
     read_silver,
+    stream_all_bronze,
 )
+from tillflow.streaming.outputs import Output, await_all
 
 logger = logging.getLogger(__name__)
 
@@ -109,33 +112,53 @@ def publish_snapshot(
     lake: Lake,
     day: str | date | None = None,
     minute_source: MinuteSource = MinuteSource.SILVER_OR_BRONZE,
+    *,
+    incremental: bool = False,
 ) -> Snapshot:
     """Replace the tables ``orders``, ``minute_metrics`` and ``daily_kpis``, and both extracts.
 
+    With ``incremental``, ``orders`` gets the same rows by way of ``publish_new_orders``.
     Raises ``FileNotFoundError``, before writing anything, if bronze or gold is missing.
     """
     day, minute_source = parse_day(day), MinuteSource(minute_source)
-    bronze, gold = read_bronze(spark, lake), read_gold(spark, lake)
+    bronze_folders(spark, lake)
+    gold = read_gold(spark, lake)
     snapshot = Snapshot.of(spark, lake, day)
 
+    def publish_orders() -> None:
+        if incremental:
+            publish_new_orders(spark, lake)
+        else:
+            snapshot.orders.replace(read_bronze(spark, lake))
+
     def publish_minutes() -> None:
         table = snapshot.minute_metrics
         if minute_source is MinuteSource.BRONZE_DAY:
             table.replace(minute_revenue(read_bronze_days(spark, lake, [day])))
         elif not _copy_silver(lake, table):
-            table.replace(minute_revenue(bronze))
+            table.replace(minute_revenue(read_bronze(spark, lake)))
         of_day = table.read().where(within_days("minute_start", DayRange(day, day)))
         write_extract(of_day, lake.minute_extract(day))
 
-    run_together(
-        spark,
-        lambda: snapshot.orders.replace(bronze),
-        publish_minutes,
-        lambda: _publish_days(gold, lake, snapshot.daily_kpis),
-    )
+    publish_days = partial(_publish_days, gold, lake, snapshot.daily_kpis)
+    run_together(spark, publish_orders, publish_minutes, publish_days)
     return snapshot
 
 
+def publish_new_orders(spark: SparkSession, lake: Lake) -> StoredTable:
+    """Make the table ``orders`` hold all of bronze, copying only what is new since the last call.
+
+    Bronze only ever gains files, so a stream's checkpoint can tell which are new, even for late
+    orders in old days. Readers see all of a call's orders at once or none of them.
+    """
+    checkpoint = lake.checkpoint("published_orders")
+    orders = stream_all_bronze(spark, lake, checkpoint)
+    table = published_table(spark, lake, "orders", BRONZE)
+    await_all(Output(table.growing_folder, checkpoint).append(orders))
+    table.go_live(table.growing_folder)
+    return table
+
+
 def _publish_days(gold: DataFrame, lake: Lake, table: StoredTable) -> None:
     table.replace(gold)
     write_extract(table.read(), lake.daily_extract)

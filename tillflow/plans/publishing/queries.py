@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.config import DayRange
 from tillflow.jobs import minutes, publish
 from tillflow.jobs.full_run import ingest_and_publish
-from tillflow.operators.kpis import first_days
+from tillflow.operators.kpis import first_days, totals_by_event_date
 from tillflow.plans.workspace import REPORT_DAY, empty_lake, empty_topic, lake_over
 from tillflow.sources.gold import gold_lines
 from tillflow.sources.tables import Tables
 from tillflow.sources.topics import Start
-from tillflow.streaming.ingest import FROM_BRONZE, follow_topic, start_bronze_and_silver
+from tillflow.streaming.ingest import (
+    FROM_BRONZE,
+    follow_topic,
+    start_bronze,
+    start_bronze_and_silver,
+)
 from tillflow.streaming.outputs import await_all
 from tillflow.streaming.replay import replay_by_day
 
@@ -39,6 +44,14 @@ def publish_minutes_of_day(
     return publish.publish_snapshot(spark, lake, day, source).minute_metrics.read()
 
 
+def publish_orders_incrementally(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish bronze, ingest the topic, publish just the new orders; return the table by day."""
+    lake = lake_over(spark, tables_dir)
+    publish.publish_new_orders(spark, lake)
+    await_all(start_bronze(Tables(spark, tables_dir).message_backlog(), lake))
+    return totals_by_event_date(publish.publish_new_orders(spark, lake).read())
+
+
 def publish_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gather gold's files into one typed table and an ordered extract; return the table."""
     return publish.publish_daily_kpis(spark, lake_over(spark, tables_dir))

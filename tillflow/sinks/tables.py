@@ -26,6 +26,9 @@ class Version(NamedTuple):
     folder: str
 
 
+_UNWRITTEN = Version(-1, "")
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table with two folders, of which one is live while the other is overwritten.
@@ -41,18 +44,31 @@ class StoredTable:
     schema: StructType
     catalog_name: str | None = None
 
-    def _folders(self) -> list[str]:
+    @property
+    def growing_folder(self) -> str:
+        """A third folder, for a stream to append to. ``go_live`` makes it the table's content."""
+        return f"{self.path}/growing"
+
+    def _sides(self) -> list[str]:
         return [f"{self.path}/{side}" for side in _SIDES]
 
     def live(self) -> Version | None:
         """The version that readers get, or ``None`` before the first write."""
         marked = (
             Version(number, folder)
-            for folder in self._folders()
+            for folder in (*self._sides(), self.growing_folder)
             for number in files.numbers_in(self.spark, folder, _MARKER)
         )
         return max(marked, default=None)
 
+    def go_live(self, folder: str, version: int | None = None) -> None:
+        """Point readers at one of the table's folders, by default as the next version."""
+        if version is None:
+            version = (self.live() or _UNWRITTEN).number + 1
+        files.make_marker(self.spark, f"{folder}/{_MARKER}{version}")
+        if self.catalog_name:
+            catalog.point_table_at(self.spark, self.catalog_name, folder, self.schema)
+
     def read(self) -> DataFrame:
         """The live content. The result outlasts the next replacement, but not the one after."""
         live = self.live()
@@ -74,17 +90,15 @@ class StoredTable:
             version: The new version's number, if it should be higher than the next one.
             verify: Sees the written rows before they go live, and raises to keep the old ones.
         """
-        live = self.live() or Version(-1, "")
+        live = self.live() or _UNWRITTEN
         version = live.number + 1 if version is None else version
         if version <= live.number:
             raise ValueError(f"version {version} is not after the live version {live.number}")
-        spare = next(folder for folder in self._folders() if folder != live.folder)
+        spare = next(folder for folder in self._sides() if folder != live.folder)
         write_parquet(rows.select(*self.schema.names), spare, partition_by)
         if verify:
             verify(read_parquet(self.spark, spare, self.schema))
-        files.make_marker(self.spark, f"{spare}/{_MARKER}{version}")
-        if self.catalog_name:
-            catalog.point_table_at(self.spark, self.catalog_name, spare, self.schema)
+        self.go_live(spare, version)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows`` in place of stored rows with the same keys. ``rows`` is computed once.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Collection
 from datetime import date
 from functools import reduce
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from tillflow import files
-from tillflow.config import DayRange
+from tillflow.config import BadParameter, DayRange
 from tillflow.functions.times import utc_day, within_days
 from tillflow.lake import Lake
 from tillflow.schemas import BRONZE, MINUTE_METRICS, schema_of
-from tillflow.sinks.tables import StoredTable
+from tillflow.sinks.tables import StoredTable, Version
 from tillflow.sources.parquet import read_parquet, stream_parquet
 
 # Bronze folders are partitioned by event_date. In one that isn't, the column reads as null.
@@ -23,23 +24,31 @@ _STORED_BRONZE = schema_of(BRONZE, event_date=DateType())
 _REPLAYED_BRONZE = schema_of(BRONZE, delivery=LongType(), event_date=DateType())
 
 
-def _adopted_folders(spark: SparkSession, lake: Lake) -> list[str]:
+def _adopted(spark: SparkSession, lake: Lake) -> Version | None:
     if lake.adopted_bronze is None:
-        return []
-    compacted = StoredTable(spark, lake.adopted_bronze, _STORED_BRONZE).live()
-    return [compacted.folder if compacted else lake.adopted_bronze]
+        return None
+    path = files.qualified(spark, lake.adopted_bronze)
+    return StoredTable(spark, path, _STORED_BRONZE).live() or Version(0, path)
 
 
 def _bronze_parts(spark: SparkSession, lake: Lake) -> list[DataFrame]:
+    return [spark.read.schema(_STORED_BRONZE).parquet(path) for path in bronze_folders(spark, lake)]
+
+
+def bronze_folders(spark: SparkSession, lake: Lake) -> list[str]:
+    """The folders that make up bronze. Raises ``FileNotFoundError`` if there are none."""
     folders = [path for path in (lake.bronze, lake.replayed_bronze) if files.exists(spark, path)]
-    folders += _adopted_folders(spark, lake)
+    if adopted := _adopted(spark, lake):
+        folders.append(adopted.folder)
     if not folders:
         raise FileNotFoundError(f"there is no bronze layer at {lake.bronze}")
-    return [spark.read.schema(_STORED_BRONZE).parquet(folder) for folder in folders]
+    return folders
 
 
-def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
-    """All of bronze: streamed, replayed and adopted orders."""
+def read_bronze(spark: SparkSession, lake: Lake, days: DayRange | None = None) -> DataFrame:
+    """Streamed, replayed and adopted orders: all of them, or only those of ``days``."""
+    if days is not None:
+        return read_bronze_days(spark, lake, days.days())
     return reduce(DataFrame.union, (p.select(*BRONZE.names) for p in _bronze_parts(spark, lake)))
 
 
@@ -77,16 +86,26 @@ def stream_bronze(
 
 def stream_bronze_additions(spark: SparkSession, lake: Lake) -> DataFrame:
     """Follow all that is added to a lake's bronze, by the stream or by a replay."""
-    streamed = stream_bronze(spark, lake.bronze)
-    files.make_folder(spark, lake.replayed_bronze)
+    for missing in {lake.bronze, lake.replayed_bronze} - set(bronze_folders(spark, lake)):
+        files.make_folder(spark, missing)
     replayed = stream_parquet(spark, lake.replayed_bronze, _REPLAYED_BRONZE)
-    return streamed.union(replayed.select(*BRONZE.names))
+    return stream_bronze(spark, lake.bronze).union(replayed.select(*BRONZE.names))
 
 
-def stream_all_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The rows that ``read_bronze`` gives, as a stream that goes on to follow later ones."""
-    adopted = (stream_bronze(spark, folder) for folder in _adopted_folders(spark, lake))
-    return reduce(DataFrame.union, adopted, stream_bronze_additions(spark, lake))
+def stream_all_bronze(spark: SparkSession, lake: Lake, checkpoint: str) -> DataFrame:
+    """The rows that ``read_bronze`` gives, as a stream that goes on to follow later ones.
+
+    A stream knows files by their paths, so it would take moved or compacted orders for new ones.
+    ``checkpoint`` is therefore tied to the adopted bronze that it began with.
+    """
+    additions, adopted = stream_bronze_additions(spark, lake), _adopted(spark, lake)
+    orders = additions.union(stream_bronze(spark, adopted.folder)) if adopted else additions
+    identity = zlib.crc32(f"{adopted.number} {adopted.folder}".encode()) if adopted else 0
+    if files.note_once(spark, checkpoint, "adopted_bronze_", identity) != identity:
+        raise BadParameter(
+            f"the adopted bronze has changed since {checkpoint} began; use a new data root"
+        )
+    return orders
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:

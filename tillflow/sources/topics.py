@@ -108,11 +108,8 @@ class FolderTopic:
         return self._spread(stream_parquet(self.spark, self.path, MESSAGE).select(*MESSAGE.names))
 
     def _first_delivery(self, checkpoint: str, start: Start) -> int:
-        if noted := files.numbers_in(self.spark, checkpoint, _START_MARKER):
-            return noted[0]
         first = DeliveryFolder(self.spark, self.path).next_number() if start is Start.LATEST else 0
-        files.make_marker(self.spark, f"{checkpoint}/{_START_MARKER}{first}")
-        return first
+        return files.note_once(self.spark, checkpoint, _START_MARKER, first)
 
     def read(self) -> DataFrame:
         """Every message in the topic."""
