@@ -90,6 +90,7 @@ def test_a_new_root_takes_over_from_one_whose_checkpoint_is_lost(spark, topic, t
         (["repair-gold"], "data/gold/daily_key_metrics_2025-09-01/*.csv"),
         (["refresh-gold", "--backlog"], "data/gold/daily_key_metrics_2025-09-04/*.csv"),
         (["live-kpis", "--backlog"], "data/gold/live_daily_kpis/*/*.parquet"),
+        (["live-minutes", "--backlog"], "data/silver/live_minute_metrics/*/*.parquet"),
         (["publish", DAY, "--incremental"], "artifacts/tables/orders/growing/*.parquet"),
         (["publish-kpis"], "artifacts/tables/daily_kpis/*/*.parquet"),
         (["export-minutes", "2025-09-04"], "artifacts/minute_metrics_2025-09-04.csv"),

@@ -8,7 +8,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, deliver, forget_last_commit, message, order, rows_of, write_bronze
+from tests.support import (
+    at,
+    contents,
+    deliver,
+    forget_last_commit,
+    message,
+    order,
+    rows_of,
+    write_bronze,
+)
 from tillflow.config import BadParameter, Settings
 from tillflow.lake import Lake
 from tillflow.operators.kpis import minute_revenue
@@ -16,6 +25,7 @@ from tillflow.sources.layers import read_bronze, read_silver
 from tillflow.sources.topics import Start
 from tillflow.streaming import ingest
 from tillflow.streaming.ingest import FROM_BRONZE, FROM_TOPIC, SilverInput, SilverSource
+from tillflow.streaming.open_minutes import read_silver_with_open_minutes
 from tillflow.streaming.outputs import BACKLOG, LIVE, Pace, await_all
 
 for_both_silver_sources = pytest.mark.parametrize("source", [FROM_TOPIC, FROM_BRONZE])
@@ -88,6 +98,31 @@ def test_a_fast_clock_closes_minutes_unless_it_is_guarded_against(
     assert read_bronze(spark, lake).count() == 5
 
 
+@for_both_silver_sources
+def test_open_minutes_show_their_revenue_so_far(spark, lake, topic, run, source):
+    def minutes():
+        run(silver=source)
+        both = read_silver_with_open_minutes(spark, lake)
+        return rows_of(both, "minute_start", "revenue", "is_closed")
+
+    assert minutes() == []
+    deliver(topic, order("10:00:00", 0.1), order("10:00:59", 0.2))
+    assert minutes() == [(at("10:00:00"), 0.3, False)]
+    deliver(topic, order("10:00:30", 1.0), order("10:06:00", None))
+    assert minutes() == [(at("10:00:00"), 1.3, True), (at("10:06:00"), None, False)]
+
+
+def test_a_minute_in_both_silver_and_its_state_appears_once_as_closed(spark, lake, topic, run):
+    for delivery in ([order("10:00:00", 1.0)], [order("10:00:30", 2.0), order("10:06:00", 4.0)]):
+        deliver(topic, *delivery)
+        run()
+    forget_last_commit(f"{lake.checkpoint(ingest.SILVER_CHECKPOINT)}/commits")
+    before = contents(lake.root)
+    both = read_silver_with_open_minutes(spark, lake)
+    assert rows_of(both, "revenue", "is_closed") == [(3.0, True), (4.0, False)]
+    assert contents(lake.root) == before
+
+
 def test_clocks_cannot_be_checked_in_bronze():
     with pytest.raises(BadParameter, match="no arrival times"):
         SilverInput(SilverSource.BRONZE, timedelta(minutes=1))
@@ -164,6 +199,17 @@ def test_a_continuous_job_takes_messages_as_they_come(spark, lake, topic, source
             query.stop()
 
 
+def test_open_minutes_can_be_read_between_the_batches_of_a_running_stream(spark, lake, topic):
+    query = ingest.start_silver(ingest.follow_topic(topic, lake), lake, LIVE)
+    try:
+        for so_far in (2.5, 5.0, 7.5):
+            deliver(topic, order())
+            query.processAllAvailable()
+            assert rows_of(read_silver_with_open_minutes(spark, lake), "revenue") == [(so_far,)]
+    finally:
+        query.stop()
+
+
 def test_messages_wait_for_the_next_interval(spark, lake, topic):
     deliver(topic, order(total=1.0))
     seldom = Pace(continuous=True, interval=timedelta(days=3650))

@@ -95,6 +95,14 @@ def test_the_days_minutes_can_be_taken_from_bronze_instead(spark, lake, topic):
     assert extract(lake, f"minute_metrics_{DAY}.csv") == MINUTES_CSV
 
 
+def test_open_minutes_can_be_published_with_silver(spark, lake, topic):
+    stream(lake, topic, *ORDERS)
+    run_daily_kpis(spark, lake, DAY)
+    publish_snapshot(spark, lake, DAY, MinuteSource.SILVER_AND_OPEN)
+    assert published_revenues(spark) == [1.0, 4.0, 8.0]
+    assert extract(lake, f"minute_metrics_{DAY}.csv") == MINUTES_CSV
+
+
 def test_damaged_silver_falls_back_to_bronze(spark, lake):
     write_bronze(lake, ORDERS)
     run_daily_kpis(spark, lake, DAY)

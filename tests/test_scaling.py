@@ -35,6 +35,7 @@ from tillflow.session import default_settings, overridden_settings
 from tillflow.sources.layers import read_bronze, read_bronze_days
 from tillflow.sources.tables import Tables
 from tillflow.sources.topics import Start
+from tillflow.streaming.current_orders import CurrentOrders, start_current_orders
 from tillflow.streaming.ingest import follow_topic, start_bronze, start_silver
 from tillflow.streaming.outputs import await_all
 from tillflow.streaming.windows import store_sessions
@@ -112,6 +113,21 @@ def test_a_stream_can_be_joined_with_a_list_too_large_to_broadcast(spark, awkwar
         assert_same_rows(stream_city_minute_revenue(spark, awkward), expected)
 
 
+def test_few_changes_are_broadcast_past_the_current_orders(spark, topic, output, plan_of):
+    bronze = frame(spark, [order(order_id=f"order {number}") for number in range(20_000)])
+    newer, older = order("13:00:00", order_id="order 1"), order("11:00:00", order_id="order 2")
+    deliver(topic, newer, newer, older, order(order_id="unseen"))
+    await_all(start_current_orders(topic.backlog(), bronze, output))
+    table = CurrentOrders(spark, output.path)
+    assert "BroadcastHashJoin LeftAnti" in plan_of(table.read())
+    current = rows_of(table.read())
+    assert len(current) == 20_001
+    assert [row[0] for row in current if row[-1] == "topic"] == ["order 1", "unseen"]
+    with default_settings(spark, NO_BROADCASTS):
+        assert "Join" not in plan_of(table.read())
+        assert rows_of(table.read()) == current
+
+
 def _small(chance):
     return chance.randrange(-90, 90)
 

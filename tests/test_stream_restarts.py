@@ -23,7 +23,7 @@ from tillflow.config import BadParameter
 from tillflow.plans.cross_checks import cross_check_sql
 from tillflow.plans.ingest import queries as ingest
 from tillflow.plans.monitors import queries as monitors
-from tillflow.schemas import DAILY_KPIS, MESSAGE, STORE
+from tillflow.schemas import DAILY_KPIS, MESSAGE, MINUTE_METRICS, STORE
 from tillflow.sinks.tables import StoredTable
 from tillflow.sources.layers import stream_bronze
 from tillflow.sources.parquet import read_parquet
@@ -153,6 +153,21 @@ def test_daily_kpis_count_every_row_once_however_late(spark, lake, output, run_t
     assert rows_of(kpis, "orders_count", "revenue_usd") == [(1, 2.5), (3, 5.0)]
 
 
+def test_live_minutes_count_every_row_once_however_late(spark, lake, output, run_twice):
+    ahead, long_ago = order("2035-01-01 00:00", 1.0), order("1969-12-31 23:59:30", None)
+    for number, rows in enumerate([[ahead, order()], [order(None), long_ago, order()]]):
+        write_bronze(lake, rows, f"part-{number}")
+        run_twice(
+            lambda: live_tables.start_minute_metrics(stream_bronze(spark, lake.bronze), output)
+        )
+    minutes = StoredTable(spark, output.path, MINUTE_METRICS).read()
+    assert rows_of(minutes, "minute_start", "revenue") == [
+        (at("1969-12-31 23:59"), None),
+        (at("12:00:00"), 5.0),
+        (at("2035-01-01 00:00"), 1.0),
+    ]
+
+
 def test_an_hour_of_delays_grows_over_several_batches(spark, topic, messages, output, run_twice):
     arrival = at("12:30:00")
     for delays in (range(1, 100, 2), range(2, 101, 2)):

@@ -27,7 +27,7 @@ from tillflow.sources.parquet import read_parquet
 from tillflow.sources.topics import FOLDER_SCHEME, Start, open_topic
 from tillflow.streaming.gold_refresh import last_refresh, start_gold_refresh
 from tillflow.streaming.ingest import SilverInput, SilverSource, follow_topic, run_order_stream
-from tillflow.streaming.live_tables import start_daily_kpis
+from tillflow.streaming.live_tables import start_daily_kpis, start_minute_metrics
 from tillflow.streaming.outputs import BACKLOG, Output, Pace, await_all
 
 Command = Callable[[Deployment, Namespace], DataFrame | None]
@@ -103,6 +103,13 @@ def _live_kpis(deployment: Deployment, args: Namespace) -> None:
     await_all(start_daily_kpis(orders, output))
 
 
+def _live_minutes(deployment: Deployment, args: Namespace) -> None:
+    """Follow bronze, and keep the table data/silver/live_minute_metrics current."""
+    output = Output.in_lake(deployment.lake, "silver/live_minute_metrics", _pace(args))
+    orders = stream_all_bronze(deployment.spark, deployment.lake, output.checkpoint)
+    await_all(start_minute_metrics(orders, output))
+
+
 def _merge_kpis(deployment: Deployment, args: Namespace) -> DataFrame:
     """Merge days computed from bronze into the table daily_kpis."""
     merged = daily.upsert_daily_kpis(deployment.spark, deployment.lake, deployment.only_days)
@@ -305,6 +312,7 @@ def build_parser() -> ArgumentParser:
     backfill.add_argument("last", type=_day)
     command(_refresh_gold, streaming)
     command(_live_kpis, streaming)
+    command(_live_minutes, streaming)
     command(_export_minutes, one_day)
     command(_repair_gold, only_days)
     command(_merge_kpis, only_days)

@@ -32,6 +32,7 @@ from tillflow.sources.layers import (
     read_silver,
     stream_all_bronze,
 )
+from tillflow.streaming.open_minutes import read_silver_with_open_minutes
 from tillflow.streaming.outputs import Output, await_all
 
 logger = logging.getLogger(__name__)
@@ -46,6 +47,8 @@ class MinuteSource(StrEnum):
     SILVER_OR_BRONZE = "silver_or_bronze"
     # Only the extract's day, from bronze: complete even while the stream has minutes open.
     BRONZE_DAY = "bronze_day"
+    # Silver and the minutes that its stream still has open: up to date without reading any order.
+    SILVER_AND_OPEN = "silver_and_open"
 
 
 @dataclass(frozen=True)
@@ -135,6 +138,8 @@ def publish_snapshot(
         table = snapshot.minute_metrics
         if minute_source is MinuteSource.BRONZE_DAY:
             table.replace(minute_revenue(read_bronze_days(spark, lake, [day])))
+        elif minute_source is MinuteSource.SILVER_AND_OPEN:
+            table.replace(read_silver_with_open_minutes(spark, lake))
         elif not _copy_silver(lake, table):
             table.replace(minute_revenue(read_bronze(spark, lake)))
         of_day = table.read().where(within_days("minute_start", DayRange(day, day)))

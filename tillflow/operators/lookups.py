@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import wall_clock, zone_or_utc
@@ -19,15 +19,17 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= limit
 
 
-def _salts(rows: DataFrame, listing_bytes: int) -> int:
+def _salts(rows: DataFrame, listing: DataFrame) -> int:
     """As many as can be had without the copies of the listing outweighing the rows."""
     if rows.isStreaming:
         return _STREAM_SALTS
-    return max(1, min(_MOST_SALTS, _estimated_bytes(rows) // max(1, listing_bytes)))
+    return max(1, min(_MOST_SALTS, _estimated_bytes(rows) // max(1, _estimated_bytes(listing))))
 
 
 def look_up(
@@ -42,11 +44,10 @@ def look_up(
     A listing within the session's ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Any other
     is repeated under several salts, so that the shuffle spreads a hot key over that many tasks.
     """
-    listing_bytes = _estimated_bytes(listing)
-    if listing_bytes <= _broadcast_limit(rows.sparkSession):
+    if fits_broadcast(listing):
         left, right, on = rows, F.broadcast(listing), keys
     else:
-        salts = _salts(rows, listing_bytes)
+        salts = _salts(rows, listing)
         # A hash of the row would give all copies of one order the same salt.
         left = rows.withColumn("salt", F.spark_partition_id() % salts)
         right = listing.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -10,17 +10,17 @@ from tillflow.jobs import daily
 from tillflow.jobs.minutes import run_minute_metrics
 from tillflow.operators.kpis import daily_kpis
 from tillflow.plans.workspace import REPORT_DAY, lake_over, new_output
-from tillflow.schemas import DAILY_KPIS
+from tillflow.schemas import DAILY_KPIS, MINUTE_METRICS
 from tillflow.session import scratch_folder
 from tillflow.sinks.parquet import write_parquet
 from tillflow.sinks.tables import StoredTable
 from tillflow.sources.gold import read_gold
-from tillflow.sources.layers import stream_bronze
+from tillflow.sources.layers import stream_all_bronze, stream_bronze
 from tillflow.sources.tables import Tables
 from tillflow.streaming.gold_refresh import last_refresh, start_gold_refresh
 from tillflow.streaming.ingest import start_bronze
-from tillflow.streaming.live_tables import start_daily_kpis
-from tillflow.streaming.outputs import await_all
+from tillflow.streaming.live_tables import start_daily_kpis, start_minute_metrics
+from tillflow.streaming.outputs import Output, await_all
 
 
 def daily_kpis_for_day(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
@@ -85,3 +85,14 @@ def stream_daily_kpis_upsert(spark: SparkSession, tables_dir: str, batches: int
     orders = stream_bronze(spark, folder, files_per_batch=math.ceil(file_count / batches))
     await_all(start_daily_kpis(orders, output))
     return StoredTable(spark, output.path, DAILY_KPIS).read()
+
+
+def stream_minute_metrics_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total bronze's minutes, ingest the topic, upsert the minutes that it changed; return all."""
+    lake = lake_over(spark, tables_dir)
+    output = Output.in_lake(lake, "silver/live_minute_metrics")
+    orders = stream_all_bronze(spark, lake, output.checkpoint)
+    await_all(start_minute_metrics(orders, output))
+    await_all(start_bronze(Tables(spark, tables_dir).message_backlog(), lake))
+    await_all(start_minute_metrics(orders, output))
+    return StoredTable(spark, output.path, MINUTE_METRICS).read()

@@ -24,6 +24,7 @@ from tillflow.streaming import ingest, validation
 from tillflow.streaming.current_orders import CurrentOrders, start_current_orders
 from tillflow.streaming.first_arrivals import FIRST_ARRIVALS, start_first_arrivals
 from tillflow.streaming.late_orders import LATE_ORDERS, start_late_order_capture
+from tillflow.streaming.open_minutes import read_silver_with_open_minutes
 from tillflow.streaming.outputs import BACKLOG, LIVE, await_all, stopped_on_failure
 from tillflow.streaming.replay import replay, replay_by_day
 
@@ -95,6 +96,13 @@ def stream_silver_with_clock_guard(
     return _silver_day_by_day(spark, tables_dir, ingest.SilverInput(max_clock_lead=max_clock_lead))
 
 
+def stream_silver_with_open_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build silver; return it with the newest minutes, which only the stream's state holds yet."""
+    lake = empty_lake(spark)
+    await_all(ingest.start_silver(Tables(spark, tables_dir).message_backlog(), lake))
+    return read_silver_with_open_minutes(spark, lake)
+
+
 def stream_start_from_latest(
     spark: SparkSession,
     tables_dir: str,

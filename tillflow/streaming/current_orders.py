@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import files
+from tillflow.operators.lookups import fits_broadcast
 from tillflow.operators.messages import decode_orders
 from tillflow.operators.ranking import keep_greatest
 from tillflow.operators.repeats import VERSION_ORDER, identified
@@ -26,6 +27,15 @@ def _newest(versions: DataFrame) -> DataFrame:
     return keep_greatest(identified(versions), ["order_id"], _NEWEST_BY)
 
 
+def _with_changes(merged: DataFrame, changes: DataFrame) -> DataFrame:
+    """The newest of both. If ``changes`` are few, the orders they leave alone aren't shuffled."""
+    if not fits_broadcast(changes):
+        return _newest(merged.unionByName(changes))
+    changed = F.broadcast(changes.select("order_id").distinct())
+    contested = merged.join(changed, "order_id", "left_semi").unionByName(changes)
+    return merged.join(changed, "order_id", "left_anti").unionByName(_newest(contested))
+
+
 @dataclass(frozen=True)
 class CurrentOrders:
     """The table: its merged rows, and the batches of changes that aren't merged into them yet.
@@ -61,7 +71,7 @@ class CurrentOrders:
         merged = self._merged.read()
         if not unmerged:
             return merged
-        return _newest(merged.unionByName(self.spark.read.schema(_VERSION).parquet(*unmerged)))
+        return _with_changes(merged, self.spark.read.schema(_VERSION).parquet(*unmerged))
 
     def build_from(self, bronze: DataFrame) -> None:
         """Fill the table with bronze's latest versions, unless it exists already."""

@@ -1,4 +1,4 @@
-"""Small tables that a stream keeps current: daily KPIs, store status and hourly delays.
+"""Small tables that a stream keeps current: daily KPIs, minutes, store status and hourly delays.
 
 The running figures live in Spark's checkpointed state, and a batch writes them as they stand
 instead of adding to what is stored. A batch that runs twice therefore counts once.
@@ -21,11 +21,11 @@ from pyspark.sql.types import (
 )
 
 from tillflow.functions.times import SECOND, arrival_delay, duration_text, micros, shift_time
-from tillflow.operators.kpis import daily_kpis
+from tillflow.operators.kpis import daily_kpis, minute_revenue
 from tillflow.operators.lookups import look_up
 from tillflow.operators.messages import decode_orders, decode_timed_orders
 from tillflow.operators.sketches import QUANTILE_ACCURACY
-from tillflow.schemas import ARRIVAL, DAILY_KPIS, schema_of
+from tillflow.schemas import ARRIVAL, DAILY_KPIS, MINUTE_METRICS, schema_of
 from tillflow.session import cut_lineage
 from tillflow.sinks.tables import StoredTable
 from tillflow.streaming.outputs import Output, small_state
@@ -67,6 +67,16 @@ def start_daily_kpis(orders: DataFrame, output: Output) -> StreamingQuery:
         return _start_upserts(daily_kpis(orders), output, DAILY_KPIS, "date")
 
 
+def start_minute_metrics(orders: DataFrame, output: Output) -> StreamingQuery:
+    """Keep a table of every minute's revenue current from a stream of bronze rows.
+
+    Unlike silver it has the newest minutes and corrects old ones for late orders, and unlike the
+    batch job it reads each order only once. The state grows by half a million minutes a year.
+    """
+    with small_state(orders.sparkSession):
+        return _start_upserts(minute_revenue(orders), output, MINUTE_METRICS, "minute_start")
+
+
 def start_hourly_delays(
     messages: DataFrame, output: Output, hours_kept_for: timedelta = timedelta(days=30)
 ) -> StreamingQuery:
