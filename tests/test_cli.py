@@ -87,6 +87,7 @@ def test_a_new_root_takes_over_from_one_whose_checkpoint_is_lost(spark, topic, t
     [
         (["backfill", "2025-09-02", DAY], "data/gold/daily_key_metrics_2025-09-02/*.csv"),
         (["run", "2025-08-31"], "artifacts/minute_metrics_2025-08-31.csv"),
+        (["run", "2025-08-30", "--few-files"], "artifacts/minute_metrics_2025-08-30.csv"),
         (["repair-gold"], "data/gold/daily_key_metrics_2025-09-01/*.csv"),
         (["refresh-gold", "--backlog"], "data/gold/daily_key_metrics_2025-09-04/*.csv"),
         (["live-kpis", "--backlog"], "data/gold/live_daily_kpis/*/*.parquet"),
@@ -96,6 +97,7 @@ def test_a_new_root_takes_over_from_one_whose_checkpoint_is_lost(spark, topic, t
         (["export-minutes", "2025-09-04"], "artifacts/minute_metrics_2025-09-04.csv"),
         (["minute-metrics"], "data/silver/batch_minute_metrics/*.parquet"),
         (["reconcile"], "artifacts/tables/minute_metrics/*/*.parquet"),
+        (["reconcile", "--only-days", DAY, DAY], "artifacts/tables/minute_metrics/*/*.parquet"),
         (["validate"], "data/quarantine/rejected_orders/*.parquet"),
         (["deduplicate"], "data/curated/latest_orders/*.parquet"),
         (["compact"], f"data/curated/orders_by_day/*/event_date={DAY}/*.parquet"),
@@ -143,6 +145,32 @@ def test_each_monitor_writes_its_rows(spark, tillflow, root, name):
     assert spark.read.parquet(*map(str, parts)).isEmpty() == nothing_is_late_in_one_backlog
 
 
+@pytest.mark.parametrize(
+    ("name", "column", "values"),
+    [
+        ("city_minute_revenue", "orders_count", [2]),
+        ("sliding_store_revenue", "orders_count", [2, 2, 2]),
+        ("hourly_from_minutes", "orders_count", [2]),
+        ("hourly_top_products", "units", [2]),
+        ("approx_distinct_orders", "message_count", [2]),
+        ("store_sessions", "orders_count", [2]),
+        ("late_order_capture", "order_id", ["late"]),
+    ],
+)
+def test_a_guarded_monitor_outlasts_an_order_dated_years_ahead(
+    spark, sparse, lake, topic, name, column, values
+):
+    places = [f"--data-root={lake.root}", f"--brokers=folder:{Path(topic.path).parent}"]
+    options = [f"--stores={sparse}/stores.parquet", "--start=earliest", "--max-clock-lead=60"]
+    first = [order("10:00:10"), order("2035-01-01 00:00")]
+    second = [order("10:00:20"), order("08:00:00", order_id="late"), order("12:00:00")]
+    for delivery in (first, second):
+        deliver(topic, *delivery)
+        main(["monitor", name, "--backlog", *places, *options])
+    written = spark.read.parquet(lake.data(f"monitors/{name}"))
+    assert rows_of(written, column) == [(value,) for value in values]
+
+
 @pytest.mark.parametrize("command", ["query", "monitor"])
 def test_the_help_explains_each_name(command, capsys):
     with pytest.raises(SystemExit, match="0"):

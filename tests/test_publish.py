@@ -203,3 +203,13 @@ def test_adopted_orders_are_not_published_again_after_another_compaction(spark,
         with pytest.raises(BadParameter, match="adopted bronze has changed"):
             publish_new_orders(spark, changed)
     assert published_totals(spark) == [1.0]
+
+
+def test_reconciling_some_days_corrects_those_and_keeps_the_others(spark, lake, topic):
+    stream(lake, topic, *ORDERS)
+    stream(lake, topic, order("2025-09-01 10:00", 16.0), order("10:00:40", 2.0))
+    for day, revenues in (("2025-09-01", [24.0]), (DAY, [3.0, 4.0, 24.0])):
+        compared = reconcile_silver(spark, lake, DayRange.parse(day, day))
+        assert published_revenues(spark) == revenues
+        assert compared.where("status = 'differs'").count() == 1
+    assert rows_of(compared, "bronze_revenue", "status") == [(3.0, "differs"), (4.0, "open")]

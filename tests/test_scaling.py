@@ -3,6 +3,7 @@
 import random
 import re
 from datetime import date, timedelta
+from pathlib import Path
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -38,6 +39,7 @@ from tillflow.sources.topics import Start
 from tillflow.streaming.current_orders import CurrentOrders, start_current_orders
 from tillflow.streaming.ingest import follow_topic, start_bronze, start_silver
 from tillflow.streaming.outputs import await_all
+from tillflow.streaming.replay import replay_bronze
 from tillflow.streaming.windows import store_sessions
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -73,6 +75,32 @@ def test_a_lake_that_adopts_compacted_bronze_reads_one_day_of_it(spark, lake, pl
     assert (one_day.count(), read_bronze(spark, successor).count()) == (1, 3)
 
 
+def test_few_files_gathers_late_orders_and_still_splits_a_busy_day(spark, lake, topic):
+    def files_of(day):
+        return len(list(Path(lake.bronze, f"event_date={day}").glob("*.parquet")))
+
+    today = [order(order_id=f"order {number}") for number in range(5000)]
+    session = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.files.minPartitionNum": "4",
+    }
+    for late_day, few_files in (("2025-08-30", False), ("2025-08-31", True)):
+        for _ in range(4):
+            deliver(topic, order(f"{late_day} 10:00"), *today)
+        with overridden_settings(spark, session):
+            await_all(start_bronze(topic.backlog(), lake, few_files=few_files))
+    assert (files_of("2025-08-30"), files_of("2025-08-31"), files_of("2025-09-02")) == (4, 1, 8)
+    assert read_bronze(spark, lake).count() == 8 * 5001
+
+
+def test_bronze_in_one_file_is_replayed_in_several_batches(spark, lake, output):
+    write_bronze(lake, [order()] * 10)
+    query = output.append(replay_bronze(spark, lake.bronze, batches=3))
+    await_all(query)
+    assert sorted(batch.numInputRows for batch in query.recentProgress) == [2, 4, 4]
+
+
 def test_filters_never_cause_a_message_to_be_parsed_twice(spark, typical, plan_of):
     orders = decode_timed_orders(Tables(spark, typical).messages(), ["total_price"])
     plan = plan_of(kpis.minute_revenue(orders.where("total_price > 0")))

@@ -53,6 +53,7 @@ def _stream(deployment: Deployment, args: Namespace) -> None:
         start=args.start,
         pace=_pace(args),
         silver=SilverInput(args.silver_source, args.max_clock_lead),
+        few_files=args.few_files,
         kafka_options=dict(args.kafka_option),
     )
 
@@ -63,7 +64,10 @@ def _run(deployment: Deployment, args: Namespace) -> DataFrame:
     day = parse_day(args.day)
     messages = follow_topic(deployment.topic, lake, args.start)
     days = DayRange(day, day)
-    return ingest_and_publish(messages, lake, days, silver, incremental=args.incremental).preview()
+    snapshot = ingest_and_publish(
+        messages, lake, days, silver, few_files=args.few_files, incremental=args.incremental
+    )
+    return snapshot.preview()
 
 
 def _monitor(deployment: Deployment, args: Namespace) -> None:
@@ -128,7 +132,7 @@ def _export_minutes(deployment: Deployment, args: Namespace) -> DataFrame:
 
 def _reconcile(deployment: Deployment, args: Namespace) -> DataFrame:
     """Publish minute_metrics from bronze, and show where silver differs."""
-    compared = minutes.reconcile_silver(deployment.spark, deployment.lake)
+    compared = minutes.reconcile_silver(deployment.spark, deployment.lake, deployment.only_days)
     return compared.where("status <> 'equal'").orderBy("minute_start")
 
 
@@ -248,16 +252,23 @@ def _start_argument(default: Start) -> ArgumentParser:
     return start
 
 
-def _silver_arguments() -> ArgumentParser:
-    silver = ArgumentParser(add_help=False)
-    silver.add_argument("--silver-source", choices=list(SilverSource), default=SilverSource.TOPIC)
-    silver.add_argument(
+def _clock_argument() -> ArgumentParser:
+    clock = ArgumentParser(add_help=False)
+    clock.add_argument(
         "--max-clock-lead",
         type=_seconds,
         metavar="SECONDS",
-        help="keep orders dated longer than this after their arrival out of silver",
+        help="keep orders dated longer than this after their arrival out of event-time windows",
     )
-    return silver
+    return clock
+
+
+def _layer_arguments() -> ArgumentParser:
+    layers = ArgumentParser(add_help=False, parents=[_clock_argument()])
+    add = layers.add_argument
+    add("--silver-source", choices=list(SilverSource), default=SilverSource.TOPIC)
+    add("--few-files", action="store_true", help="gather each batch of bronze by day")
+    return layers
 
 
 def _add_name(command: ArgumentParser, names: Collection[str], query_prefix: str = "") -> None:
@@ -274,9 +285,9 @@ def build_parser() -> ArgumentParser:
         epilog="@FILE stands for the arguments in that file, one on each line.",
         fromfile_prefix_chars="@",
     )
-    parser.set_defaults(days=None, only_days=None, as_of=None)
+    parser.set_defaults(days=None, only_days=None, as_of=None, max_clock_lead=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    shared, streaming, silver = _shared_arguments(), _pace_arguments(), _silver_arguments()
+    shared, streaming, layers = _shared_arguments(), _pace_arguments(), _layer_arguments()
     one_day = ArgumentParser(add_help=False)
     one_day.add_argument("day", nargs="?", type=_day, help="YYYY-MM-DD; default: today in UTC")
     as_of = ArgumentParser(add_help=False)
@@ -299,13 +310,13 @@ def build_parser() -> ArgumentParser:
         return added
 
     command(_send).add_argument("pending", help="the pending orders, as Parquet")
-    command(_stream, streaming, _start_argument(Start.LATEST), silver)
+    command(_stream, streaming, _start_argument(Start.LATEST), layers)
     command(_daily_kpis, one_day)
     sources = publish.MinuteSource
     command(_publish, one_day, incremental).add_argument(
         "--minute-source", choices=list(sources), default=sources.SILVER_OR_BRONZE
     )
-    command(_run, one_day, _start_argument(Start.EARLIEST), silver, incremental)
+    command(_run, one_day, _start_argument(Start.EARLIEST), layers, incremental)
     command(_sql).add_argument("statement")
     backfill = command(_backfill)
     backfill.add_argument("first", type=_day)
@@ -314,15 +325,15 @@ def build_parser() -> ArgumentParser:
     command(_live_kpis, streaming)
     command(_live_minutes, streaming)
     command(_export_minutes, one_day)
-    command(_repair_gold, only_days)
-    command(_merge_kpis, only_days)
-    for run in (_publish_kpis, _minute_metrics, _reconcile, _validate, _deduplicate, _compact):
+    for run in (_repair_gold, _merge_kpis, _reconcile):
+        command(run, only_days)
+    for run in (_publish_kpis, _minute_metrics, _validate, _deduplicate, _compact):
         command(run)
     command(_replay, as_of)
     sample = command(_publish_sample)
     sample.add_argument("--seed", type=int, default=1)
     sample.add_argument("--one-in", type=int, default=20)
-    monitor = command(_monitor, streaming, _start_argument(Start.LATEST))
+    monitor = command(_monitor, streaming, _start_argument(Start.LATEST), _clock_argument())
     _add_name(monitor, MONITORS, query_prefix="stream_")
     report = command(_report, as_of, only_days)
     _add_name(report, REPORTS)
@@ -351,6 +362,7 @@ def _deployment(args: Namespace) -> Deployment:
         products_path=args.products,
         fitting_days=DayRange(*args.days) if args.days else None,
         only_days=DayRange(*args.only_days) if args.only_days else None,
+        max_clock_lead=args.max_clock_lead,
         as_of=args.as_of or datetime.now(UTC),
     )
 

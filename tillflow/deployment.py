@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -55,6 +55,8 @@ class Deployment:
     Attributes:
         only_days: Narrows ``orders`` to those dated, and ``messages`` to those that arrived, on
             these UTC days. Bronze's other days aren't read.
+        max_clock_lead: Orders dated further than this after their arrival are kept from the
+            monitors that close windows, where one of them would make all others late.
     """
 
     spark: SparkSession
@@ -64,6 +66,7 @@ class Deployment:
     products_path: str | None = None
     fitting_days: DayRange | None = None
     only_days: DayRange | None = None
+    max_clock_lead: timedelta | None = None
     as_of: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     def orders(self) -> DataFrame:
@@ -74,6 +77,12 @@ class Deployment:
             return self.topic.read()
         return self.topic.read().where(within_days("broker_ts", self.only_days))
 
+    def clock_checked(self, messages: DataFrame) -> DataFrame:
+        """What event-time windows read: ``messages``, or their orders within ``max_clock_lead``."""
+        if self.max_clock_lead is None:
+            return messages
+        return lateness.plausibly_timed(messages, schemas.ORDER.names, self.max_clock_lead)
+
     def stores(self) -> DataFrame:
         if self.stores_path is None:
             raise BadParameter("this needs the store list")
@@ -147,24 +156,29 @@ TOPIC_REPORTS: Mapping[str, Report] = {
 }
 REPORTS = {**BRONZE_REPORTS, **TOPIC_REPORTS}
 
+
+def _windowed(window: Callable[[DataFrame], DataFrame]) -> Monitor:
+    return lambda d, stream, out: out.append(window(d.clock_checked(stream)))
+
+
 # The named query of a monitor is "stream_" followed by the monitor's name.
 MONITORS: Mapping[str, Monitor] = {
     "validated_ingest": lambda d, stream, out: start_validated_ingest(stream, out),
     "deduplicated_orders": lambda d, stream, out: start_first_arrivals(stream, out),
-    "late_order_capture": lambda d, stream, out: start_late_order_capture(stream, out),
     "upsert_current_orders": lambda d, stream, out: start_current_orders(stream, d.orders(), out),
     "store_status": lambda d, stream, out: live_tables.start_store_status(stream, d.stores(), out),
     "approx_delay_quantiles": lambda d, stream, out: live_tables.start_hourly_delays(stream, out),
-    "hourly_top_products": lambda d, stream, out: windows.start_hourly_top_products(stream, out),
-    "city_minute_revenue": lambda d, stream, out: out.append(
-        windows.city_minutes(stream, d.stores())
+    "late_order_capture": lambda d, stream, out: start_late_order_capture(
+        stream, out, d.max_clock_lead
     ),
-    "sliding_store_revenue": lambda d, stream, out: out.append(
-        windows.sliding_store_revenue(stream)
+    "hourly_top_products": lambda d, stream, out: windows.start_hourly_top_products(
+        d.clock_checked(stream), out
     ),
-    "hourly_from_minutes": lambda d, stream, out: out.append(windows.hours_from_minutes(stream)),
-    "approx_distinct_orders": lambda d, stream, out: out.append(
-        windows.hourly_distinct_orders(stream)
+    "city_minute_revenue": lambda d, stream, out: out.append(
+        windows.city_minutes(d.clock_checked(stream), d.stores())
     ),
-    "store_sessions": lambda d, stream, out: out.append(windows.store_sessions(stream)),
+    "sliding_store_revenue": _windowed(windows.sliding_store_revenue),
+    "hourly_from_minutes": _windowed(windows.hours_from_minutes),
+    "approx_distinct_orders": _windowed(windows.hourly_distinct_orders),
+    "store_sessions": _windowed(windows.store_sessions),
 }

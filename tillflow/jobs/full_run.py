@@ -18,6 +18,7 @@ def ingest_and_publish(
     days: DayRange,
     silver: SilverInput = FROM_TOPIC,
     *,
+    few_files: bool = False,
     incremental: bool = False,
 ) -> Snapshot:
     """Take in the backlog of the stream ``messages``, write gold for ``days``, and publish.
@@ -26,6 +27,6 @@ def ingest_and_publish(
     failed anywhere is simply started again.
     """
     spark = messages.sparkSession
-    await_all(*start_bronze_and_silver(messages, lake, BACKLOG, silver))
+    await_all(*start_bronze_and_silver(messages, lake, BACKLOG, silver, few_files=few_files))
     backfill_daily_kpis(spark, lake, days.first, days.last)
     return publish_snapshot(spark, lake, days.first, incremental=incremental)

@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.config import parse_day
+from tillflow.config import DayRange, parse_day
+from tillflow.functions.times import within_days
 from tillflow.lake import Lake
 from tillflow.operators.kpis import minute_revenue
 from tillflow.operators.lateness import reconcile_minutes
@@ -29,9 +30,16 @@ def export_minutes(spark: SparkSession, lake: Lake, day: str | date | None = Non
     return read_extract(spark, lake.minute_extract(day), MINUTE_METRICS)
 
 
-def reconcile_silver(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Publish ``minute_metrics`` from bronze, and return how silver compares minute by minute."""
+def reconcile_silver(spark: SparkSession, lake: Lake, days: DayRange | None = None) -> DataFrame:
+    """Publish ``minute_metrics`` from bronze, and return how silver compares minute by minute.
+
+    Given ``days``, only those are read and compared, and the table keeps its other minutes.
+    """
     silver = read_silver(spark, lake)
     table = published_table(spark, lake, "minute_metrics", MINUTE_METRICS)
-    table.replace(minute_revenue(read_bronze(spark, lake)))
-    return reconcile_minutes(table.read(), silver)
+    corrected = minute_revenue(read_bronze(spark, lake, days))
+    if days is None:
+        table.replace(corrected)
+        return reconcile_minutes(table.read(), silver)
+    table.upsert(corrected, ["minute_start"])
+    return reconcile_minutes(table.read(), silver).where(within_days("minute_start", days))

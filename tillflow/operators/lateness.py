@@ -28,9 +28,11 @@ ALLOWANCE_MINUTES_TO_COMPARE = (1, 5, 15, 60, 360, 1440)
 WAIT_HOURS_TO_COMPARE = (0, 1, 3, 6, 12, 24)
 
 
-def plausibly_timed(messages: DataFrame, columns: Sequence[str], max_lead: timedelta) -> DataFrame:
+def plausibly_timed(
+    messages: DataFrame, columns: Sequence[str], max_lead: timedelta, keep: Sequence[str] = ()
+) -> DataFrame:
     """``columns`` and ``event_ts`` of the orders dated at most ``max_lead`` after their arrival."""
-    timed = decode_timed_orders(messages, columns, keep=["broker_ts"])
+    timed = decode_timed_orders(messages, columns, keep=[*keep, "broker_ts"])
     return timed.where(arrival_delay() >= -micros(max_lead)).drop("broker_ts")
 
 
@@ -132,12 +134,14 @@ def reconcile_minutes(from_bronze: DataFrame, silver: DataFrame) -> DataFrame:
     A minute is ``open`` if the stream hasn't closed it yet, ``missed`` if all of its orders came
     too late, ``differs`` if some of its revenue did, and otherwise ``equal``.
     """
-    newest_minute = from_bronze.agg(F.max("minute_start")).scalar()
+    # If bronze's newest days weren't read, silver itself shows how far the stream has come.
+    signs = from_bronze.select(shift_time("minute_start", -LATE_ALLOWANCE).alias("minute_end"))
+    closed_until = signs.union(silver.select("minute_end")).agg(F.max("minute_end")).scalar()
     streamed = silver.select(
         "minute_start", F.col("revenue").alias("silver_revenue"), F.lit(True).alias("in_silver")
     )
     status = (
-        F.when(F.col("minute_end") > shift_time(newest_minute, -LATE_ALLOWANCE), "open")
+        F.when(F.col("minute_end") > closed_until, "open")
         .when(F.isnull("in_silver"), "missed")
         .when(F.zeroifnull(cents("revenue")) != F.zeroifnull(cents("silver_revenue")), "differs")
         .otherwise("equal")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.jobs import daily
@@ -11,16 +9,15 @@ from tillflow.jobs.minutes import run_minute_metrics
 from tillflow.operators.kpis import daily_kpis
 from tillflow.plans.workspace import REPORT_DAY, lake_over, new_output
 from tillflow.schemas import DAILY_KPIS, MINUTE_METRICS
-from tillflow.session import scratch_folder
-from tillflow.sinks.parquet import write_parquet
 from tillflow.sinks.tables import StoredTable
 from tillflow.sources.gold import read_gold
-from tillflow.sources.layers import stream_all_bronze, stream_bronze
+from tillflow.sources.layers import stream_all_bronze
 from tillflow.sources.tables import Tables
 from tillflow.streaming.gold_refresh import last_refresh, start_gold_refresh
 from tillflow.streaming.ingest import start_bronze
 from tillflow.streaming.live_tables import start_daily_kpis, start_minute_metrics
 from tillflow.streaming.outputs import Output, await_all
+from tillflow.streaming.replay import replay_bronze
 
 
 def daily_kpis_for_day(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
@@ -76,13 +73,7 @@ def upsert_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_daily_kpis_upsert(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
     """Follow bronze as a stream of several batches, upserting daily KPIs; return the table."""
     tables, output = Tables(spark, tables_dir), new_output(spark, "gold/live_daily_kpis")
-    folder, file_count = tables.path("bronze_orders"), len(tables.orders().inputFiles())
-    if file_count < batches:
-        # A batch is made of whole files.
-        file_count = max(batches, spark.sparkContext.defaultParallelism)
-        folder = scratch_folder(spark, "bronze")
-        write_parquet(tables.orders().repartition(file_count), folder)
-    orders = stream_bronze(spark, folder, files_per_batch=math.ceil(file_count / batches))
+    orders = replay_bronze(spark, tables.path("bronze_orders"), batches)
     await_all(start_daily_kpis(orders, output))
     return StoredTable(spark, output.path, DAILY_KPIS).read()
 

@@ -16,6 +16,7 @@ from tillflow.lake import Lake
 from tillflow.operators.kpis import with_event_date
 from tillflow.operators.lateness import plausibly_timed
 from tillflow.operators.messages import decode_orders
+from tillflow.session import overridden_settings
 from tillflow.sources.layers import stream_bronze
 from tillflow.sources.topics import Start, Topic, open_topic
 from tillflow.streaming.outputs import (
@@ -33,6 +34,13 @@ from tillflow.streaming.windows import closed_minutes
 BRONZE_CHECKPOINT = "bronze_orders"
 SILVER_CHECKPOINT = "minute_metrics"
 
+# Without these, a rebalance by day would give all of today's orders to one task.
+_SPLIT_LARGE_DAYS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.streaming.stateless.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+}
+
 
 class SilverSource(StrEnum):
     """What silver follows. Its checkpoint is tied to the choice, so a lake must keep to one."""
@@ -70,15 +78,26 @@ def follow_topic(topic: Topic, lake: Lake, start: Start = Start.LATEST) -> DataF
     return topic.stream(lake.checkpoint(BRONZE_CHECKPOINT), start)
 
 
-def start_bronze(messages: DataFrame, lake: Lake, pace: Pace = BACKLOG) -> StreamingQuery:
-    """Append a typed row for every message to bronze, broken and repeated ones included."""
+def start_bronze(
+    messages: DataFrame, lake: Lake, pace: Pace = BACKLOG, *, few_files: bool = False
+) -> StreamingQuery:
+    """Append a typed row for every message to bronze, broken and repeated ones included.
+
+    Each task writes a file for every day that it meets, so late orders leave many tiny ones.
+    ``few_files`` first gathers a batch's rows by day, at the price of a shuffle. It may differ
+    from one run to the next.
+    """
     if files.any_match(messages.sparkSession, f"{lake.bronze}/*.parquet"):
         # Once a folder has partitions, Spark's readers pass over the files that lie beside them.
         raise BadParameter(
             f"{lake.bronze} isn't partitioned by day; stream into a new data root that adopts it"
         )
     output = Output(lake.bronze, lake.checkpoint(BRONZE_CHECKPOINT), pace)
-    return output.append(with_event_date(decode_orders(messages)), partition_by=["event_date"])
+    orders = with_event_date(decode_orders(messages))
+    if not few_files:
+        return output.append(orders, partition_by=["event_date"])
+    with overridden_settings(messages.sparkSession, _SPLIT_LARGE_DAYS):
+        return output.append(orders.hint("rebalance", "event_date"), partition_by=["event_date"])
 
 
 def start_silver(
@@ -96,10 +115,15 @@ def start_silver(
 
 
 def start_bronze_and_silver(
-    messages: DataFrame, lake: Lake, pace: Pace = BACKLOG, silver: SilverInput = FROM_TOPIC
+    messages: DataFrame,
+    lake: Lake,
+    pace: Pace = BACKLOG,
+    silver: SilverInput = FROM_TOPIC,
+    *,
+    few_files: bool = False,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start both layers' queries, each with its own checkpoint."""
-    bronze = start_bronze(messages, lake, pace)
+    bronze = start_bronze(messages, lake, pace, few_files=few_files)
     with stopped_on_failure(bronze):
         if silver.source == SilverSource.BRONZE and not pace.continuous:
             # A backlog run only takes what is there when it starts.
@@ -114,6 +138,7 @@ def run_order_stream(
     start: Start = Start.LATEST,
     pace: Pace = LIVE,
     silver: SilverInput = FROM_TOPIC,
+    few_files: bool = False,
     kafka_options: Mapping[str, str] | None = None,
 ) -> None:
     """Fill bronze and silver from the order topic.
@@ -125,4 +150,4 @@ def run_order_stream(
     topic = open_topic(spark, settings.brokers, settings.topic, kafka_options)
     messages = follow_topic(topic, lake, start)
     wait = await_first if pace.continuous else await_all
-    wait(*start_bronze_and_silver(messages, lake, pace, silver))
+    wait(*start_bronze_and_silver(messages, lake, pace, silver, few_files=few_files))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,14 +12,18 @@ from pyspark.sql.types import StructType, TimestampType
 from tillflow import files
 from tillflow.config import LATE_ALLOWANCE
 from tillflow.functions.times import MINUTE, floor_time, shift_time
-from tillflow.operators.messages import decode_orders
+from tillflow.operators.lateness import plausibly_timed
+from tillflow.operators.messages import decode_timed_orders
 from tillflow.schemas import BRONZE, POSITION, schema_of
 from tillflow.sinks.parquet import write_parquet
 from tillflow.streaming.outputs import Output
 
-_ORDER_COLUMNS = ("order_id", "store_id", "total_price", "event_ts")
+_ORDER_COLUMNS = ("order_id", "store_id", "total_price")
 LATE_ORDERS = schema_of(
-    POSITION, StructType([BRONZE[name] for name in _ORDER_COLUMNS]), late_limit=TimestampType()
+    POSITION,
+    StructType([BRONZE[name] for name in _ORDER_COLUMNS]),
+    event_ts=TimestampType(),
+    late_limit=TimestampType(),
 )
 
 # Each batch leaves a marker with the newest event time so far, in milliseconds like a watermark.
@@ -25,11 +31,13 @@ _NEWEST = "_NEWEST_EVENT_"
 _BEFORE_ANY_ORDER = -(10**14)
 
 
-def start_late_order_capture(messages: DataFrame, output: Output) -> StreamingQuery:
+def start_late_order_capture(
+    messages: DataFrame, output: Output, max_clock_lead: timedelta | None = None
+) -> StreamingQuery:
     """Append the messages whose minute had been closed by earlier batches, with that limit.
 
     A batch reads the marker of the batch before it and never its own, so running it again gives
-    the same rows.
+    the same rows. With silver's ``max_clock_lead``, the limit moves as silver's does.
     """
     files.make_folder(messages.sparkSession, output.path)
 
@@ -46,4 +54,8 @@ def start_late_order_capture(messages: DataFrame, output: Output) -> StreamingQu
         write_parquet(late.withColumn("late_limit", limit), output.batch_path(batch_id))
         files.make_marker(spark, f"{output.batch_path(batch_id)}/{_NEWEST}{seen.get['newest']}")
 
-    return output.for_each_batch(decode_orders(messages, _ORDER_COLUMNS, POSITION.names), capture)
+    if max_clock_lead is None:
+        orders = decode_timed_orders(messages, _ORDER_COLUMNS, POSITION.names)
+    else:
+        orders = plausibly_timed(messages, _ORDER_COLUMNS, max_clock_lead, POSITION.names)
+    return output.for_each_batch(orders, capture)

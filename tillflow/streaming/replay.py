@@ -1,15 +1,20 @@
-"""Playing a recorded topic back in parts, to reprocess history as it arrived."""
+"""Playing a recorded topic or stored bronze back in parts, to reprocess history as it arrived."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillflow import files
 from tillflow.functions.times import DAY, epoch_index
+from tillflow.schemas import BRONZE
+from tillflow.session import overridden_settings, scratch_folder
 from tillflow.sinks.deliveries import DeliveryFolder
-from tillflow.sinks.parquet import write_parquet
+from tillflow.sinks.parquet import store, write_parquet
+from tillflow.sources.layers import stream_bronze
+from tillflow.sources.parquet import read_parquet
 from tillflow.sources.topics import FolderTopic
 
 _PART = "replay_part"
@@ -40,3 +45,17 @@ def replay(
 def replay_by_day(messages: DataFrame, topic: FolderTopic) -> Iterator[int]:
     """``replay`` with one delivery for each UTC day of arrival, the oldest first."""
     return replay(messages, topic, epoch_index("broker_ts", DAY))
+
+
+def replay_bronze(spark: SparkSession, path: str, batches: int) -> DataFrame:
+    """The bronze rows at ``path`` as a stream of about ``batches`` batches.
+
+    A batch is made of whole files. They are read where they lie, unless there are too few; then
+    they are first copied into smaller ones, which takes no shuffle.
+    """
+    orders = read_parquet(spark, path, BRONZE)
+    if len(orders.inputFiles()) < batches:
+        path, rows_per_file = scratch_folder(spark, "bronze"), math.ceil(orders.count() / batches)
+        with overridden_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
+            orders = store(orders, path)
+    return stream_bronze(spark, path, math.ceil(len(orders.inputFiles()) / batches))
