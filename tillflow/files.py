@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,6 +62,19 @@ def make_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if it exists."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def note_once(spark: SparkSession, folder: str, prefix: str, number: int) -> int:
     """The number that the first call noted in ``folder``, as a marker ``<prefix><number>``."""
     if noted := numbers_in(spark, folder, prefix):
