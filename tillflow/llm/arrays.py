@@ -60,6 +60,11 @@ def opens_run(*keys: np.ndarray) -> np.ndarray:
     return opens
 
 
+def run_bounds(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal ``keys`` starts, and where the last one ends."""
+    return np.append(np.flatnonzero(opens_run(*keys)), len(keys[0]))
+
+
 def dictionary(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and each value's position among them."""
     encoded = pa.array(values).dictionary_encode()

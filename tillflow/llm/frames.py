@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,13 @@ def dealt(key: Column | str, among: Column | int, purpose: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(purpose), key), F.lit(among))
 
 
+def bounded_sample(rows: DataFrame, most: int, purpose: str, count: int | None = None) -> pa.Table:
+    """Collect at most ``most`` of the ``count`` rows, drawn and ordered by a hash of their id."""
+    among = max(1, rows.count() if count is None else count)
+    drawn = rows.where(dealt("id", among, purpose) < most)
+    return drawn.orderBy(F.xxhash64("id")).limit(most).toArrow()
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that the session deals a shuffle to."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tillflow.llm.arrays import Ragged, opens_run, ranges, stretches
+from tillflow.llm.arrays import Ragged, ranges, run_bounds, stretches
 
 # A dense product does about this many cells in the time that one pair takes to be counted singly.
 _DENSE_SPEEDUP = 256
@@ -17,10 +17,10 @@ class Incidence:
 
     def __init__(self, sets: Ragged) -> None:
         order = np.argsort(sets.values)
-        starts = np.flatnonzero(opens_run(sets.values[order]))
+        bounds = run_bounds(sets.values[order])
         self._rows = len(sets.sizes)
-        self._shingles = sets.values[order[starts]]
-        self._postings = Ragged(sets.owners()[order], np.diff(starts, append=len(order)))
+        self._shingles = sets.values[order[bounds[:-1]]]
+        self._postings = Ragged(sets.owners()[order], np.diff(bounds))
 
     def overlaps(self, other: Incidence) -> np.ndarray:
         """This matrix times the other's transpose: the shingles that each two rows share.

@@ -25,7 +25,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import Ragged, as_binary, bucket_of, from_binary, mix, opens_run
+from tillflow.llm.arrays import (
+    Ragged,
+    as_binary,
+    bucket_of,
+    from_binary,
+    mix,
+    opens_run,
+    run_bounds,
+)
 from tillflow.llm.components import connected_components, lowest_reachable
 from tillflow.llm.frames import (
     dealt,
@@ -244,7 +252,7 @@ class _Join:
             signature, key = signatures[sent], keys[sent]
             bucket = bucket_of(mix(signature ^ key) if is_shared else signature, buckets)
             order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-            bounds = np.append(np.flatnonzero(opens_run(bucket[order])), len(order))
+            bounds = run_bounds(bucket[order])
             yield {
                 "bucket": bucket[order[bounds[:-1]]],
                 "is_shared": np.full(len(bounds) - 1, is_shared),

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillflow import files
-from tillflow.llm.arrays import opens_run, stretches
+from tillflow.llm.arrays import run_bounds, stretches
 from tillflow.session import scratch_folder
 
 Columns = Mapping[str, Any]
@@ -52,6 +52,11 @@ def column(rows: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     return rows[name].to_numpy(zero_copy_only=False)
 
 
+def matrix(rows: pa.RecordBatch | pa.Table, name: str, width: int) -> np.ndarray:
+    """A column of arrays that all have ``width`` elements."""
+    return pc.list_flatten(rows[name]).to_numpy().reshape(len(rows), width)
+
+
 def raw_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
@@ -125,11 +130,13 @@ def map_groups(
     work: Callable[[pa.RecordBatch, Iterator[pa.RecordBatch]], Iterable[Columns]],
     fields: str,
     streamed: Column | None = None,
+    combine: Callable[[Iterator[Columns]], Iterable[Columns]] = iter,
 ) -> DataFrame:
     """The rows that ``work(held, passing)`` makes of each group of ``rows``.
 
     The rows where ``streamed`` is true pass by in batches. The others are held in memory at once,
-    so the caller must keep them few. A group that holds no rows gives none.
+    so the caller must keep them few. A group that holds no rows gives none. ``combine`` may reduce
+    the results of a task's groups before they leave it.
     """
     keys = [*keys, "streamed"]
     marked = rows.withColumn("streamed", F.lit(False) if streamed is None else streamed)
@@ -137,8 +144,7 @@ def map_groups(
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bool, pa.RecordBatch]]:
         for batch in batches:
             values = [column(batch, key) for key in keys]
-            bounds = [*np.flatnonzero(opens_run(*values)).tolist(), len(batch)]
-            for start, end in itertools.pairwise(bounds):
+            for start, end in itertools.pairwise(run_bounds(*values).tolist()):
                 *group, passes = (key[start] for key in values)
                 yield tuple(group), passes, batch[start:end]
 
@@ -153,7 +159,8 @@ def map_groups(
             if held:
                 yield from work(pa.concat_batches(held), passing)
 
-    return map_batches(marked.repartition(*keys[:-1]).sortWithinPartitions(*keys), run, fields)
+    gathered = marked.repartition(*keys[:-1]).sortWithinPartitions(*keys)
+    return map_batches(gathered, lambda batches: combine(run(batches)), fields)
 
 
 def _batch(made: Columns, schema: pa.Schema) -> pa.RecordBatch:
