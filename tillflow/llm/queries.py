@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.bpe import BytePairCode, decode_ids, encode_texts
+from tillflow.llm.cross_entropy import cross_entropy_difference
 from tillflow.llm.exact_dedup import find_exact_copies
+from tillflow.llm.frames import id_list
 from tillflow.llm.jaccard import jaccard_classes
 from tillflow.llm.language import fit_languages, identify_languages
+from tillflow.llm.neighbours import nearest_neighbours
 from tillflow.llm.packing import cut_pieces, pack_pieces
 from tillflow.llm.pii import find_personal_data
+from tillflow.llm.quality import score_quality
 from tillflow.llm.vocabularies import TextTokenizer
 
 SEQUENCE_TOKENS = 4096
@@ -30,6 +34,12 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is a multiple of 100."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language and spans, by a model that never saw the held-out ones."""
     documents = read_table(spark, tables_dir, "documents")
@@ -96,6 +106,26 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality, from its text and from its source, language and size."""
+    size = F.floor(2 * F.log2("n_chars"))
+    scores = score_quality(
+        read_table(spark, tables_dir, "documents"),
+        read_table(spark, tables_dir, "labels").where(~is_held_out()),
+        metadata=["source", "lang", size],
+    )
+    return scores.withColumn("held_out", is_held_out())
+
+
+def likeness_to_good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's cross-entropy difference, with those labelled good and not toxic as target."""
+    labels = read_table(spark, tables_dir, "labels").where("quality = 1 AND NOT toxic <=> 1")
+    good = id_list(labels.select(F.col("doc_id").alias("good_id")).distinct())
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    marked = documents.join(good, F.col("doc_id") == F.col("good_id"), "left")
+    return cross_entropy_difference(marked, F.isnotnull("good_id"))
+
+
 def _listed(spans: Column, label: str) -> Column:
     """Spans as ``label:start:end``, joined by commas."""
     parts = F.transform(spans, lambda at: F.concat_ws(":", at[label], at["start"], at["end"]))
