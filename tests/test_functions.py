@@ -24,6 +24,8 @@ def test_event_times_are_read_as_iso_8601(spark):
         "2025-09-02T04:30:30-0530": at("10:00:30"),
         "2025-09-02 10:00:30.25": at("10:00:30.250"),
         "2025-09-02T10:00": at("10:00:00"),
+        "2025-09-02T10:00Z": at("10:00:00"),
+        "2025-09-02T13:00+03:00": at("10:00:00"),
         "2025-10-05 02:30:00": at("2025-10-05 02:30:00"),
         "1969-12-31T23:59:59.5Z": at("1969-12-31 23:59:59.500"),
     }

@@ -31,6 +31,10 @@ NOT_AN_OBJECT = [
     b'{"order_id": "a"}{"order_id": "b"}',
     b'{"order_id": "a"},{"order_id": "b"}',
     b'{"order_id": "a"}]} trailing',
+    b'{"order_id":"a","total_price":9}],"x":[1',
+    b'{"order_id":"a","total_price":9}],"closed":true}',
+    b'{"order_id":"a"},{"order_id":"b"}],"x":[1',
+    b'1],"body":[{"order_id":"a","total_price":9}',
     b'{"order_id": "a", "unit_price": NaN}',
     b'{"order_id": "a", "quantity": 01}',
     b'{"order_id": "raw\ttab"}',
@@ -74,6 +78,20 @@ def test_fields_match_by_exact_top_level_name_and_keep_their_text(spark):
     assert row == ("17", " café ", '["a",true]', None, None, 3.0, "soon", None)
 
 
+def test_a_non_string_in_a_string_field_keeps_its_exact_text(spark):
+    written = ["1.50", "1e2", "-0", "0", "1E999", "1756821600.25", '{"a": 1}', "[ ]", "true"]
+    written += ['{"order_id": [1.0, "},:\\" \\u00e9 \U0001f375"]}']
+    layouts = [
+        '{"order_id":%s}',
+        '{"é": {"order_id": 2.0}, "order_id": 3.0, "x": "{", "order\\u005fid" :\n%s\t, "": null}',
+    ]
+    for layout in layouts:
+        values = [(layout % text).encode() for text in written]
+        assert decoded(spark, values, ["order_id"]) == [(text,) for text in written]
+    mixed = b'{"order_id": "1.50", "store_id": 1.50, "product_id": null, "event_time": "[\\n"}'
+    assert decoded(spark, [mixed]) == [("1.50", "1.50", None, None, None, None, "[\n", None)]
+
+
 @on_tables("typical", "awkward")
 def test_sent_messages_hold_the_priced_orders(spark, tables_dir):
     in_bronze = sql_rows(tables_dir, cross_check_sql(pending_orders_to_bronze))

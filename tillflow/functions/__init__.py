@@ -8,3 +8,13 @@ ColumnOrName = Column | str
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def quoted_name(name: str) -> str:
+    """The name of a column, table or database as SQL takes it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def hash_of(*columns: str) -> Column:
+    """A 64-bit hash of some columns that, unlike Spark's own, tells which of them are null."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))

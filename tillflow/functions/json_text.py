@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from tillflow.functions import ColumnOrName, as_column
 from tillflow.schemas import schema_of
@@ -23,6 +24,12 @@ _STRING_MARK = "s"
 # The start of a string value, for as long as it holds nothing that could be a syntax error. A word
 # character can't follow a closing quote, so in well-formed JSON this quote is an opening one.
 _PLAIN_VALUE = r': ?"\w(?:[^"\\\x00-\x1f]++|\\u\p{XDigit}{4})*+'
+# The name of an envelope's parts. A sender who knew it could close the envelope early.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+# What Spark makes of an array, an object, a fraction or -0 that it is asked to read as a string.
+_RESPELLED = r'\A(?:[\[{]|(?:0|-?\d++\.[\dE-]++|"?-?Infinity"?)\z)'
+# A string, a sign of JSON's structure, or whatever lies between those.
+_TOKEN = _STRING + r'|[\[\]{},:]|[^"\[\]{},:]++'
 
 
 def utf8_text(raw: ColumnOrName) -> Column:
@@ -30,26 +37,61 @@ def utf8_text(raw: ColumnOrName) -> Column:
     return F.try_validate_utf8(as_column(raw).cast("string"))
 
 
-def parse_enveloped(text: Column, shape: DataType) -> Column:
-    """Parse ``text`` as ``shape``, a struct or a map; ``enveloped_object`` takes the result out.
+def parse_enveloped(text: Column, shape: StructType | MapType) -> Column:
+    """Parse ``text`` as ``shape``; ``enveloped_object`` takes the result out.
 
-    ``from_json`` stops reading after the first value and so overlooks anything behind it. Inside
-    an envelope, trailing text is a syntax error or a second element, and one pass finds either.
+    ``from_json`` stops reading after the first value and so overlooks anything behind it. The text
+    is therefore put in an array, ahead of a sealed object. Only if it is exactly one value does the
+    seal come out as the second of two elements, and one pass finds that out.
     """
-    envelope = schema_of(body=ArrayType(shape), closed=BooleanType(), doubtful=StringType())
-    return F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')), envelope, _STRICT
-    )
+    sealed = schema_of(shape, **{_SEAL: StringType()}) if isinstance(shape, StructType) else shape
+    envelope = schema_of(**{_SEAL: ArrayType(sealed)}, doubtful=StringType())
+    opening, closing = F.lit(f'{{"{_SEAL}":['), F.lit(f',{{"{_SEAL}":""}}]}}')
+    return F.from_json(F.concat(opening, text, closing), envelope, _STRICT)
 
 
 def enveloped_object(envelope: ColumnOrName) -> Column:
     """The object inside a parsed envelope; null unless the text was one well-formed object."""
-    envelope = as_column(envelope)
+    body, doubtful = as_column(envelope)[_SEAL], as_column(envelope)["doubtful"]
     # Spark carries on after a mistyped field, which is wanted, and after some syntax errors, which
     # isn't. Only the few texts that it stumbled over are read again to tell the two apart.
-    well_formed = envelope.doubtful.isNull() | F.json_object_keys(envelope.doubtful).isNotNull()
-    is_single = envelope.closed & (F.array_size(envelope.body) == 1)
-    return F.when(is_single & well_formed, F.get(envelope.body, 0))
+    well_formed = doubtful.isNull() | F.json_object_keys(doubtful).isNotNull()
+    is_single = (F.array_size(body) == 2) & F.get(body, 1)[_SEAL].isNotNull()
+    return F.when(is_single & well_formed, F.get(body, 0))
+
+
+def may_be_respelled(value: Column) -> Column:
+    """Whether a parsed string could be Spark's own spelling of a value of another kind."""
+    return value.rlike(_RESPELLED)
+
+
+def non_strings_as_written(text: str) -> Column:
+    """A map from the names in a well-formed object to the exact text of their values.
+
+    Strings and nulls map to null. This walks the column ``text`` token by token, which is slow, so
+    it is for the rare messages that need it.
+    """
+    ends_value = "seen.depth = 1 AND token IN (',', '}') AND seen.name IS NOT NULL"
+    value = rf"btrim(substr({text}, seen.start, seen.next - seen.start), ' \t\r\n')"
+    return F.expr(
+        f"""aggregate(
+            regexp_extract_all({text}, r'{_TOKEN}', 0),
+            struct(1 AS next, 0 AS depth, string(NULL) AS name, 0 AS start,
+                   CAST(map() AS MAP<STRING, STRING>) AS found),
+            (seen, token) -> struct(
+                seen.next + length(token) AS next,
+                seen.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')) AS depth,
+                CASE WHEN {ends_value} THEN NULL
+                     WHEN seen.name IS NULL AND startswith(token, '"')
+                     THEN get_json_object(token, '$') ELSE seen.name END AS name,
+                if(seen.depth = 1 AND token = ':', seen.next + 1, seen.start) AS start,
+                if({ends_value},
+                   map_concat(
+                       map_filter(seen.found, (name, earlier) -> name <> seen.name),
+                       map(seen.name, if({value} RLIKE r'\\A(?:"|null)', NULL, {value}))),
+                   seen.found) AS found),
+            seen -> seen.found)"""
+    )
 
 
 def outline(text: Column) -> Column:

@@ -22,8 +22,10 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 # The ISO-8601 spellings that tills use. Spark's cast alone would also take a bare year, or a bare
 # time of day, which it dates today.
 _ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_ISO_WITH_ZONE = rf"\A{_ISO_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
-_ISO_WITHOUT_ZONE = rf"\A{_ISO_DAY}(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?\z"
+_ISO_CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_ISO_WITH_ZONE = rf"\A{_ISO_DAY}{_ISO_CLOCK}(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+_ISO_WITHOUT_ZONE = rf"\A{_ISO_DAY}(?:{_ISO_CLOCK})?\z"
+_AFTER_MINUTES = len("YYYY-MM-DDTHH:MM") + 1
 
 
 def micros(span: timedelta) -> int:
@@ -98,7 +100,10 @@ def parse_event_time(text: ColumnOrName) -> Column:
     """An ISO-8601 time as an instant, in UTC unless it names an offset; null if unreadable."""
     text = as_column(text)
     marked_utc = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
-    zoned = F.when(text.rlike(_ISO_WITH_ZONE), text).when(text.rlike(_ISO_WITHOUT_ZONE), marked_utc)
+    # Spark's cast takes a zone only after the seconds.
+    has_seconds = F.substring(text, _AFTER_MINUTES, 1) == ":"
+    full = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), _AFTER_MINUTES, 0))
+    zoned = F.when(text.rlike(_ISO_WITH_ZONE), full).when(text.rlike(_ISO_WITHOUT_ZONE), marked_utc)
     return zoned.try_cast("timestamp_ltz")
 
 

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from tillflow.functions.json_text import enveloped_object, parse_enveloped, utf8_text
+from tillflow.functions.json_text import (
+    enveloped_object,
+    may_be_respelled,
+    non_strings_as_written,
+    parse_enveloped,
+    utf8_text,
+)
 from tillflow.functions.money import line_total
 from tillflow.functions.times import format_event_time, parse_event_time
 from tillflow.operators.lookups import look_up
@@ -16,27 +24,37 @@ from tillflow.schemas import BRONZE, ORDER
 
 
 def decode_orders(
-    messages: DataFrame, columns: Sequence[str] = tuple(BRONZE.names), keep: Sequence[str] = ()
+    messages: DataFrame,
+    columns: Sequence[str] = tuple(BRONZE.names),
+    keep: Sequence[str] = (),
+    known_fields: StructType = ORDER,
 ) -> DataFrame:
     """One typed row for each message of a batch or a stream. No message can make it fail.
 
     A value that isn't one well-formed UTF-8 JSON object gives all nulls. A missing or mistyped
-    field is null on its own, and unknown fields are ignored. ``event_ts`` is ``event_time`` read as
-    ISO-8601.
+    field is null on its own, and unknown fields are ignored. A non-string in a string field keeps
+    its JSON text. ``event_ts`` is ``event_time`` read as ISO-8601.
 
     Args:
         columns: The bronze columns wanted; the parser skips the other fields. ``is_readable`` may
             be asked for too, and tells a broken value from an object without any order fields.
         keep: Columns of ``messages`` to carry along, ahead of the decoded ones.
+        known_fields: The names and types of a message's fields.
     """
     wanted = {"event_time" if name == "event_ts" else name for name in columns}
-    fields = StructType([field for field in ORDER if field.name in wanted])
+    fields = StructType([field for field in known_fields if field.name in wanted])
+    strings = [field.name for field in fields if field.dataType == StringType()]
     order = F.col("order")
-    derived = {"event_ts": parse_event_time(order["event_time"]), "is_readable": order.isNotNull()}
-    decoded = F.struct(*(derived.get(name, order[name]).alias(name) for name in columns))
+    is_doubtful = reduce(or_, (may_be_respelled(order[name]) for name in strings), F.lit(False))
+    written = F.when(is_doubtful, non_strings_as_written("text")).alias("written")
+    values = {name: F.coalesce(F.col("written")[name], order[name]) for name in strings}
+    values |= {"event_ts": parse_event_time(order["event_time"]), "is_readable": order.isNotNull()}
+    decoded = F.struct(*(values.get(name, order[name]).alias(name) for name in columns))
     return (
-        messages.select(*keep, parse_enveloped(utf8_text("msg_value"), fields).alias("envelope"))
-        .select(*keep, enveloped_object("envelope").alias("order"))
+        messages.select(*keep, utf8_text("msg_value").alias("text"))
+        .select("*", parse_enveloped(F.col("text"), fields).alias("envelope"))
+        .select(*keep, "text", enveloped_object("envelope").alias("order"))
+        .select(*keep, "order", written)
         # Later filters can't be pushed through a generator. Through a plain projection they would
         # be, and would parse each message once more for every column that they mention.
         .select(*keep, F.inline(F.array(decoded)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow import files
+from tillflow.functions import quoted_name
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -19,7 +20,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     A folder is read as such and never by a file pattern. Where a stream wrote it, Spark then
     follows the stream's commit log and skips the files of batches that didn't finish.
     """
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*map(quoted_name, schema.names))
 
 
 def stream_parquet(
