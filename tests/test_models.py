@@ -2,14 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, on_tables, order, rows_of, sql_rows
-from tillflow.config import DayRange
 from tillflow.models.demand import hourly_forecast
 from tillflow.models.incidents import store_incidents
 from tillflow.models.late_arrivals import backtest_lateness
@@ -163,7 +162,11 @@ def test_the_forecast_beats_each_stores_mean_on_the_held_out_week(spark, tables_
 
 def _steady_trade(store, days, per_hour):
     hours = (FIRST_DAY + timedelta(days=d, hours=h) for d in range(days) for h in range(8, 18))
-    return [order(hour, store_id=store) for hour in hours for _ in range(per_hour())]
+    return [
+        order(hour, store_id=store, order_id=f"{hour} {number}")
+        for hour in hours
+        for number in range(per_hour())
+    ]
 
 
 def test_neither_later_orders_nor_a_resend_storm_mislead_the_forecast(spark):
@@ -199,9 +202,8 @@ def test_planted_incidents_are_found_and_ordinary_hours_are_not(spark):
         if not (in_north and row["event_ts"] in outage):
             factor = 100 if in_north and row["event_ts"] == faulty else 1
             orders.append(row | {"total_price": factor * 2.5 * int(chance.integers(1, 4))})
-    days = DayRange(date(2025, 8, 1), date(2025, 8, 28))
     stores = store_list(spark, ["north", "south", "idle"])
-    found = store_incidents(frame(spark, orders), stores, days)
+    found = store_incidents(frame(spark, orders), stores)
     assert rows_of(found, "store_id", "hour_start", "incident") == [
         *(("north", hour, "outage") for hour in outage),
         ("north", crowd, "crowd"),
@@ -209,6 +211,31 @@ def test_planted_incidents_are_found_and_ordinary_hours_are_not(spark):
     ]
 
 
+@pytest.mark.parametrize("moved_by", [timedelta(0), timedelta(days=365)])
+def test_a_crowd_in_the_newest_hour_is_found_whatever_wrong_clocks_say(spark, moved_by):
+    newest = at("2025-09-02 09:00")
+    trade = [row for store in ("north", "south") for row in _steady_trade(store, 33, lambda: 12)]
+    rows = [row for row in trade if row["event_ts"] < newest] + [order(newest)] * 500
+    rows = [row | {"event_ts": row["event_ts"] + moved_by} for row in rows]
+    rows += [order("2001-01-01 10:00"), order("2035-01-01 10:00")]
+    found = store_incidents(frame(spark, rows), store_list(spark, ["north", "south"]))
+    assert rows_of(found, "hour_start", "incident") == [(newest + moved_by, "crowd")]
+
+
+def test_a_real_crowd_teaches_the_forecast_in_full(spark):
+    trade = _steady_trade("north", 25, lambda: 3)
+    crowd = [order("2025-08-12 09:00", order_id=str(number)) for number in range(750)]
+    rows, stores = frame(spark, trade + crowd), store_list(spark, ["north"])
+    week = rows_of(hourly_forecast(rows, stores, queries.TRAINING_DAYS), "forecast_orders")
+    assert np.sum(week) == pytest.approx(1500 * 7 / 25, rel=0.15)
+
+
+@pytest.mark.parametrize("absurd", [1e17, 1e300])
+def test_an_absurd_total_is_a_spike(spark, absurd):
+    orders = [order(f"10:{minute:02}:00") for minute in range(30)] + [order("10:59:00", absurd)]
+    assert_same_rows(revenue_spikes(frame(spark, orders)), [(at("10:59:00"), absurd, 1, 2.5)])
+
+
 def test_incidents_are_rare(spark, large):
     kinds = Counter(rows_of(queries.store_incident_detection(spark, large), "incident"))
     store_hours = Tables(spark, large).stores().count() * len(queries.COMPLETE_DAYS) * 24

@@ -124,7 +124,7 @@ BRONZE_REPORTS: Mapping[str, Report] = {
     "repair_missing_totals": lambda d: quality.repair_missing_totals(d.orders(), d.products()),
     "daily_kpis_net_of_repeats": lambda d: repeats.kpis_net_of_repeats(d.orders()),
     "store_resend_audit": lambda d: repeats.resends_by_store(d.orders()),
-    "approx_order_value_quantiles": lambda d: breakdowns.order_value_quantiles(d.orders()),
+    "approx_order_value_quantiles": lambda d: sketches.order_value_quantiles(d.orders()),
     "approx_distinct_orders_by_period": lambda d: sketches.distinct_orders_by_period(
         summarise_order_ids(d.spark, d.lake, d.only_days)
     ),
@@ -138,9 +138,7 @@ BRONZE_REPORTS: Mapping[str, Report] = {
     "store_hourly_demand_forecast": lambda d: demand.hourly_forecast(
         d.orders(), d.stores(), d.days()
     ),
-    "store_incident_detection": lambda d: incidents.store_incidents(
-        d.orders(), d.stores(), d.days()
-    ),
+    "store_incident_detection": lambda d: incidents.store_incidents(d.orders(), d.stores()),
     "store_revenue_growth": lambda d: regression.store_growth(d.orders(), d.stores(), d.days()),
     "product_price_response": lambda d: regression.price_response(d.orders(), d.products()),
 }

@@ -35,29 +35,34 @@ _FACTORS = (
 _HOURS_PER_DAY_PART = 3
 
 
-def store_hours(orders: DataFrame, stores: DataFrame, days: DayRange) -> DataFrame:
-    """A row for every listed store and UTC hour of ``days``, with its orders and local time."""
-    counted = (
-        orders.where(within_days("event_ts", days))
+def hourly_counts(orders: DataFrame) -> DataFrame:
+    """Rows, different orders, priced rows and revenue of each store and UTC hour that has any."""
+    identified = F.least(F.approx_count_distinct("order_id"), F.count("order_id"))
+    return (
+        orders.where(F.col("event_ts").isNotNull())
         .groupBy("store_id", floor_time("event_ts", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("orders_count"),
+            (identified + F.count_if(F.isnull("order_id"))).alias("different_orders"),
             F.count("total_price").alias("priced_orders"),
             sum_dollars().alias("revenue_usd"),
         )
     )
-    hour_numbers = F.sequence(F.lit(0), F.lit(len(days) * (DAY // HOUR) - 1))
-    seconds = (epoch_index(day_start(days.first), HOUR) + F.col("hour_no")) * (HOUR // SECOND)
+
+
+def store_hours(counted: DataFrame, stores: DataFrame, hour_numbers: Column) -> DataFrame:
+    """``hourly_counts`` with local times, for every listed store and each of some hours since 1970."""
     calendar = (
         with_known_zones(stores)
         .withColumn("hour_no", F.explode(hour_numbers))
-        .select("store_id", "time_zone", F.timestamp_seconds(seconds).alias("hour_start"))
+        .withColumn("hour_start", F.timestamp_seconds(F.col("hour_no") * (HOUR // SECOND)))
+        .select("store_id", "time_zone", "hour_start")
     )
     return (
         calendar.join(counted, ["store_id", "hour_start"], "left")
-        .fillna(0, ["orders_count", "priced_orders", "revenue_usd"])
+        .fillna(0, ["orders_count", "different_orders", "priced_orders", "revenue_usd"])
         # The rows are few in bytes but much work to fit, so Spark alone would use too few tasks.
-        .repartition(orders.sparkSession.sparkContext.defaultParallelism, "store_id")
+        .repartition(stores.sparkSession.sparkContext.defaultParallelism, "store_id")
         .withColumn("local_ts", wall_clock("hour_start", "time_zone"))
         .withColumns({"local_hour": utc_hour("local_ts"), "local_weekday": utc_weekday("local_ts")})
         .drop("time_zone", "local_ts")
@@ -67,14 +72,12 @@ def store_hours(orders: DataFrame, stores: DataFrame, days: DayRange) -> DataFra
 def with_expected_orders(hours: DataFrame, is_training: Column) -> DataFrame:
     """``store_hours`` with ``expected_orders``, learnt where ``is_training`` holds."""
     store = Window.partitionBy("store_id")
-    seen = F.when(is_training, F.col("orders_count"))
-    # A storm of resent orders says nothing about demand, so no hour teaches more than this.
-    ceiling = 3 * F.percentile_approx(seen, 0.99).over(store) + 5
     hours = hours.withColumns(
         {
             "day_part": F.floor(F.col("local_hour") / _HOURS_PER_DAY_PART),
             "is_weekend": F.col("local_weekday") > 5,
-            "lesson": F.when(is_training, F.least(seen, ceiling)),
+            # A storm of resent orders says nothing about demand, so each order counts once.
+            "lesson": F.when(is_training, F.col("different_orders")),
         }
     ).withColumn("expected_orders", F.zeroifnull(F.avg("lesson").over(store)))
     expected = F.col("expected_orders")
@@ -93,8 +96,11 @@ def hourly_forecast(
     """Forecast and actual orders of every listed store, hour by hour after ``training``."""
     days = DayRange(training.first, training.last + timedelta(days=horizon_days))
     is_training = within_days("hour_start", training)
+    first_hour = epoch_index(day_start(days.first), HOUR)
+    hour_numbers = F.sequence(first_hour, first_hour + (len(days) * (DAY // HOUR) - 1))
+    counted = hourly_counts(orders.where(within_days("event_ts", days)))
     return (
-        with_expected_orders(store_hours(orders, stores, days), is_training)
+        with_expected_orders(store_hours(counted, stores, hour_numbers), is_training)
         .where(~is_training)
         .select(
             "store_id",

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.config import DayRange
-from tillflow.models.demand import store_hours, with_expected_orders
+from tillflow.functions.json_text import nested_constant
+from tillflow.functions.times import DAY, HOUR, epoch_index
+from tillflow.models.demand import hourly_counts, store_hours, with_expected_orders
+from tillflow.operators.kpis import is_trading_day
+from tillflow.sinks.parquet import materialize
 
 # A median absolute deviation times this estimates a standard deviation.
 _MAD_TO_DEVIATION = 1.4826
@@ -16,19 +19,30 @@ _LEAST_TICKET_SPREAD = 0.6
 _CROWD_FACTOR = 2.0
 _OUTAGE_FACTOR = 0.2
 _TICKET_FACTOR = 2.0
+# Trading days further apart than this have a closure or a wrong clock between them, not an outage.
+_LONGEST_OUTAGE_HOURS = 7 * (DAY // HOUR)
 
 
-def store_incidents(
-    orders: DataFrame, stores: DataFrame, days: DayRange, min_score: float = 4.5
-) -> DataFrame:
-    """The hours of ``days`` that suggest an ``outage``, a ``crowd`` or a ``faulty_till``.
+def store_incidents(orders: DataFrame, stores: DataFrame, min_score: float = 4.5) -> DataFrame:
+    """The hours that suggest an ``outage``, a ``crowd`` or a ``faulty_till``.
+
+    Every hour with orders is scored, up to the newest. What is normal is learnt from the stretches
+    in which the chain trades, and only there can silence be an outage. A stretch's last hour may
+    still be filling, so it counts for neither.
 
     ``score`` tells, in standard deviations, how unlikely the hour is for that store. One quiet hour
     proves little in a small store, so an outage is judged over a whole run of quiet hours, and each
     of them in which orders were expected gets the run's score. A till looks faulty when the hour's
     revenue doesn't fit its number of orders.
     """
-    hours = with_expected_orders(store_hours(orders, stores, days), F.lit(True))
+    counted = materialize(hourly_counts(orders), "store-hours")
+    hour, stretches = epoch_index("hour_start", HOUR), _trading_stretches(counted)
+    trading = F.flatten(F.transform(stretches, lambda ends: F.sequence(ends[0], ends[1])))
+    with_orders = counted.agg(F.collect_set(hour)).scalar()
+    hours = store_hours(counted, stores, F.array_union(trading, with_orders)).withColumn(
+        "is_complete", F.exists(stretches, lambda ends: (ends[0] <= hour) & (hour < ends[1]))
+    )
+    hours = with_expected_orders(hours, F.col("is_complete"))
     hours = _with_ticket_score(_with_outage_score(hours))
     count, expected = F.col("orders_count"), F.col("expected_orders")
     scores = {
@@ -55,6 +69,21 @@ def store_incidents(
     )
 
 
+def _trading_stretches(counted: DataFrame) -> Column:
+    """The first and last hour with orders of each run of trading days, as a constant."""
+    hour = epoch_index("hour_start", HOUR)
+    days = counted.groupBy(epoch_index("hour_start", DAY)).agg(
+        F.sum("orders_count").alias("orders_count"), F.array(F.min(hour), F.max(hour)).alias("ends")
+    )
+    stretches = []
+    for first, last in sorted(day.ends for day in days.where(is_trading_day(days)).collect()):
+        if stretches and first - stretches[-1][1] <= _LONGEST_OUTAGE_HOURS:
+            stretches[-1][1] = last
+        else:
+            stretches.append([first, last])
+    return nested_constant(stretches, "array<array<bigint>>")
+
+
 def _poisson_score(count: Column, expected: Column) -> Column:
     """The root of the Poisson deviance, which is near to a normal score even for small counts."""
     surprise = F.when(count > 0, count * F.log(F.try_divide(count, expected))).otherwise(0.0)
@@ -64,7 +93,7 @@ def _poisson_score(count: Column, expected: Column) -> Column:
 def _with_outage_score(hours: DataFrame) -> DataFrame:
     count, expected = F.col("orders_count"), F.col("expected_orders")
     store = Window.partitionBy("store_id")
-    is_quiet = count <= _OUTAGE_FACTOR * expected
+    is_quiet = F.col("is_complete") & (count <= _OUTAGE_FACTOR * expected)
     run = Window.partitionBy("store_id", "lively_hours_before", is_quiet)
     is_opening_hour = expected >= _OUTAGE_FACTOR * F.avg(expected).over(store)
     score = _poisson_score(F.sum(count).over(run), F.sum(expected).over(run))

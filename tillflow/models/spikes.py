@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
-from math import isqrt
+from math import inf, isqrt, nextafter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,31 +32,36 @@ def revenue_spikes(orders: DataFrame, deviations: int = 4) -> DataFrame:
     the test is repeated until it finds none. ``round_no`` is the pass that found a minute, and
     ``baseline_revenue`` is its hour's mean once all spikes are out.
     """
+    largest = F.lit(sys.float_info.max)
     minutes = cut_lineage(
         dated_orders(orders, "total_price")
         .groupBy(floor_time("event_ts", MINUTE).alias("minute_start"))
-        .agg(F.sum(cents()).cast("long").alias("amount"))
+        .agg(F.greatest(F.least(F.sum(cents()), largest), -largest).alias("amount"))
         .withColumn("hour", utc_hour("minute_start").cast("string"))
     )
     amount, hour = F.col("amount"), F.col("hour")
-    exact = amount.cast("decimal(18, 0)")
-    limits: dict[str, list[int]] = defaultdict(list)
+    # An absurd amount is a whole number of at most 55 bits times a power of two. Summing those
+    # numbers for each power is exact, and can't overflow.
+    power = F.greatest(F.floor(F.log2(F.abs(amount) + 1)) - 53, F.lit(0))
+    digits = (amount / F.pow(2.0, power)).cast("long").cast("decimal(18, 0)")
+    limits: dict[str, list[float]] = defaultdict(list)
     means: dict[str, float] = {}
     found_spikes = True
     while found_spikes:
-        hour_limits = nested_constant(limits, "map<string, array<bigint>>")[hour]
+        hour_limits = nested_constant(limits, "map<string, array<double>>")[hour]
         is_spike = F.coalesce(amount > F.array_min(hour_limits), F.lit(False))
-        moments = (
-            minutes.where(~is_spike)
-            .groupBy(hour)
-            .agg(F.count("*"), F.sum(amount), F.sum(exact * exact), F.max(amount))
-        )
+        by_power = minutes.where(~is_spike).groupBy(hour, power)
+        sums = by_power.agg(F.count("*"), F.sum(digits), F.sum(digits * digits), F.max(amount))
+        moments = defaultdict(list)
+        for name, bits, count, total, squares, highest in sums.collect():
+            moments[name].append((count, int(total) << bits, int(squares) << 2 * bits, highest))
         found_spikes = False
-        for name, count, total, squares, highest in moments.collect():
-            means[name] = total / count
-            limit = highest_normal(count, total, int(squares), deviations)
-            if highest > limit:
-                limits[name].append(limit)
+        for name, parts in moments.items():
+            counts, totals, squares, highest = zip(*parts)
+            means[name] = sum(totals) / sum(counts)
+            limit = highest_normal(sum(counts), sum(totals), sum(squares), deviations)
+            if max(highest) > limit:
+                limits[name].append(min(float(limit), nextafter(max(highest), -inf)))
                 found_spikes = True
     return minutes.where(is_spike).select(
         "minute_start",

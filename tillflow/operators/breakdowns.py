@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import cents, dollars
 from tillflow.functions.times import utc_day
 from tillflow.operators.kpis import dated_orders, order_figures, with_event_date
 from tillflow.operators.lookups import with_store_clock
+from tillflow.operators.percentiles import values_at
 from tillflow.operators.ranking import top_places
+from tillflow.sinks.parquet import materialize
 
 # The dimensions of the subtotal cube, and what each is called in ``grouped_by``.
 _DIMENSIONS = {"event_date": "day", "store_id": "store", "product_id": "product"}
@@ -20,58 +20,32 @@ _DIMENSIONS = {"event_date": "day", "store_id": "store", "product_id": "product"
 def store_daily_kpis(orders: DataFrame) -> DataFrame:
     """Orders, units, revenue, and the mean and exact median order, by store and day.
 
-    The median comes from a count of orders for each amount, so the busiest store-day is only as
-    large as its number of different totals.
+    Orders are read once, into a count for each amount. The median is then narrowed down by cells,
+    so no task sorts a busy store's day even if all its totals differ.
     """
-    keys = ["store_id", "event_date"]
+    store_day = F.struct("store_id", "event_date").alias("store_day")
     amounts = (
         dated_orders(orders)
-        .groupBy(*keys, cents().alias("amount"))
+        .groupBy("store_id", "event_date", cents().alias("amount"))
         .agg(
             F.count("*").alias("orders"),
             F.count("total_price").alias("priced"),
             F.sum("quantity").alias("units"),
         )
     )
-    ascending = Window.partitionBy(*keys).orderBy("amount")
-    all_amounts = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    past_middle = 2 * F.sum("priced").over(ascending) - F.sum("priced").over(all_amounts)
-    lower_middle = F.min(F.when(F.col("past_middle") >= 0, F.col("amount")))
-    upper_middle = F.min(F.when(F.col("past_middle") > 0, F.col("amount")))
+    amounts = materialize(amounts, "store-amounts").withColumn("store_day", store_day)
+    places = {"lower": F.expr("(n + 1) div 2"), "upper": F.expr("n div 2 + 1")}
+    middles = values_at(amounts.where("priced > 0"), "store_day", "amount", places, F.col("priced"))
     revenue = dollars(F.sum(F.col("amount") * F.col("priced")))
-    return (
-        amounts.withColumn("past_middle", past_middle)
-        .groupBy(*keys)
-        .agg(
-            F.sum("orders").alias("orders_count"),
-            F.sum("units").alias("units"),
-            revenue.alias("revenue_usd"),
-            F.try_divide(revenue, F.sum("priced")).alias("mean_order_usd"),
-            dollars((lower_middle + upper_middle) / 2).alias("median_order_usd"),
-        )
+    totals = amounts.groupBy("store_day").agg(
+        F.sum("orders").alias("orders_count"),
+        F.sum("units").alias("units"),
+        revenue.alias("revenue_usd"),
+        F.try_divide(revenue, F.sum("priced")).alias("mean_order_usd"),
     )
-
-
-def order_value_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Each store's order totals at the positions ``percent * n / 100``, rounded up.
-
-    Totals are whole cents and repeat heavily, so a count for each amount is a summary that doesn't
-    grow with the orders. It is exact, and far cheaper to fill than a quantile sketch.
-    """
-    store = Window.partitionBy("store_id")
-    amounts = (
-        orders.where(F.col("total_price").isNotNull())
-        .groupBy("store_id", "total_price")
-        .agg(F.count("*").alias("orders"))
-        .withColumn("reached", F.sum("orders").over(store.orderBy("total_price")))
-        .withColumn("priced_orders", F.sum("orders").over(store))
-    )
-
-    def quantile(percent: int) -> Column:
-        is_reached = 100 * F.col("reached") >= percent * F.col("priced_orders")
-        return F.min(F.when(is_reached, F.col("total_price"))).alias(f"p{percent}_usd")
-
-    return amounts.groupBy("store_id", "priced_orders").agg(*map(quantile, percents))
+    median = dollars((F.col("lower") + F.col("upper")) / 2).alias("median_order_usd")
+    both = totals.join(middles, "store_day", "left")
+    return both.select("store_day.*", *totals.columns[1:], median)
 
 
 def product_daily_kpis(orders: DataFrame) -> DataFrame:
@@ -80,14 +54,15 @@ def product_daily_kpis(orders: DataFrame) -> DataFrame:
     Nothing limits the product ids that tills send, so the day's revenue is joined in. A window
     would put all products of a day in one task.
     """
-    dated = dated_orders(orders)
-    days = dated.groupBy("event_date").agg(F.sum(cents()).alias("day_revenue"))
-    products = dated.groupBy("product_id", "event_date").agg(
+    by_product = dated_orders(orders).groupBy("product_id", "event_date")
+    products = by_product.agg(
         F.count("*").alias("orders_count"),
         F.count_distinct("store_id").alias("stores_selling"),
         F.sum("quantity").alias("units"),
         F.sum(cents()).alias("revenue"),
     )
+    products = materialize(products, "product-days")
+    days = products.groupBy("event_date").agg(F.sum("revenue").alias("day_revenue"))
     return products.join(days, "event_date").select(
         "product_id",
         "event_date",

@@ -53,6 +53,15 @@ def daily_kpis(orders: DataFrame) -> DataFrame:
     return dated_orders(orders).groupBy(F.col("event_date").alias("date")).agg(*order_figures())
 
 
+def is_trading_day(kpis: DataFrame) -> Column:
+    """For rows of ``kpis``: whether the day has a tenth of the orders of the typical order's day.
+
+    That sets the chain's own period apart from days that only wrong clocks put orders on.
+    """
+    count = F.col("orders_count").cast("double")
+    return 10 * count >= kpis.agg(F.try_divide(F.sum(count * count), F.sum(count))).scalar()
+
+
 def kpis_of_day(orders: DataFrame, day: date) -> DataFrame:
     """Exactly one row with the KPIs of ``day``, also if it has no orders."""
     on_day = orders.where(within_days("event_ts", DayRange(day, day)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,48 +16,63 @@ _PRECISION_BITS = 6
 
 def _cell_start(value: str, cell_bits: int) -> Column:
     """``value`` rounded down to its leading bits, but by no more than ``cell_bits`` of them."""
-    size_bits = F.floor(F.log2(F.abs(value) + 0.5)).cast("int")
+    whole = F.greatest(F.least(value, F.lit(1 << 62)), F.lit(-1 << 62)).cast("long")
+    size_bits = F.floor(F.log2(F.abs(whole) + 0.5)).cast("int")
     dropped = F.least(F.greatest(size_bits - _PRECISION_BITS, F.lit(0)), F.lit(cell_bits))
-    return F.col(value).bitwiseAND(F.call_function("shiftleft", F.lit(-1).cast("long"), dropped))
+    return whole.bitwiseAND(F.call_function("shiftleft", F.lit(-1).cast("long"), dropped))
 
 
 def exact_percentiles(
     rows: DataFrame, key: str, value: str, percents: Sequence[int], cell_bits: int = 20
 ) -> DataFrame:
-    """For each ``key``, the value at position ``percent * n / 100``, rounded up, as ``p<percent>``.
+    """For each ``key``, the value at place ``percent * n / 100``, rounded up, as ``p<percent>``."""
+    places = {f"p{percent}": F.expr(f"(n * {percent} + 99) div 100") for percent in percents}
+    return values_at(rows, key, value, places, F.lit(1), cell_bits)
 
-    ``value`` is a whole number and never null. A first pass counts values in cells, which are
-    narrow near zero where delays and amounts crowd, and nowhere wider than ``2**cell_bits``. It
-    finds the cell that holds each position, and a second pass counts the different values of just
-    those cells. What a task sorts is thus limited by the range of the values, whatever the number
-    of rows.
+
+def values_at(
+    rows: DataFrame,
+    key: str,
+    value: str,
+    places: Mapping[str, Column],
+    copies: Column,
+    cell_bits: int = 20,
+) -> DataFrame:
+    """For each ``key``, a column for each of ``places``, which count from 1 among ``n`` values.
+
+    ``value`` is a whole number and never null, and a row stands for ``copies`` of it. A first pass
+    counts values in cells, which are narrow near zero where delays and amounts crowd, and nowhere
+    wider than ``2**cell_bits``. It finds the cell that holds each place, and a second pass counts
+    the different values of just those cells. What a task sorts is thus limited by the range of the
+    values, whatever the number of rows.
     """
-    celled = rows.select(key, value, _cell_start(value, cell_bits).alias("cell"))
+    cell = _cell_start(value, cell_bits).alias("cell")
+    celled = rows.select(key, value, cell, copies.alias("copies"))
     group = Window.partitionBy(key)
     cells = (
         celled.groupBy(key, "cell")
-        .agg(F.count("*").alias("size"))
+        .agg(F.sum("copies").alias("size"))
         .withColumns(
             {
                 "below": F.sum("size").over(group.orderBy("cell")) - F.col("size"),
-                "total": F.sum("size").over(group),
+                "n": F.sum("size").over(group),
             }
         )
     )
-    targets = (
-        cells.withColumn("percent", F.explode(F.lit(list(percents))))
-        .withColumn("place", F.expr("(total * percent + 99) div 100 - below"))
-        .where(F.col("place").between(1, F.col("size")))
-        .select(key, "cell", "percent", "place")
+    wanted = (
+        F.struct(F.lit(name).alias("wanted"), (place - F.col("below")).alias("place"))
+        for name, place in places.items()
     )
+    targets = cells.select(key, "cell", "size", F.inline(F.array(*wanted)))
+    targets = targets.where(F.col("place").between(1, F.col("size"))).drop("size")
     targets = materialize(targets, "percentile-cells")
-    reached = F.sum("size").over(Window.partitionBy(key, "percent").orderBy(value))
+    reached = F.sum("size").over(Window.partitionBy(key, "wanted").orderBy(value))
     return (
         look_up(celled, targets, key, "cell", how="inner", nulls_match=True)
-        .groupBy(key, "percent", "place", value)
-        .agg(F.count("*").alias("size"))
+        .groupBy(key, "wanted", "place", value)
+        .agg(F.sum("copies").alias("size"))
         .withColumn("reached", reached)
         .where(F.col("reached") >= F.col("place"))
         .groupBy(key)
-        .agg(*(F.min(F.when(F.col("percent") == p, F.col(value))).alias(f"p{p}") for p in percents))
+        .agg(*(F.min(F.when(F.col("wanted") == name, F.col(value))).alias(name) for name in places))
     )

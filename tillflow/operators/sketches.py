@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,20 @@ def distinct_orders_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
+def order_value_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Each store's number of priced orders, and one of its totals near each of ``percents``."""
+    shares = [percent / 100 for percent in percents]
+    estimates = F.percentile_approx("total_price", shares, QUANTILE_ACCURACY)
+    return (
+        orders.where(F.col("total_price").isNotNull())
+        .groupBy("store_id")
+        .agg(
+            F.count("*").alias("priced_orders"),
+            *(estimates[index].alias(f"p{percent}_usd") for index, percent in enumerate(percents)),
+        )
+    )
+
+
 def hot_keys(messages: DataFrame, min_share: float = 0.015) -> DataFrame:
     """The message keys whose estimated share of all keyed messages is at least ``min_share``."""
     # In hexadecimal, keys that aren't valid text stay apart byte for byte.

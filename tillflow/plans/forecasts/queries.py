@@ -61,12 +61,10 @@ def store_hourly_demand_forecast(
     return demand.hourly_forecast(tables.orders(), tables.stores(), training)
 
 
-def store_incident_detection(
-    spark: SparkSession, tables_dir: str, days: DayRange = COMPLETE_DAYS
-) -> DataFrame:
+def store_incident_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store-hours that suggest an outage, a crowd or a faulty till."""
     tables = Tables(spark, tables_dir)
-    return incidents.store_incidents(tables.orders(), tables.stores(), days)
+    return incidents.store_incidents(tables.orders(), tables.stores())
 
 
 def store_revenue_growth(
