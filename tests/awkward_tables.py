@@ -49,6 +49,7 @@ _BROKEN_VALUES = [
     b'{"order_id": "cut',
     b'{"order_id": "trailed"} and more',
     b'{"order_id": "\xff"}',
+    b'{"order_id": "closed early", "total_price": 9}],"x":[1',
 ]
 _MISTYPED = [
     {"quantity": 1.0},
@@ -107,7 +108,18 @@ def _messages(chance):
         offsets[partition] += chance.choice([1] * 20 + [2, 3, 64, 200])
         key = chance.choice([key] * 9 + [None, b"\xff"])
         rows.append(message(value, offsets[partition], arrival, partition, key))
-    return rows
+    # A till whose clock was reset, once in the first day's messages and once too late for silver.
+    reset = order(order_id="reset", event_time="1970-01-01T00:00:05+03:00")
+    return rows + [message(reset, n, f"2025-09-0{n} 22:00", partition=3) for n in (2, 3)]
+
+
+def _fast_clock_messages(chance):
+    leads = [timedelta(seconds=seconds) for seconds in (0, 60, 60.000001, 7200, 10**8)] * 6
+    arrivals = [at(f"2025-09-0{chance.randint(2, 4)} 22:00") for _ in leads]
+    return [
+        message(order(arrival + lead), offset, arrival, partition=9)
+        for offset, (arrival, lead) in enumerate(zip(arrivals, leads))
+    ]
 
 
 def _pending(chance):
@@ -157,6 +169,7 @@ def awkward_tables(seed=7):
         "bronze_orders": _bronze(chance),
         "order_messages": _messages(chance),
         "pending_orders": _pending(chance),
+        "fast_clock_messages": _fast_clock_messages(chance),
         "gold_files": _gold_files(),
         "stores": [dict(zip(("store_id", "city", "time_zone"), row)) for row in STORES],
         "products": [dict(zip(("product_id", "price"), row)) for row in PRODUCTS],

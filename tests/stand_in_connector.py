@@ -3,10 +3,11 @@
 Its bootstrap servers are a folder, in which each topic is a subfolder with a file for each record.
 """
 
+import itertools
 import pickle
 import sys
-import time
 import uuid
+from contextlib import suppress
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -68,7 +69,13 @@ class _Writer(DataSourceWriter):
         self.folder.mkdir(parents=True, exist_ok=True)
         for row in iterator:
             record = pickle.dumps((row.key, row.value, datetime.now(UTC)))
-            (self.folder / f"{time.time_ns()}-{uuid.uuid4()}").write_bytes(record)
+            draft = self.folder.with_name(f"draft-{uuid.uuid4()}")
+            draft.write_bytes(record)
+            # A link appears whole, and fails if another task has just taken that offset.
+            for offset in itertools.count():
+                with suppress(FileExistsError):
+                    (self.folder / f"{offset:09}").hardlink_to(draft)
+                    break
         return WriterCommitMessage()
 
 

@@ -18,6 +18,7 @@ from tillflow.sinks.deliveries import DeliveryFolder
 TABLE_SCHEMAS = {
     "bronze_orders": schemas.BRONZE,
     "order_messages": schemas.MESSAGE,
+    "fast_clock_messages": schemas.MESSAGE,
     "pending_orders": schemas.PENDING_ORDER,
     "gold_files": schemas.FILE_LISTING,
     "stores": schemas.STORE,

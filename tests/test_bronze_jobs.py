@@ -1,19 +1,25 @@
+import pytest
+from pyspark.sql.types import IntegerType
+
 from tests.support import (
     assert_same_rows,
     contents,
     deliver,
+    frame,
     on_tables,
     order,
     rows_of,
     sql_rows,
     write_bronze,
 )
+from tillflow.config import BadParameter
 from tillflow.jobs import bronze
 from tillflow.jobs.daily import run_daily_kpis
-from tillflow.operators.repeats import latest_versions
+from tillflow.jobs.publish import publish_snapshot
+from tillflow.operators.repeats import latest_versions, resends_by_store
 from tillflow.plans.quality.queries import compact_bronze_by_day
-from tillflow.schemas import BRONZE
-from tillflow.sources.layers import read_bronze
+from tillflow.schemas import BRONZE, schema_of
+from tillflow.sources.layers import read_bronze, read_upgraded_bronze
 from tillflow.sources.topics import Start
 from tillflow.streaming.ingest import follow_topic, start_bronze
 from tillflow.streaming.outputs import await_all
@@ -37,7 +43,7 @@ def test_validating_and_deduplicating_can_be_rerun_and_leave_bronze_alone(spark,
         assert (valid.count(), rejected.count()) == (2, 4)
         copies = rows_of(latest, "order_id", "copies")
         assert copies == [(None, 1), (None, 1), ("order", 3), ("untimed", 1)]
-    assert spark.read.parquet(lake.data("curated/valid_orders")).schema == BRONZE
+    assert spark.read.parquet(f"{lake.validated_orders}/verdict=valid").schema == BRONZE
     assert latest_versions(latest.drop("copies")).count() == 4
     assert contents(lake.bronze) == before
 
@@ -82,3 +88,27 @@ def test_replayed_orders_join_a_streamed_bronze_once(spark, lake, topic):
     set_aside = spark.read.parquet(lake.data("quarantine/unidentified_messages"))
     assert rows_of(set_aside, "msg_value") == [(b"no id",)]
     assert contents(lake.bronze) == streamed
+
+
+def test_a_field_is_added_to_a_running_bronze(spark, lake, topic):
+    messages, added = follow_topic(topic, lake, Start.EARLIEST), schema_of(till=IntegerType())
+    deliver(topic, order(total=1.0, till=7))
+    await_all(start_bronze(messages, lake))
+    older = contents(lake.bronze)
+    deliver(topic, order(total=2.0, till=8), order(total=4.0, till="ninth"))
+    await_all(start_bronze(messages, lake, added_fields=added))
+
+    upgraded = read_upgraded_bronze(spark, lake, added)
+    assert rows_of(upgraded, "total_price", "till") == [(1.0, None), (2.0, 8), (4.0, None)]
+    assert contents(lake.bronze).items() > older.items()
+    assert rows_of(run_daily_kpis(spark, lake, "2025-09-02")) == [("2025-09-02", 3, 7.0)]
+    assert publish_snapshot(spark, lake, "2025-09-02").orders.read().count() == 3
+    with pytest.raises(BadParameter, match="already has quantity"):
+        start_bronze(messages, lake, added_fields=schema_of(Quantity=IntegerType()))
+
+
+def test_a_resend_with_another_product_or_price_counts_as_changed(spark):
+    changes = {"copy": {}, "product": {"product_id": "coffee"}, "price": {"unit_price": None}}
+    rows = [order(store_id=name, **each) for name in changes for each in ({}, changes[name])]
+    audit = rows_of(resends_by_store(frame(spark, rows)), "store_id", "changed_orders")
+    assert audit == [("copy", 0), ("price", 1), ("product", 1)]

@@ -91,14 +91,14 @@ def test_a_new_root_takes_over_from_one_whose_checkpoint_is_lost(spark, topic, t
         (["repair-gold"], "data/gold/daily_key_metrics_2025-09-01/*.csv"),
         (["refresh-gold", "--backlog"], "data/gold/daily_key_metrics_2025-09-04/*.csv"),
         (["live-kpis", "--backlog"], "data/gold/live_daily_kpis/*/*.parquet"),
-        (["live-minutes", "--backlog"], "data/silver/live_minute_metrics/*/*.parquet"),
-        (["publish", DAY, "--incremental"], "artifacts/tables/orders/growing/*.parquet"),
+        (["live-minutes", "--backlog"], "data/silver/live_minute_metrics/*.parquet"),
+        (["publish", DAY, "--incremental"], "artifacts/tables/orders/growing/*/*.parquet"),
         (["publish-kpis"], "artifacts/tables/daily_kpis/*/*.parquet"),
         (["export-minutes", "2025-09-04"], "artifacts/minute_metrics_2025-09-04.csv"),
         (["minute-metrics"], "data/silver/batch_minute_metrics/*.parquet"),
         (["reconcile"], "artifacts/tables/minute_metrics/*/*.parquet"),
         (["reconcile", "--only-days", DAY, DAY], "artifacts/tables/minute_metrics/*/*.parquet"),
-        (["validate"], "data/quarantine/rejected_orders/*.parquet"),
+        (["validate"], "data/curated/validated_orders/verdict=valid/*.parquet"),
         (["deduplicate"], "data/curated/latest_orders/*.parquet"),
         (["compact"], f"data/curated/orders_by_day/*/event_date={DAY}/*.parquet"),
         (["replay"], "data/quarantine/unidentified_messages/*/*.parquet"),

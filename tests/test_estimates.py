@@ -7,10 +7,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import on_tables, order, records, rows_of, sql_rows, write_bronze
+from tests.support import frame, on_tables, order, records, rows_of, sql_rows, write_bronze
 from tillflow.jobs.publish import publish_order_sample
-from tillflow.operators.sampling import sample_by_store
-from tillflow.operators.sketches import hot_keys
+from tillflow.lake import Lake
+from tillflow.operators.sampling import sample_by_store, with_row_keys
+from tillflow.operators.sketches import hot_keys, order_value_quantiles
 from tillflow.plans.estimates import queries as estimates
 from tillflow.plans.monitors import queries as monitors
 from tillflow.plans.publishing.queries import sample_orders_for_sharing
@@ -149,3 +150,28 @@ def test_the_sample_is_exactly_the_lowest_lots(spark):
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(5).cast("long"), "row_key"), 2)
     lowest = rows.orderBy(lot).limit(1501)
     assert rows_of(sample_by_store(rows, seed=5), "id") == rows_of(lowest, "id")
+
+
+def test_the_sample_is_the_same_from_renamed_reordered_and_resplit_files(spark, lake):
+    rows = [order(order_id=str(number % 700), store_id=str(number % 2)) for number in range(1000)]
+    write_bronze(lake, rows)
+    rewritten = Lake(f"{lake.root}-rewritten")
+    for part in range(3):
+        write_bronze(rewritten, rows[::-1][part::3], f"other-{part}")
+    first, second = (rows_of(publish_order_sample(spark, each, 1)) for each in (lake, rewritten))
+    assert len(first) == 50 and first == second
+
+
+def test_a_crowd_of_copies_gets_the_same_keys_however_it_is_split(spark):
+    rows = [order()] * 25 + [order(store_id=None), order(store_id="tea", product_id=None)]
+    whole, split = (rows_of(with_row_keys(frame(spark, rows), size)) for size in (25, 4))
+    assert whole == split and len({row[-1] for row in split}) == len(split) == 27
+
+
+def test_a_hot_store_with_all_different_totals_is_never_sorted(spark, capsys):
+    orders = spark.range(300_000).selectExpr("'hot' AS store_id", "id / 100 AS total_price")
+    quantiles = order_value_quantiles(orders)
+    quantiles.explain()
+    assert "Window" not in capsys.readouterr().out
+    totals = [cents / 100 for cents in range(300_000)]
+    assert_quantiles(quantiles.first()[1:], totals, (0.5, 0.9, 0.99), slack=0.002)

@@ -4,7 +4,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import contents, deliver, order, rows_of, write_bronze, write_rows
+from tests.support import (
+    contents,
+    deliver,
+    forget_last_commit,
+    order,
+    rows_of,
+    write_bronze,
+    write_rows,
+)
 from tillflow.jobs.bronze import replay_into_bronze
 from tillflow.jobs.daily import (
     audit_gold,
@@ -107,11 +115,23 @@ def test_a_refresh_rewrites_only_the_days_that_gained_orders(spark, lake, topic)
     assert contents(lake.gold("2025-09-02")) == untouched
 
 
-def test_a_day_beyond_the_calendar_does_not_stop_a_refresh(spark, lake, topic):
+def test_a_day_beyond_the_calendar_does_not_stop_a_refresh(spark, lake, topic, caplog):
     deliver(topic, order(), order(event_time="9999-12-31T23:00:00-05:00"))
     await_all(start_bronze(follow_topic(topic, lake, Start.EARLIEST), lake))
     await_all(start_gold_refresh(spark, lake))
     assert rows_of(last_refresh(spark, lake)) == [("2025-09-02", 1, 2.5, 1)]
+    assert "+10000-01-01" in caplog.text
+
+
+def test_a_refresh_that_runs_a_batch_again_counts_it_once(spark, lake):
+    write_rows(f"{lake.root}/adopted.parquet", [order(total=1.0)])
+    lake = replace(lake, adopted_bronze=f"{lake.root}/adopted.parquet")
+    for number in range(2):
+        write_bronze(lake, [order()], f"part-{number}")
+        await_all(start_gold_refresh(spark, lake))
+        forget_last_commit(f"{lake.checkpoint('gold_refresh')}/commits")
+        await_all(start_gold_refresh(spark, lake))
+    assert gold_text(lake, "2025-09-02") == HEADER + "2025-09-02,3,6.0\n"
 
 
 def test_a_refresh_also_follows_replayed_orders(spark, lake, topic):
@@ -191,3 +211,17 @@ def test_a_repair_mends_missed_and_early_runs_and_spares_history(spark, lake):
     repaired = contents(lake.data("gold"))
     assert repair_gold(spark, lake).count() == 0
     assert contents(lake.data("gold")) == repaired
+
+
+def test_a_stray_order_does_not_fill_a_gap_in_older_history(spark, lake):
+    lines = ["2025-08-29,900,2250.0", "2025-08-31,0,"]
+    lake = _with_archive(lake, **{line[:10]: line for line in lines})
+    write_bronze(lake, [order("2025-08-30 10:00"), order("2025-08-31 10:00"), *[order()] * 900])
+    assert rows_of(repair_gold(spark, lake), "date") == [(date(2025, 9, 2),)]
+
+
+def test_only_a_plain_number_is_a_revenue(spark, lake):
+    revenues = {"12d": None, "0x1p3": None, "NaN": None, "Inf": None, "-1.5E2": -150.0, ".5": 0.5}
+    lines = {f"f{n}": f"2025-01-01,{n},{text}" for n, text in enumerate(revenues)}
+    found = rows_of(read_gold(spark, _with_archive(lake, **lines)))
+    assert [row[-1] for row in found] == list(revenues.values())

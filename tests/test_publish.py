@@ -1,7 +1,9 @@
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from tests.support import at, contents, deliver, forget_last_commit, order, rows_of, write_bronze
@@ -9,6 +11,7 @@ from tillflow.config import BadParameter, DayRange
 from tillflow.jobs.bronze import compact_bronze, replay_into_bronze
 from tillflow.jobs.daily import backfill_daily_kpis, run_daily_kpis
 from tillflow.jobs.full_run import ingest_and_publish
+from tillflow.jobs.handover import hand_over
 from tillflow.jobs.minutes import export_minutes, reconcile_silver, run_minute_metrics
 from tillflow.jobs.publish import (
     MinuteSource,
@@ -18,7 +21,7 @@ from tillflow.jobs.publish import (
     query_snapshot,
 )
 from tillflow.lake import Lake
-from tillflow.schemas import BRONZE
+from tillflow.schemas import BRONZE, BRONZE_BY_DAY
 from tillflow.sources.topics import Start
 from tillflow.streaming.ingest import follow_topic, start_bronze_and_silver
 from tillflow.streaming.outputs import await_all
@@ -60,7 +63,7 @@ def test_a_snapshot_has_three_tables_and_two_ordered_extracts(spark, lake):
         assert extract(lake, "daily_kpis.csv") == (
             "date,orders_count,revenue_usd\n2025-09-01,1,8.0\n2025-09-02,2,5.0\n2025-09-03,0,\n"
         )
-    assert spark.table("tillflow.orders").schema == BRONZE
+    assert spark.table("tillflow.orders").schema == BRONZE_BY_DAY
     assert rows_of(snapshot.preview())[0] == (1, date(2025, 9, 1), 1, 8.0)
     assert not list(Path(lake.root).rglob("_staging*"))
 
@@ -129,7 +132,7 @@ def test_a_sample_and_the_full_orders_replace_each_other(spark, lake):
         publish_order_sample(spark, lake, seed=1)
         assert rows_of(spark.table("tillflow.orders"), "sample_weight") == [(20.0,)] * 3
     publish_snapshot(spark, lake, DAY)
-    assert spark.table("tillflow.orders").schema == BRONZE
+    assert spark.table("tillflow.orders").schema == BRONZE_BY_DAY
     assert spark.table("tillflow.orders").count() == 60
 
 
@@ -170,7 +173,7 @@ def test_only_new_orders_are_copied_however_they_reach_bronze(spark, lake, topic
         publish_new_orders(spark, lake)
         assert published_totals(spark) == [1.0, 1.0, 2.0, 4.0, 8.0]
     assert contents(table.path).items() > first_copy.items()
-    assert spark.table("tillflow.orders").schema == BRONZE
+    assert spark.table("tillflow.orders").schema == BRONZE_BY_DAY
 
 
 def test_an_interrupted_copy_of_new_orders_is_unseen_and_then_redone(spark, lake):
@@ -213,3 +216,32 @@ def test_reconciling_some_days_corrects_those_and_keeps_the_others(spark, lake,
         assert published_revenues(spark) == revenues
         assert compared.where("status = 'differs'").count() == 1
     assert rows_of(compared, "bronze_revenue", "status") == [(3.0, "differs"), (4.0, "open")]
+
+
+@pytest.mark.parametrize("incremental", [False, True])
+def test_published_orders_are_pruned_by_day(spark, lake, capsys, incremental):
+    write_bronze(lake, [*ORDERS, order(None)])
+    run_daily_kpis(spark, lake, DAY)
+    publish_snapshot(spark, lake, DAY, incremental=incremental)
+    one_day = spark.table("tillflow.orders").where(f"event_date = '{DAY}'")
+    one_day.explain("formatted")
+    assert "PartitionFilters: [isnotnull(event_date" in capsys.readouterr().out
+    assert (one_day.count(), spark.table("tillflow.orders").count()) == (2, 4)
+
+
+def test_another_tool_reads_a_copy_of_a_snapshot_that_was_published_twice(spark, lake, tmp_path):
+    for number, row in enumerate(ORDERS[:2]):
+        write_bronze(lake, [row], f"part-{number}")
+        run_daily_kpis(spark, lake, DAY)
+        hand_over(publish_snapshot(spark, lake, DAY), f"{tmp_path}/handover")
+    assert "CURRENT" in (tmp_path / "handover" / "README.txt").read_text()
+    for number, folder in enumerate((lake.artifacts, tmp_path / "handover")):
+        copy = shutil.copytree(folder, tmp_path / f"copy-{number}")
+
+        def read(name):
+            live = copy / "tables" / name / (copy / "tables" / name / "CURRENT").read_text()
+            return duckdb.read_parquet(f"{live}/**/*.parquet", hive_partitioning=False)
+
+        assert [read(name).count("*").fetchall() for name in TABLES] == [[(2,)], [(2,)], [(1,)]]
+        assert read("orders").columns == BRONZE.names
+        assert (copy / f"minute_metrics_{DAY}.csv").read_text() == MINUTES_CSV

@@ -63,6 +63,7 @@ def test_a_days_kpis_read_two_columns_of_one_partition(spark, lake, topic, plan_
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(event_ts.*LessThan\(event_ts", plan)
     assert "ReadSchema: struct<total_price:double,event_ts:timestamp>" in plan
     assert "partial_sum" in plan
+    assert "isnull(event_date" not in plan
 
 
 def test_a_lake_that_adopts_compacted_bronze_reads_one_day_of_it(spark, lake, plan_of):
@@ -141,18 +142,18 @@ def test_a_stream_can_be_joined_with_a_list_too_large_to_broadcast(spark, awkwar
         assert_same_rows(stream_city_minute_revenue(spark, awkward), expected)
 
 
-def test_few_changes_are_broadcast_past_the_current_orders(spark, topic, output, plan_of):
+def test_only_changes_are_shuffled_to_the_current_orders(spark, topic, output, plan_of):
     bronze = frame(spark, [order(order_id=f"order {number}") for number in range(20_000)])
     newer, older = order("13:00:00", order_id="order 1"), order("11:00:00", order_id="order 2")
     deliver(topic, newer, newer, older, order(order_id="unseen"))
     await_all(start_current_orders(topic.backlog(), bronze, output))
     table = CurrentOrders(spark, output.path)
-    assert "BroadcastHashJoin LeftAnti" in plan_of(table.read())
     current = rows_of(table.read())
     assert len(current) == 20_001
     assert [row[0] for row in current if row[-1] == "topic"] == ["order 1", "unseen"]
     with default_settings(spark, NO_BROADCASTS):
-        assert "Join" not in plan_of(table.read())
+        merged_side = re.findall(r"^ *:.*", plan_of(table.read()), re.MULTILINE)
+        assert "Scan parquet" in merged_side[-1] and "Exchange" not in "".join(merged_side)
         assert rows_of(table.read()) == current
 
 

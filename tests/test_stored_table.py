@@ -1,3 +1,7 @@
+from dataclasses import replace
+from datetime import timedelta
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
@@ -65,3 +69,19 @@ def test_versions_only_rise(spark, table):
     with pytest.raises(ValueError, match="not after"):
         table.replace(pairs(spark), version=5)
     assert table.live().number == 5
+
+
+def test_a_reader_outlasts_several_replacements(spark, table):
+    table.replace(pairs(spark, (1, "first")))
+    reader = table.read()
+    for number in range(3):
+        table.replace(pairs(spark, (number, "later")))
+    assert rows_of(reader) == [(1, "first")]
+
+
+def test_folders_are_used_again_once_their_readers_have_had_their_time(spark, table):
+    hasty = replace(table, retention=timedelta(seconds=-1))
+    for number in range(5):
+        hasty.replace(pairs(spark, (number, "a")))
+    assert sorted(path.name for path in Path(table.path).glob("copy*")) == ["copy_0", "copy_1"]
+    assert rows_of(table.read()) == [(4, "a")]

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from tillflow.config import BadParameter
 from tillflow.plans.cross_checks import cross_check_sql
 from tillflow.plans.ingest import queries as ingest
 from tillflow.plans.monitors import queries as monitors
-from tillflow.schemas import DAILY_KPIS, MESSAGE, MINUTE_METRICS, STORE
+from tillflow.schemas import DAILY_KPIS, MESSAGE, STORE
+from tillflow.session import shared_folder
 from tillflow.sinks.tables import StoredTable
 from tillflow.sources.layers import stream_bronze
 from tillflow.sources.parquet import read_parquet
@@ -89,6 +91,23 @@ def test_first_arrivals(spark, awkward, messages, output, replay_awkward):
     replay_awkward(lambda: start_first_arrivals(messages, output))
     written = read_parquet(spark, output.path, FIRST_ARRIVALS)
     assert_same_rows(written, expected(awkward, ingest.stream_deduplicated_orders))
+    state = spark.read.format("statestore").load(output.checkpoint).select("key.*", "value.*")
+    assert [kind for _, kind in state.dtypes] == ["string", "bigint"]
+
+
+def test_a_batch_that_runs_again_leaves_its_written_files_alone(topic, messages, output):
+    deliver(topic, order())
+    await_all(start_first_arrivals(messages, output))
+    written = contents(output.path)
+    forget_last_commit(f"{output.checkpoint}/commits")
+    await_all(start_first_arrivals(messages, output))
+    assert contents(output.path) == written
+
+
+def test_state_of_an_older_format_is_refused(messages, output):
+    Path(output.checkpoint, "state").mkdir()
+    with pytest.raises(BadParameter, match="older format"):
+        output.append(windows.closed_minutes(messages))
 
 
 def test_late_order_capture(spark, awkward, messages, output, replay_awkward):
@@ -109,7 +128,9 @@ def test_the_late_limit_outlasts_batches_without_newer_times(spark, topic, messa
 
 def test_store_status(spark, awkward, messages, output, replay_awkward):
     stores = Tables(spark, awkward).stores()
+    scratch = set(Path(shared_folder(spark)).rglob("*"))
     replay_awkward(lambda: live_tables.start_store_status(messages, stores, output))
+    assert set(Path(shared_folder(spark)).rglob("*")) == scratch
     status = StoredTable(spark, output.path, live_tables.STORE_STATUS).read()
     assert_same_rows(status, expected(awkward, monitors.stream_store_status))
 
@@ -160,7 +181,7 @@ def test_live_minutes_count_every_row_once_however_late(spark, lake, output, run
         run_twice(
             lambda: live_tables.start_minute_metrics(stream_bronze(spark, lake.bronze), output)
         )
-    minutes = StoredTable(spark, output.path, MINUTE_METRICS).read()
+    minutes = live_tables.live_minutes(spark, output.path).read()
     assert rows_of(minutes, "minute_start", "revenue") == [
         (at("1969-12-31 23:59"), None),
         (at("12:00:00"), 5.0),
@@ -168,6 +189,27 @@ def test_live_minutes_count_every_row_once_however_late(spark, lake, output, run
     ]
 
 
+def test_a_batch_of_live_minutes_rewrites_only_its_days(spark, lake, output):
+    def ingest(name, *rows):
+        write_bronze(lake, rows, name)
+        await_all(live_tables.start_minute_metrics(stream_bronze(spark, lake.bronze), output))
+        return {path.stem: path.stat().st_mtime_ns for path in Path(output.path).glob("*.parquet")}
+
+    before = ingest("first", order("2025-09-01 08:00"), order())
+    reader = live_tables.live_minutes(spark, output.path).read()
+    after = ingest("second", *(order(f"13:{minute:02}:00") for minute in range(60)))
+    assert [day for day in after if after[day] != before[day]] == ["2025-09-02"]
+    assert len(reader.collect()) in (2, 62)
+
+
+def test_a_message_stamped_far_ahead_costs_no_others_their_count(spark, topic, messages, output):
+    for offset, arrival in enumerate(["2025-12-02 12:00", "12:00:00", "12:00:01", "12:00:02"]):
+        deliver(topic, message(order(), offset, arrival))
+        await_all(live_tables.start_hourly_delays(messages, output))
+    hours = StoredTable(spark, output.path, live_tables.HOURLY_DELAYS).read()
+    assert rows_of(hours, "message_count") == [(1,), (3,)]
+
+
 def test_an_hour_of_delays_grows_over_several_batches(spark, topic, messages, output, run_twice):
     arrival = at("12:30:00")
     for delays in (range(1, 100, 2), range(2, 101, 2)):

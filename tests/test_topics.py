@@ -1,9 +1,10 @@
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, TimestampType
 
 from tests import stand_in_connector
-from tests.support import at, frame, message, order, records, rows_of
+from tests.support import at, frame, message, order, records, rows_of, write_tables
 from tillflow.config import Settings
 from tillflow.operators.messages import encode_orders
+from tillflow.plans.ingest.queries import stream_orders_live_broker
 from tillflow.schemas import MESSAGE, schema_of
 from tillflow.session import default_settings
 from tillflow.sources.layers import read_bronze, read_silver
@@ -59,6 +60,20 @@ def test_orders_sent_through_the_connector_reach_bronze_and_silver(
     assert rows_of(read_silver(spark, lake)) == [(at("10:00:00"), at("10:01:00"), 2.0)]
 
 
+def test_the_running_job_takes_messages_as_they_are_sent_to_the_connector(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tillflow.sources.topics.KAFKA_FORMAT", stand_in_connector.register(spark))
+    topic = KafkaTopic(spark, str(tmp_path / "broker"), "sales")
+    topic.send(encode_orders(frame(spark, [order("09:00:00")])))
+    recorded = [message(order(time), n) for n, time in enumerate(["10:00:00", "10:01:00", None])]
+    tables_dir = write_tables(tmp_path / "tables", order_messages=recorded)
+    layers = stream_orders_live_broker(spark, tables_dir, topic)
+    minutes = rows_of(layers, "minute_start", "bronze_rows")
+    assert minutes == [(None, 1), (at("10:00:00"), 1), (at("10:01:00"), 1)]
+    assert not spark.streams.active
+
+
 def test_a_folder_topic_gives_every_message_its_own_position(spark, topic):
     identical = frame(spark, [message(b"v", key=b"k")] * 50, MESSAGE)
     topic.send(identical)

@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
+from argparse import (
+    ArgumentParser,
+    ArgumentTypeError,
+    BooleanOptionalAction,
+    Namespace,
+    RawDescriptionHelpFormatter,
+)
 from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillflow.config import BadParameter, DayRange, Settings, parse_day
 from tillflow.deployment import MONITORS, REPORTS, TOPIC_REPORTS, Deployment
 from tillflow.functions.times import instant
 from tillflow.jobs import bronze, daily, minutes, publish
 from tillflow.jobs.full_run import ingest_and_publish
+from tillflow.jobs.handover import hand_over
 from tillflow.jobs.send import send_orders
 from tillflow.lake import Lake
 from tillflow.operators.kpis import first_days, totals_by_event_date
 from tillflow.operators.quality import layout_by_day
 from tillflow.plans.index import named_queries, purpose_of
-from tillflow.schemas import PENDING_ORDER
+from tillflow.schemas import PENDING_ORDER, schema_of
 from tillflow.session import build_session
 from tillflow.sinks.parquet import write_parquet
 from tillflow.sources.layers import stream_all_bronze
@@ -54,6 +62,7 @@ def _stream(deployment: Deployment, args: Namespace) -> None:
         pace=_pace(args),
         silver=SilverInput(args.silver_source, args.max_clock_lead),
         few_files=args.few_files,
+        added_fields=schema_of(**{name: DataType.fromDDL(kind) for name, kind in args.add_field}),
         kafka_options=dict(args.kafka_option),
     )
 
@@ -140,6 +149,8 @@ def _publish(deployment: Deployment, args: Namespace) -> DataFrame:
     """Publish the three tables and two extracts, and show the first ten days."""
     spark, lake, source = deployment.spark, deployment.lake, args.minute_source
     snapshot = publish.publish_snapshot(spark, lake, args.day, source, incremental=args.incremental)
+    if args.hand_over:
+        hand_over(snapshot, args.hand_over)
     return snapshot.preview()
 
 
@@ -267,7 +278,11 @@ def _layer_arguments() -> ArgumentParser:
     layers = ArgumentParser(add_help=False, parents=[_clock_argument()])
     add = layers.add_argument
     add("--silver-source", choices=list(SilverSource), default=SilverSource.TOPIC)
-    add("--few-files", action="store_true", help="gather each batch of bronze by day")
+    add(
+        "--few-files",
+        action=BooleanOptionalAction,
+        help="gather each batch of bronze by day; default: only if the stream keeps running",
+    )
     return layers
 
 
@@ -310,12 +325,19 @@ def build_parser() -> ArgumentParser:
         return added
 
     command(_send).add_argument("pending", help="the pending orders, as Parquet")
-    command(_stream, streaming, _start_argument(Start.LATEST), layers)
+    command(_stream, streaming, _start_argument(Start.LATEST), layers).add_argument(
+        "--add-field",
+        type=_option,
+        action="append",
+        default=[],
+        metavar="NAME=TYPE",
+        help="a further field of the messages to keep in bronze, such as channel=string",
+    )
     command(_daily_kpis, one_day)
     sources = publish.MinuteSource
-    command(_publish, one_day, incremental).add_argument(
-        "--minute-source", choices=list(sources), default=sources.SILVER_OR_BRONZE
-    )
+    add = command(_publish, one_day, incremental).add_argument
+    add("--minute-source", choices=list(sources), default=sources.SILVER_OR_BRONZE)
+    add("--hand-over", metavar="FOLDER", help="also copy the snapshot there, for other tools")
     command(_run, one_day, _start_argument(Start.EARLIEST), layers, incremental)
     command(_sql).add_argument("statement")
     backfill = command(_backfill)

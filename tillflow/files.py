@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -51,6 +52,13 @@ def numbers_in(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in names_in(spark, folder, prefix))
 
 
+def times_written(spark: SparkSession, pattern: str) -> dict[str, float]:
+    """The qualified path of each match, and when it was last written in seconds since 1970."""
+    file_system, location = _locate(spark, pattern)
+    found = file_system.globStatus(location) or []
+    return {entry.getPath().toString(): entry.getModificationTime() / 1000 for entry in found}
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -92,6 +100,8 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
 
 def move_file_over(spark: SparkSession, source: str, target: str) -> None:
     """Put the file ``source`` in the place of ``target`` with a single rename."""
+    if not exists(spark, target):
+        return move_folder(spark, source, target)
     hadoop = spark._jvm.org.apache.hadoop.fs
     origin, destination = (hadoop.Path(qualified(spark, path)) for path in (source, target))
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
@@ -100,6 +110,13 @@ def move_file_over(spark: SparkSession, source: str, target: str) -> None:
     context.rename(origin, destination, options)
 
 
+def replace_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give the file ``path`` new content, so that readers get all of the old or all of the new."""
+    with staging_folder(spark, posixpath.dirname(path)) as staging:
+        write_new_file(spark, f"{staging}/content", content)
+        move_file_over(spark, f"{staging}/content", path)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder in ``parent`` that Spark's readers don't see, and remove it afterwards."""

@@ -20,14 +20,16 @@ from tillflow.operators.messages import decode_orders
 from tillflow.operators.repeats import latest_versions, orders_missing_from
 from tillflow.operators.sketches import daily_order_sketches
 from tillflow.schemas import BRONZE, MESSAGE, POSITION, schema_of
-from tillflow.session import run_together
+from tillflow.session import default_settings
 from tillflow.sinks.deliveries import DeliveryFolder
-from tillflow.sinks.parquet import store, write_parquet
+from tillflow.sinks.parquet import materialize, store, write_parquet
 from tillflow.sinks.tables import StoredTable
 from tillflow.sources.layers import read_bronze
 from tillflow.sources.parquet import read_parquet
 
-REJECTED = schema_of(BRONZE, reject_reason=StringType())
+_VALID = "valid"
+# Spares each task sorting its rows by verdict.
+_WRITER_FOR_EACH_VERDICT = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 class Validated(NamedTuple):
@@ -36,16 +38,18 @@ class Validated(NamedTuple):
 
 
 def validate_bronze(spark: SparkSession, lake: Lake) -> Validated:
-    """Write bronze's valid orders, and the others with their reason to a quarantine."""
-    judged = read_bronze(spark, lake).withColumn("reject_reason", reject_reason())
-    is_valid = F.isnull("reject_reason")
-    valid, rejected = lake.data("curated/valid_orders"), lake.data("quarantine/rejected_orders")
-    run_together(
-        spark,
-        lambda: write_parquet(judged.where(is_valid).select(*BRONZE.names), valid),
-        lambda: write_parquet(judged.where(~is_valid), rejected),
-    )
-    return Validated(read_parquet(spark, valid, BRONZE), read_parquet(spark, rejected, REJECTED))
+    """Write bronze's valid orders, and the others with their reason to a quarantine, in one scan.
+
+    The subfolder ``verdict=valid`` has the former. The quarantine is one subfolder for each reason.
+    """
+    verdict = F.coalesce(reject_reason(), F.lit(_VALID))
+    judged = read_bronze(spark, lake).withColumn("verdict", verdict)
+    with default_settings(spark, _WRITER_FOR_EACH_VERDICT):
+        write_parquet(judged, lake.validated_orders, ["verdict"])
+    written = read_parquet(spark, lake.validated_orders, schema_of(BRONZE, verdict=StringType()))
+    is_valid = F.col("verdict") == _VALID
+    rejected = written.where(~is_valid).withColumnRenamed("verdict", "reject_reason")
+    return Validated(written.where(is_valid).drop("verdict"), rejected)
 
 
 def deduplicate_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -67,8 +71,8 @@ def compact_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
 
     # Unlike a repartition, a rebalance splits a day that is too large for one task and one file.
     arranged = orders.hint("rebalance", "event_date").sortWithinPartitions("event_date", "event_ts")
-    table = StoredTable(spark, lake.compacted_bronze, orders.schema)
-    table.replace(arranged, partition_by=["event_date"], verify=check_complete)
+    table = StoredTable(spark, lake.compacted_bronze, orders.schema, partition_by=["event_date"])
+    table.replace(arranged, verify=check_complete)
     return table.read()
 
 
@@ -92,11 +96,14 @@ def replay_into_bronze(spark: SparkSession, lake: Lake, messages: DataFrame) ->
     Messages without an order id can't be matched against bronze. They go to a side folder, raw and
     once each.
     """
+    has_no_id = F.isnull("order_id")
+    raw = {name: F.when(has_no_id, F.col(name)) for name in ("msg_key", "msg_value")}
+    decoded = materialize(decode_orders(messages, keep=MESSAGE.names).withColumns(raw), "decoded")
     added = DeliveryFolder(spark, lake.replayed_bronze).add(
-        with_event_date(orders_missing_from(read_bronze(spark, lake), messages)), ["event_date"]
+        with_event_date(orders_missing_from(read_bronze(spark, lake), decoded)), ["event_date"]
     )
     side_folder = lake.data("quarantine/unidentified_messages")
-    unidentified = decode_orders(messages, ["order_id"], MESSAGE.names).where(F.isnull("order_id"))
+    unidentified = decoded.where(has_no_id)
     if files.exists(spark, side_folder):
         set_aside = read_parquet(spark, side_folder, POSITION)
         unidentified = unidentified.join(set_aside, POSITION.names, "left_anti")

@@ -17,18 +17,18 @@ from tillflow.config import DayRange, parse_day
 from tillflow.functions.money import sum_dollars
 from tillflow.functions.times import utc_day, within_days
 from tillflow.lake import Lake
-from tillflow.operators.kpis import first_days, minute_revenue
-from tillflow.operators.sampling import sample_by_store
-from tillflow.schemas import BRONZE, DAILY_KPIS, MINUTE_METRICS, schema_of
+from tillflow.operators.kpis import first_days, minute_revenue, with_event_date
+from tillflow.operators.sampling import sample_by_store, with_row_keys
+from tillflow.schemas import BRONZE, BRONZE_BY_DAY, DAILY_KPIS, MINUTE_METRICS, schema_of
 from tillflow.session import run_together
 from tillflow.sinks.extracts import read_extract, write_extract
 from tillflow.sinks.tables import StoredTable, published_table
 from tillflow.sources.gold import read_gold
 from tillflow.sources.layers import (
     bronze_folders,
+    has_day_partitions,
     read_bronze,
     read_bronze_days,
-    read_bronze_with_row_keys,
     read_silver,
     stream_all_bronze,
 )
@@ -37,7 +37,7 @@ from tillflow.streaming.outputs import Output, await_all
 
 logger = logging.getLogger(__name__)
 
-TABLES = {"orders": BRONZE, "minute_metrics": MINUTE_METRICS, "daily_kpis": DAILY_KPIS}
+TABLES = {"orders": BRONZE_BY_DAY, "minute_metrics": MINUTE_METRICS, "daily_kpis": DAILY_KPIS}
 
 
 class MinuteSource(StrEnum):
@@ -124,7 +124,7 @@ def publish_snapshot(
     Raises ``FileNotFoundError``, before writing anything, if bronze or gold is missing.
     """
     day, minute_source = parse_day(day), MinuteSource(minute_source)
-    bronze_folders(spark, lake)
+    is_by_day = all(has_day_partitions(spark, folder) for folder in bronze_folders(spark, lake))
     gold = read_gold(spark, lake)
     snapshot = Snapshot.of(spark, lake, day)
 
@@ -132,7 +132,9 @@ def publish_snapshot(
         if incremental:
             publish_new_orders(spark, lake)
         else:
-            snapshot.orders.replace(read_bronze(spark, lake))
+            orders = with_event_date(read_bronze(spark, lake))
+            # Orders that aren't stored by day would leave a file for every task and day.
+            snapshot.orders.replace(orders if is_by_day else orders.hint("rebalance", "event_date"))
 
     def publish_minutes() -> None:
         table = snapshot.minute_metrics
@@ -157,9 +159,9 @@ def publish_new_orders(spark: SparkSession, lake: Lake) -> StoredTable:
     orders in old days. Readers see all of a call's orders at once or none of them.
     """
     checkpoint = lake.checkpoint("published_orders")
-    orders = stream_all_bronze(spark, lake, checkpoint)
-    table = published_table(spark, lake, "orders", BRONZE)
-    await_all(Output(table.growing_folder, checkpoint).append(orders))
+    orders = with_event_date(stream_all_bronze(spark, lake, checkpoint))
+    table = published_table(spark, lake, "orders", BRONZE_BY_DAY)
+    await_all(Output(table.growing_folder, checkpoint).append(orders, table.partition_by))
     table.go_live(table.growing_folder)
     return table
 
@@ -202,7 +204,7 @@ def publish_daily_kpis(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def publish_order_sample(spark: SparkSession, lake: Lake, seed: int, one_in: int = 20) -> DataFrame:
     """Publish a weighted sample as ``orders``, if bronze is too large to share, and return it."""
-    sample = sample_by_store(read_bronze_with_row_keys(spark, lake), seed, one_in)
+    sample = sample_by_store(with_row_keys(read_bronze(spark, lake)), seed, one_in)
     table = published_table(spark, lake, "orders", schema_of(BRONZE, sample_weight=DoubleType()))
     table.replace(sample)
     return table.read()

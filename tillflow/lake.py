@@ -49,6 +49,10 @@ class Lake:
     def compacted_bronze(self) -> str:
         return self.data("curated/orders_by_day")
 
+    @property
+    def validated_orders(self) -> str:
+        return self.data("curated/validated_orders")
+
     @property
     def silver(self) -> str:
         return self.data("silver/minute_metrics")
@@ -56,16 +60,21 @@ class Lake:
     def gold(self, day: date | str) -> str:
         return f"{self.root}/{GOLD_PREFIX}{day}"
 
+    @property
+    def artifacts(self) -> str:
+        """The published snapshot."""
+        return f"{self.root}/artifacts"
+
     @property
     def tables(self) -> str:
-        return f"{self.root}/artifacts/tables"
+        return f"{self.artifacts}/tables"
 
     def table(self, name: str) -> str:
         return f"{self.tables}/{name}"
 
     @property
     def daily_extract(self) -> str:
-        return f"{self.root}/artifacts/daily_kpis.csv"
+        return f"{self.artifacts}/daily_kpis.csv"
 
     def minute_extract(self, day: date) -> str:
-        return f"{self.root}/artifacts/minute_metrics_{day}.csv"
+        return f"{self.artifacts}/minute_metrics_{day}.csv"

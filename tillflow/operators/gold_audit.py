@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import cents
-from tillflow.operators.kpis import daily_kpis, latest_gold
+from tillflow.operators.kpis import daily_kpis, is_trading_day, latest_gold
+from tillflow.sinks.parquet import materialize
 
 # The days for which a rerun of the daily job can only improve gold.
 REPAIRABLE = ("missing", "stale")
@@ -23,7 +24,12 @@ def audit_days(lines: DataFrame, orders: DataFrame) -> DataFrame:
     - ``stale``: gold has fewer orders than bronze, or as many and another revenue.
     - ``history``: gold counts orders that bronze doesn't hold, so bronze can't correct it.
     - ``unknown``: neither has the day.
+
+    Before its first trading day, bronze has only stray orders from wrong clocks. Those days are
+    never ``missing`` or ``stale``.
     """
+    fresh = materialize(daily_kpis(orders), "bronze-days")
+    first_trading_day = fresh.where(is_trading_day(fresh)).agg(F.min("date")).scalar()
     gold = latest_gold(lines, count_as="gold_lines").withColumnsRenamed(
         {"orders_count": "gold_orders", "revenue_usd": "gold_revenue_usd"}
     )
@@ -31,15 +37,16 @@ def audit_days(lines: DataFrame, orders: DataFrame) -> DataFrame:
     calendar = span.select(F.explode("days").alias("date"))
     in_gold, in_bronze = F.col("gold_orders"), F.col("orders_count")
     same_revenue = cents("gold_revenue_usd").eqNullSafe(cents("revenue_usd"))
+    is_held = (in_bronze > 0) & (F.col("date") >= first_trading_day)
     status = (
-        F.when(F.col("gold_lines") == 0, F.when(in_bronze > 0, "missing").otherwise("unknown"))
+        F.when(F.col("gold_lines") == 0, F.when(is_held, "missing").otherwise("unknown"))
         .when((in_gold == in_bronze) & same_revenue, "current")
-        .when((in_gold > in_bronze) | (in_bronze == 0), "history")
+        .when((in_gold > in_bronze) | ~is_held, "history")
         .otherwise("stale")
     )
     return (
         calendar.join(gold, "date", "left")
-        .join(daily_kpis(orders), "date", "full")
+        .join(fresh, "date", "full")
         .fillna(0, ["gold_lines", "orders_count"])
         .withColumn("status", status)
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions import hash_of
 from tillflow.operators.kpis import totals_by_event_date
-from tillflow.operators.messages import decode_orders
 from tillflow.operators.ranking import keep_greatest, keep_least
 from tillflow.schemas import ARRIVAL, BRONZE
 
@@ -50,10 +50,10 @@ def kpis_net_of_repeats(orders: DataFrame) -> DataFrame:
 def resends_by_store(orders: DataFrame) -> DataFrame:
     """How many of its orders each store sent again, and how many of those it changed on the way.
 
-    Exact copies point to a till that retries; a changed quantity, total or time points to staff
-    correcting orders. ``surplus_rows`` are the rows beyond one for each order.
+    Exact copies point to a till that retries; a changed product, price, quantity, total or time
+    points to staff correcting orders. ``surplus_rows`` are the rows beyond one for each order.
     """
-    version = F.xxhash64("quantity", "total_price", "event_ts")
+    version = hash_of("product_id", "unit_price", "quantity", "total_price", "event_ts")
     copies = F.col("copies")
     return (
         identified(orders)
@@ -70,9 +70,9 @@ def resends_by_store(orders: DataFrame) -> DataFrame:
     )
 
 
-def orders_missing_from(bronze: DataFrame, messages: DataFrame) -> DataFrame:
-    """The orders on the topic that bronze lacks, each as its first message has it."""
-    arrivals = identified(decode_orders(messages, keep=ARRIVAL.names))
+def orders_missing_from(bronze: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The orders in decoded messages that bronze lacks, each as its first message has it."""
+    arrivals = identified(decoded).select(*ARRIVAL.names, *BRONZE.names)
     # With one row for each id on both sides the join has no hot key, and it reuses their shuffles.
     first_arrivals = keep_least(arrivals, ["order_id"], ARRIVAL.names)
     known = identified(bronze).select("order_id").distinct()

@@ -6,12 +6,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.config import BadParameter
+from tillflow.functions import hash_of
 from tillflow.operators.lookups import look_up
 from tillflow.sinks.parquet import materialize
 
 _LOT_BITS = 62
 
 
+def with_row_keys(rows: DataFrame, copies_per_task: int = 100_000) -> DataFrame:
+    """``rows`` with a ``row_key`` that tells even identical ones apart.
+
+    The key is a hash of a row's values and its number among its copies, so it doesn't depend on
+    files or their order. Copies are counted and then made anew, a great many by several tasks.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    is_crowd = F.col("copies") > copies_per_task
+    firsts = F.explode(F.sequence(F.lit(1), "copies", F.lit(copies_per_task)))
+    crowds = counted.where(is_crowd).withColumn("first", firsts)
+    crowds = crowds.repartition(rows.sparkSession.sparkContext.defaultParallelism, *crowds.columns)
+    lots = counted.where(~is_crowd).withColumn("first", F.lit(1)).union(crowds)
+    last = F.least("copies", F.col("first") + (copies_per_task - 1))
+    numbered = lots.withColumn("copy", F.explode(F.sequence("first", last)))
+    return numbered.select(*rows.columns, hash_of(*rows.columns, "copy").alias("row_key"))
+
+
 def sample_by_store(orders: DataFrame, seed: int, one_in: int = 20) -> DataFrame:
     """Draw ``n / one_in`` rows, rounded up, from each store's ``n``, with their ``sample_weight``.
 

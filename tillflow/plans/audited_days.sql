@@ -13,6 +13,13 @@ fresh AS (
     WHERE event_ts IS NOT NULL
     GROUP BY event_date
 ),
+held AS (
+    SELECT date FROM fresh
+    WHERE date >= (
+        SELECT min(date) FROM fresh
+        WHERE 10 * orders >= (SELECT sum(orders * orders) / sum(orders) FROM fresh)
+    )
+),
 days AS (
     SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM gold
     UNION
@@ -20,10 +27,10 @@ days AS (
 )
 SELECT date, gold_orders, gold_revenue_usd, coalesce(line_count, 0) AS gold_lines,
        coalesce(orders, 0) AS orders_count, revenue_usd,
-       CASE WHEN line_count IS NULL THEN if(orders IS NULL, 'unknown', 'missing')
+       CASE WHEN line_count IS NULL THEN if(date IN (FROM held), 'missing', 'unknown')
             WHEN gold_orders = orders_count
                  AND round(gold_revenue_usd, 2) IS NOT DISTINCT FROM revenue_usd THEN 'current'
-            WHEN orders IS NULL OR gold_orders > orders THEN 'history'
+            WHEN date NOT IN (FROM held) OR gold_orders > orders THEN 'history'
             ELSE 'stale' END AS status
 FROM days
 LEFT JOIN gold USING (date)

@@ -8,14 +8,14 @@ from tillflow.jobs import daily
 from tillflow.jobs.minutes import run_minute_metrics
 from tillflow.operators.kpis import daily_kpis
 from tillflow.plans.workspace import REPORT_DAY, lake_over, new_output
-from tillflow.schemas import DAILY_KPIS, MINUTE_METRICS
+from tillflow.schemas import DAILY_KPIS
 from tillflow.sinks.tables import StoredTable
 from tillflow.sources.gold import read_gold
 from tillflow.sources.layers import stream_all_bronze
 from tillflow.sources.tables import Tables
 from tillflow.streaming.gold_refresh import last_refresh, start_gold_refresh
 from tillflow.streaming.ingest import start_bronze
-from tillflow.streaming.live_tables import start_daily_kpis, start_minute_metrics
+from tillflow.streaming.live_tables import live_minutes, start_daily_kpis, start_minute_metrics
 from tillflow.streaming.outputs import Output, await_all
 from tillflow.streaming.replay import replay_bronze
 
@@ -86,4 +86,4 @@ def stream_minute_metrics_upsert(spark: SparkSession, tables_dir: str) -> DataFr
     await_all(start_minute_metrics(orders, output))
     await_all(start_bronze(Tables(spark, tables_dir).message_backlog(), lake))
     await_all(start_minute_metrics(orders, output))
-    return StoredTable(spark, output.path, MINUTE_METRICS).read()
+    return live_minutes(spark, output.path).read()

@@ -6,7 +6,8 @@ WITH lines AS (
 )
 SELECT try_cast(split_part(line, ',', 1) AS DATE) AS date,
        try_cast(split_part(line, ',', 2) AS BIGINT) AS orders_count,
-       try_cast(split_part(line, ',', 3) AS DOUBLE) AS revenue_usd,
+       CASE WHEN split_part(line, ',', 3) SIMILAR TO '[-+.eE0-9 ]+'
+            THEN try_cast(split_part(line, ',', 3) AS DOUBLE) END AS revenue_usd,
        file_path, modified_at, line_no
 FROM lines
 WHERE line_no > 1 AND split_part(line, ',', 1) SIMILAR TO '\d{4}-\d\d-\d\d' AND date IS NOT NULL

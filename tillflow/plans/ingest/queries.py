@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillflow.config import Settings
 from tillflow.functions.times import MINUTE, floor_time, instant, shift_time
@@ -15,11 +16,11 @@ from tillflow.lake import Lake
 from tillflow.operators.kpis import totals_by_event_date
 from tillflow.operators.messages import decode_orders
 from tillflow.plans.workspace import empty_lake, empty_topic, lake_over, new_output
-from tillflow.schemas import POSITION
-from tillflow.sources.layers import read_bronze, read_silver
+from tillflow.schemas import POSITION, schema_of
+from tillflow.sources.layers import read_bronze, read_silver, read_upgraded_bronze
 from tillflow.sources.parquet import read_parquet
 from tillflow.sources.tables import Tables
-from tillflow.sources.topics import FOLDER_SCHEME, Start
+from tillflow.sources.topics import FOLDER_SCHEME, Start, Topic
 from tillflow.streaming import ingest, validation
 from tillflow.streaming.current_orders import CurrentOrders, start_current_orders
 from tillflow.streaming.first_arrivals import FIRST_ARRIVALS, start_first_arrivals
@@ -57,19 +58,27 @@ def stream_orders_to_bronze_and_silver(spark: SparkSession, tables_dir: str) ->
     return _layers_by_minute(spark, lake)
 
 
-def stream_orders_live_broker(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_orders_live_broker(
+    spark: SparkSession, tables_dir: str, topic: Topic | None = None
+) -> DataFrame:
     """Keep the streaming job running while messages arrive; return both layers minute by minute.
 
-    The queries start once, as in a deployment, on a topic that is still empty. A folder stands in
-    for the broker and receives the recording day by day; ``run_order_stream`` does the same
-    against Kafka.
+    The job joins ``topic`` at its newest position and takes batches as fast as it can. The recorded
+    messages are then sent to that topic, and the job stops once it has caught up. Give it a
+    ``KafkaTopic`` that nothing else uses to try a broker; by default the topic is a new folder.
     """
-    lake, topic = empty_lake(spark), empty_topic(spark)
+    lake, topic = empty_lake(spark), topic or empty_topic(spark)
     queries = ingest.start_bronze_and_silver(ingest.follow_topic(topic, lake), lake, LIVE)
+
+    def catch_up() -> None:
+        for query in queries:
+            query.processAllAvailable()
+
     with stopped_on_failure(*queries):
-        for _ in replay_by_day(Tables(spark, tables_dir).messages(), topic):
-            for query in queries:
-                query.processAllAvailable()
+        # A query fixes its starting position in its first trigger, which must precede the sending.
+        catch_up()
+        topic.send(Tables(spark, tables_dir).messages())
+        catch_up()
     for query in queries:
         query.stop()
     return _layers_by_minute(spark, lake)
@@ -84,16 +93,36 @@ def stream_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bronze(spark, lake)
 
 
+def stream_bronze_schema_upgrade(
+    spark: SparkSession,
+    tables_dir: str,
+    field_name: str = "channel",
+    field_type: str = "string",
+    upgraded_at: datetime = datetime(2025, 9, 4, tzinfo=UTC),
+) -> DataFrame:
+    """Restart the bronze stream with one more field, on the same checkpoint; return all of bronze."""
+    lake, topic = empty_lake(spark), empty_topic(spark)
+    added = schema_of(**{field_name: DataType.fromDDL(field_type)})
+    messages = ingest.follow_topic(topic, lake, Start.EARLIEST)
+    phase = (F.col("broker_ts") >= instant(upgraded_at)).cast("int")
+    for is_upgraded in replay(Tables(spark, tables_dir).messages(), topic, phase, parts=range(2)):
+        fields = added if is_upgraded else schema_of()
+        await_all(ingest.start_bronze(messages, lake, added_fields=fields))
+    return read_upgraded_bronze(spark, lake, added)
+
+
 def stream_silver_with_late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build silver with a restart for each day's messages, of which some are late; return it."""
-    return _silver_day_by_day(spark, tables_dir, ingest.FROM_TOPIC)
+    return _silver_day_by_day(Tables(spark, tables_dir).messages(), ingest.FROM_TOPIC)
 
 
 def stream_silver_with_clock_guard(
     spark: SparkSession, tables_dir: str, max_clock_lead: timedelta = MINUTE
 ) -> DataFrame:
     """Build silver day by day, without letting tills with fast clocks close minutes; return it."""
-    return _silver_day_by_day(spark, tables_dir, ingest.SilverInput(max_clock_lead=max_clock_lead))
+    tables = Tables(spark, tables_dir)
+    recording = tables.messages().union(tables.fast_clock_messages())
+    return _silver_day_by_day(recording, ingest.SilverInput(max_clock_lead=max_clock_lead))
 
 
 def stream_silver_with_open_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,12 +193,11 @@ def replay_topic_into_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_into_bronze(spark, lake_over(spark, tables_dir), messages)
 
 
-def _silver_day_by_day(
-    spark: SparkSession, tables_dir: str, silver: ingest.SilverInput
-) -> DataFrame:
+def _silver_day_by_day(recording: DataFrame, silver: ingest.SilverInput) -> DataFrame:
+    spark = recording.sparkSession
     lake, topic = empty_lake(spark), empty_topic(spark)
     messages = ingest.follow_topic(topic, lake, Start.EARLIEST)
-    for _ in replay_by_day(Tables(spark, tables_dir).messages(), topic):
+    for _ in replay_by_day(recording, topic):
         await_all(ingest.start_silver(messages, lake, silver=silver))
     return read_silver(spark, lake)
 

@@ -1,7 +1 @@
-SELECT minute_start, minute_end, count(*) AS bronze_rows,
-       bool_or(minute_end <= watermark AND NOT is_late) AS in_silver,
-       (sum(amount) FILTER (minute_end <= watermark AND NOT is_late))::DOUBLE AS revenue
-FROM {{delivered_daily}}
-GROUP BY minute_start, minute_end
-UNION ALL
-SELECT NULL, NULL, count(*), false, NULL FROM {{decoded}} WHERE event_ts IS NULL HAVING count(*) > 0
+SELECT * FROM {{layers_by_minute}}

@@ -1,4 +1,7 @@
-WITH plausible AS (
+WITH order_messages AS (
+    SELECT * FROM main.order_messages UNION ALL BY NAME SELECT * FROM fast_clock_messages
+),
+plausible AS (
     SELECT minute_start, minute_end, amount,
            max(event_ts) OVER earlier - INTERVAL 5 MINUTE AS late_limit,
            max(event_ts) OVER () - INTERVAL 5 MINUTE AS last_limit

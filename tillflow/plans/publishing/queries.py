@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillflow import files
 from tillflow.config import DayRange
+from tillflow.functions.money import sum_dollars
+from tillflow.functions.times import utc_day
 from tillflow.jobs import minutes, publish
 from tillflow.jobs.full_run import ingest_and_publish
+from tillflow.jobs.handover import hand_over
 from tillflow.operators.kpis import first_days, totals_by_event_date
 from tillflow.plans.workspace import REPORT_DAY, empty_lake, empty_topic, lake_over
+from tillflow.session import scratch_folder
 from tillflow.sources.gold import gold_lines
 from tillflow.sources.tables import Tables
 from tillflow.sources.topics import Start
@@ -36,6 +44,33 @@ def publish_snapshot(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY
     return publish.publish_snapshot(spark, lake_over(spark, tables_dir), day).summary()
 
 
+def publish_standalone_snapshot(
+    spark: SparkSession, tables_dir: str, day: str = REPORT_DAY
+) -> DataFrame:
+    """Publish, ingest the topic, publish again, hand over a copy; return the copy's tables by day.
+
+    The copy is read as an outsider would: by each table's pointer, as plain Parquet.
+    """
+    lake, copy = lake_over(spark, tables_dir), scratch_folder(spark, "handover")
+    publish.publish_snapshot(spark, lake, day)
+    await_all(start_bronze(Tables(spark, tables_dir).message_backlog(), lake))
+    hand_over(publish.publish_snapshot(spark, lake, day), copy)
+    figures = {
+        "orders": (utc_day("event_ts"), sum_dollars()),
+        "minute_metrics": (utc_day("minute_start"), sum_dollars("revenue")),
+        "daily_kpis": (F.col("date"), F.sum("revenue_usd")),
+    }
+
+    def by_day(name: str) -> DataFrame:
+        live = files.read_small_file(spark, f"{copy}/tables/{name}/CURRENT").decode()
+        rows = spark.read.schema(publish.TABLES[name]).parquet(f"{copy}/tables/{name}/{live}")
+        row_day, revenue = figures[name]
+        days = rows.groupBy(F.lit(name).alias("table_name"), row_day.alias("day"))
+        return days.agg(F.count("*").alias("row_count"), revenue.alias("revenue"))
+
+    return reduce(DataFrame.union, map(by_day, figures))
+
+
 def publish_minutes_of_day(
     spark: SparkSession, tables_dir: str, day: str = REPORT_DAY
 ) -> DataFrame:

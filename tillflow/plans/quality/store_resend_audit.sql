@@ -5,7 +5,7 @@ SELECT store_id, count(*) AS distinct_orders,
        max(copies) AS most_copies
 FROM (
     SELECT store_id, count(*) AS copies,
-           count(DISTINCT (quantity, total_price, event_ts)) AS versions
+           count(DISTINCT (product_id, unit_price, quantity, total_price, event_ts)) AS versions
     FROM bronze_orders
     WHERE order_id IS NOT NULL
     GROUP BY store_id, order_id

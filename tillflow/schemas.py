@@ -20,6 +20,8 @@ def schema_of(*parts: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+NO_FIELDS = schema_of()
+
 # The fields of an order's JSON message, in the order that they are sent.
 ORDER = schema_of(
     order_id=StringType(),
@@ -45,6 +47,7 @@ ARRIVAL = schema_of(schema_of(broker_ts=TimestampType()), POSITION)
 MESSAGE = schema_of(ARRIVAL, msg_key=BinaryType(), msg_value=BinaryType())
 
 BRONZE = schema_of(ORDER, event_ts=TimestampType())
+BRONZE_BY_DAY = schema_of(BRONZE, event_date=DateType())
 MINUTE_METRICS = schema_of(
     minute_start=TimestampType(), minute_end=TimestampType(), revenue=DoubleType()
 )

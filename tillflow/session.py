@@ -95,6 +95,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the block. Unlike a checkpoint this leaves nothing behind in each batch."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Run independent Spark actions side by side, so small ones fill the gaps that big ones leave.
 

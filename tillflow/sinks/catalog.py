@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillflow import files
+from tillflow.functions import quoted_name
 from tillflow.lake import Lake
+from tillflow.session import overridden_settings
 
-
-def _quoted_name(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+# A table created like this finds its partitions in its folder, so one step can give it another.
+_PARTITIONS_FROM_FOLDER = {"spark.sql.hive.manageFilesourcePartitions": "false"}
 
 
 def quoted_location(location: str) -> str:
@@ -20,13 +25,25 @@ def quoted_location(location: str) -> str:
 
 def table_name(spark: SparkSession, lake: Lake, table: str) -> str:
     """The full SQL name of ``table`` in the lake's database, which is created if need be."""
-    database = _quoted_name(lake.database)
+    database = quoted_name(lake.database)
     location = quoted_location(files.qualified(spark, lake.tables))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
-    return f"{database}.{_quoted_name(table)}"
+    return f"{database}.{quoted_name(table)}"
+
+
+@contextmanager
+def short_lived_name(spark: SparkSession) -> Iterator[str]:
+    """An unused name for an external table, for what Spark does only by way of the catalog."""
+    name = f"tillflow_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def point_table_at(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
+def point_table_at(
+    spark: SparkSession, name: str, folder: str, schema: StructType, partition_by: Sequence[str]
+) -> None:
     """Make the table ``name`` show a Parquet folder, in one step unless its columns change.
 
     A managed table or a view of that name belongs to someone else, and is refused.
@@ -39,5 +56,8 @@ def point_table_at(spark: SparkSession, name: str, folder: str, schema: StructTy
             spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             return
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-    columns = schema.toDDL()
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
+    definition = f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet"
+    if partition_by:
+        definition += f" PARTITIONED BY ({', '.join(partition_by)})"
+    with overridden_settings(spark, _PARTITIONS_FROM_FOLDER if partition_by else {}):
+        spark.sql(f"{definition} LOCATION {location}")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import MAXYEAR, MINYEAR, date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import files
@@ -15,16 +16,25 @@ from tillflow.lake import Lake
 from tillflow.schemas import GOLD
 from tillflow.sinks.catalog import quoted_location, table_name
 
+logger = logging.getLogger(__name__)
+
 
 def as_gold(kpis: DataFrame) -> DataFrame:
     """Daily KPIs with the day as text, as gold holds it."""
     return kpis.withColumn("date", F.col("date").cast("string"))
 
 
+def is_gold_day() -> Column:
+    """Whether ``date`` can be written YYYY-MM-DD, as gold's folders and lines need it."""
+    return F.year("date").between(MINYEAR, MAXYEAR)
+
+
 def gold_days(days: DataFrame) -> list[date]:
-    """The ``date`` of each row of a table of days, if it can be written YYYY-MM-DD, in order."""
-    writable = days.select("date").where(F.year("date").between(MINYEAR, MAXYEAR))
-    return sorted(day for (day,) in writable.collect())
+    """The ``date`` of each row of a table of days, in order. Those gold can't hold are reported."""
+    found = as_gold(days.select("date", is_gold_day())).collect()
+    if beyond := sorted(text for text, is_writable in found if not is_writable):
+        logger.warning("gold can't hold these days, which stay in bronze: %s", ", ".join(beyond))
+    return sorted(date.fromisoformat(text) for text, is_writable in found if is_writable)
 
 
 def write_gold_day(kpis: DataFrame, lake: Lake, day: date) -> None:
@@ -45,7 +55,7 @@ def write_gold_days(kpis: DataFrame, lake: Lake, days: Sequence[date]) -> None:
     partitions = " ".join(
         f"PARTITION (day = '{day}') LOCATION {quoted_location(lake.gold(day))}" for day in days
     )
-    rows = as_gold(kpis).select(*GOLD.names, F.col("date").alias("day"))
+    rows = as_gold(kpis.where(is_gold_day())).select(*GOLD.names, F.col("date").alias("day"))
     tasks = min(len(days), spark.sparkContext.defaultParallelism)
     with files.staging_folder(spark, lake.data("gold")) as staging:
         spark.sql(

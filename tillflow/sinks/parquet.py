@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillflow import files
 from tillflow.session import PARQUET_DEFAULTS, default_settings, scratch_folder
 from tillflow.sources.parquet import read_parquet
 
@@ -19,6 +21,18 @@ def write_parquet(
         writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
 
 
+def write_once(rows: DataFrame, path: str) -> None:
+    """Let the folder ``path`` appear whole, unless an earlier attempt has got that far.
+
+    ``rows`` is computed either way, since a stream only commits the state that it has worked out.
+    """
+    spark = rows.sparkSession
+    with files.staging_folder(spark, posixpath.dirname(path)) as staging:
+        write_parquet(rows, f"{staging}/rows")
+        if not files.exists(spark, path):
+            files.move_folder(spark, f"{staging}/rows", path)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to ``path`` and return them as read from there."""
     write_parquet(rows, path)

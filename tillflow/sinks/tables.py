@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +19,19 @@ from tillflow.sinks import catalog
 from tillflow.sinks.parquet import write_parquet
 from tillflow.sources.parquet import no_rows, read_parquet
 
-_SIDES = ("blue", "green")
+# The file in a table's folder that names its live subfolder, for readers without this library.
+POINTER = "CURRENT"
+
+_COPY = "copy_"
+# Earlier releases kept two copies, named blue and green.
+_SUBFOLDERS = f"{{{_COPY}*,growing,blue,green}}"
 _MARKER = "_VERSION_"
 
 
 class Version(NamedTuple):
     number: int
     folder: str
+    live_since: float = 0
 
 
 _UNWRITTEN = Version(-1, "")
@@ -31,46 +39,67 @@ _UNWRITTEN = Version(-1, "")
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table with two folders, of which one is live while the other is overwritten.
+    """A table with several subfolders, of which one is live while another is written.
 
     A marker written last makes the new folder the live one. Until then readers get the earlier
     content, so a failed write loses nothing and the new content may be computed from the old.
-    There must be only one writer at a time. If ``catalog_name`` is given, that catalog table
-    follows the live folder.
+    There must be only one writer at a time.
+
+    Attributes:
+        catalog_name: If given, the catalog table of this name follows the live folder.
+        partition_by: The last columns of ``schema``, if the table is partitioned by them.
+        retention: How long a replaced version stays readable. Only then is its folder written
+            again, so the number of folders depends on the pace of writing and not on its duration.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     catalog_name: str | None = None
+    partition_by: Sequence[str] = ()
+    retention: timedelta = timedelta(minutes=15)
 
     @property
     def growing_folder(self) -> str:
-        """A third folder, for a stream to append to. ``go_live`` makes it the table's content."""
+        """A folder for a stream to append to. ``go_live`` makes it the table's content."""
         return f"{self.path}/growing"
 
-    def _sides(self) -> list[str]:
-        return [f"{self.path}/{side}" for side in _SIDES]
+    def _versions(self) -> list[Version]:
+        """The version that each subfolder holds, the oldest first."""
+        marked = []
+        markers = files.times_written(self.spark, f"{self.path}/{_SUBFOLDERS}/{_MARKER}*")
+        for marker, written in markers.items():
+            *_, subfolder, name = marker.split("/")
+            number = int(name.removeprefix(_MARKER))
+            marked.append(Version(number, f"{self.path}/{subfolder}", written))
+        return sorted({version.folder: version for version in sorted(marked)}.values())
 
     def live(self) -> Version | None:
         """The version that readers get, or ``None`` before the first write."""
-        marked = (
-            Version(number, folder)
-            for folder in (*self._sides(), self.growing_folder)
-            for number in files.numbers_in(self.spark, folder, _MARKER)
-        )
-        return max(marked, default=None)
+        return max(self._versions(), default=None)
+
+    def spare_folder(self) -> str:
+        """The first subfolder that no reader can still be using."""
+        versions, expired = self._versions(), time.time() - self.retention.total_seconds()
+        recent = [old for old, new in zip(versions, versions[1:]) if new.live_since > expired]
+        in_use = {version.folder for version in recent + versions[-1:]}
+        folders = (f"{self.path}/{_COPY}{number}" for number in range(len(in_use) + 1))
+        return next(folder for folder in folders if folder not in in_use)
 
     def go_live(self, folder: str, version: int | None = None) -> None:
         """Point readers at one of the table's folders, by default as the next version."""
         if version is None:
             version = (self.live() or _UNWRITTEN).number + 1
         files.make_marker(self.spark, f"{folder}/{_MARKER}{version}")
+        subfolder = folder.rpartition("/")[2]
+        files.replace_small_file(self.spark, f"{self.path}/{POINTER}", subfolder.encode())
         if self.catalog_name:
-            catalog.point_table_at(self.spark, self.catalog_name, folder, self.schema)
+            catalog.point_table_at(
+                self.spark, self.catalog_name, folder, self.schema, self.partition_by
+            )
 
     def read(self) -> DataFrame:
-        """The live content. The result outlasts the next replacement, but not the one after."""
+        """The live content. The result outlasts its replacement by ``retention``."""
         live = self.live()
         if live is None:
             return no_rows(self.spark, self.schema)
@@ -81,7 +110,6 @@ class StoredTable:
         rows: DataFrame,
         *,
         version: int | None = None,
-        partition_by: Sequence[str] = (),
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Make ``rows`` the table's content.
@@ -94,8 +122,8 @@ class StoredTable:
         version = live.number + 1 if version is None else version
         if version <= live.number:
             raise ValueError(f"version {version} is not after the live version {live.number}")
-        spare = next(folder for folder in self._sides() if folder != live.folder)
-        write_parquet(rows.select(*self.schema.names), spare, partition_by)
+        spare = self.spare_folder()
+        write_parquet(rows.select(*self.schema.names), spare, self.partition_by)
         if verify:
             verify(read_parquet(self.spark, spare, self.schema))
         self.go_live(spare, version)
@@ -111,5 +139,10 @@ class StoredTable:
 
 
 def published_table(spark: SparkSession, lake: Lake, name: str, schema: StructType) -> StoredTable:
-    """A table of the lake's snapshot, which SQL users find as ``<database>.<name>``."""
-    return StoredTable(spark, lake.table(name), schema, catalog.table_name(spark, lake, name))
+    """A table of the lake's snapshot, which SQL users find as ``<database>.<name>``.
+
+    One that has the column ``event_date`` is partitioned by it.
+    """
+    by_day = [column for column in schema.names if column == "event_date"]
+    catalog_name = catalog.table_name(spark, lake, name)
+    return StoredTable(spark, lake.table(name), schema, catalog_name, by_day)

@@ -20,6 +20,9 @@ from tillflow.sources.parquet import read_parquet
 
 # Finished data files. Markers, notes and output still under _temporary don't match.
 _DATA_FILE = rf"\A{re.escape(GOLD_PREFIX)}[^/]*/part-[^/]*\.csv\z"
+# Java would also read 12d, 0x1p3, NaN and Inf as numbers.
+_PLAIN_NUMBER = r"\A\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+_LINE = "date STRING, orders_count BIGINT, revenue_usd STRING"
 
 
 def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
@@ -70,11 +73,13 @@ def gold_lines(listing: DataFrame) -> DataFrame:
         "modified_at",
         F.posexplode(F.split("file_text", r"\r\n|\r|\n")).alias("line_no", "line"),
     )
+    revenue = F.col("revenue_usd")
     return (
         lines.where(F.col("line_no") > 0)
-        .withColumn("fields", F.from_csv("line", GOLD.simpleString()))
+        .withColumn("fields", F.from_csv("line", _LINE))
         .select("fields.*", "file_path", "modified_at", "line_no")
         .withColumn("date", parse_calendar_day("date"))
+        .withColumn("revenue_usd", F.when(revenue.rlike(_PLAIN_NUMBER), revenue.try_cast("double")))
         .where(F.col("date").isNotNull())
     )
 

@@ -9,18 +9,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType
+from pyspark.sql.types import DateType, LongType, StructType
 
 from tillflow import files
 from tillflow.config import BadParameter, DayRange
 from tillflow.functions.times import utc_day, within_days
 from tillflow.lake import Lake
-from tillflow.schemas import BRONZE, MINUTE_METRICS, schema_of
+from tillflow.schemas import BRONZE, BRONZE_BY_DAY, MINUTE_METRICS, schema_of
 from tillflow.sinks.tables import StoredTable, Version
 from tillflow.sources.parquet import read_parquet, stream_parquet
 
-# Bronze folders are partitioned by event_date. In one that isn't, the column reads as null.
-_STORED_BRONZE = schema_of(BRONZE, event_date=DateType())
 _REPLAYED_BRONZE = schema_of(BRONZE, delivery=LongType(), event_date=DateType())
 
 
@@ -28,11 +26,7 @@ def _adopted(spark: SparkSession, lake: Lake) -> Version | None:
     if lake.adopted_bronze is None:
         return None
     path = files.qualified(spark, lake.adopted_bronze)
-    return StoredTable(spark, path, _STORED_BRONZE).live() or Version(0, path)
-
-
-def _bronze_parts(spark: SparkSession, lake: Lake) -> list[DataFrame]:
-    return [spark.read.schema(_STORED_BRONZE).parquet(path) for path in bronze_folders(spark, lake)]
+    return StoredTable(spark, path, BRONZE_BY_DAY).live() or Version(0, path)
 
 
 def bronze_folders(spark: SparkSession, lake: Lake) -> list[str]:
@@ -49,39 +43,55 @@ def read_bronze(spark: SparkSession, lake: Lake, days: DayRange | None = None) -
     """Streamed, replayed and adopted orders: all of them, or only those of ``days``."""
     if days is not None:
         return read_bronze_days(spark, lake, days.days())
-    return reduce(DataFrame.union, (p.select(*BRONZE.names) for p in _bronze_parts(spark, lake)))
+    return _read_all(spark, lake, BRONZE)
+
+
+def read_upgraded_bronze(spark: SparkSession, lake: Lake, added_fields: StructType) -> DataFrame:
+    """All of bronze with fields that the stream has since begun to keep; null in older rows."""
+    return _read_all(spark, lake, schema_of(BRONZE, added_fields))
+
+
+def _read_all(spark: SparkSession, lake: Lake, schema: StructType) -> DataFrame:
+    parts = (read_parquet(spark, folder, schema) for folder in bronze_folders(spark, lake))
+    return reduce(DataFrame.union, parts)
+
+
+def has_day_partitions(spark: SparkSession, folder: str) -> bool:
+    """Whether a bronze folder, or each of its deliveries, is laid out by ``event_date``."""
+    return files.any_match(spark, f"{folder}/{{event_date=*,delivery=*}}")
 
 
 def read_bronze_days(spark: SparkSession, lake: Lake, days: Collection[date]) -> DataFrame:
     """The orders of some UTC days. Other days' partitions and row groups are skipped unread."""
+    return _read_days(spark, bronze_folders(spark, lake), days)
+
+
+def read_adopted_days(spark: SparkSession, lake: Lake, days: Collection[date]) -> DataFrame:
+    """That part of ``read_bronze_days`` which the lake has adopted."""
+    return _read_days(spark, [_adopted(spark, lake).folder], days)
+
+
+def _read_days(spark: SparkSession, folders: list[str], days: Collection[date]) -> DataFrame:
     span = DayRange(min(days), max(days))
     in_partition = F.col("event_date").between(span.first, span.last)
     on_day = within_days("event_ts", span)
     if len(set(days)) < len(span):
         in_partition = F.col("event_date").isin(*days)
         on_day &= utc_day("event_ts").isin(*days)
-    wanted = (in_partition | F.isnull("event_date")) & on_day
-    parts = _bronze_parts(spark, lake)
-    return reduce(DataFrame.union, (part.where(wanted).select(*BRONZE.names) for part in parts))
-
 
-def read_bronze_with_row_keys(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Bronze with a ``row_key`` that tells even identical rows apart.
+    def read(folder: str) -> DataFrame:
+        # Where there are no day partitions, event_date reads as null and only the time decides.
+        wanted = in_partition & on_day if has_day_partitions(spark, folder) else on_day
+        return read_parquet(spark, folder, BRONZE_BY_DAY).where(wanted).select(*BRONZE.names)
 
-    The key comes from a row's place in its file, so it is the same in every task attempt and
-    however the files are split.
-    """
-    # One task gives its files the same name in every day's partition; the time separates them.
-    row_key = F.xxhash64("_metadata.file_name", "_metadata.row_index", "event_ts").alias("row_key")
-    parts = _bronze_parts(spark, lake)
-    return reduce(DataFrame.union, (part.select(*BRONZE.names, row_key) for part in parts))
+    return reduce(DataFrame.union, map(read, folders))
 
 
 def stream_bronze(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a bronze folder as orders are added to it."""
-    return stream_parquet(spark, folder, _STORED_BRONZE, files_per_batch).select(*BRONZE.names)
+    return stream_parquet(spark, folder, BRONZE_BY_DAY, files_per_batch).select(*BRONZE.names)
 
 
 def stream_bronze_additions(spark: SparkSession, lake: Lake) -> DataFrame:

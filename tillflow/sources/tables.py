@@ -27,6 +27,10 @@ class Tables:
         """A recording of the order topic."""
         return FolderTopic(self.spark, self.path("order_messages")).read()
 
+    def fast_clock_messages(self) -> DataFrame:
+        """Further messages of that recording, from tills whose clocks run ahead."""
+        return FolderTopic(self.spark, self.path("fast_clock_messages")).read()
+
     def message_keys(self) -> DataFrame:
         """The recording's ``msg_key`` alone, which needs no decoding."""
         recording = read_parquet(self.spark, self.path("order_messages"), schemas.MESSAGE)

@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import files
-from tillflow.operators.lookups import fits_broadcast
 from tillflow.operators.messages import decode_orders
 from tillflow.operators.ranking import keep_greatest
 from tillflow.operators.repeats import VERSION_ORDER, identified
 from tillflow.schemas import ARRIVAL, BRONZE, schema_of
-from tillflow.sinks.parquet import write_parquet
+from tillflow.session import overridden_settings
+from tillflow.sinks.buckets import read_buckets, write_buckets
+from tillflow.sinks.parquet import write_once
 from tillflow.sinks.tables import StoredTable
 from tillflow.streaming.outputs import BATCH_PREFIX, Output
 
 _VERSION = schema_of(BRONZE, ARRIVAL)
 # Bronze rows have no arrival. Nulls rank lowest, so at equal event times a message beats them.
 _NEWEST_BY = (VERSION_ORDER[0], *ARRIVAL.names, *VERSION_ORDER[1:])
+_ROWS_PER_BUCKET = 2_000_000
+# The most that Spark allows a table.
+_MOST_BUCKETS = 100_000
+_BYTES = "_BYTES_"
 
 
 def _newest(versions: DataFrame) -> DataFrame:
@@ -28,12 +33,14 @@ def _newest(versions: DataFrame) -> DataFrame:
 
 
 def _with_changes(merged: DataFrame, changes: DataFrame) -> DataFrame:
-    """The newest of both. If ``changes`` are few, the orders they leave alone aren't shuffled."""
-    if not fits_broadcast(changes):
-        return _newest(merged.unionByName(changes))
-    changed = F.broadcast(changes.select("order_id").distinct())
-    contested = merged.join(changed, "order_id", "left_semi").unionByName(changes)
-    return merged.join(changed, "order_id", "left_anti").unionByName(_newest(contested))
+    """The newest of both. Only ``changes`` are shuffled, to the buckets that ``merged`` lies in."""
+
+    def as_one(versions: DataFrame, name: str) -> DataFrame:
+        return versions.select("order_id", F.struct(*_NEWEST_BY).alias(name))
+
+    both = as_one(merged, "old").join(as_one(_newest(changes), "new"), "order_id", "full")
+    newest = both.select("order_id", F.greatest("old", "new").alias("newest"))
+    return newest.select("order_id", "newest.*").select(*_VERSION.names)
 
 
 @dataclass(frozen=True)
@@ -63,38 +70,57 @@ class CurrentOrders:
         written = files.numbers_in(self.spark, f"{self.path}/changes", BATCH_PREFIX)
         return [batch_id for batch_id in written if batch_id >= first]
 
-    def _unmerged(self) -> list[str]:
-        return [self._changes(batch_id) for batch_id in self.unmerged_batches()]
-
-    def _versions(self) -> DataFrame:
-        unmerged = self._unmerged()
-        merged = self._merged.read()
-        if not unmerged:
-            return merged
-        return _with_changes(merged, self.spark.read.schema(_VERSION).parquet(*unmerged))
+    def _unmerged(self) -> DataFrame:
+        folders = map(self._changes, self.unmerged_batches())
+        return self.spark.read.schema(_VERSION).parquet(*folders)
+
+    def _merged_rows(self) -> DataFrame:
+        return read_buckets(self.spark, self._merged.live().folder, "order_id", _VERSION)
+
+    def _merge(self, versions: DataFrame, rows: int, version: int) -> None:
+        """Store the newest of ``versions``, in as many buckets as that many rows need by now."""
+        buckets = max(self.spark.sparkContext.defaultParallelism, rows // _ROWS_PER_BUCKET)
+        buckets, folder = min(buckets, _MOST_BUCKETS), self._merged.spare_folder()
+        # An aggregate of this width leaves its rows in their buckets.
+        with overridden_settings(self.spark, {"spark.sql.shuffle.partitions": str(buckets)}):
+            write_buckets(_newest(versions), folder, "order_id", buckets)
+        self._merged.go_live(folder, version)
+
+    def _bytes(self, folder: str, earlier: int = 0) -> int:
+        """A folder's size and ``earlier``, measured once and noted there."""
+        if noted := files.numbers_in(self.spark, folder, _BYTES):
+            return noted[0]
+        size = files.size_in_bytes(self.spark, folder)
+        return files.note_once(self.spark, folder, _BYTES, earlier + size)
 
     def build_from(self, bronze: DataFrame) -> None:
         """Fill the table with bronze's latest versions, unless it exists already."""
         if self._merged.live() is None:
-            latest = keep_greatest(identified(bronze), ["order_id"], VERSION_ORDER)
             no_arrival = {column.name: F.lit(None).cast(column.dataType) for column in ARRIVAL}
-            self._merged.replace(latest.withColumns(no_arrival), version=0)
+            self._merge(bronze.withColumns(no_arrival), bronze.count(), version=0)
 
     def upsert(self, versions: DataFrame, batch_id: int) -> None:
         """Apply a batch of decoded messages. Applying it again changes nothing."""
         live = self._merged.live()
         if batch_id < live.number:
             return
-        write_parquet(identified(versions).select(*_VERSION.names), self._changes(batch_id))
-        sizes = [files.size_in_bytes(self.spark, folder) for folder in self._unmerged()]
-        is_large = sum(sizes) >= self.merge_share * files.size_in_bytes(self.spark, live.folder)
-        if is_large or len(sizes) >= self.merge_batches:
-            self._merged.replace(self._versions(), version=batch_id + 1)
+        write_once(identified(versions).select(*_VERSION.names), self._changes(batch_id))
+        earlier = self._bytes(self._changes(batch_id - 1)) if batch_id > live.number else 0
+        waiting = self._bytes(self._changes(batch_id), earlier)
+        is_large = waiting >= self.merge_share * self._bytes(live.folder)
+        if is_large or batch_id + 1 - live.number >= self.merge_batches:
+            everything = self._merged_rows().unionByName(self._unmerged())
+            self._merge(everything, everything.count(), version=batch_id + 1)
 
     def read(self) -> DataFrame:
         """One row for each order, with the ``origin`` of its version: ``bronze`` or ``topic``."""
         origin = F.when(F.isnull("broker_ts"), "bronze").otherwise("topic")
-        return self._versions().select(*BRONZE.names, origin.alias("origin"))
+        # Changes are listed first, so that a merge in between can only make them count twice.
+        changes = self._unmerged()
+        versions = self._merged_rows()
+        if changes.inputFiles():
+            versions = _with_changes(versions, changes)
+        return versions.select(*BRONZE.names, origin.alias("origin"))
 
 
 def start_current_orders(messages: DataFrame, bronze: DataFrame, output: Output) -> StreamingQuery:

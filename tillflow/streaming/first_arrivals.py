@@ -17,21 +17,22 @@ FIRST_ARRIVALS = schema_of(BRONZE, POSITION)
 def start_first_arrivals(messages: DataFrame, output: Output) -> StreamingQuery:
     """Append the first message of every order. Messages without an order id are left out.
 
-    ``dropDuplicates`` would keep an arbitrary one of the copies within a batch, and would send all
-    of them to one task. An aggregate picks the earliest and combines copies before the shuffle.
-    Seen orders are kept on disk for good, so a batch costs the same however long the history is.
+    The state is only a count of messages for each id, kept on disk for good. An order is new if a
+    batch holds all the messages that were ever counted for it. ``dropDuplicates`` would keep an
+    arbitrary one of those, and would send them all to one task; aggregates pick the earliest and
+    combine copies before the shuffle.
     """
     details = [name for name in BRONZE.names if name != "order_id"]
-    # In a stream, current_timestamp() is the batch's start, and is the same if the batch is rerun.
-    # It only serves as the batch's name: an order is new as long as it has been seen under one.
-    orders = (
-        identified(decode_orders(messages, keep=ARRIVAL.names))
-        .withColumn("batch", F.current_timestamp())
-        .groupBy("order_id")
-        .agg(
-            F.min(F.struct(*ARRIVAL.names, *details)).alias("first"),
-            (F.min("batch") == F.max("batch")).alias("is_new"),
-        )
+    arrivals = identified(decode_orders(messages, keep=ARRIVAL.names)).select(
+        "order_id", F.struct(*ARRIVAL.names, *details).alias("message")
     )
-    new = orders.where("is_new").select("order_id", "first.*").select(*FIRST_ARRIVALS.names)
-    return output.append_batches(new, mode="update", settings=STATE_ON_DISK)
+    ids = identified(decode_orders(messages, ["order_id"]))
+    counted = ids.groupBy("order_id").agg(F.count("*").alias("ever"))
+
+    def new_orders(batch: DataFrame) -> DataFrame:
+        is_new = (F.count("message") == F.max("ever")).alias("is_new")
+        orders = batch.groupBy("order_id").agg(F.min("message").alias("first"), is_new)
+        return orders.where("is_new").select("order_id", "first.*").select(*FIRST_ARRIVALS.names)
+
+    both = arrivals.unionByName(counted, allowMissingColumns=True)
+    return output.append_batches(both, new_orders, mode="update", settings=STATE_ON_DISK)

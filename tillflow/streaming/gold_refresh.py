@@ -7,43 +7,66 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
-from tillflow import files
+from tillflow.config import BadParameter
+from tillflow.functions.money import sum_dollars
 from tillflow.lake import Lake
-from tillflow.operators.kpis import daily_kpis, dated_orders
+from tillflow.operators.kpis import daily_kpis
 from tillflow.schemas import DAILY_KPIS, schema_of
-from tillflow.session import cut_lineage
-from tillflow.sinks.gold import as_gold, gold_days, write_gold_days
-from tillflow.sinks.parquet import store
-from tillflow.sources.layers import read_bronze_days, stream_bronze_additions
-from tillflow.sources.parquet import no_rows, read_parquet
-from tillflow.streaming.outputs import BACKLOG, BATCH_PREFIX, Output, Pace
+from tillflow.session import cached
+from tillflow.sinks.gold import as_gold, gold_days, is_gold_day, write_gold_days
+from tillflow.sinks.tables import StoredTable
+from tillflow.sources.layers import read_adopted_days, stream_bronze_additions
+from tillflow.streaming.outputs import BACKLOG, Output, Pace
 
-_LOG = "logs/gold_refresh"
-_REFRESHED = schema_of(DAILY_KPIS, added_orders=LongType())
+_CHECKPOINT = "gold_refresh"
+_TOTALS = schema_of(DAILY_KPIS, added_orders=LongType())
 
 
 def start_gold_refresh(spark: SparkSession, lake: Lake, pace: Pace = BACKLOG) -> StreamingQuery:
-    """Follow the lake's bronze, and recompute each day that gains rows.
+    """Follow the lake's bronze, and rewrite gold for each day that gains rows.
 
-    A day is recomputed from all of its bronze rows instead of being added to, so a rerun gives the
-    same figures and an earlier mistake in gold doesn't survive.
+    Each order is read once. Running totals by day lie in the checkpoint, with the batch's number as
+    their version, so a batch that runs again isn't added again. Adopted orders join a day's total
+    when it is first touched. Gold is never read, so an earlier mistake in it doesn't survive.
     """
-    log = Output.in_lake(lake, _LOG, pace)
+    checkpoint = lake.checkpoint(_CHECKPOINT)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        added = cut_lineage(batch.groupBy("date").agg(F.count("*").alias("added_orders")))
-        if days := gold_days(added):
-            kpis = daily_kpis(read_bronze_days(spark, lake, days))
-            write_gold_days(store(kpis.join(added, "date"), log.batch_path(batch_id)), lake, days)
+        totals = _totals(batch.sparkSession, lake)
+        live = totals.live()
+        if live is None and batch_id > 0:
+            raise BadParameter(f"{checkpoint} has no totals; start again without that folder")
+        if live is None or live.number < batch_id:
+            with cached(daily_kpis(batch)) as added:
+                totals.replace(_with_added(totals.read(), added, lake), version=batch_id)
+        changed = totals.read().where("added_orders > 0")
+        if days := gold_days(changed):
+            write_gold_days(changed, lake, days)
 
-    arrivals = dated_orders(stream_bronze_additions(spark, lake))
-    return log.for_each_batch(arrivals.select(F.col("event_date").alias("date")), refresh)
+    arrivals = stream_bronze_additions(spark, lake).select("event_ts", "total_price")
+    return Output(_totals(spark, lake).path, checkpoint, pace).for_each_batch(arrivals, refresh)
 
 
 def last_refresh(spark: SparkSession, lake: Lake) -> DataFrame:
     """The gold rows that the latest refresh wrote, with the ``added_orders`` that caused it."""
-    log = Output.in_lake(lake, _LOG)
-    batches = files.numbers_in(spark, log.path, BATCH_PREFIX)
-    if not batches:
-        return as_gold(no_rows(spark, _REFRESHED))
-    return as_gold(read_parquet(spark, log.batch_path(batches[-1]), _REFRESHED))
+    return as_gold(_totals(spark, lake).read().where("added_orders > 0").where(is_gold_day()))
+
+
+def _totals(spark: SparkSession, lake: Lake) -> StoredTable:
+    return StoredTable(spark, f"{lake.checkpoint(_CHECKPOINT)}/totals", _TOTALS)
+
+
+def _with_added(known: DataFrame, added: DataFrame, lake: Lake) -> DataFrame:
+    earlier = known.drop("added_orders")
+    if lake.adopted_bronze and (untouched := gold_days(added.join(known, "date", "left_anti"))):
+        earlier = earlier.union(daily_kpis(read_adopted_days(known.sparkSession, lake, untouched)))
+    added = added.withColumn("added_orders", F.col("orders_count"))
+    return (
+        added.unionByName(earlier, allowMissingColumns=True)
+        .groupBy("date")
+        .agg(
+            F.sum("orders_count").alias("orders_count"),
+            sum_dollars("revenue_usd").alias("revenue_usd"),
+            F.sum("added_orders").alias("added_orders"),
+        )
+    )

@@ -9,6 +9,7 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillflow import files
 from tillflow.config import BadParameter, Settings
@@ -16,6 +17,7 @@ from tillflow.lake import Lake
 from tillflow.operators.kpis import with_event_date
 from tillflow.operators.lateness import plausibly_timed
 from tillflow.operators.messages import decode_orders
+from tillflow.schemas import BRONZE, BRONZE_BY_DAY, NO_FIELDS, ORDER, schema_of
 from tillflow.session import overridden_settings
 from tillflow.sources.layers import stream_bronze
 from tillflow.sources.topics import Start, Topic, open_topic
@@ -79,22 +81,33 @@ def follow_topic(topic: Topic, lake: Lake, start: Start = Start.LATEST) -> DataF
 
 
 def start_bronze(
-    messages: DataFrame, lake: Lake, pace: Pace = BACKLOG, *, few_files: bool = False
+    messages: DataFrame,
+    lake: Lake,
+    pace: Pace = BACKLOG,
+    *,
+    few_files: bool | None = None,
+    added_fields: StructType = NO_FIELDS,
 ) -> StreamingQuery:
     """Append a typed row for every message to bronze, broken and repeated ones included.
 
     Each task writes a file for every day that it meets, so late orders leave many tiny ones.
-    ``few_files`` first gathers a batch's rows by day, at the price of a shuffle. It may differ
-    from one run to the next.
+    ``few_files`` first gathers a batch's rows by day, at the price of a shuffle. It is the default
+    at a continuous pace, and may differ from one run to the next.
+
+    ``added_fields`` are further fields of the messages to keep from this run on. The checkpoint and
+    the earlier files stay as they are, and ``read_upgraded_bronze`` reads all as one table.
     """
+    if taken := {name.lower() for name in added_fields.names} & set(BRONZE_BY_DAY.names):
+        raise BadParameter(f"bronze already has {', '.join(sorted(taken))}")
     if files.any_match(messages.sparkSession, f"{lake.bronze}/*.parquet"):
         # Once a folder has partitions, Spark's readers pass over the files that lie beside them.
         raise BadParameter(
             f"{lake.bronze} isn't partitioned by day; stream into a new data root that adopts it"
         )
     output = Output(lake.bronze, lake.checkpoint(BRONZE_CHECKPOINT), pace)
-    orders = with_event_date(decode_orders(messages))
-    if not few_files:
+    columns, fields = BRONZE.names + added_fields.names, schema_of(ORDER, added_fields)
+    orders = with_event_date(decode_orders(messages, columns, known_fields=fields))
+    if not (pace.continuous if few_files is None else few_files):
         return output.append(orders, partition_by=["event_date"])
     with overridden_settings(messages.sparkSession, _SPLIT_LARGE_DAYS):
         return output.append(orders.hint("rebalance", "event_date"), partition_by=["event_date"])
@@ -120,10 +133,11 @@ def start_bronze_and_silver(
     pace: Pace = BACKLOG,
     silver: SilverInput = FROM_TOPIC,
     *,
-    few_files: bool = False,
+    few_files: bool | None = None,
+    added_fields: StructType = NO_FIELDS,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start both layers' queries, each with its own checkpoint."""
-    bronze = start_bronze(messages, lake, pace, few_files=few_files)
+    bronze = start_bronze(messages, lake, pace, few_files=few_files, added_fields=added_fields)
     with stopped_on_failure(bronze):
         if silver.source == SilverSource.BRONZE and not pace.continuous:
             # A backlog run only takes what is there when it starts.
@@ -138,7 +152,8 @@ def run_order_stream(
     start: Start = Start.LATEST,
     pace: Pace = LIVE,
     silver: SilverInput = FROM_TOPIC,
-    few_files: bool = False,
+    few_files: bool | None = None,
+    added_fields: StructType = NO_FIELDS,
     kafka_options: Mapping[str, str] | None = None,
 ) -> None:
     """Fill bronze and silver from the order topic.
@@ -150,4 +165,7 @@ def run_order_stream(
     topic = open_topic(spark, settings.brokers, settings.topic, kafka_options)
     messages = follow_topic(topic, lake, start)
     wait = await_first if pace.continuous else await_all
-    wait(*start_bronze_and_silver(messages, lake, pace, silver, few_files=few_files))
+    queries = start_bronze_and_silver(
+        messages, lake, pace, silver, few_files=few_files, added_fields=added_fields
+    )
+    wait(*queries)

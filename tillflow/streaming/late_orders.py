@@ -15,7 +15,7 @@ from tillflow.functions.times import MINUTE, floor_time, shift_time
 from tillflow.operators.lateness import plausibly_timed
 from tillflow.operators.messages import decode_timed_orders
 from tillflow.schemas import BRONZE, POSITION, schema_of
-from tillflow.sinks.parquet import write_parquet
+from tillflow.sinks.parquet import write_once
 from tillflow.streaming.outputs import Output
 
 _ORDER_COLUMNS = ("order_id", "store_id", "total_price")
@@ -51,8 +51,8 @@ def start_late_order_capture(
         # Observing takes the newest time along the way, so the batch is decoded only once.
         seen = Observation()
         late = batch.observe(seen, newest.alias("newest")).where(minute_end <= limit)
-        write_parquet(late.withColumn("late_limit", limit), output.batch_path(batch_id))
-        files.make_marker(spark, f"{output.batch_path(batch_id)}/{_NEWEST}{seen.get['newest']}")
+        write_once(late.withColumn("late_limit", limit), output.batch_path(batch_id))
+        files.note_once(spark, output.batch_path(batch_id), _NEWEST, seen.get["newest"])
 
     if max_clock_lead is None:
         orders = decode_timed_orders(messages, _ORDER_COLUMNS, POSITION.names)

@@ -6,9 +6,10 @@ instead of adding to what is stored. A batch that runs twice therefore counts on
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -20,15 +21,16 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tillflow.functions.times import SECOND, arrival_delay, duration_text, micros, shift_time
+from tillflow.functions.times import SECOND, arrival_delay, micros, shift_time
 from tillflow.operators.kpis import daily_kpis, minute_revenue
 from tillflow.operators.lookups import look_up
 from tillflow.operators.messages import decode_orders, decode_timed_orders
 from tillflow.operators.sketches import QUANTILE_ACCURACY
 from tillflow.schemas import ARRIVAL, DAILY_KPIS, MINUTE_METRICS, schema_of
-from tillflow.session import cut_lineage
+from tillflow.session import cached
+from tillflow.sinks.day_files import DayFiles
 from tillflow.sinks.tables import StoredTable
-from tillflow.streaming.outputs import Output, small_state
+from tillflow.streaming.outputs import STATE_ON_DISK, Output, small_state
 
 STORE_STATUS = schema_of(
     store_id=StringType(),
@@ -47,15 +49,23 @@ HOURLY_DELAYS = schema_of(
 )
 
 
+def live_minutes(spark: SparkSession, path: str) -> DayFiles:
+    """The table that ``start_minute_metrics`` keeps at ``path``."""
+    return DayFiles(spark, path, MINUTE_METRICS, "minute_start")
+
+
 def _start_upserts(
-    changes: DataFrame, output: Output, schema: StructType, key: str
+    changes: DataFrame,
+    output: Output,
+    schema: StructType,
+    key: str,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         StoredTable(batch.sparkSession, output.path, schema).upsert(batch, [key])
 
-    # Only new rows change a figure, so a batch that merely moves the watermark isn't worth a write.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    return output.for_each_batch(changes, upsert, "update", settings)
+    with small_state(changes.sparkSession):
+        return output.for_each_batch(changes, upsert, "update", settings)
 
 
 def start_daily_kpis(orders: DataFrame, output: Output) -> StreamingQuery:
@@ -63,34 +73,35 @@ def start_daily_kpis(orders: DataFrame, output: Output) -> StreamingQuery:
 
     There is no watermark: every row counts however late it is, and the state is one row a day.
     """
-    with small_state(orders.sparkSession):
-        return _start_upserts(daily_kpis(orders), output, DAILY_KPIS, "date")
+    return _start_upserts(daily_kpis(orders), output, DAILY_KPIS, "date")
 
 
 def start_minute_metrics(orders: DataFrame, output: Output) -> StreamingQuery:
     """Keep a table of every minute's revenue current from a stream of bronze rows.
 
     Unlike silver it has the newest minutes and corrects old ones for late orders, and unlike the
-    batch job it reads each order only once. The state grows by half a million minutes a year.
+    batch job it reads each order only once. The state grows by half a million minutes a year and is
+    kept on disk, and a batch rewrites only the days that it touches.
     """
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        live_minutes(batch.sparkSession, output.path).upsert(batch)
+
     with small_state(orders.sparkSession):
-        return _start_upserts(minute_revenue(orders), output, MINUTE_METRICS, "minute_start")
+        return output.for_each_batch(minute_revenue(orders), upsert, "update", STATE_ON_DISK)
 
 
-def start_hourly_delays(
-    messages: DataFrame, output: Output, hours_kept_for: timedelta = timedelta(days=30)
-) -> StreamingQuery:
+def start_hourly_delays(messages: DataFrame, output: Output) -> StreamingQuery:
     """Keep a table of estimated delay percentiles for each hour of arrival at the broker.
 
-    An hour's summary is forgotten after ``hours_kept_for``, which must exceed the time by which
-    the stream may lag in one topic partition behind another. Its row stays in the table.
+    There is no watermark, so a message counts whatever the times of the others. Each hour has one
+    summary of bounded size, which is kept on disk.
     """
     percents = (50, 95, 99)
     delay = arrival_delay() / micros(SECOND)
     quantiles = F.percentile_approx(delay, [p / 100 for p in percents], QUANTILE_ACCURACY)
     hours = (
         decode_timed_orders(messages, keep=["broker_ts"])
-        .withWatermark("broker_ts", duration_text(hours_kept_for))
         .groupBy(F.window("broker_ts", "1 hour").alias("hour"))
         .agg(
             F.count("*").alias("message_count"),
@@ -98,7 +109,7 @@ def start_hourly_delays(
         )
         .withColumn("hour_start", F.col("hour.start"))
     )
-    return _start_upserts(hours, output, HOURLY_DELAYS, "hour_start")
+    return _start_upserts(hours, output, HOURLY_DELAYS, "hour_start", STATE_ON_DISK)
 
 
 def start_store_status(
@@ -125,7 +136,6 @@ def start_store_status(
     )
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
-        batch = cut_lineage(batch)
         quiet_since = shift_time(batch.agg(F.max("last.broker_ts")).scalar(), -silent_after)
         status = batch.join(listed, "store_id", "right").select(
             "store_id",
@@ -135,6 +145,9 @@ def start_store_status(
             F.col("last.event_ts").alias("last_event_ts"),
             F.coalesce(F.col("last.broker_ts") < quiet_since, F.lit(True)).alias("is_silent"),
         )
-        StoredTable(batch.sparkSession, output.path, STORE_STATUS).replace(status)
+        with cached(batch):
+            # Every state store must be worked out, also if the join needs none of its rows.
+            batch.count()
+            StoredTable(batch.sparkSession, output.path, STORE_STATUS).replace(status)
 
     return output.for_each_batch(activity, refresh, mode="complete")

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from tillflow import files
 from tillflow.functions.money import dollars
-from tillflow.functions.times import window_bounds
 from tillflow.lake import Lake
 from tillflow.operators.ranking import keep_greatest
 from tillflow.schemas import MINUTE_METRICS
 from tillflow.sources.layers import read_silver
 from tillflow.sources.parquet import no_rows
 from tillflow.streaming.ingest import SILVER_CHECKPOINT
+from tillflow.streaming.outputs import check_state_format
+from tillflow.streaming.windows import true_bounds
+
+# The types of the key and the buffer of silver's aggregate, to which Spark gives names of its own.
+_STATE_TYPES = ["struct<start:timestamp,end:timestamp>", "double"]
 
 
 def read_silver_with_open_minutes(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -35,6 +39,10 @@ def _open_minutes(spark: SparkSession, checkpoint: str) -> DataFrame:
     batches = [int(name) for name in files.names_in(spark, f"{checkpoint}/commits", "[0-9]")]
     if not batches:
         return no_rows(spark, MINUTE_METRICS)
+    check_state_format(spark, checkpoint)
     state = spark.read.format("statestore").option("batchId", max(batches)).load(checkpoint)
-    totals = state.select("key.*", "value.*").toDF("minute", "cents")
-    return totals.select(*window_bounds("minute"), dollars("cents").alias("revenue"))
+    totals = state.select("key.*", "value.*")
+    if [kind for _, kind in totals.dtypes] != _STATE_TYPES:
+        raise RuntimeError(f"the state in {checkpoint} isn't revenue by minute: {totals.dtypes}")
+    totals = totals.toDF("minute", "cents")
+    return totals.select(*true_bounds("minute"), dollars("cents").alias("revenue"))

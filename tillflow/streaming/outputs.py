@@ -20,7 +20,7 @@ from tillflow.session import (
     overridden_settings,
     runs_on_one_machine,
 )
-from tillflow.sinks.parquet import write_parquet
+from tillflow.sinks.parquet import write_once
 
 BATCH_PREFIX = "batch_id="
 
@@ -37,14 +37,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }
 
-# Hadoop's local file system renames atomically and keeps a checksum of every file by itself.
-_ON_LOCAL_DISK = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
+# Marks a checkpoint with the meaning of its state, which Spark can't tell from the types alone.
+_STATE_FORMAT = "state_format_2"
 # For state that is too large for the executors' heaps. Only changes are uploaded with each batch.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -114,12 +108,12 @@ class Output:
     ) -> StreamingQuery:
         """Append each batch of ``rows``, after a last step that only a batch query can do.
 
-        A batch has a subfolder of its own, which it overwrites if it is run again.
+        A batch has a subfolder of its own, which appears whole and stays if it is run again.
         """
         files.make_folder(rows.sparkSession, self.path)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            write_parquet(finish(batch), self.batch_path(batch_id))
+            write_once(finish(batch), self.batch_path(batch_id))
 
         return self.for_each_batch(rows, write, mode, settings)
 
@@ -138,10 +132,11 @@ class Output:
         self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None
     ) -> StreamingQuery:
         self._check_resumable(spark)
+        check_state_format(spark, self.checkpoint)
         # The name labels the query's progress logs and metrics, and keeps out a second writer.
         writer = writer.queryName(self.path).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(**self.pace.trigger())
-        lent = {**_STREAM_DEFAULTS, **self._single_machine_settings(spark), **(settings or {})}
+        lent = {**_STREAM_DEFAULTS, **_single_machine_settings(spark), **(settings or {})}
         # A query copies the session's settings as it starts.
         with default_settings(spark, lent):
             return writer.start()
@@ -157,14 +152,20 @@ class Output:
                 " restore it or use a new data root"
             )
 
-    def _single_machine_settings(self, spark: SparkSession) -> dict[str, str]:
-        """One state store for each core instead of 200, and plain renames on a local disk."""
-        if not runs_on_one_machine(spark):
-            return {}
-        settings = {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
-        if files.qualified(spark, self.checkpoint).startswith("file:"):
-            settings.update(_ON_LOCAL_DISK)
-        return settings
+
+def check_state_format(spark: SparkSession, checkpoint: str) -> None:
+    """Refuse state that an earlier release wrote, whose windows would be taken for other times."""
+    if not files.exists(spark, f"{checkpoint}/{_STATE_FORMAT}"):
+        if files.exists(spark, f"{checkpoint}/state"):
+            raise BadParameter(f"{checkpoint} holds state of an older format; use a new data root")
+        files.make_marker(spark, f"{checkpoint}/{_STATE_FORMAT}")
+
+
+def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """One state store for each core instead of 200."""
+    if not runs_on_one_machine(spark):
+        return {}
+    return {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
 
 
 def small_state(spark: SparkSession) -> AbstractContextManager:

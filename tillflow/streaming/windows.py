@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from tillflow.config import LATE_ALLOWANCE
+from tillflow.functions import ColumnOrName
 from tillflow.functions.money import sum_dollars
-from tillflow.functions.times import duration_text, window_bounds
+from tillflow.functions.times import duration_text, shift_time
 from tillflow.operators.kpis import minute_revenue, order_figures
 from tillflow.operators.lookups import look_up
 from tillflow.operators.messages import decode_orders
@@ -29,19 +30,38 @@ TOP_PRODUCTS = schema_of(
     hour_start=TimestampType(), place=IntegerType(), product_id=StringType(), units=LongType()
 )
 
+# Spark's watermark starts at 1970, and a till whose clock was reset may send an earlier time. The
+# windows therefore run on a clock that is ahead by this much, which puts even the year 1 after it.
+_CLOCK_LEAD = timedelta(days=720_000)
+
+
+def true_time(ts: ColumnOrName) -> Column:
+    """A time on the clock of ``watermarked_orders``, as the instant that it stands for."""
+    return shift_time(ts, -_CLOCK_LEAD)
+
+
+def true_bounds(name: str) -> list[Column]:
+    """The window column ``name`` on that clock, as the instants ``<name>_start`` and ``_end``."""
+    return [true_time(f"{name}.{bound}").alias(f"{name}_{bound}") for bound in ("start", "end")]
+
 
 def watermarked_orders(source: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of the orders with a readable time, which all move the watermark."""
+    """``columns`` of the orders with a readable time, which all move the watermark.
+
+    ``event_ts`` is moved ahead by whole days. ``true_time`` moves results back.
+    """
     wanted = [*columns, "event_ts"]
     is_encoded = "msg_value" in source.columns
     orders = decode_orders(source, wanted) if is_encoded else source.select(wanted)
     timed = orders.where(F.col("event_ts").isNotNull())
-    return timed.withWatermark("event_ts", duration_text(LATE_ALLOWANCE))
+    ahead = timed.withColumn("event_ts", shift_time("event_ts", _CLOCK_LEAD))
+    return ahead.withWatermark("event_ts", duration_text(LATE_ALLOWANCE))
 
 
 def closed_minutes(source: DataFrame) -> DataFrame:
     """Silver: the revenue of each minute."""
-    return minute_revenue(watermarked_orders(source, "total_price"))
+    minutes = minute_revenue(watermarked_orders(source, "total_price"))
+    return minutes.withColumns({name: true_time(name) for name in ("minute_start", "minute_end")})
 
 
 def city_minutes(source: DataFrame, stores: DataFrame) -> DataFrame:
@@ -51,7 +71,7 @@ def city_minutes(source: DataFrame, stores: DataFrame) -> DataFrame:
         look_up(orders, stores.select("store_id", "city"), "store_id")
         .groupBy("city", F.window("event_ts", "1 minute").alias("minute"))
         .agg(*order_figures("revenue"))
-        .select("city", *window_bounds("minute"), "orders_count", "revenue")
+        .select("city", *true_bounds("minute"), "orders_count", "revenue")
     )
 
 
@@ -61,12 +81,12 @@ def sliding_store_revenue(
     every: timedelta = timedelta(minutes=5),
 ) -> DataFrame:
     """Each store's orders and revenue over overlapping windows."""
-    span = F.window("event_ts", duration_text(length), duration_text(every))
+    span = F.window("event_ts", *map(duration_text, (length, every, _CLOCK_LEAD % every)))
     return (
         watermarked_orders(source, "store_id", "total_price")
         .groupBy("store_id", span.alias("window"))
         .agg(*order_figures("revenue"))
-        .select("store_id", *window_bounds("window"), "orders_count", "revenue")
+        .select("store_id", *true_bounds("window"), "orders_count", "revenue")
     )
 
 
@@ -88,12 +108,12 @@ def hours_from_minutes(source: DataFrame) -> DataFrame:
             F.max("standing").alias("peak"),
         )
         .select(
-            F.col("hour.start").alias("hour_start"),
+            true_time("hour.start").alias("hour_start"),
             "active_minutes",
             "orders_count",
             "revenue",
             F.col("peak.revenue").alias("peak_revenue"),
-            F.timestamp_micros(-F.col("peak.earliness")).alias("peak_minute"),
+            true_time(F.timestamp_micros(-F.col("peak.earliness"))).alias("peak_minute"),
         )
     )
 
@@ -108,7 +128,8 @@ def hourly_distinct_orders(source: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(distinct_sketch("order_id")).alias("distinct_orders"),
             F.hll_sketch_estimate(distinct_sketch("store_id")).alias("active_stores"),
         )
-        .selectExpr("hour.start AS hour_start", "message_count", "distinct_orders", "active_stores")
+        .withColumn("hour_start", true_time("hour.start"))
+        .select("hour_start", "message_count", "distinct_orders", "active_stores")
     )
 
 
@@ -119,7 +140,7 @@ def store_sessions(source: DataFrame, pause: timedelta = timedelta(minutes=30))
         .groupBy("store_id", F.session_window("event_ts", duration_text(pause)))
         .agg(*order_figures("revenue"))
         .withColumnRenamed("session_window", "session")
-        .select("store_id", *window_bounds("session"), "orders_count", "revenue")
+        .select("store_id", *true_bounds("session"), "orders_count", "revenue")
     )
 
 
@@ -133,7 +154,7 @@ def start_hourly_top_products(source: DataFrame, output: Output, places: int = 3
         watermarked_orders(source, "product_id", "quantity")
         .groupBy(F.window("event_ts", "1 hour").alias("hour"), "product_id")
         .agg(F.sum("quantity").alias("units"))
-        .selectExpr("hour.start AS hour_start", "product_id", "units")
+        .select(true_time("hour.start").alias("hour_start"), "product_id", "units")
     )
 
     def rank(closed: DataFrame) -> DataFrame:
