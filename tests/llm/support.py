@@ -21,7 +21,8 @@ ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "\0", "1234 !?", "  ", "é \U0001f
 
 def table(spark, schema, rows):
     """Rows in three partitions."""
-    return spark.createDataFrame(pa.table(list(zip(*rows)) or [[]] * len(schema), schema)).repartition(3)
+    columns = list(zip(*rows)) or [[]] * len(schema)
+    return spark.createDataFrame(pa.table(columns, schema)).repartition(3)
 
 
 def documents(spark, texts):

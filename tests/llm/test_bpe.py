@@ -11,7 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored_texts, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    stored_texts,
+    with_clashing_columns,
+)
 from tillflow.llm.bpe import SPLIT_PATTERN, BytePairCode, decode_ids, encode_texts
 from tillflow.llm.queries import BYTE_VOCABULARY, byte_pair_round_trip
 from tillflow.llm.vocabularies import read_vocabulary
@@ -53,7 +60,7 @@ def test_joins_are_exact_for_vocabularies_in_which_a_merge_reaches_far(seed):
     tokens = [bytes(t) for size in range(2, 7) for t in itertools.product(b"ab", repeat=size)]
     tokens = [bytes([byte]) for byte in range(256)] + chance.sample(tokens, chance.randint(9, 124))
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    texts = ["".join(chance.choices("ab", k=size)) * times for size in range(70) for times in (1, 9)]
+    texts = ["".join(chance.choices("ab", k=size)) * n for size in range(70) for n in (1, 9)]
     packed = BytePairCode(ranks).encode(pa.array(texts))
     assert packed.to_pylist() == list(map(tiktoken_with(ranks), texts))
 

@@ -40,14 +40,15 @@ def brute_force(texts, target, weights):
         return bits / len(rings[n])
 
     losses = {n: (loss(n, target), loss(n, texts)) for n in texts}
-    return [(n, len(rings[n]), mine, all, mine - all) for n, (mine, all) in losses.items()]
+    return [(n, len(rings[n]), near, far, near - far) for n, (near, far) in losses.items()]
 
 
 @pytest.mark.parametrize("weights", [(0.9,), (0.9, 0.5, 0.25)])
 def test_scores_match_brute_force_on_odd_rows_in_many_chunks(spark, weights):
     texts = [*ODD_TEXTS, "One", "one ONE", *(prose(n, n % 20, vocabulary=12) for n in range(40))]
     texts = dict(enumerate(texts))
-    rows = with_clashing_columns(documents(spark, [*texts.items(), (7, "One"), (7, ""), (None, "x")]))
+    rows = documents(spark, [*texts.items(), (7, "One"), (7, ""), (None, "x")])
+    rows = with_clashing_columns(rows)
     is_target = F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 3 == 1)
     found = cross_entropy_difference(rows, is_target, weights=weights, chunk_bytes=300)
     assert_same_rows(found, brute_force(texts, range(1, len(texts), 3), weights))

@@ -28,7 +28,8 @@ COLUMNS = "n_shingles", "component_id", "n_links"
 def brute_force(texts, size, percent):
     def shingles(text):
         found = (text or "").encode().lower().split()
-        return {tuple(found[at : at + size]) for at in range(max(len(found) - size + 1, any(found)))}
+        starts = range(max(len(found) - size + 1, any(found)))
+        return {tuple(found[at : at + size]) for at in starts}
 
     sets = {n: shingles(text) for n, text in texts.items()}
     component, links = {n: {n} for n in sets}, Counter()
@@ -112,7 +113,7 @@ def test_odd_rows(spark):
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(90, 1)
-    rows = documents(spark, [(5, text), (3, f"{text} more"), (3, f"{text} more"), (1, None), (2, "")])
+    rows = documents(spark, [(5, text), *[(3, f"{text} more")] * 2, (1, None), (2, "")])
     kept = drop_near_copies(with_clashing_columns(rows))
     assert kept.columns == with_clashing_columns(rows).columns
     assert rows_of(kept, "doc_id") == [(1,), (2,), (3,)]

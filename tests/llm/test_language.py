@@ -79,7 +79,7 @@ def test_odd_texts(spark, model):
 
 
 def test_rows_and_columns_stay_and_own_names_are_replaced(spark, model):
-    rows = documents(spark, [(1, SAMPLES["ru"]), (1, SAMPLES["ru"]), (None, SAMPLES["de"]), (2, "")])
+    rows = documents(spark, [*[(1, SAMPLES["ru"])] * 2, (None, SAMPLES["de"]), (2, "")])
     rows = with_clashing_columns(rows).withColumn("lang_pred", F.lit(7))
     labelled = identify_languages(rows, model)
     assert labelled.columns == [*rows.columns, "lang_score", "lang_spans"]

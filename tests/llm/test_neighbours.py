@@ -14,7 +14,8 @@ SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 
 
 def brute_force(vectors, query_ids, k=10):
-    ids, values = np.array(list(vectors)), np.array(list(vectors.values()), np.float32).astype(float)
+    ids = np.array(list(vectors))
+    values = np.array(list(vectors.values()), np.float32).astype(float)
     for query_id in query_ids:
         distances = np.sqrt(np.square(values - values[ids == query_id]).sum(axis=1))
         nearest = [at for at in np.lexsort((ids, distances)) if ids[at] != query_id][:k]
@@ -30,7 +31,8 @@ def recall_of(found, vectors, query_ids):
 def test_the_named_query_finds_nine_in_ten_true_neighbours_with_exact_scores(spark, large):
     vectors = stored(large, "embeddings", "vec_id", "embedding")
     result = embedding_neighbours(spark, large)
-    assert result.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert result.columns == ["query_id", "rank", "vec_id", "score"]
+    assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "double"]
     found = rows_of(result)
     assert recall_of(found, vectors, [n for n in vectors if n % 100 == 0]) >= 0.9
     assert found == sorted(found, key=lambda row: (row[0], row[3], row[2]))

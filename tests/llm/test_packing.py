@@ -93,8 +93,8 @@ def test_odd_rows(spark):
 
 def test_a_common_length_is_numbered_in_lots_whatever_the_partitioning(spark):
     length = F.expr("if(id % 2 = 0, 3, id % 16 + 1)")
-    pieces = spark.range(900).select(F.col("id").alias("doc_id"), F.lit(0).alias("start"), length)
-    pieces = pieces.toDF("doc_id", "start", "length").withColumns({"lot": F.lit(1), "offset": F.lit(9)})
+    pieces = spark.range(900).select("id", F.lit(0), length, F.lit(1), F.lit(9))
+    pieces = pieces.toDF("doc_id", "start", "length", "lot", "offset")
     packed = [pack_pieces(pieces.repartition(n), capacity=16, pieces_per_task=40) for n in (1, 5)]
     assert packed[0].columns == ["doc_id", "start", "length", "lot", "sequence_id", "offset"]
     assert rows_of(packed[0]) == rows_of(packed[1])

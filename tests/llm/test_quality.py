@@ -5,7 +5,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored, table, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    stored,
+    table,
+    with_clashing_columns,
+)
 from tillflow.llm.quality import score_quality
 from tillflow.llm.queries import document_quality
 
@@ -33,14 +41,15 @@ def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     unlabelled = [("plain", "new library"), ("symbols", "new spam"), ("shouting", "spam")] * 100
     chance = random.Random(1)
     kinds = dict(enumerate(labelled + unlabelled))
-    rows = [(n, styles[s](prose(chance.randint(80, 120), n)), site) for n, (s, site) in kinds.items()]
+    texts = [prose(chance.randint(80, 120), n) for n in kinds]
+    rows = [(n, styles[style](texts[n]), site) for n, (style, site) in kinds.items()]
     pages = table(spark, PAGES, rows)
     labels = table(spark, LABELS, [(n, 1 - n % 2) for n in range(len(labelled))])
 
     def means(exchanges):
         scored = score_quality(pages, labels, ["site"], exchanges=exchanges)
         found = by_id(scored, "text_score", "metadata_score")
-        return [np.mean([found[n] for n in kinds if kinds[n] == kind], 0) for kind in unlabelled[:3]]
+        return [np.mean([found[n] for n in kinds if kinds[n] == new], 0) for new in unlabelled[:3]]
 
     new_library, new_spam, shouting = means(exchanges=0)
     assert new_library[1] == pytest.approx(new_spam[1]) and shouting[0] > 0.5

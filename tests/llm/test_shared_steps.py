@@ -39,8 +39,8 @@ def test_groups_stay_whole_across_arrow_batches(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 4)
     streamed = F.expr("key = 3 OR key > 0 AND id >= 40")
     with overridden_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        counted = rows_of(map_groups(rows, ["key"], count, "key long, held int, passed int", streamed))
-    assert counted == [(0, 25, 0), (1, 10, 15), (2, 10, 15)]
+        counted = map_groups(rows, ["key"], count, "key long, held int, passed int", streamed)
+        assert rows_of(counted) == [(0, 25, 0), (1, 10, 15), (2, 10, 15)]
 
 
 def test_one_row_stays_for_each_id_with_all_its_columns(spark):

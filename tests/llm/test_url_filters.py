@@ -29,7 +29,8 @@ def test_entries_become_periods(spark):
     history = [("remove", 1), ("block", 2), ("block", 2), ("BLOCK", 3), ("remove", 5), ("allow", 7)]
     history += [("remove", 9), ("block", 9), ("allow", 9), ("ponder", 10), (None, 11)]
     entries = [(None, "HTTP://Bad.Example./x/", action, day(n)) for action, n in history]
-    entries += [("a", None, "block", day(1)), ("a", "/x", "block", day(1)), ("a", "b", "block", None)]
+    entries += [("a", None, "block", day(1)), ("a", "/x", "block", day(1))]
+    entries += [("a", "undated.example", "block", None)]
     periods = validity_intervals(table(spark, ENTRIES, entries))
     assert rows_of(periods, "rule", "valid_from", "valid_to", "action") == [
         ("bad.example/x", day(2), day(5), "block"),

@@ -4,7 +4,7 @@ Two n-gram models have the same order, smoothing and vocabulary. One counts the
 and the other the whole corpus. Neither is pruned, collected or broadcast:
 
 1. Texts are read once, into chunks of token numbers.
-2. Each chunk sends its distinct n-grams, with its counts of them, to buckets chosen by their hashes.
+2. Each chunk sends its distinct n-grams, with its counts, to buckets chosen by their hashes.
    However common an n-gram is, its bucket hears of it once for each chunk.
 3. A bucket adds the counts up, and answers each chunk with the totals in the order it was asked.
 4. A chunk then has all that it needs to work out both losses for each of its tokens.

@@ -177,10 +177,8 @@ def _match(
     oldest = F.coalesce(F.min(F.when(~F.col("is_new"), F.col("id"))), F.min("id"))
     equal = with_group_totals(materialize(compared, "texts"), ["digest", "content"], oldest=oldest)
     matched = digests.join(equal.where("is_new").select("id", "oldest"), "id", "left")
-    text_id = F.coalesce("oldest", "id")
-    return matched.select(
-        "id", "digest", "n_chars", text_id.alias("text_id"), (text_id == F.col("id")).alias("is_first")
-    )
+    members = matched.select("id", "digest", "n_chars", F.coalesce("oldest", "id").alias("text_id"))
+    return members.withColumn("is_first", F.col("text_id") == F.col("id"))
 
 
 def _add(

@@ -200,7 +200,8 @@ def _seats(candidates: DataFrame, routes: DataFrame) -> DataFrame:
         return F.slice(F.sequence(F.lit(0), count), 1, count.cast("int"))
 
     def seat(block: Column, shard: Column, is_guest: bool) -> Column:
-        return F.struct(block.alias("block"), shard.alias("shard"), F.lit(is_guest).alias("is_guest"))
+        role = F.lit(is_guest).alias("is_guest")
+        return F.struct(block.alias("block"), shard.alias("shard"), role)
 
     at_home = F.col("group") == F.col("host")
     own_block = dealt("node", F.col("blocks"), "block")
@@ -300,13 +301,13 @@ def _firsts_and_repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _weed(packets: pa.RecordBatch, _: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    entries = np.stack([from_binary(packets[name], "<i8").values for name in ("signatures", "keys")])
+    sent = [from_binary(packets[name], "<i8").values for name in ("signatures", "keys")]
     is_shared = packets["is_shared"][0].as_py()
 
     def without_unique(entries: np.ndarray) -> np.ndarray:
         return entries if is_shared else entries[:, _firsts_and_repeats(entries[0])[1]]
 
-    entries = without_unique(entries)
+    entries = without_unique(np.stack(sent))
     entries = entries[:, np.lexsort(entries)]
     signatures, keys = without_unique(entries[:, opens_run(*entries)])
     yield {"signature": signatures, "key": keys}

@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -182,7 +183,9 @@ def _leaves_needed(rows: DataFrame, probes: _Vectors, forest: Forest, k: int, re
     return int(np.quantile(turns or [0], recall, method="inverted_cdf")) + 1
 
 
-def _search(rows: DataFrame, asking: DataFrame, layout: Broadcast, leaves: int, k: int) -> DataFrame:
+def _search(
+    rows: DataFrame, asking: DataFrame, layout: Broadcast, leaves: int, k: int
+) -> DataFrame:
     def rerank(held: pa.RecordBatch, passing: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         members, homes = _Vectors.of(held, layout.value.width), column(held, "leaf")
         for part in _in_slices(passing, _QUERIES_AT_ONCE):
@@ -199,7 +202,7 @@ def _search(rows: DataFrame, asking: DataFrame, layout: Broadcast, leaves: int,
         asking, lambda part: layout.value.probe(part, leaves, k), f"{fields}, leaves array<long>"
     )
     both = index.unionByName(visits, allowMissingColumns=True)
-    return map_groups(both, ["block"], rerank, _FOUND, F.isnull("leaf"), lambda all: _merged(all, k))
+    return map_groups(both, ["block"], rerank, _FOUND, F.isnull("leaf"), partial(_merged, k=k))
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:

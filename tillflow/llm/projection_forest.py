@@ -34,13 +34,15 @@ class Forest:
                 sizes = np.bincount(node, minlength=level.stop)[level]
                 starts = offsets_of(sizes)[:-1]
                 picks = starts + random.integers(np.maximum(sizes, 1), size=(2, len(sizes)))
-                line = np.subtract(*sample[np.argsort(node, kind="stable").take(picks, mode="clip")])
+                by_node = np.argsort(node, kind="stable")
+                line = np.subtract(*sample[by_node.take(picks, mode="clip")])
                 is_point = ~line.any(axis=1)
                 line[is_point] = random.normal(size=line[is_point].shape)
                 normals[tree, level] = line / np.linalg.norm(line, axis=1, keepdims=True)
                 along = np.einsum("ij,ij->i", sample, normals[tree, node])
                 middle = starts + np.stack([(sizes - 1) // 2, sizes // 2])
-                cuts[tree, level] = along[np.lexsort((along, node))].take(middle, mode="clip").mean(0)
+                ascending = along[np.lexsort((along, node))]
+                cuts[tree, level] = ascending.take(middle, mode="clip").mean(axis=0)
                 node = 2 * node + (along > cuts[tree, node])
         return cls(normals, cuts)
 

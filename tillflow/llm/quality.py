@@ -52,12 +52,12 @@ def score_quality(
     ``most_labels`` true labels. In each of the ``exchanges``, a view passes on a fresh sample of at
     most ``most_pseudo_labels`` documents to which it gives ``confidence`` either way.
 
-    Labels are 0 or 1; others, and those that contradict each other, are ignored. With too few labels
-    to tell good from bad, all scores are alike, and 0.5 with none. A null text counts as empty, and
+    Labels are 0 or 1; others, and those that contradict each other, are ignored. With too few to
+    tell good from bad, all scores are alike, and 0.5 with none. A null text counts as empty, and
     texts are read whole. Rows without an id are left out, of rows that share one the greatest text
     counts, and other columns are ignored. An empty table gives no rows.
     """
-    slots = [dealt(value, _METADATA_SLOTS, f"field {place}") for place, value in enumerate(metadata)]
+    slots = [dealt(value, _METADATA_SLOTS, f"field {n}") for n, value in enumerate(metadata)]
     rows = documents.select(
         F.col(id_column).cast("long").alias("id"),
         text_of(text_column).alias("text"),

@@ -118,7 +118,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def likeness_to_good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's cross-entropy difference, with those labelled good and not toxic as target."""
+    """Every document's cross-entropy difference to those that are labelled good and not toxic."""
     labels = read_table(spark, tables_dir, "labels").where("quality = 1 AND NOT toxic <=> 1")
     good = id_list(labels.select(F.col("doc_id").alias("good_id")).distinct())
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -61,7 +61,9 @@ def raw_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
-def slices_of(texts: pa.Array, limit: int = SLICE_BYTES, least: int = _ROW_BYTES) -> Iterator[slice]:
+def slices_of(
+    texts: pa.Array, limit: int = SLICE_BYTES, least: int = _ROW_BYTES
+) -> Iterator[slice]:
     """Slices of about ``limit`` bytes, in which each text counts as ``least`` bytes or more."""
     return stretches(np.maximum(pc.binary_length(texts).to_numpy(), least), limit)
 

@@ -37,7 +37,7 @@ FEATURE_COUNT = len(_KINDS) + 1 + _WORD_BUCKETS + _MEASURES
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """A row for each whole text: its mix of characters and of words, its shape and its repetition."""
+    """A row for each whole text: its mix of characters and words, its shape and its repetition."""
     compressor = zstandard.ZstdCompressor(level=1)
     features = np.empty((len(texts), FEATURE_COUNT), np.float32)
     for row, text, words in zip(features, raw_bytes(texts), word_hashes(texts).rows()):

@@ -25,7 +25,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     A pattern is a host, which covers its subdomains, with an optional path, which covers what lies
     below it. It is returned in canonical form as ``rule``. An entry to ``block`` or ``allow`` holds
     from the start of its UTC day, ``valid_from``, until that list's next different entry for the
-    rule, ``valid_to``, which is null while there is none. An entry to ``remove`` only ends a period.
+    rule, ``valid_to``, which is null while there is none. One to ``remove`` only ends a period.
 
     Within a day, blocking beats allowing, which beats removing. Repeated entries change nothing.
     Entries without a host, a date or a known action are ignored, and a null name is a list like any
