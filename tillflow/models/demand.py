@@ -51,7 +51,7 @@ def hourly_counts(orders: DataFrame) -> DataFrame:
 
 
 def store_hours(counted: DataFrame, stores: DataFrame, hour_numbers: Column) -> DataFrame:
-    """``hourly_counts`` with local times, for every listed store and each of some hours since 1970."""
+    """``hourly_counts`` with local times, for every listed store and given hour since 1970."""
     calendar = (
         with_known_zones(stores)
         .withColumn("hour_no", F.explode(hour_numbers))

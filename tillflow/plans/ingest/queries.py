@@ -100,7 +100,7 @@ def stream_bronze_schema_upgrade(
     field_type: str = "string",
     upgraded_at: datetime = datetime(2025, 9, 4, tzinfo=UTC),
 ) -> DataFrame:
-    """Restart the bronze stream with one more field, on the same checkpoint; return all of bronze."""
+    """Restart the bronze stream with one more field, on the same checkpoint; return bronze."""
     lake, topic = empty_lake(spark), empty_topic(spark)
     added = schema_of(**{field_name: DataType.fromDDL(field_type)})
     messages = ingest.follow_topic(topic, lake, Start.EARLIEST)
