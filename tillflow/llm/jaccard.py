@@ -46,6 +46,7 @@ from tillflow.llm.frames import (
 from tillflow.llm.incidence import Incidence
 from tillflow.llm.shingles import LEVEL_MASK, Bounds, shingle_sets
 from tillflow.llm.tasks import SLICE_BYTES, Columns, column, map_groups, map_texts, slices_of
+from tillflow.session import default_settings
 from tillflow.sinks.parquet import materialize
 
 # The two halves of a set's 128-bit digest. Signatures carry only the first, to stay small: a
@@ -56,6 +57,12 @@ _GUEST_BLOCKS_PER_TILE = 4
 _GUEST_ROWS_AT_ONCE = 1024
 # A row counts as at least this many bytes of text, which bounds the rows of a block.
 _LEAST_ROW_BYTES = 2048
+# Where a signature is sent depends on the rows beside it. If a lost task is run again and gets its
+# rows in another order, buckets must not mix what the two attempts sent.
+_REDO_BUCKETS_AFTER_REORDERING = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 def jaccard_classes(
@@ -139,7 +146,8 @@ def _shared_signatures(texts: DataFrame, sets: DataFrame, join: _Join) -> DataFr
         "bucket long, is_shared boolean, signatures binary, keys binary",
     )
     shared = map_groups(packets, ["bucket", "is_shared"], _weed, "signature long, key long")
-    return materialize(shared, "signatures")
+    with default_settings(texts.sparkSession, _REDO_BUCKETS_AFTER_REORDERING):
+        return materialize(shared, "signatures")
 
 
 def _candidates(sets: DataFrame, shared: DataFrame) -> DataFrame:
@@ -161,12 +169,14 @@ def _routes(candidates: DataFrame, bounds: Bounds, block_bytes: int) -> DataFram
     Of two groups that must meet, the lighter visits the heavier. A host is cut into ``blocks``,
     and its guests into ``shards``, so that each tile has a bounded share of both.
     """
-    groups = materialize(candidates.groupBy("group").agg(F.sum("weight").alias("weight")), "groups")
+    sizes = F.sum("weight").alias("weight"), F.count("*").alias("n_rows")
+    groups = materialize(candidates.groupBy("group").agg(*sizes), "groups")
     postings = (
         candidates.withColumn("signature", F.explode("needed"))
         .groupBy("signature", "group")
         .agg(F.min("size").alias("least"), F.max("size").alias("most"))
     )
+    weighed = groups.select("group", F.struct("weight", "n_rows", "group").alias("weighed"))
     meetings = (
         postings.alias("a")
         .join(postings.alias("b"), "signature")
@@ -175,17 +185,18 @@ def _routes(candidates: DataFrame, bounds: Bounds, block_bytes: int) -> DataFram
         .where(bounds.sizes_allow(F.col("b.most"), F.col("a.least")))
         .select(F.col("a.group").alias("one"), F.col("b.group").alias("other"))
         .distinct()
-        .join(groups.selectExpr("group AS one", "struct(weight, group) AS a"), "one")
-        .join(groups.selectExpr("group AS other", "struct(weight, group) AS b"), "other")
+        .join(weighed.toDF("one", "a"), "one")
+        .join(weighed.toDF("other", "b"), "other")
         .selectExpr("least(a, b) AS guest", "greatest(a, b) AS host")
     )
-    at_home = groups.selectExpr("struct(weight, group) AS guest", "struct(weight, group) AS host")
+    at_home = weighed.selectExpr("weighed AS guest", "weighed AS host")
     visits = meetings.union(at_home).select(
         "guest.*",
         F.col("host.group").alias("host"),
-        F.ceil(F.col("host.weight") / block_bytes).alias("blocks"),
+        F.least(F.ceil(F.col("host.weight") / block_bytes), "host.n_rows").alias("blocks"),
     )
-    shards = F.ceil(F.sum("weight") / (_GUEST_BLOCKS_PER_TILE * block_bytes))
+    by_weight = F.ceil(F.sum("weight") / (_GUEST_BLOCKS_PER_TILE * block_bytes))
+    shards = F.least(by_weight, F.sum("n_rows"))
     return with_group_totals(materialize(visits, "visits"), ["host"], shards=shards).drop("weight")
 
 
