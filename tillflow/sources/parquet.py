@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +11,11 @@ from pyspark.sql.types import StructType
 from tillflow import files
 from tillflow.functions import quoted_name
 
+# A Parquet row group may be this large, and only one task can read it.
+_ROW_GROUP_BYTES = 128 * 2**20
+# Fewer stored bytes than these are worked off in less time than it takes to start another task.
+_LEAST_TASK_BYTES = 2**20
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
@@ -35,3 +42,19 @@ def stream_parquet(
         folder, _, name = files.qualified(spark, path).rpartition("/")
         path = f"{folder}/{{{name}}}"
     return reader.parquet(path)
+
+
+def spread_single_file(rows: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Share out rows read from one file, if its row groups would leave most cores idle.
+
+    This is for rows that cost much more to work on than to shuffle. Those of a folder, or of a file
+    with enough row groups, stay where they are read.
+    """
+    spark = rows.sparkSession
+    if not files.is_file(spark, path):
+        return rows
+    size = files.size_in_bytes(spark, path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    if tasks <= 2 * math.ceil(size / _ROW_GROUP_BYTES):
+        return rows
+    return rows.repartition(tasks, *keys)

@@ -5,7 +5,6 @@ Both kinds give messages in the schema ``MESSAGE``, so no job needs to know whic
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
@@ -17,7 +16,7 @@ from pyspark.sql.types import LongType
 from tillflow import files
 from tillflow.schemas import MESSAGE, POSITION, schema_of
 from tillflow.sinks.deliveries import DeliveryFolder
-from tillflow.sources.parquet import read_parquet, stream_parquet
+from tillflow.sources.parquet import read_parquet, spread_single_file, stream_parquet
 
 # A broker address that starts like this names a folder of topics instead.
 FOLDER_SCHEME = "folder:"
@@ -26,10 +25,6 @@ KAFKA_FORMAT = "kafka"
 _START_MARKER = "first_delivery_"
 # The low bits of monotonically_increasing_id(), which number the rows of one task.
 _ROW_BITS = 33
-# A Parquet row group may be this large, and only one task can read it.
-_ROW_GROUP_BYTES = 128 * 2**20
-# Fewer stored bytes than these are decoded in less time than it takes to start another task.
-_LEAST_TASK_BYTES = 2**20
 
 
 class Start(StrEnum):
@@ -116,18 +111,8 @@ class FolderTopic:
         return self._spread(read_parquet(self.spark, self.path, MESSAGE))
 
     def _spread(self, messages: DataFrame) -> DataFrame:
-        """Share out a recording that is one file, if its row groups would leave most cores idle.
-
-        Decoding a message costs several times more than shuffling it. A folder, or a file with
-        enough row groups, is decoded where it is read.
-        """
-        if not files.is_file(self.spark, self.path):
-            return messages
-        size = files.size_in_bytes(self.spark, self.path)
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
-        if tasks <= 2 * math.ceil(size / _ROW_GROUP_BYTES):
-            return messages
-        return messages.repartition(tasks, *POSITION.names)
+        """Decoding a message costs several times more than shuffling it."""
+        return spread_single_file(messages, self.path, *POSITION.names)
 
     def send(self, messages: DataFrame) -> None:
         """Add rows of ``msg_key`` and ``msg_value`` as one delivery, giving each a position.
