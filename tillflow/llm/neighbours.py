@@ -30,6 +30,7 @@ _FOUND = "query_id long, id long, score double"
 _LEAST_SAMPLED_PER_LEAF = 8
 _QUERIES_AT_ONCE = 512
 _ROWS_AT_ONCE = 2048
+_VISITS_AT_ONCE = 1 << 15
 _FOUND_ROWS_HELD = 1 << 18
 
 
@@ -125,7 +126,8 @@ class _Layout:
 
     def probe(self, batches: Iterator[pa.RecordBatch], leaves: int, k: int) -> Iterator[Columns]:
         """A row for each query and block, with the leaves that the query wants there."""
-        for rows in _in_slices(batches, max(1, 16 * _ROWS_AT_ONCE // leaves)):
+        most_visits = int(np.sort(self.blocks)[-leaves:].sum())
+        for rows in _in_slices(batches, max(1, _VISITS_AT_ONCE // most_visits)):
             vectors = _Vectors.of(rows, self.width).values
             wanted = [self._wanted(vector, leaves, k) for vector in vectors]
             leaf = np.concatenate(wanted)

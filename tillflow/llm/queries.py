@@ -16,6 +16,7 @@ from tillflow.llm.packing import cut_pieces, pack_pieces
 from tillflow.llm.pii import find_personal_data
 from tillflow.llm.quality import score_quality
 from tillflow.llm.vocabularies import TextTokenizer
+from tillflow.sources.parquet import spread_single_file
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
@@ -29,6 +30,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{tables_dir}/documents.parquet"
+    return spread_single_file(spark.read.parquet(path), path, "doc_id")
+
+
 def is_held_out() -> Column:
     """The quarter of the documents whose labels are kept back, to measure the models on."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -42,7 +48,7 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language and spans, by a model that never saw the held-out ones."""
-    documents = read_table(spark, tables_dir, "documents")
+    documents = read_documents(spark, tables_dir)
     model = fit_languages(documents.where(~is_held_out()))
     return identify_languages(documents, model).select(
         "doc_id",
@@ -55,13 +61,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of documents that are chained by sharing 90% of their three-word shingles."""
-    documents = read_table(spark, tables_dir, "documents")
+    documents = read_documents(spark, tables_dir)
     return jaccard_classes(documents, words_per_shingle=3, threshold=0.9)
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the one that stays of those that differ from it only in white space."""
-    groups = find_exact_copies(read_table(spark, tables_dir, "documents"))
+    groups = find_exact_copies(read_documents(spark, tables_dir))
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
@@ -76,13 +82,13 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences with little padding."""
-    return packing_manifest(read_table(spark, tables_dir, "documents"))
+    return packing_manifest(read_documents(spark, tables_dir))
 
 
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
     code = BytePairCode.load(spark, BYTE_VOCABULARY)
-    encoded = encode_texts(read_table(spark, tables_dir, "documents"), code)
+    encoded = encode_texts(read_documents(spark, tables_dir), code)
     return decode_ids(encoded, code).select(
         "doc_id",
         F.expr("length(token_ids) DIV 4").alias("n_tokens"),
@@ -97,7 +103,7 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
 
-    return find_personal_data(read_table(spark, tables_dir, "documents")).select(
+    return find_personal_data(read_documents(spark, tables_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in _BASE_KINDS),
         F.sha2(_listed(of_kinds(*_BASE_KINDS), "kind"), 256).alias("base_sha256"),
@@ -110,7 +116,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality, from its text and from its source, language and size."""
     size = F.floor(2 * F.log2("n_chars"))
     scores = score_quality(
-        read_table(spark, tables_dir, "documents"),
+        read_documents(spark, tables_dir),
         read_table(spark, tables_dir, "labels").where(~is_held_out()),
         metadata=["source", "lang", size],
     )
@@ -121,7 +127,7 @@ def likeness_to_good_documents(spark: SparkSession, tables_dir: str) -> DataFram
     """Every document's cross-entropy difference to those that are labelled good and not toxic."""
     labels = read_table(spark, tables_dir, "labels").where("quality = 1 AND NOT toxic <=> 1")
     good = id_list(labels.select(F.col("doc_id").alias("good_id")).distinct())
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, tables_dir).select("doc_id", "text")
     marked = documents.join(good, F.col("doc_id") == F.col("good_id"), "left")
     return cross_entropy_difference(marked, F.isnotnull("good_id"))
 
