@@ -19,7 +19,7 @@ from tillflow.llm.exact_dedup import drop_exact_copies
 from tillflow.llm.jaccard import drop_near_copies
 from tillflow.llm.language import fit_languages, keep_languages
 from tillflow.llm.pii import redact_personal_data
-from tillflow.llm.queries import packing_manifest, read_table
+from tillflow.llm.queries import packing_manifest, read_documents
 from tillflow.sinks.parquet import materialize
 
 
@@ -78,7 +78,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
