@@ -88,8 +88,8 @@ def test_a_new_root_takes_over_from_one_whose_checkpoint_is_lost(spark, topic, t
         (["backfill", "2025-09-02", DAY], "data/gold/daily_key_metrics_2025-09-02/*.csv"),
         (["run", "2025-08-31"], "artifacts/minute_metrics_2025-08-31.csv"),
         (["run", "2025-08-30", "--few-files"], "artifacts/minute_metrics_2025-08-30.csv"),
-        (["repair-gold"], "data/gold/daily_key_metrics_2025-09-01/*.csv"),
-        (["refresh-gold", "--backlog"], "data/gold/daily_key_metrics_2025-09-04/*.csv"),
+        (["repair-gold"], "data/gold/daily_key_metrics_2025-09-04/*.csv"),
+        (["refresh-gold", "--backlog"], "data/gold/daily_key_metrics_2025-09-01/*.csv"),
         (["live-kpis", "--backlog"], "data/gold/live_daily_kpis/*/*.parquet"),
         (["live-minutes", "--backlog"], "data/silver/live_minute_metrics/*.parquet"),
         (["publish", DAY, "--incremental"], "artifacts/tables/orders/growing/*/*.parquet"),
