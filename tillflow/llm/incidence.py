@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tillflow.llm.arrays import Ragged, ranges, run_bounds, stretches
+from tillflow.llm.arrays import Ragged, run_bounds, stretches
 
 # A dense product does about this many cells in the time that one pair takes to be counted singly.
 _DENSE_SPEEDUP = 256

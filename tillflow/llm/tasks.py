@@ -24,11 +24,14 @@ from tillflow import files
 from tillflow.llm.arrays import run_bounds, stretches
 from tillflow.session import scratch_folder
 
+Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
 # Work on a slice needs some tens of times its size, and a longer text makes a slice of its own.
 SLICE_BYTES = 2 << 20
 _ROW_BYTES = 32
+# Spark has a fixed cost for each batch that it takes back.
+_LEAST_RESULT_BYTES = 1 << 16
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -97,15 +100,15 @@ def with_computed(
 
 
 def map_batches(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], fields: str
+    rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], fields: str
 ) -> DataFrame:
     """The rows that ``work`` makes of each partition's batches."""
     ship_library(rows.sparkSession)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _regrouped(_batch(made, schema) for made in work(batches))
+    def run(batches: Batches) -> Batches:
+        return in_portions((_batch(made, schema) for made in work(batches)), _LEAST_RESULT_BYTES)
 
     return rows.mapInArrow(run, struct)
 
@@ -126,57 +129,85 @@ def map_texts(
     return map_batches(rows, run, fields)
 
 
-def map_groups(
+def stream_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    work: Callable[[pa.RecordBatch, Iterator[pa.RecordBatch]], Iterable[Columns]],
+    work: Callable[[Batches, Batches], Iterable[Columns]],
     fields: str,
-    streamed: Column | None = None,
+    is_late: Column | None = None,
     combine: Callable[[Iterator[Columns]], Iterable[Columns]] = iter,
 ) -> DataFrame:
-    """The rows that ``work(held, passing)`` makes of each group of ``rows``.
+    """The rows that ``work(early, late)`` makes of each group, which passes by in batches.
 
-    The rows where ``streamed`` is true pass by in batches. The others are held in memory at once,
-    so the caller must keep them few. A group that holds no rows gives none. ``combine`` may reduce
-    the results of a task's groups before they leave it.
+    ``work`` must use up the early rows before it reads those where ``is_late`` is true. With
+    :func:`early_and_late` it sees all rows twice, though they are shuffled once. ``combine`` may
+    reduce the results of a task's groups before they leave it.
     """
-    keys = [*keys, "streamed"]
-    marked = rows.withColumn("streamed", F.lit(False) if streamed is None else streamed)
+    is_late = F.lit(False) if is_late is None else is_late
+    gathered = rows.repartition(*keys).withColumn("is_late", is_late)
+    order = [*keys, "is_late"]
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bool, pa.RecordBatch]]:
+    def runs(batches: Batches) -> Iterator[tuple[list, bool, pa.RecordBatch]]:
         for batch in batches:
-            values = [column(batch, key) for key in keys]
+            values = [column(batch, name) for name in order]
             for start, end in itertools.pairwise(run_bounds(*values).tolist()):
-                *group, passes = (key[start] for key in values)
-                yield tuple(group), passes, batch[start:end]
+                *group, comes_late = (each[start] for each in values)
+                yield group, comes_late, batch[start:end]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def early(group: Iterator[tuple], first_late: list[pa.RecordBatch]) -> Batches:
+        for _, comes_late, batch in group:
+            if comes_late:
+                first_late.append(batch)
+                return
+            yield batch
+
+    def run(batches: Batches) -> Iterator[Columns]:
         for _, group in itertools.groupby(runs(batches), lambda found: found[0]):
-            held, passing = [], iter(())
-            for _, passes, batch in group:
-                if passes:
-                    passing = itertools.chain([batch], (later for _, _, later in group))
-                    break
-                held.append(batch)
-            if held:
-                yield from work(pa.concat_batches(held), passing)
+            first_late = []
+            late = itertools.chain(first_late, (batch for _, _, batch in group))
+            yield from work(early(group, first_late), late)
 
-    gathered = marked.repartition(*keys[:-1]).sortWithinPartitions(*keys)
-    return map_batches(gathered, lambda batches: combine(run(batches)), fields)
+    in_order = gathered.sortWithinPartitions(*order)
+    return map_batches(in_order, lambda batches: combine(run(batches)), fields)
 
 
-def _batch(made: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict(dict(made), schema=schema)
+def early_and_late() -> Column:
+    return F.explode(F.lit([False, True]))
 
 
-def _regrouped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows with tiny batches joined, since Spark has a fixed cost for each."""
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[pa.RecordBatch, Batches], Iterable[Columns]],
+    fields: str,
+    streamed: Column | None = None,
+    combine: Callable[[Iterator[Columns]], Iterable[Columns]] = iter,
+) -> DataFrame:
+    """The rows that ``work(held, passing)`` makes of each group of ``rows``.
+
+    The rows where ``streamed`` is true pass by in batches. The others are held in memory at once,
+    so the caller must keep them few. A group that holds no rows gives none.
+    """
+
+    def hold(early: Batches, late: Batches) -> Iterable[Columns]:
+        held = list(early)
+        return work(pa.concat_batches(held), late) if held else ()
+
+    return stream_groups(rows, keys, hold, fields, streamed, combine)
+
+
+def in_portions(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Batches:
+    """The same rows, with small batches joined until they have ``least_bytes``."""
     waiting, size = [], 0
     for batch in filter(len, batches):
         waiting.append(batch)
         size += batch.nbytes
-        if size >= 1 << 16:
+        if size >= least_bytes:
             yield waiting[0] if len(waiting) == 1 else pa.concat_batches(waiting)
             waiting, size = [], 0
     if waiting:
         yield pa.concat_batches(waiting)
+
+
+def _batch(made: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(dict(made), schema=schema)
