@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import assert_same_rows
+from tillflow.llm import compact, cross_entropy
 from tillflow.llm.cross_entropy import cross_entropy_difference
 from tillflow.llm.queries import likeness_to_good_documents
 
@@ -69,5 +71,19 @@ def test_the_named_query_matches_its_sql_and_ranks_junk_last(spark, typical):
     assert (junk[:, None] > good).mean() >= 0.75
 
 
+def test_a_bucket_adds_up_counts_across_its_portions(monkeypatch):
+    def question(grams, counts):
+        bounds = np.array([0, len(grams)])
+        grams = compact.pack_low_bytes(np.array(grams), cross_entropy._GRAM_BYTES, bounds)
+        counts = compact.pack_counts(np.array(counts), 2 * bounds)
+        return pa.record_batch({"chunk": [0], "bucket": [0], "grams": grams, "counts": counts})
+
+    monkeypatch.setattr(cross_entropy, "_PORTION_BYTES", 1)
+    asked = [question([7, 8], [0, 1, 200, 300]), question([9, 7], [1, 1, 2, 5])]
+    answers = cross_entropy._answer(iter(asked), iter(asked))
+    totals = [compact.unpack_counts(answer["counts"]).tolist() for answer in answers]
+    assert totals == [[2, 6, 200, 300], [1, 1, 2, 6]]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert cross_entropy_difference(documents(spark, []), F.lit(True)).collect() == []

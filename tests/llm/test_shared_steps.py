@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import rows_of
-from tillflow.llm import frames
+from tillflow.llm import compact, frames
 from tillflow.llm.arrays import stretches
 from tillflow.llm.components import connected_components, lowest_reachable
 from tillflow.llm.tasks import map_groups
@@ -32,6 +32,17 @@ def test_stretches_cover_all_items_and_give_a_heavy_one_its_own():
     assert parts == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 300) | st.integers(0, 2**48 - 1), min_size=1))
+def test_compact_forms_give_their_numbers_back(numbers):
+    values, offsets = np.array(numbers), np.array([0, 0, len(numbers) // 2, len(numbers)])
+    assert compact.unpack_counts(compact.pack_counts(values, offsets)).tolist() == numbers
+    hashes = compact.unpack_low_bytes(compact.pack_low_bytes(values + 2**50, 6, offsets), 6)
+    assert hashes.values.tolist() == numbers and (hashes.sizes == np.diff(offsets)).all()
+    tokens = pa.array(numbers).dictionary_encode().indices.to_numpy()
+    assert (compact.unpack_tokens(compact.pack_tokens(tokens)) == tokens).all()
+
+
 def test_groups_stay_whole_across_arrow_batches(spark):
     def count(held, passing):
         yield {"key": held["key"][:1], "held": [len(held)], "passed": [sum(map(len, passing))]}

@@ -16,24 +16,48 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import GOLDEN, bucket_of, dictionary, mix, offsets_of, run_bounds
+from tillflow.llm.compact import (
+    pack_counts,
+    pack_low_bytes,
+    pack_tokens,
+    unpack_counts,
+    unpack_low_bytes,
+    unpack_tokens,
+)
 from tillflow.llm.frames import one_row_per_id, shuffle_width, text_of
-from tillflow.llm.tasks import SLICE_BYTES, Columns, map_batches, map_groups, map_texts, raw_bytes
+from tillflow.llm.tasks import (
+    SLICE_BYTES,
+    Batches,
+    Columns,
+    column,
+    early_and_late,
+    in_portions,
+    map_batches,
+    map_groups,
+    map_texts,
+    stream_groups,
+)
 from tillflow.llm.words import word_hashes
 from tillflow.sinks.parquet import materialize
 
 _BOUNDARY = np.uint64(0)
 _TOKENS_PER_BUCKET = 2_000_000
+# A hash's high bits choose its bucket, and these low bytes tell it apart there. At any size of the
+# corpus, fewer than two n-grams in a million are then counted together with another.
+_GRAM_BYTES = 5
+_WORD_BYTES = 6
+_PORTION_BYTES = 8 << 20
 
 _CHUNKS = """
-    ids array<long>, in_target array<boolean>, sizes array<long>, words array<long>, tokens binary,
+    ids array<long>, in_target array<boolean>, sizes array<long>, words binary, tokens binary,
     n_tokens long, n_target long"""
-_PACKETS = "chunk long, bucket long, numbers binary"
+_ANSWERS = "chunk long, bucket long, counts binary"
 _SCORES = "id long, n_tokens long, target_loss double, background_loss double, score double"
 
 
@@ -50,7 +74,7 @@ def cross_entropy_difference(
 
     Losses are in bits per token, and ``score`` is their difference: the lower it is, the more the
     document is like those where ``is_target`` holds. Tokens are the words between ASCII white space
-    with A-Z lowered, told apart by 64-bit hashes, and a boundary token that closes the text to a
+    with A-Z lowered, told apart by hashes, and a boundary token that closes the text to a
     ring. The vocabulary is every token of the corpus.
 
     There is one of ``weights`` for each order, from single tokens up. An order's relative frequency
@@ -74,12 +98,12 @@ def cross_entropy_difference(
     chunks = materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
 
     totals = chunks.agg(*(F.zeroifnull(F.sum(name)) for name in ("n_target", "n_tokens"))).first()
-    vocabulary = chunks.select(F.explode("words")).distinct().count()
+    vocabulary = map_batches(chunks.select("words"), _words, "word long").distinct().count()
     buckets = max(shuffle_width(chunks), totals[1] * len(weights) // _TOKENS_PER_BUCKET)
     models = _Models(tuple(weights), tuple(totals), vocabulary, buckets)
 
-    questions = map_batches(chunks, models.ask, _PACKETS)
-    answers = map_groups(questions, ["bucket"], _answer, _PACKETS)
+    questions = map_batches(chunks, models.ask, f"{_ANSWERS}, grams binary")
+    answers = stream_groups(questions, ["bucket"], _answer, _ANSWERS, early_and_late())
     both = chunks.unionByName(answers, allowMissingColumns=True)
     scores = map_groups(both, ["chunk"], models.score, _SCORES, F.isnull("tokens"))
     return scores.withColumnRenamed("id", id_column)
@@ -89,16 +113,17 @@ class _Chunk:
     """A stored chunk's distinct n-grams, and which of them ends at each token in each order."""
 
     def __init__(self, row: pa.RecordBatch, orders: int) -> None:
-        self.ids, in_target, self.sizes, words = (
+        self.ids, in_target, self.sizes = (
             row[name][0].values.to_numpy(zero_copy_only=False)
-            for name in ("ids", "in_target", "sizes", "words")
+            for name in ("ids", "in_target", "sizes")
         )
         bounds = offsets_of(self.sizes)
         self.document = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.in_target = in_target[self.document]
         self.before = np.arange(bounds[-1]) - 1
         self.before[bounds[:-1]] = bounds[1:] - 1
-        ending = [words.view(np.uint64)[_unpack(row["tokens"][0].as_py())]]
+        words = unpack_low_bytes(row["words"], _WORD_BYTES).values
+        ending = [mix(words)[unpack_tokens(row["tokens"][0].as_py())]]
         while len(ending) < orders:
             ending.append(mix(mix(ending[-1][self.before] + GOLDEN) + ending[0]))
         self.grams, numbers = dictionary(np.concatenate(ending))
@@ -125,24 +150,24 @@ class _Models:
     vocabulary: int
     buckets: int
 
-    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def ask(self, batches: Batches) -> Iterator[Columns]:
         for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
             chunk = _Chunk(row, len(self.weights))
             counted = chunk.ending[:, chunk.in_target], chunk.ending
             counts = [np.bincount(each.ravel(), minlength=len(chunk.grams)) for each in counted]
             bucket = bucket_of(chunk.grams, self.buckets)
-            starts = run_bounds(bucket)[:-1]
-            packets = np.hsplit(np.stack([chunk.grams.view(np.int64), *counts]), starts[1:])
+            bounds = run_bounds(bucket)
             yield {
-                "chunk": np.full(len(starts), row["chunk"][0].as_py()),
-                "bucket": bucket[starts],
-                "numbers": list(map(_pack, packets)),
+                "chunk": np.full(len(bounds) - 1, row["chunk"][0].as_py()),
+                "bucket": bucket[bounds[:-1]],
+                "counts": pack_counts(np.column_stack(counts).ravel(), 2 * bounds),
+                "grams": pack_low_bytes(chunk.grams, _GRAM_BYTES, bounds),
             }
 
-    def score(self, row: pa.RecordBatch, answers: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def score(self, row: pa.RecordBatch, answers: Batches) -> Iterator[Columns]:
         chunk = _Chunk(row, len(self.weights))
-        in_order = pa.Table.from_batches(list(answers)).sort_by("bucket")["numbers"]
-        counts = np.hstack([_unpack(packet).reshape(2, -1) for packet in raw_bytes(in_order)])
+        in_order = pa.Table.from_batches(list(answers)).sort_by("bucket")
+        counts = unpack_counts(in_order["counts"]).reshape(-1, 2).T.copy()
         own = [chunk.own_counts(order) for order in range(len(self.weights))]
         losses = []
         for model_counts, total, is_counted in zip(counts, self.totals, (chunk.in_target, True)):
@@ -169,37 +194,34 @@ class _Models:
 def _chunk(rows: pa.RecordBatch) -> Iterator[Columns]:
     hashes, sizes = word_hashes(rows["text"])
     encoded = pa.array(np.insert(hashes, np.cumsum(sizes), _BOUNDARY)).dictionary_encode()
-    in_target = rows["in_target"].to_numpy(zero_copy_only=False)
+    words, in_target = encoded.dictionary.to_numpy(), column(rows, "in_target")
     yield {
         "ids": [rows["id"].to_numpy()],
         "in_target": [in_target],
         "sizes": [sizes + 1],
-        "words": [encoded.dictionary.to_numpy().view(np.int64)],
-        "tokens": [_pack(encoded.indices.to_numpy())],
+        "words": pack_low_bytes(words, _WORD_BYTES, np.array([0, len(words)])),
+        "tokens": [pack_tokens(encoded.indices.to_numpy())],
         "n_tokens": [len(encoded)],
         "n_target": [(sizes + 1)[in_target].sum()],
     }
 
 
-def _answer(questions: pa.RecordBatch, _: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    packets = [_unpack(packet).reshape(3, -1) for packet in raw_bytes(questions["numbers"])]
-    grams, *counts = np.hstack(packets)
-    gram = pa.array(grams).dictionary_encode().indices.to_numpy()
-    totals = np.stack([np.bincount(gram, each).astype(np.int64)[gram] for each in counts])
-    answers = np.hsplit(totals, np.cumsum([packet.shape[1] for packet in packets])[:-1])
-    yield {
-        "chunk": questions["chunk"],
-        "bucket": questions["bucket"],
-        "numbers": list(map(_pack, answers)),
-    }
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Integers compressed with bytes of like significance together, so small ones cost little."""
-    by_byte = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(np.ascontiguousarray(by_byte), level=1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    by_byte = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.stack(by_byte, axis=1).view("<i8").ravel()
+def _words(batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        yield {"word": unpack_low_bytes(batch["words"], _WORD_BYTES).values.view(np.int64)}
+
+
+def _answer(to_count: Batches, to_answer: Batches) -> Iterator[Columns]:
+    """Go through a bucket's questions twice, holding only its distinct n-grams and their totals."""
+    grams, totals = np.empty(0, np.uint64), np.empty((0, 2), np.int64)
+    for asked in in_portions(to_count, _PORTION_BYTES):
+        new = unpack_low_bytes(asked["grams"], _GRAM_BYTES).values
+        gram, grams = pd.factorize(np.concatenate([grams, new]))
+        counts = np.vstack([totals, unpack_counts(asked["counts"]).reshape(-1, 2)])
+        totals = np.column_stack([np.bincount(gram, each).astype(np.int64) for each in counts.T])
+    known = pd.Index(grams)
+    for asked in to_answer:
+        wanted, sizes = unpack_low_bytes(asked["grams"], _GRAM_BYTES)
+        found = totals.take(known.get_indexer(wanted), axis=0)
+        counts = pack_counts(found.ravel(), 2 * offsets_of(sizes))
+        yield {"chunk": asked["chunk"], "bucket": asked["bucket"], "counts": counts}
