@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillflow import files
-from tillflow.llm.arrays import joined
+from tillflow.llm.arrays import as_binary, from_binary, joined, offsets_of
 from tillflow.llm.tasks import raw_bytes
 
 # Token ids travel as binary columns, in the layout of the usual training files.
 ID_TYPE = "<u4"
 
+_BLANK, _LETTER, _SIGN = 1, 2, 3
+# Signs that can be part of a contraction or of a special token's name are left with their word.
+_KINDS = {_BLANK: string.whitespace, _LETTER: string.ascii_letters, _SIGN: '!"#$%&()*,.:;?'}
+_KIND_OF_BYTE = bytes(
+    next((kind for kind in _KINDS if chr(byte) in _KINDS[kind]), 0) for byte in range(256)
+)
 _WORDS_PER_CALL = 256
 _MEMO_BYTES, _ENTRY_BYTES = 128 << 20, 112
 
@@ -34,8 +40,9 @@ def read_vocabulary(spark: SparkSession, name: str) -> bytes:
 class TextTokenizer:
     """A tokenizer in the JSON format of ``tokenizers``, used without adding special tokens.
 
-    Set ``by_word`` if it drops white space, so that a text's ids are those of its words. Each word
-    is then tokenized once and remembered, which is many times faster.
+    Set ``by_word`` if it drops white space and never joins a letter with the punctuation after it,
+    so that a text's ids are those of its words and signs. Each of those is then tokenized once and
+    remembered, which is many times faster.
     """
 
     def __init__(self, definition: str, *, by_word: bool = False) -> None:
@@ -53,8 +60,8 @@ class TextTokenizer:
             found = (self._library.encode(text, None, False, False) for text in texts.to_pylist())
             packed = [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in found]
             return pa.array(packed, pa.large_binary())
-        words = pc.ascii_split_whitespace(texts)
-        distinct = words.values.dictionary_encode()
+        words, offsets = _words_and_signs(texts)
+        distinct = words.dictionary_encode()
         spellings = raw_bytes(distinct.dictionary)
         if self._known_bytes > _MEMO_BYTES:
             self._known, self._known_bytes = {}, 0
@@ -63,7 +70,7 @@ class TextTokenizer:
             self._known[word] = ids
             self._known_bytes += _ENTRY_BYTES + len(word) + len(ids)
         packed = pa.array(list(map(self._known.get, spellings)), pa.large_binary())
-        return joined(packed.take(distinct.indices), words.offsets.to_numpy())
+        return joined(packed.take(distinct.indices), offsets)
 
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
         for first in range(0, len(words), _WORDS_PER_CALL):
@@ -80,3 +87,16 @@ class TextTokenizer:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
+
+
+def _words_and_signs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The parts between white space, cut again before a word's signs, and each text's first."""
+    data, sizes = from_binary(texts, "u1")
+    kind = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+    is_blank, bounds = kind == _BLANK, offsets_of(sizes)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (is_blank[1:] != is_blank[:-1]) | (kind[:-1] == _LETTER) & (kind[1:] == _SIGN)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    stays = ~is_blank[cuts[:-1]]
+    return as_binary(data, cuts).filter(stays), np.searchsorted(cuts[:-1][stays], bounds)
