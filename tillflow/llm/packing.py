@@ -9,15 +9,15 @@ pieces of each length, and a piece's number says which slot of which sequence it
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import as_binary, from_binary, offsets_of, ranges
-from tillflow.llm.frames import dealt, texts_by_id
+from tillflow.llm.frames import dealt, shuffle_width, texts_by_id
 from tillflow.llm.tasks import Columns, column, map_texts
 from tillflow.llm.vocabularies import ID_TYPE, TextTokenizer
 from tillflow.sinks.parquet import materialize
@@ -134,7 +134,8 @@ def pack_pieces(
         return F.broadcast(pieces.sparkSession.createDataFrame(pa.table(list(columns), names)))
 
     # A common length is numbered in several lots, each of which starts where the last one ended.
-    lot_counts = [(length, -(-count // pieces_per_task)) for length, count in histogram.items()]
+    lot_size = min(pieces_per_task, sum(histogram.values()) // shuffle_width(pieces) + 1)
+    lot_counts = [(length, -(-count // lot_size)) for length, count in histogram.items()]
     name = F.struct(id_column, "start").alias("name")
     in_lots = (
         unplaced.select(F.struct("*").alias("piece"), name, "length")
