@@ -1,8 +1,10 @@
 import itertools
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_texts, with_clashing_columns
 from tests.support import rows_of
+from tillflow.llm import vocabularies
 from tillflow.llm.packing import (
     assemble_sequences,
     closest_fill,
@@ -74,6 +77,20 @@ def test_few_patterns_use_up_any_number_of_pieces(stock, scale):
     assert used == histogram and len(patterns) <= 7 * len(stock)
 
 
+def test_remembered_words_give_the_librarys_ids_also_while_they_are_forgotten(spark, monkeypatch):
+    monkeypatch.setattr(vocabularies, "_MEMO_BYTES", 5_000)
+    chance, signs = random.Random(1), [*"aAsté   \n.,!'<|>1-\u0301\u00a0\x1c", "<|endoftext|>"]
+    tokenizer = TextTokenizer.load(spark, WORD_VOCABULARY, by_word=True)
+    texts = ["".join(chance.choices(signs, k=n % 50)) for n in range(3_000)]
+    found = [
+        [*np.frombuffer(packed, "<u4").tolist(), 2]
+        for first in range(0, len(texts), 99)
+        for packed in tokenizer.encode(pa.array(texts[first : first + 99])).to_pylist()
+    ]
+    assert dict(enumerate(found)) == library_ids(spark, dict(enumerate(texts)))
+    assert tokenizer.encode(pa.array(["", " "])).to_pylist() == [b"", b""]
+
+
 def test_the_named_query_places_every_id_with_little_padding(spark, typical):
     pieces = packed_documents(spark, typical).collect()
     assert_all_ids_are_placed_once(pieces, library_ids(spark, stored_texts(typical)))

@@ -21,22 +21,34 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillflow import files
-from tillflow.llm.arrays import run_bounds, stretches
+from tillflow.llm.arrays import offsets_of, run_bounds
 from tillflow.session import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
-# Work on a slice needs some tens of times its size, and a longer text makes a slice of its own.
+# Work on a slice needs some tens of times its size. No text is cut to fit one.
 SLICE_BYTES = 2 << 20
 _ROW_BYTES = 32
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Spark has a fixed cost for each batch that it takes back.
 _LEAST_RESULT_BYTES = 1 << 16
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Get a session ready to run this library's code in its tasks.
+
+    A batch is held several times outside the JVM's heap on its way to Python, so they are kept
+    small unless the session has a limit of its own. The setting stays, since results are lazy.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 2 * SLICE_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library although it isn't installed on them."""
     package = Path(__file__).resolve().parents[1]
     if spark.sparkContext in _supplied or not package.is_dir():
@@ -67,8 +79,11 @@ def raw_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
 def slices_of(
     texts: pa.Array, limit: int = SLICE_BYTES, least: int = _ROW_BYTES
 ) -> Iterator[slice]:
-    """Slices of about ``limit`` bytes, in which each text counts as ``least`` bytes or more."""
-    return stretches(np.maximum(pc.binary_length(texts).to_numpy(), least), limit)
+    """Even slices of about ``limit`` bytes, in which a text counts as ``least`` bytes or more."""
+    offsets = offsets_of(np.maximum(pc.binary_length(texts).to_numpy(), least))
+    shares = np.linspace(0, offsets[-1], max(1, round(offsets[-1] / limit)) + 1)
+    bounds = np.unique(np.searchsorted(offsets, shares)).tolist()
+    return itertools.starmap(slice, itertools.pairwise(bounds))
 
 
 def with_computed(
@@ -83,7 +98,7 @@ def with_computed(
     Only ``source``, which must have no nulls, passes through Python. The new columns replace
     those of the same name.
     """
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
@@ -92,6 +107,7 @@ def with_computed(
         for values in batches:
             for part in slices_of(values, slice_bytes):
                 yield _batch(work(values[part]), schema).to_struct_array()
+        _give_back_memory()
 
     # Spark would evaluate a deterministic function again for a filter on its result.
     holder = f"computed_{uuid.uuid4().hex}"
@@ -103,12 +119,14 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], fields: str
 ) -> DataFrame:
     """The rows that ``work`` makes of each partition's batches."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
     def run(batches: Batches) -> Batches:
-        return in_portions((_batch(made, schema) for made in work(batches)), _LEAST_RESULT_BYTES)
+        results = (_batch(made, schema) for made in work(batches))
+        yield from in_portions(results, _LEAST_RESULT_BYTES)
+        _give_back_memory()
 
     return rows.mapInArrow(run, struct)
 
@@ -211,3 +229,9 @@ def in_portions(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Batches:
 
 def _batch(made: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(dict(made), schema=schema)
+
+
+def _give_back_memory() -> None:
+    """Workers are reused, and their allocators would keep the most that any task ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

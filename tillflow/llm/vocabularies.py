@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -27,7 +29,7 @@ _KIND_OF_BYTE = bytes(
     next((kind for kind in _KINDS if chr(byte) in _KINDS[kind]), 0) for byte in range(256)
 )
 _WORDS_PER_CALL = 256
-_MEMO_BYTES, _ENTRY_BYTES = 128 << 20, 112
+_MEMO_BYTES = 32 << 20
 
 
 def read_vocabulary(spark: SparkSession, name: str) -> bytes:
@@ -47,8 +49,7 @@ class TextTokenizer:
 
     def __init__(self, definition: str, *, by_word: bool = False) -> None:
         self._definition, self._by_word = definition, by_word
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = _KnownWords()
 
     @classmethod
     def load(cls, spark: SparkSession, name: str, *, by_word: bool = False) -> TextTokenizer:
@@ -62,24 +63,17 @@ class TextTokenizer:
             return pa.array(packed, pa.large_binary())
         words, offsets = _words_and_signs(texts)
         distinct = words.dictionary_encode()
-        spellings = raw_bytes(distinct.dictionary)
-        if self._known_bytes > _MEMO_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in spellings if word not in self._known]
-        for word, ids in zip(new, self._encode_words(new)):
-            self._known[word] = ids
-            self._known_bytes += _ENTRY_BYTES + len(word) + len(ids)
-        packed = pa.array(list(map(self._known.get, spellings)), pa.large_binary())
+        packed = self._known.ids_of(distinct.dictionary, self._encode_words)
         return joined(packed.take(distinct.indices), offsets)
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        ids, sizes = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
+            some = [word.decode() for word in raw_bytes(words[first : first + _WORDS_PER_CALL])]
             encoding = self._library.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE)
-            bounds = np.searchsorted(encoding.word_ids, range(len(some) + 1)) * ids.itemsize
-            packed, bounds = ids.tobytes(), bounds.tolist()
-            yield from [packed[start:end] for start, end in zip(bounds, bounds[1:])]
+            ids.append(np.array(encoding.ids, ID_TYPE))
+            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        return as_binary(np.concatenate(ids), offsets_of(np.concatenate(sizes)))
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -89,6 +83,39 @@ class TextTokenizer:
         return tokenizer
 
 
+class _KnownWords:
+    """Words and their packed ids, in arrays that take a quarter of the memory of a dictionary.
+
+    They are found by a hash and then compared. When they grow too large, the later half goes, which
+    has the rarer words.
+    """
+
+    def __init__(self) -> None:
+        self._words = self._ids = pa.array([b""], pa.binary())
+        self._hashes, self._rows = np.zeros(1, np.uint32), np.zeros(1, np.int32)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._keep_first(len(self._words) // 2)
+        hashes = np.fromiter(map(xxhash.xxh32_intdigest, raw_bytes(words)), np.uint32)
+        order = np.argsort(hashes)
+        words, hashes = words.take(order).cast(pa.binary()), hashes[order]
+        at = np.searchsorted(self._hashes, hashes)
+        rows = self._rows.take(at, mode="clip")
+        new = pc.indices_nonzero(pc.not_equal(self._words.take(rows), words)).to_numpy()
+        rows[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, encode(words.take(new)).cast(pa.binary())])
+        self._hashes = np.insert(self._hashes, at[new], hashes[new])
+        self._rows = np.insert(self._rows, at[new], rows[new])
+        return self._ids.take(rows[np.argsort(order)]).cast(pa.large_binary())
+
+    def _keep_first(self, count: int) -> None:
+        stays = self._rows < count
+        self._words, self._ids = self._words[:count], self._ids[:count]
+        self._hashes, self._rows = self._hashes[stays], self._rows[stays]
+
+
 def _words_and_signs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The parts between white space, cut again before a word's signs, and each text's first."""
     data, sizes = from_binary(texts, "u1")
