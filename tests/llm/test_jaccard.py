@@ -4,6 +4,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import (
@@ -16,6 +17,7 @@ from tests.llm.support import (
     words,
 )
 from tests.support import rows_of
+from tillflow.llm import jaccard
 from tillflow.llm.arrays import Ragged
 from tillflow.llm.incidence import Incidence
 from tillflow.llm.jaccard import drop_near_copies, jaccard_classes
@@ -102,6 +104,20 @@ def test_the_product_counts_rare_and_common_shingles_alike():
     assert overlaps.tolist() == [[len(one & other) for other in right] for one in left]
 
 
+def test_a_bucket_finds_shared_signatures_across_its_portions(monkeypatch):
+    monkeypatch.setattr(jaccard, "_PORTION_BYTES", 1)
+    sent = [([1, 2, 3], [10, 10, 10]), ([1, 2, 4], [10, 20, 20]), ([4, 2], [30, 30])]
+    packets = (
+        pa.record_batch(
+            [[False], *([np.array(numbers, "<i8").tobytes()] for numbers in packet)],
+            ["is_shared", "signatures", "keys"],
+        )
+        for packet in sent
+    )
+    found = {pair for part in jaccard._weed(packets, ()) for pair in zip(*part.values())}
+    assert found == {(2, 10), (2, 20), (2, 30), (4, 20), (4, 30)}
+
+
 def test_odd_rows(spark):
     long_text, nine = prose(400_000, 1), "a b c d e f g h i j k"
     ties = [nine, f"{nine} l", f"{nine} x y", "One two", "one\tTWO", "one", "É", "é"]

@@ -14,6 +14,7 @@ that follow from the sets' sizes, so it is computed in two phases:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -45,7 +46,17 @@ from tillflow.llm.frames import (
 )
 from tillflow.llm.incidence import Incidence
 from tillflow.llm.shingles import LEVEL_MASK, Bounds, shingle_sets
-from tillflow.llm.tasks import SLICE_BYTES, Columns, column, map_groups, map_texts, slices_of
+from tillflow.llm.tasks import (
+    SLICE_BYTES,
+    Batches,
+    Columns,
+    column,
+    in_portions,
+    map_groups,
+    map_texts,
+    slices_of,
+    stream_groups,
+)
 from tillflow.session import default_settings
 from tillflow.sinks.parquet import materialize
 
@@ -53,7 +64,9 @@ from tillflow.sinks.parquet import materialize
 # collision there can add a candidate, but not a link.
 _DIGEST = ["key", "key_check"]
 _SIGNATURES_PER_BUCKET = 1_000_000
-_GUEST_BLOCKS_PER_TILE = 4
+_PORTION_BYTES = 16 << 20
+_GUEST_BLOCKS_PER_TILE = 2
+_LEAST_BLOCK_BYTES = 1 << 17
 _GUEST_ROWS_AT_ONCE = 1024
 # A row counts as at least this many bytes of text, which bounds the rows of a block.
 _LEAST_ROW_BYTES = 2048
@@ -145,7 +158,7 @@ def _shared_signatures(texts: DataFrame, sets: DataFrame, join: _Join) -> DataFr
         lambda rows: join.sign(rows, buckets),
         "bucket long, is_shared boolean, signatures binary, keys binary",
     )
-    shared = map_groups(packets, ["bucket", "is_shared"], _weed, "signature long, key long")
+    shared = stream_groups(packets, ["bucket", "is_shared"], _weed, "signature long, key long")
     with default_settings(texts.sparkSession, _REDO_BUCKETS_AFTER_REORDERING):
         return materialize(shared, "signatures")
 
@@ -167,10 +180,15 @@ def _routes(candidates: DataFrame, bounds: Bounds, block_bytes: int) -> DataFram
     """For each ``group``, every ``host`` group whose tiles its rows go to, itself included.
 
     Of two groups that must meet, the lighter visits the heavier. A host is cut into ``blocks``,
-    and its guests into ``shards``, so that each tile has a bounded share of both.
+    and its guests into ``shards``, so that each tile has a bounded share of both. Blocks are made
+    smaller if a group with a quarter of all rows would otherwise have fewer tiles than there are
+    tasks.
     """
     sizes = F.sum("weight").alias("weight"), F.count("*").alias("n_rows")
     groups = materialize(candidates.groupBy("group").agg(*sizes), "groups")
+    weight = groups.agg(F.zeroifnull(F.sum("weight"))).first()[0]
+    to_fill_all_tasks = weight // (4 * math.isqrt(shuffle_width(groups)))
+    block_bytes = min(block_bytes, max(to_fill_all_tasks, _LEAST_BLOCK_BYTES))
     postings = (
         candidates.withColumn("signature", F.explode("needed"))
         .groupBy("signature", "group")
@@ -272,7 +290,7 @@ class _Join:
                 "keys": as_binary(key[order], bounds),
             }
 
-    def multiply(self, held: pa.RecordBatch, guests: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def multiply(self, held: pa.RecordBatch, guests: Batches) -> Iterator[Columns]:
         block = self._rows(held)
         if held["shard"][0].as_py() == 0:
             yield self._links(block, block)
@@ -311,14 +329,21 @@ def _firsts_and_repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return is_first, is_repeated
 
 
-def _weed(packets: pa.RecordBatch, _: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    sent = [from_binary(packets[name], "<i8").values for name in ("signatures", "keys")]
-    is_shared = packets["is_shared"][0].as_py()
-
-    def without_unique(entries: np.ndarray) -> np.ndarray:
-        return entries if is_shared else entries[:, _firsts_and_repeats(entries[0])[1]]
-
-    entries = without_unique(np.stack(sent))
-    entries = entries[:, np.lexsort(entries)]
-    signatures, keys = without_unique(entries[:, opens_run(*entries)])
-    yield {"signature": signatures, "key": keys}
+def _weed(packets: Batches, _: Batches) -> Iterator[Columns]:
+    """Give out a bucket's shared entries, remembering one entry for each signature on the way."""
+    remembered = np.empty((2, 0), np.int64)
+    for portion in in_portions(packets, _PORTION_BYTES):
+        sent = [from_binary(portion[name], "<i8").values for name in ("signatures", "keys")]
+        if portion["is_shared"][0].as_py():
+            shared = _distinct_columns(np.stack(sent))
+        else:
+            entries = np.hstack([remembered, sent])
+            is_first, is_repeated = _firsts_and_repeats(entries[0])
+            remembered, repeated = entries[:, is_first], _distinct_columns(entries[:, is_repeated])
+            shared = repeated[:, _firsts_and_repeats(repeated[0])[1]]
+        yield {"signature": shared[0], "key": shared[1]}
+
+
+def _distinct_columns(entries: np.ndarray) -> np.ndarray:
+    ordered = entries[:, np.lexsort(entries)]
+    return ordered[:, opens_run(*ordered)]
