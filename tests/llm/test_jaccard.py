@@ -23,6 +23,7 @@ from tillflow.llm.incidence import Incidence
 from tillflow.llm.jaccard import drop_near_copies, jaccard_classes
 from tillflow.llm.queries import near_duplicate_classes
 from tillflow.llm.shingles import LEVEL_MASK, Bounds
+from tillflow.llm.tasks import map_groups
 
 COLUMNS = "n_shingles", "component_id", "n_links"
 
@@ -61,8 +62,13 @@ def test_the_named_query_matches_brute_force(spark, typical):
     assert by_id(near_duplicate_classes(spark, typical), *COLUMNS) == expected
 
 
-@pytest.mark.parametrize(("size", "percent", "block_bytes"), [(5, 80, 9_000), (1, 50, 1 << 20)])
-def test_crowds_chains_and_boilerplate_match_brute_force(spark, size, percent, block_bytes):
+@pytest.mark.parametrize(
+    ("size", "percent", "block_bytes", "count_links"),
+    [(5, 80, 9_000, True), (5, 80, 9_000, False), (1, 50, 1 << 20, True)],
+)
+def test_crowds_chains_and_boilerplate_match_brute_force(
+    spark, size, percent, block_bytes, count_links
+):
     chance, passage = random.Random(size), words(70, "passage")
     families = [(words(length, length), 6) for length in range(1, 150, 4)] + [(passage, 120)]
     texts = [edited(base, chance.randrange(4), chance) for base, n in families for _ in range(n)]
@@ -75,9 +81,27 @@ def test_crowds_chains_and_boilerplate_match_brute_force(spark, size, percent, b
         documents(spark, list(texts.items())),
         words_per_shingle=size,
         threshold=percent / 100,
+        count_links=count_links,
         block_bytes=block_bytes,
     )
-    assert by_id(found, *COLUMNS) == brute_force(texts, size, percent)
+    expected = [(n, *figures) for n, figures in brute_force(texts, size, percent).items()]
+    assert rows_of(found) == [row[: 3 + count_links] for row in expected]
+
+
+@pytest.mark.parametrize(("own_words", "classes"), [(1, 1), (11, 3_000)])
+def test_a_crowd_is_classed_with_work_in_proportion_to_its_size(
+    spark, monkeypatch, own_words, classes
+):
+    def counting(rows, *arguments):
+        seated.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    seated, template = [], prose(80, 1)
+    monkeypatch.setattr(jaccard, "map_groups", counting)
+    texts = [f"{template} {n} {prose(own_words - 1, n + 2)}" for n in range(3_000)]
+    found = jaccard_classes(documents(spark, texts), count_links=False, block_bytes=100_000)
+    assert set(by_id(found, "component_id").values()) == set(range(classes))
+    assert sum(seated) < 3 * 3_000
 
 
 @pytest.mark.parametrize("threshold", ["1/2", "4/5", "9/10"])

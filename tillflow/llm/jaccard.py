@@ -10,11 +10,14 @@ that follow from the sets' sizes, so it is computed in two phases:
 2. Groups are cut into blocks of bounded size, and each block is multiplied with the rows that must
    meet it. Every pair of rows lies in one such tile at most. A tile gives back link counts and a
    spanning forest, never its pairs, so a large group of near copies doesn't flood the shuffle.
+
+A large group would need many tiles. If there is one, exact counts of shingles first dismiss the rows
+that merely share a template. Counting the links of the rest takes all their tiles. If only classes
+are wanted, they are multiplied with one block first, and those that this connects needn't meet.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -23,9 +26,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.llm import tiling
 from tillflow.llm.arrays import (
     Ragged,
     as_binary,
@@ -37,7 +41,6 @@ from tillflow.llm.arrays import (
 )
 from tillflow.llm.components import connected_components, lowest_reachable
 from tillflow.llm.frames import (
-    dealt,
     id_list,
     one_row_per_id,
     shuffle_width,
@@ -65,8 +68,6 @@ from tillflow.sinks.parquet import materialize
 _DIGEST = ["key", "key_check"]
 _SIGNATURES_PER_BUCKET = 1_000_000
 _PORTION_BYTES = 16 << 20
-_GUEST_BLOCKS_PER_TILE = 2
-_LEAST_BLOCK_BYTES = 1 << 17
 _GUEST_ROWS_AT_ONCE = 1024
 # A row counts as at least this many bytes of text, which bounds the rows of a block.
 _LEAST_ROW_BYTES = 2048
@@ -85,9 +86,10 @@ def jaccard_classes(
     text_column: str = "text",
     words_per_shingle: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     block_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Each document's ``n_shingles``, ``component_id`` and ``n_links``.
+    """Each document's ``n_shingles``, ``component_id`` and, if they are counted, ``n_links``.
 
     Two documents link if their sets of shingles have a Jaccard similarity of ``threshold`` or more,
     a tie included. ``component_id`` is the smallest id that links lead to. Words lie between ASCII
@@ -108,24 +110,32 @@ def jaccard_classes(
     sets = materialize(sets, "sets")
 
     candidates = materialize(_candidates(sets, _shared_signatures(texts, sets, join)), "candidates")
-    seats = _seats(candidates, _routes(candidates, join.bounds, block_bytes))
     wanted = texts.join(id_list(candidates.select(F.col("node").alias("id"))), "id", "semi")
-    tiles = map_groups(
-        seats.join(wanted.withColumnRenamed("id", "node"), "node"),
-        ["host", "block", "shard"],
-        join.multiply,
-        "node long, root long, links long",
-        F.col("is_guest"),
-    )
-    tiles = materialize(tiles, "tiles")
 
+    def multiply(seats: DataFrame) -> DataFrame:
+        rows = seats.join(wanted.withColumnRenamed("id", "node"), "node")
+        tile, fields = ["host", "block", "shard"], "node long, root long, links long"
+        return materialize(map_groups(rows, tile, join.multiply, fields, rows.is_guest), "tiles")
+
+    pilot = None
+    if tiling.crowds_among(candidates, block_bytes).count():
+        shingles = map_texts(wanted, join.list_shingles, "node long, shingle long")
+        candidates = tiling.thin_out(candidates, shingles, join.bounds)
+        if not count_links:
+            seats = tiling.pilot_seats(candidates, tiling.crowds_among(candidates, block_bytes))
+            pilot = connected_components(multiply(seats))
+            candidates = tiling.gather_connected(candidates, pilot)
+    tiles = multiply(tiling.all_seats(candidates, join.bounds, block_bytes))
+
+    roots = connected_components(tiles if pilot is None else tiles.drop("links").union(pilot))
     links = tiles.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = sets.join(connected_components(tiles), "node", "left").join(links, "node", "left")
-    return members.join(classes.drop("size"), _DIGEST).select(
+    classes = sets.drop("size").join(roots, "node", "left").join(links, "node", "left")
+    n_links = F.expr("if(size = 0, 0, copies - 1 + coalesce(links, 0))").alias("n_links")
+    return members.join(classes, _DIGEST).select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
         F.expr("if(size = 0, id, coalesce(root, node))").alias("component_id"),
-        F.expr("if(size = 0, 0, copies - 1 + coalesce(links, 0))").alias("n_links"),
+        *([n_links] if count_links else []),
     )
 
 
@@ -140,7 +150,9 @@ def drop_near_copies(
     """The row with the smallest id of each class of :func:`jaccard_classes`, with all columns."""
     rows = one_row_per_id(documents, id_column, text_column)
     texts = rows.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    classes = jaccard_classes(texts, words_per_shingle=words_per_shingle, threshold=threshold)
+    classes = jaccard_classes(
+        texts, words_per_shingle=words_per_shingle, threshold=threshold, count_links=False
+    )
     dropped = id_list(classes.where("doc_id <> component_id").select("doc_id"))
     return rows.join(dropped, rows[id_column] == dropped["doc_id"], "anti")
 
@@ -173,75 +185,12 @@ def _candidates(sets: DataFrame, shared: DataFrame) -> DataFrame:
     commonest_first = Window.partitionBy("key", level).orderBy(F.desc("holders"), "signature")
     ranked = counted.join(sets, "key").withColumn("place", F.dense_rank().over(commonest_first))
     needed = ranked.where("place > spare").groupBy("key", "node", "size", "copies", "weight")
-    return needed.agg(F.min("leader").alias("group"), F.collect_set("signature").alias("needed"))
-
-
-def _routes(candidates: DataFrame, bounds: Bounds, block_bytes: int) -> DataFrame:
-    """For each ``group``, every ``host`` group whose tiles its rows go to, itself included.
-
-    Of two groups that must meet, the lighter visits the heavier. A host is cut into ``blocks``,
-    and its guests into ``shards``, so that each tile has a bounded share of both. Blocks are made
-    smaller if a group with a quarter of all rows would otherwise have fewer tiles than there are
-    tasks.
-    """
-    sizes = F.sum("weight").alias("weight"), F.count("*").alias("n_rows")
-    groups = materialize(candidates.groupBy("group").agg(*sizes), "groups")
-    weight = groups.agg(F.zeroifnull(F.sum("weight"))).first()[0]
-    to_fill_all_tasks = weight // (4 * math.isqrt(shuffle_width(groups)))
-    block_bytes = min(block_bytes, max(to_fill_all_tasks, _LEAST_BLOCK_BYTES))
-    postings = (
-        candidates.withColumn("signature", F.explode("needed"))
-        .groupBy("signature", "group")
-        .agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    )
-    weighed = groups.select("group", F.struct("weight", "n_rows", "group").alias("weighed"))
-    meetings = (
-        postings.alias("a")
-        .join(postings.alias("b"), "signature")
-        .where("a.group < b.group")
-        .where(bounds.sizes_allow(F.col("a.most"), F.col("b.least")))
-        .where(bounds.sizes_allow(F.col("b.most"), F.col("a.least")))
-        .select(F.col("a.group").alias("one"), F.col("b.group").alias("other"))
-        .distinct()
-        .join(weighed.toDF("one", "a"), "one")
-        .join(weighed.toDF("other", "b"), "other")
-        .selectExpr("least(a, b) AS guest", "greatest(a, b) AS host")
-    )
-    at_home = weighed.selectExpr("weighed AS guest", "weighed AS host")
-    visits = meetings.union(at_home).select(
-        "guest.*",
-        F.col("host.group").alias("host"),
-        F.least(F.ceil(F.col("host.weight") / block_bytes), "host.n_rows").alias("blocks"),
+    return needed.agg(
+        F.min("leader").alias("group"),
+        F.collect_set("signature").alias("needed"),
+        F.lit(True).alias("may_be_smaller"),
+        F.lit(None).cast("long").alias("root"),
     )
-    by_weight = F.ceil(F.sum("weight") / (_GUEST_BLOCKS_PER_TILE * block_bytes))
-    shards = F.least(by_weight, F.sum("n_rows"))
-    return with_group_totals(materialize(visits, "visits"), ["host"], shards=shards).drop("weight")
-
-
-def _seats(candidates: DataFrame, routes: DataFrame) -> DataFrame:
-    """The tiles that each row takes part in.
-
-    A row is held in all tiles of its own block. It is a guest of the earlier blocks of its group,
-    and of all blocks of the other hosts that its group visits.
-    """
-
-    def below(count: Column) -> Column:
-        return F.slice(F.sequence(F.lit(0), count), 1, count.cast("int"))
-
-    def seat(block: Column, shard: Column, is_guest: bool) -> Column:
-        role = F.lit(is_guest).alias("is_guest")
-        return F.struct(block.alias("block"), shard.alias("shard"), role)
-
-    at_home = F.col("group") == F.col("host")
-    own_block = dealt("node", F.col("blocks"), "block")
-    own_shard = dealt("node", F.col("shards"), "shard")
-    held_in = below(F.when(at_home, F.col("shards")).otherwise(0))
-    visited = below(F.when(at_home, own_block).otherwise(F.col("blocks")))
-    seats = F.concat(
-        F.transform(held_in, lambda shard: seat(own_block, shard, False)),
-        F.transform(visited, lambda block: seat(block, own_shard, True)),
-    )
-    return candidates.join(routes, "group").select("node", "copies", "host", F.inline(seats))
 
 
 class _Rows(NamedTuple):
@@ -290,6 +239,10 @@ class _Join:
                 "keys": as_binary(key[order], bounds),
             }
 
+    def list_shingles(self, rows: pa.RecordBatch) -> Iterator[Columns]:
+        sets = shingle_sets(rows["text"], self.words_per_shingle)
+        yield {"node": column(rows, "id")[sets.owners()], "shingle": sets.values.view(np.int64)}
+
     def multiply(self, held: pa.RecordBatch, guests: Batches) -> Iterator[Columns]:
         block = self._rows(held)
         if held["shard"][0].as_py() == 0:
