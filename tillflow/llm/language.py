@@ -76,7 +76,8 @@ def fit_languages(
     model. Rows without a label or letters teach nothing, and no rows give a model of no language.
     """
     label = F.col(label_column).cast("string")
-    rows = labelled.select(label.alias("lang"), text_of(text_column).alias("text")).dropna()
+    rows = labelled.select(label.alias("lang"), text_of(text_column).alias("text"))
+    rows = rows.where("lang IS NOT NULL")
     sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MOST_LANGUAGES + 1)
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"{label_column} has more than {MOST_LANGUAGES} different values")
