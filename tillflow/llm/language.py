@@ -130,7 +130,7 @@ def identify_languages(
         text_of(text_column),
         lambda texts: _label(shared.value, texts, penalty),
         _FIELDS,
-        SLICE_BYTES * 16 // max(16, len(model.languages)),
+        SLICE_BYTES * 8 // max(16, len(model.languages)),
     )
 
 

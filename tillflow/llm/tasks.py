@@ -104,6 +104,7 @@ def with_computed(
 
     @F.arrow_udf(struct)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _give_back_memory()
         for values in batches:
             for part in slices_of(values, slice_bytes):
                 yield _batch(work(values[part]), schema).to_struct_array()
@@ -124,6 +125,7 @@ def map_batches(
     schema = to_arrow_schema(struct)
 
     def run(batches: Batches) -> Batches:
+        _give_back_memory()
         results = (_batch(made, schema) for made in work(batches))
         yield from in_portions(results, _LEAST_RESULT_BYTES)
         _give_back_memory()

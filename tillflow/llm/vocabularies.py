@@ -108,6 +108,8 @@ class _KnownWords:
         self._ids = pa.concat_arrays([self._ids, encode(words.take(new)).cast(pa.binary())])
         self._hashes = np.insert(self._hashes, at[new], hashes[new])
         self._rows = np.insert(self._rows, at[new], rows[new])
+        # The arrays grow each time, so the allocator can't use the old ones' memory again.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(rows[np.argsort(order)]).cast(pa.large_binary())
 
     def _keep_first(self, count: int) -> None:
