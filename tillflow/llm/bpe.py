@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import Ragged, as_binary, from_binary, joined, offsets_of, ranges
 from tillflow.llm.frames import text_of
-from tillflow.llm.tasks import with_computed
+from tillflow.llm.tasks import Columns, with_computed
 from tillflow.llm.vocabularies import ID_TYPE, read_vocabulary
 
 # The matches within which bytes merge, as GPT-2 and its relatives define them.
@@ -244,6 +244,22 @@ def decode_ids(rows: DataFrame, code: BytePairCode, *, ids_column: str = "token_
     )
 
 
+def encode_and_decode(
+    documents: DataFrame, code: BytePairCode, *, text_column: str = "text"
+) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids`, with one Python worker for each task.
+
+    Chaining the two would have one worker feed another, and such a pair has been seen to stall.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(code)
+
+    def both(texts: pa.Array) -> Columns:
+        packed = shared.value.encode(texts)
+        return {"token_ids": packed, "decoded": shared.value.decode(packed)}
+
+    return with_computed(documents, text_of(text_column), both, "token_ids binary, decoded binary")
+
+
 @cache
 def _newer_than_tiktoken() -> str:
     """Ranges of the letters and digits that ``regex`` knows but tiktoken's Unicode tables don't."""

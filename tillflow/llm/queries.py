@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.bpe import BytePairCode, decode_ids, encode_texts
+from tillflow.llm.bpe import BytePairCode, encode_and_decode
 from tillflow.llm.cross_entropy import cross_entropy_difference
 from tillflow.llm.exact_dedup import find_exact_copies
 from tillflow.llm.frames import id_list
@@ -88,8 +88,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
     code = BytePairCode.load(spark, BYTE_VOCABULARY)
-    encoded = encode_texts(read_documents(spark, tables_dir), code)
-    return decode_ids(encoded, code).select(
+    return encode_and_decode(read_documents(spark, tables_dir), code).select(
         "doc_id",
         F.expr("length(token_ids) DIV 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
