@@ -127,3 +127,23 @@ def test_sequences_hold_their_pieces_and_are_padded_except_at_a_power_of_two(spa
     sequences = assemble_sequences(pack_pieces(pieces, capacity=16), capacity=16, padding_id=258)
     found = [np.frombuffer(row[2], "<u4").tolist() for row in sorted(sequences.collect())]
     assert found == [ids[0][:16], [*ids[0][16:], 258], ids[1]]
+
+
+def test_lengths_just_over_half_a_sequence_are_cut_instead_of_padded(spark):
+    chance, sizes = random.Random(2), [2048] * 20 + [4096 + 2100] * 3 + [4095, 4080]
+    texts = {n: " ".join(chance.choices("abcdefg", k=size)) for n, size in enumerate(sizes)}
+    rows = documents(spark, [*texts.items(), *texts.items(), (None, "no id")])
+    pieces = packing_manifest(with_clashing_columns(rows)).collect()
+    assert_all_ids_are_placed_once(pieces, library_ids(spark, texts))
+    lengths = sorted(sequence_lengths(pieces, 4096))
+    assert lengths[1:] == [4081] + [4096] * 15
+
+
+def test_a_piece_that_crosses_into_the_next_sequence_takes_its_ids_along(spark):
+    rows = [(n, 0, 5, np.arange(5 * n, 5 * n + 5, dtype="<u4").tobytes()) for n in range(8)]
+    pieces = spark.createDataFrame(rows, "doc_id long, start long, length long, token_ids binary")
+    assert sequence_lengths(pack_pieces(pieces, capacity=8).collect(), 8) == [5] * 8
+    packed = pack_pieces(pieces, capacity=8, most_slack=2).collect()
+    assert sequence_lengths(packed, 8) == [8] * 5
+    assert all(len(piece.token_ids) == 4 * piece.length for piece in packed)
+    assert b"".join(piece.token_ids for piece in sorted(packed)) == b"".join(row[3] for row in rows)

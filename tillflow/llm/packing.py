@@ -1,28 +1,32 @@
 """Packing tokenized documents into training sequences by minimum bin slack.
 
-Documents are cut only where they are longer than a sequence. Pieces of equal length are
+Documents are first cut only where they are longer than a sequence. Pieces of equal length are
 interchangeable, so the search runs on the histogram of lengths, which has at most ``capacity``
 entries for a corpus of any size. It yields patterns with repeat counts. Spark then numbers the
 pieces of each length, and a piece's number says which slot of which sequence it fills.
+
+Some lengths fill no sequence well in any combination, such as those just over a half. Their
+patterns can be laid end to end instead, which costs at most one more cut for each sequence.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import as_binary, from_binary, offsets_of, ranges
-from tillflow.llm.frames import dealt, shuffle_width, texts_by_id
+from tillflow.llm.frames import dealt, id_list, shuffle_width, texts_by_id
 from tillflow.llm.tasks import Columns, column, map_texts
 from tillflow.llm.vocabularies import ID_TYPE, TextTokenizer
 from tillflow.sinks.parquet import materialize
 
-_SLOT_COLUMNS = "length", "first_number", "end_number", "per_sequence", "first_sequence", "place"
+_SLOT_COLUMNS = "length", "first_number", "end_number", "per_repeat", "stride", "first_position"
 
 
 def closest_fill(stock: Mapping[int, int], room: int) -> Counter[int]:
@@ -113,6 +117,7 @@ def pack_pieces(
     pieces: DataFrame,
     *,
     capacity: int,
+    most_slack: int | None = None,
     id_column: str = "doc_id",
     pieces_per_task: int = 100_000,
 ) -> DataFrame:
@@ -122,6 +127,10 @@ def pack_pieces(
     the two new ones replace any of the same name. Pieces of equal length take their slots in an
     order that the ids fix, so the result doesn't depend on partitioning. Sequences with long pieces
     have low numbers: shuffle them for training. No pieces give no rows.
+
+    Patterns that leave more than ``most_slack`` ids free are laid end to end, if that saves a
+    sequence. A piece that then crosses the end of a sequence becomes two rows, each with its own
+    ``start``, ``length`` and, if there is such a column, ``token_ids``. By default none is cut.
     """
     unplaced = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -147,13 +156,40 @@ def pack_pieces(
     in_lot = F.row_number().over(Window.partitionBy("length", "lot").orderBy("name")) - 1
     numbered = in_lots.join(lots, ["length", "lot"]).withColumn("number", in_lot + F.col("earlier"))
 
-    slots = table(list(_slots(histogram, capacity)), *_SLOT_COLUMNS)
+    slots = table(list(_slots(histogram, capacity, most_slack)), *_SLOT_COLUMNS)
     seated = numbered.join(slots, "length").where("first_number <= number AND number < end_number")
-    return seated.selectExpr(
-        "piece.*",
-        "first_sequence + (number - first_number) DIV per_sequence AS sequence_id",
-        "place + (number - first_number) % per_sequence * length AS offset",
+    placed = seated.selectExpr(
+        "piece",
+        """first_position + (number - first_number) DIV per_repeat * stride
+        + (number - first_number) % per_repeat * length AS position""",
     )
+    return _within_sequences(placed, capacity)
+
+
+def plan_sequences(
+    documents: DataFrame, tokenizer: TextTokenizer, *, capacity: int, end_id: int, most_slack: int
+) -> DataFrame:
+    """Cut and pack ``doc_id`` and ``text``, with ``ids_crc32`` in the place of each piece's ids.
+
+    Ids are neither stored nor shuffled, except those of the documents that packing cuts once more,
+    which are tokenized again. Odd rows fare as in :func:`cut_pieces`.
+    """
+    cut = partial(cut_pieces, tokenizer=tokenizer, capacity=capacity, end_id=end_id)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    pieces = cut(documents).select("doc_id", "start", "length", checksum, "doc_tokens")
+    packed = materialize(pack_pieces(pieces, capacity=capacity, most_slack=most_slack), "packed")
+
+    skipped = F.col("start") % capacity
+    uncut_length = F.least(F.col("doc_tokens") - F.col("start") + skipped, F.lit(capacity))
+    parts = packed.where(F.col("length") < uncut_length)
+    if not parts.count():
+        return packed
+    again = cut(documents.join(id_list(parts.select("doc_id").distinct()), "doc_id", "semi"))
+    wholes = again.select("doc_id", F.col("start").alias("origin"), "token_ids")
+    parts = parts.withColumn("origin", F.col("start") - skipped).join(wholes, ["doc_id", "origin"])
+    own_ids = _some_ids(F.col("token_ids"), skipped, F.col("length"))
+    parts = parts.withColumn("ids_crc32", F.crc32(own_ids)).select(*packed.columns)
+    return packed.where(F.col("length") == uncut_length).union(parts)
 
 
 def assemble_sequences(packed: DataFrame, *, capacity: int, padding_id: int) -> DataFrame:
@@ -175,17 +211,53 @@ def assemble_sequences(packed: DataFrame, *, capacity: int, padding_id: int) ->
     )
 
 
-def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple]:
+def _some_ids(token_ids: Column, skipped: Column, count: Column) -> Column:
+    width = np.dtype(ID_TYPE).itemsize
+    return F.substring(token_ids, (width * skipped + 1).cast("int"), (width * count).cast("int"))
+
+
+def _within_sequences(placed: DataFrame, capacity: int) -> DataFrame:
+    """Turn each ``piece`` at a ``position`` in the run of all sequences into one or two rows."""
+    length = F.col("piece.length")
+    head = F.least(length, capacity - F.col("position") % capacity)
+    halves = F.stack(F.lit(2), F.lit(0).cast("long"), head, head, length - head)
+    parts = placed.select("*", halves.alias("skipped", "taken")).where("taken > 0")
+    skipped, taken = F.col("skipped"), F.col("taken")
+    part = F.col("piece").withField("start", F.col("piece.start") + skipped)
+    if "token_ids" in placed.schema["piece"].dataType.names:
+        part = part.withField("token_ids", _some_ids(F.col("piece.token_ids"), skipped, taken))
+    return parts.withColumn("piece", part.withField("length", taken)).selectExpr(
+        "piece.*",
+        f"(position + skipped) DIV {capacity} AS sequence_id",
+        f"(position + skipped) % {capacity} AS offset",
+    )
+
+
+def _spaced_patterns(
+    histogram: Mapping[int, int], capacity: int, most_slack: int | None
+) -> list[tuple[Counter, int, int]]:
+    """Each pattern with its repeats, and the number of ids from one repeat to the next."""
+    tight, loose = [], []
+    for pattern, repeats in fill_patterns(histogram, capacity):
+        filled = sum(length * count for length, count in pattern.items())
+        is_loose = most_slack is not None and capacity - filled > most_slack
+        (loose if is_loose else tight).append((pattern, repeats, filled))
+    if sum(repeats * (capacity - filled) for _, repeats, filled in loose) < capacity:
+        tight, loose = tight + loose, []
+    return [(pattern, repeats, capacity) for pattern, repeats, _ in tight] + loose
+
+
+def _slots(histogram: Mapping[int, int], capacity: int, most_slack: int | None) -> Iterator[tuple]:
     """A row for each length of each pattern.
 
     Every pattern uses up a length or leaves fewer of it than a sequence can take, and from then on
     at least halves them. The number of rows is thus bounded by ``capacity``, not by the corpus.
     """
-    used, sequence = Counter(), 0
-    for pattern, repeats in fill_patterns(histogram, capacity):
-        place = 0
+    used, position = Counter(), 0
+    for pattern, repeats, stride in _spaced_patterns(histogram, capacity, most_slack):
+        place = position
         for length, count in pattern.items():
-            yield length, used[length], used[length] + count * repeats, count, sequence, place
+            yield length, used[length], used[length] + count * repeats, count, stride, place
             used[length] += count * repeats
             place += count * length
-        sequence += repeats
+        position += repeats * stride

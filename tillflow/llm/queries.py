@@ -12,13 +12,14 @@ from tillflow.llm.frames import id_list
 from tillflow.llm.jaccard import jaccard_classes
 from tillflow.llm.language import fit_languages, identify_languages
 from tillflow.llm.neighbours import nearest_neighbours
-from tillflow.llm.packing import cut_pieces, pack_pieces
+from tillflow.llm.packing import plan_sequences
 from tillflow.llm.pii import find_personal_data
 from tillflow.llm.quality import score_quality
 from tillflow.llm.vocabularies import TextTokenizer
 from tillflow.sources.parquet import spread_single_file
 
 SEQUENCE_TOKENS = 4096
+MOST_PADDING = SEQUENCE_TOKENS // 100
 END_OF_DOCUMENT = 2
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -74,10 +75,13 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
     tokenizer = TextTokenizer.load(documents.sparkSession, WORD_VOCABULARY, by_word=True)
-    pieces = cut_pieces(documents, tokenizer, capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    described = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return pack_pieces(described, capacity=SEQUENCE_TOKENS)
+    return plan_sequences(
+        documents,
+        tokenizer,
+        capacity=SEQUENCE_TOKENS,
+        end_id=END_OF_DOCUMENT,
+        most_slack=MOST_PADDING,
+    )
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
