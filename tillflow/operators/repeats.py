@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import hash_of
-from tillflow.operators.kpis import totals_by_event_date
+from tillflow.functions.money import sum_dollars
+from tillflow.operators.kpis import with_event_date
 from tillflow.operators.ranking import keep_greatest, keep_least
 from tillflow.schemas import ARRIVAL, BRONZE
 
@@ -41,10 +42,19 @@ def latest_versions(orders: DataFrame) -> DataFrame:
 def kpis_net_of_repeats(orders: DataFrame) -> DataFrame:
     """Each day's reported KPIs beside those that count only the latest version of each order."""
     timed = orders.where(F.isnotnull("event_ts")).select("order_id", "event_ts", "total_price")
-    net = totals_by_event_date(latest_versions(timed)).withColumnsRenamed(
-        {"orders_count": "net_orders", "revenue_usd": "net_revenue_usd"}
+    latest = keep_greatest(identified(timed), ["order_id"], ["event_ts", "total_price"])
+    # Rows without an id count on both sides, and so need no scan of their own.
+    marked = timed.selectExpr("*", "true AS is_reported", "order_id IS NULL AS is_net").union(
+        latest.selectExpr("*", "false", "true")
     )
-    return totals_by_event_date(timed).join(net, "event_date", "left").fillna({"net_orders": 0})
+
+    def figures(mark: str, count_as: str, revenue_as: str) -> list[Column]:
+        total = F.when(F.col(mark), F.col("total_price"))
+        return [F.count_if(mark).alias(count_as), sum_dollars(total).alias(revenue_as)]
+
+    reported = figures("is_reported", "orders_count", "revenue_usd")
+    net = figures("is_net", "net_orders", "net_revenue_usd")
+    return with_event_date(marked).groupBy("event_date").agg(*reported, *net)
 
 
 def resends_by_store(orders: DataFrame) -> DataFrame:
