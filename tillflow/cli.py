@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType
 from tillflow.config import BadParameter, DayRange, Settings, parse_day
 from tillflow.deployment import MONITORS, REPORTS, TOPIC_REPORTS, Deployment
 from tillflow.functions.times import instant
-from tillflow.jobs import bronze, daily, minutes, publish
+from tillflow.jobs import bronze, daily, minutes, publish, retention
 from tillflow.jobs.full_run import ingest_and_publish
 from tillflow.jobs.handover import hand_over
 from tillflow.jobs.send import send_orders
@@ -192,6 +192,17 @@ def _replay(deployment: Deployment, args: Namespace) -> DataFrame:
     return totals_by_event_date(added)
 
 
+def _archive(deployment: Deployment, args: Namespace) -> None:
+    """Move the orders before a day from bronze to the archive; print the folders to delete."""
+    print(*retention.archive_bronze(deployment.spark, deployment.lake, args.cutoff), sep="\n")
+
+
+def _purge(deployment: Deployment, args: Namespace) -> None:
+    """Take stores out of the lake, restate their days and publish; print the folders to delete."""
+    purge = retention.purge_stores(deployment.spark, deployment.lake, args.store_id, args.day)
+    print(*purge.retired_folders, sep="\n")
+
+
 def _report(deployment: Deployment, args: Namespace) -> DataFrame:
     """Compute a report from the lake's bronze or from the topic."""
     return REPORTS[args.name](deployment)
@@ -352,6 +363,8 @@ def build_parser() -> ArgumentParser:
     for run in (_publish_kpis, _minute_metrics, _validate, _deduplicate, _compact):
         command(run)
     command(_replay, as_of)
+    command(_archive).add_argument("cutoff", type=_day, help="the first UTC day that stays")
+    command(_purge, one_day).add_argument("--store-id", action="append", required=True)
     sample = command(_publish_sample)
     sample.add_argument("--seed", type=int, default=1)
     sample.add_argument("--one-in", type=int, default=20)

@@ -24,7 +24,8 @@ from tillflow.session import default_settings
 from tillflow.sinks.deliveries import DeliveryFolder
 from tillflow.sinks.parquet import materialize, store, write_parquet
 from tillflow.sinks.tables import StoredTable
-from tillflow.sources.layers import read_bronze
+from tillflow.sources.generations import at_live_generation
+from tillflow.sources.layers import read_bronze, read_history
 from tillflow.sources.parquet import read_parquet
 
 _VALID = "valid"
@@ -94,13 +95,13 @@ def replay_into_bronze(spark: SparkSession, lake: Lake, messages: DataFrame) ->
     """After a lost checkpoint, add the orders in ``messages`` that bronze lacks, and return them.
 
     Messages without an order id can't be matched against bronze. They go to a side folder, raw and
-    once each.
+    once each. Archived orders aren't added again.
     """
     has_no_id = F.isnull("order_id")
     raw = {name: F.when(has_no_id, F.col(name)) for name in ("msg_key", "msg_value")}
     decoded = materialize(decode_orders(messages, keep=MESSAGE.names).withColumns(raw), "decoded")
-    added = DeliveryFolder(spark, lake.replayed_bronze).add(
-        with_event_date(orders_missing_from(read_bronze(spark, lake), decoded)), ["event_date"]
+    added = DeliveryFolder(spark, at_live_generation(spark, lake).replayed_bronze).add(
+        with_event_date(orders_missing_from(read_history(spark, lake), decoded)), ["event_date"]
     )
     side_folder = lake.data("quarantine/unidentified_messages")
     unidentified = decoded.where(has_no_id)

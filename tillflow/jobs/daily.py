@@ -15,7 +15,7 @@ from tillflow.sinks.gold import gold_days, write_gold_day, write_gold_days
 from tillflow.sinks.parquet import store
 from tillflow.sinks.tables import published_table
 from tillflow.sources.gold import gold_lines, list_gold_files, read_gold_days
-from tillflow.sources.layers import read_bronze, read_bronze_days
+from tillflow.sources.layers import read_bronze_days, read_history
 
 
 def run_daily_kpis(spark: SparkSession, lake: Lake, day: str | date | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def backfill_daily_kpis(
 def audit_gold(spark: SparkSession, lake: Lake, days: DayRange | None = None) -> DataFrame:
     """Gold's and bronze's figures for ``days``, by default all, and how they relate."""
     lines = gold_lines(list_gold_files(spark, lake))
-    audit = gold_audit.audit_days(lines, read_bronze(spark, lake, days))
+    audit = gold_audit.audit_days(lines, read_history(spark, lake, days))
     return audit.where(F.col("date").between(days.first, days.last)) if days else audit
 
 
@@ -63,7 +63,7 @@ def upsert_daily_kpis(spark: SparkSession, lake: Lake, days: DayRange | None = N
     table = published_table(spark, lake, "daily_kpis", DAILY_KPIS)
     if table.live() is None or _repeats_a_day(table.read()):
         table.replace(kpis.latest_gold(gold_lines(list_gold_files(spark, lake))))
-    merged = kpis.merge_daily_kpis(table.read(), kpis.daily_kpis(read_bronze(spark, lake, days)))
+    merged = kpis.merge_daily_kpis(table.read(), kpis.daily_kpis(read_history(spark, lake, days)))
     merged = store(merged, lake.data("logs/daily_kpis_merge"))
     table.replace(merged)
     return merged

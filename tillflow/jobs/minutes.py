@@ -15,12 +15,12 @@ from tillflow.schemas import MINUTE_METRICS
 from tillflow.sinks.extracts import read_extract, write_extract
 from tillflow.sinks.parquet import store
 from tillflow.sinks.tables import published_table
-from tillflow.sources.layers import read_bronze, read_bronze_days, read_silver
+from tillflow.sources.layers import read_bronze_days, read_history, read_silver
 
 
 def run_minute_metrics(spark: SparkSession, lake: Lake) -> DataFrame:
     """Write the revenue of all of bronze's minutes beside the stream's silver, and return it."""
-    return store(minute_revenue(read_bronze(spark, lake)), lake.data("silver/batch_minute_metrics"))
+    return store(minute_revenue(read_history(spark, lake)), lake.batch_minutes)
 
 
 def export_minutes(spark: SparkSession, lake: Lake, day: str | date | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def reconcile_silver(spark: SparkSession, lake: Lake, days: DayRange | None = No
     """
     silver = read_silver(spark, lake)
     table = published_table(spark, lake, "minute_metrics", MINUTE_METRICS)
-    corrected = minute_revenue(read_bronze(spark, lake, days))
+    corrected = minute_revenue(read_history(spark, lake, days))
     if days is None:
         table.replace(corrected)
         return reconcile_minutes(table.read(), silver)

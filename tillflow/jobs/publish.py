@@ -32,6 +32,7 @@ from tillflow.sources.layers import (
     read_silver,
     stream_all_bronze,
 )
+from tillflow.sources.parquet import read_parquet
 from tillflow.streaming.open_minutes import read_silver_with_open_minutes
 from tillflow.streaming.outputs import Output, await_all
 
@@ -49,6 +50,8 @@ class MinuteSource(StrEnum):
     BRONZE_DAY = "bronze_day"
     # Silver and the minutes that its stream still has open: up to date without reading any order.
     SILVER_AND_OPEN = "silver_and_open"
+    # The minutes that a batch job last stored, which unlike the stream's can be restated.
+    BATCH_MINUTES = "batch_minutes"
 
 
 @dataclass(frozen=True)
@@ -142,6 +145,8 @@ def publish_snapshot(
             table.replace(minute_revenue(read_bronze_days(spark, lake, [day])))
         elif minute_source is MinuteSource.SILVER_AND_OPEN:
             table.replace(read_silver_with_open_minutes(spark, lake))
+        elif minute_source is MinuteSource.BATCH_MINUTES:
+            table.replace(read_parquet(spark, lake.batch_minutes, MINUTE_METRICS))
         elif not _copy_silver(lake, table):
             table.replace(minute_revenue(read_bronze(spark, lake)))
         of_day = table.read().where(within_days("minute_start", DayRange(day, day)))

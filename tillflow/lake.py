@@ -7,6 +7,7 @@ from datetime import date
 
 # Below the data root, a day's gold folder is this prefix followed by the day.
 GOLD_PREFIX = "data/gold/daily_key_metrics_"
+GENERATION_PREFIX = "generation_"
 
 
 @dataclass(frozen=True)
@@ -20,12 +21,14 @@ class Lake:
             bronze. They count as part of bronze where they lie, so nothing is copied.
         gold_archive: A Parquet listing of earlier gold files, one row for each, that counts as
             part of gold in the same way.
+        generation: How often bronze has been rewritten. Jobs look this up themselves.
     """
 
     root: str
     database: str = "tillflow"
     adopted_bronze: str | None = None
     gold_archive: str | None = None
+    generation: int = 0
 
     def data(self, name: str) -> str:
         return f"{self.root}/data/{name}"
@@ -33,9 +36,14 @@ class Lake:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
+    @property
+    def generation_folder(self) -> str:
+        first = self.data("bronze")
+        return f"{first}/{GENERATION_PREFIX}{self.generation}" if self.generation else first
+
     @property
     def bronze(self) -> str:
-        return self.data("bronze/orders")
+        return f"{self.generation_folder}/orders"
 
     @property
     def replayed_bronze(self) -> str:
@@ -43,7 +51,12 @@ class Lake:
 
         They can't share the stream's folder: its readers see only files in the stream's commit log.
         """
-        return self.data("bronze/replayed_orders")
+        return f"{self.generation_folder}/replayed_orders"
+
+    @property
+    def archive(self) -> str:
+        """Orders that are too old for bronze."""
+        return self.data("archive/orders")
 
     @property
     def compacted_bronze(self) -> str:
@@ -57,6 +70,11 @@ class Lake:
     def silver(self) -> str:
         return self.data("silver/minute_metrics")
 
+    @property
+    def batch_minutes(self) -> str:
+        """Minute revenue as batch jobs compute it, beside the stream's."""
+        return self.data("silver/batch_minute_metrics")
+
     def gold(self, day: date | str) -> str:
         return f"{self.root}/{GOLD_PREFIX}{day}"
 

@@ -14,12 +14,13 @@ from tillflow.plans.ingest import queries as ingest
 from tillflow.plans.monitors import queries as monitors
 from tillflow.plans.publishing import queries as publishing
 from tillflow.plans.quality import queries as quality
+from tillflow.plans.retention import queries as retention
 from tillflow.plans.sales import queries as sales
 from tillflow.plans.topic import queries as topic
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = (ingest, daily, publishing, quality, sales, monitors, topic, estimates, forecasts)
+_AREAS = ingest, daily, publishing, quality, retention, sales, monitors, topic, estimates, forecasts
 
 
 def named_queries() -> dict[str, Query]:

@@ -78,6 +78,11 @@ class StoredTable:
         """The version that readers get, or ``None`` before the first write."""
         return max(self._versions(), default=None)
 
+    def idle_folders(self) -> list[str]:
+        """The subfolders that hold earlier or unfinished versions."""
+        folders = (f"{self.path}/{n}" for n in files.names_in(self.spark, self.path, _SUBFOLDERS))
+        return sorted(set(folders) - {(self.live() or _UNWRITTEN).folder})
+
     def spare_folder(self) -> str:
         """The first subfolder that no reader can still be using."""
         versions, expired = self._versions(), time.time() - self.retention.total_seconds()

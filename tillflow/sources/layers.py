@@ -15,9 +15,10 @@ from tillflow import files
 from tillflow.config import BadParameter, DayRange
 from tillflow.functions.times import utc_day, within_days
 from tillflow.lake import Lake
-from tillflow.schemas import BRONZE, BRONZE_BY_DAY, MINUTE_METRICS, schema_of
+from tillflow.schemas import BRONZE, BRONZE_BY_DAY, MINUTE_METRICS, NO_FIELDS, schema_of
 from tillflow.sinks.tables import StoredTable, Version
-from tillflow.sources.parquet import read_parquet, stream_parquet
+from tillflow.sources.generations import archive_parts, at_live_generation, follow_generation
+from tillflow.sources.parquet import no_rows, read_parquet, stream_parquet
 
 _REPLAYED_BRONZE = schema_of(BRONZE, delivery=LongType(), event_date=DateType())
 
@@ -31,6 +32,7 @@ def _adopted(spark: SparkSession, lake: Lake) -> Version | None:
 
 def bronze_folders(spark: SparkSession, lake: Lake) -> list[str]:
     """The folders that make up bronze. Raises ``FileNotFoundError`` if there are none."""
+    lake = at_live_generation(spark, lake)
     folders = [path for path in (lake.bronze, lake.replayed_bronze) if files.exists(spark, path)]
     if adopted := _adopted(spark, lake):
         folders.append(adopted.folder)
@@ -40,7 +42,7 @@ def bronze_folders(spark: SparkSession, lake: Lake) -> list[str]:
 
 
 def read_bronze(spark: SparkSession, lake: Lake, days: DayRange | None = None) -> DataFrame:
-    """Streamed, replayed and adopted orders: all of them, or only those of ``days``."""
+    """Streamed, replayed and adopted orders: all in bronze, or those of ``days``, archived too."""
     if days is not None:
         return read_bronze_days(spark, lake, days.days())
     return _read_all(spark, lake, BRONZE)
@@ -51,6 +53,25 @@ def read_upgraded_bronze(spark: SparkSession, lake: Lake, added_fields: StructTy
     return _read_all(spark, lake, schema_of(BRONZE, added_fields))
 
 
+def read_archive(
+    spark: SparkSession, lake: Lake, added_fields: StructType = NO_FIELDS
+) -> DataFrame:
+    """The orders that have left bronze for their age; none if the lake has no archive."""
+    schema = schema_of(BRONZE, added_fields)
+    parts = (read_parquet(spark, folder, schema) for folder in _archive_folders(spark, lake))
+    return reduce(DataFrame.union, parts, no_rows(spark, schema))
+
+
+def read_history(spark: SparkSession, lake: Lake, days: DayRange | None = None) -> DataFrame:
+    """The orders in bronze and in the archive: all of them, or only those of ``days``."""
+    orders = read_bronze(spark, lake, days)
+    return orders.union(read_archive(spark, lake)) if days is None else orders
+
+
+def _archive_folders(spark: SparkSession, lake: Lake) -> list[str]:
+    return [f"{lake.archive}/{part}" for part in archive_parts(spark, lake)]
+
+
 def _read_all(spark: SparkSession, lake: Lake, schema: StructType) -> DataFrame:
     parts = (read_parquet(spark, folder, schema) for folder in bronze_folders(spark, lake))
     return reduce(DataFrame.union, parts)
@@ -63,12 +84,12 @@ def has_day_partitions(spark: SparkSession, folder: str) -> bool:
 
 def read_bronze_days(spark: SparkSession, lake: Lake, days: Collection[date]) -> DataFrame:
     """The orders of some UTC days. Other days' partitions and row groups are skipped unread."""
-    return _read_days(spark, bronze_folders(spark, lake), days)
+    return _read_days(spark, bronze_folders(spark, lake) + _archive_folders(spark, lake), days)
 
 
 def read_adopted_days(spark: SparkSession, lake: Lake, days: Collection[date]) -> DataFrame:
-    """That part of ``read_bronze_days`` which the lake has adopted."""
-    return _read_days(spark, [_adopted(spark, lake).folder], days)
+    """That part of ``read_bronze_days`` which the lake has adopted or archived."""
+    return _read_days(spark, [_adopted(spark, lake).folder, *_archive_folders(spark, lake)], days)
 
 
 def _read_days(spark: SparkSession, folders: list[str], days: Collection[date]) -> DataFrame:
@@ -96,6 +117,7 @@ def stream_bronze(
 
 def stream_bronze_additions(spark: SparkSession, lake: Lake) -> DataFrame:
     """Follow all that is added to a lake's bronze, by the stream or by a replay."""
+    lake = at_live_generation(spark, lake)
     for missing in {lake.bronze, lake.replayed_bronze} - set(bronze_folders(spark, lake)):
         files.make_folder(spark, missing)
     replayed = stream_parquet(spark, lake.replayed_bronze, _REPLAYED_BRONZE)
@@ -108,6 +130,7 @@ def stream_all_bronze(spark: SparkSession, lake: Lake, checkpoint: str) -> DataF
     A stream knows files by their paths, so it would take moved or compacted orders for new ones.
     ``checkpoint`` is therefore tied to the adopted bronze that it began with.
     """
+    lake = follow_generation(spark, lake, checkpoint)
     additions, adopted = stream_bronze_additions(spark, lake), _adopted(spark, lake)
     orders = additions.union(stream_bronze(spark, adopted.folder)) if adopted else additions
     identity = zlib.crc32(f"{adopted.number} {adopted.folder}".encode()) if adopted else 0

@@ -15,6 +15,7 @@ from tillflow.schemas import DAILY_KPIS, schema_of
 from tillflow.session import cached
 from tillflow.sinks.gold import as_gold, gold_days, is_gold_day, write_gold_days
 from tillflow.sinks.tables import StoredTable
+from tillflow.sources.generations import follow_generation
 from tillflow.sources.layers import read_adopted_days, stream_bronze_additions
 from tillflow.streaming.outputs import BACKLOG, Output, Pace
 
@@ -30,6 +31,7 @@ def start_gold_refresh(spark: SparkSession, lake: Lake, pace: Pace = BACKLOG) ->
     when it is first touched. Gold is never read, so an earlier mistake in it doesn't survive.
     """
     checkpoint = lake.checkpoint(_CHECKPOINT)
+    lake = follow_generation(spark, lake, checkpoint)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         totals = _totals(batch.sparkSession, lake)

@@ -19,6 +19,7 @@ from tillflow.operators.lateness import plausibly_timed
 from tillflow.operators.messages import decode_orders
 from tillflow.schemas import BRONZE, BRONZE_BY_DAY, NO_FIELDS, ORDER, schema_of
 from tillflow.session import overridden_settings
+from tillflow.sources.generations import at_live_generation, follow_generation
 from tillflow.sources.layers import stream_bronze
 from tillflow.sources.topics import Start, Topic, open_topic
 from tillflow.streaming.outputs import (
@@ -99,6 +100,7 @@ def start_bronze(
     """
     if taken := {name.lower() for name in added_fields.names} & set(BRONZE_BY_DAY.names):
         raise BadParameter(f"bronze already has {', '.join(sorted(taken))}")
+    lake = at_live_generation(messages.sparkSession, lake)
     if files.any_match(messages.sparkSession, f"{lake.bronze}/*.parquet"):
         # Once a folder has partitions, Spark's readers pass over the files that lie beside them.
         raise BadParameter(
@@ -119,6 +121,7 @@ def start_silver(
     """Append each minute's revenue to silver once it has closed."""
     source = messages
     if silver.source == SilverSource.BRONZE:
+        lake = follow_generation(messages.sparkSession, lake, lake.checkpoint(SILVER_CHECKPOINT))
         source = stream_bronze(messages.sparkSession, lake.bronze)
     elif silver.max_clock_lead is not None:
         source = plausibly_timed(messages, ["total_price"], silver.max_clock_lead)
